@@ -57,9 +57,9 @@ def money_difference(left: str, right: str) -> str:
     return f"cast({left} AS decimal(37,13)) - cast({right} AS decimal(37,13))"
 
 
-def to_millionths(value: str) -> str:
+def to_millionths(value: object) -> str:
     """A six-place decimal as an integer, which Spark adds up much faster and just as exactly."""
-    return f"cast({value} * 1000000 AS bigint)"
+    return f"cast({value} * 1000000BD AS bigint)"
 
 
 def from_millionths(value: str) -> str:

@@ -18,8 +18,12 @@ def worked_up_to(hours: str, limit: object) -> str:
     return f"least(greatest({hours}, 0), {limit})"
 
 
-def ends_streak(days_so_far: Sequence[str], streak_day: int) -> str:
-    """True if the last of these consecutive days is at least the ``streak_day``-th worked in a row."""
-    if len(days_so_far) < streak_day:
-        return "false"
-    return "(" + " AND ".join(f"{day} > 0" for day in days_so_far[-streak_day:]) + ")"
+def with_streaks(days: Sequence[str], streak_day: int) -> list[tuple[str, str]]:
+    """Pair each of some consecutive days with the condition that it ends ``streak_day`` worked days."""
+
+    def ends_streak(count: int) -> str:
+        if count < streak_day:
+            return "false"
+        return f"({' AND '.join(f'{day} > 0' for day in days[count - streak_day : count])})"
+
+    return [(day, ends_streak(count)) for count, day in enumerate(days, 1)]

@@ -18,23 +18,23 @@ _SWEEPS = 2
 _LOG_STEP = 0.001
 
 
-def _badges(records: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each badge's latest placement and its first billed rate on the card."""
-    placement = f"max_by(struct({', '.join(_FACTORS)}), struct(work_date, source_row))"
-    card_rates = (
-        rates.where("bill_rate IS NOT NULL")
+def _card_rates(rates: DataFrame) -> DataFrame:
+    """Each badge's first billed rate on the card, and its logarithm if it is positive."""
+    return (
+        rates.where("employee_no IS NOT NULL AND bill_rate IS NOT NULL")
         .groupBy("employee_no")
         .agg(*named(card_rate="min_by(bill_rate, source_row)"))
+        .withColumns(columns(log_rate=f"cast(round(ln(card_rate) / {_LOG_STEP}) AS bigint)"))
     )
+
+
+def _placements(records: DataFrame) -> DataFrame:
+    """Where each badge worked last, and its fold."""
+    latest = f"max_by(struct({', '.join(_FACTORS)}), struct(work_date, source_row))"
     return (
         records.groupBy("employee_no")
-        .agg(*named(placement=placement))
-        .join(card_rates, "employee_no", "left")
-        .selectExpr(
-            *("employee_no", "placement.*", "card_rate"),
-            f"cast(round(ln(card_rate) / {_LOG_STEP}) AS bigint) AS log_rate",
-            f"cast(pmod(xxhash64(employee_no), {_FOLDS}) AS int) AS fold",
-        )
+        .agg(*named(placement=latest))
+        .selectExpr("employee_no", "placement.*", f"cast(pmod(xxhash64(employee_no), {_FOLDS}) AS int) AS fold")
     )
 
 
@@ -55,9 +55,10 @@ def _fit_placements(badges: DataFrame) -> DataFrame:
 
 def estimate_rates(records: DataFrame, rates: DataFrame) -> DataFrame:
     """An estimate for every badge that never uses its own card rows, so that known rates test it fairly."""
-    badges = materialize(_badges(records, rates))
-    log_sum, known = badges.selectExpr("coalesce(sum(log_rate), 0)", "count(log_rate)").first()
-    # On a very short card the other folds may know no rate while a badge of the same fold does.
+    card_rates = _card_rates(rates)
+    badges = materialize(_placements(records).join(card_rates, "employee_no", "left"))
+    log_sum, known = card_rates.selectExpr("coalesce(sum(log_rate), 0)", "count(log_rate)").first()
+    # On a very short card the other folds may know no rate although some other badge has one.
     mean_of_others = f"try_divide({log_sum} - coalesce(log_rate, 0), {known} - int(log_rate IS NOT NULL))"
     return badges.join(_fit_placements(badges), ["fold", *_FACTORS]).selectExpr(
         *("employee_no", "agency", "building", "group_name", "card_rate"),

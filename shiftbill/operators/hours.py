@@ -11,12 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shiftbill.functions.numbers import as_hours, from_millionths, to_millionths, total_hours
-from shiftbill.functions.overtime import above, capped, ends_streak, worked_up_to
+from shiftbill.functions.overtime import above, capped, with_streaks, worked_up_to
 from shiftbill.functions.sql import ROWS_SO_FAR, columns, named, over
 from shiftbill.operators.records import WORKER_WEEK, with_name_key
 from shiftbill.policy import STANDARD, OvertimePolicy
 
 HOUR_TOTALS = ("weekly_total", "reg_hours", "ot_hours")
+# The days of a pay week, first to last, in whole millionths of an hour.
+DAY_MILLIONTHS = tuple(f"day_{offset}" for offset in range(7))
 
 
 def split_weekly_overtime(weeks: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:
@@ -106,40 +108,35 @@ def period_totals(days: DataFrame, key: Sequence[str] = WORKER_WEEK) -> DataFram
 def pivot_days(
     records: DataFrame, policy: OvertimePolicy = STANDARD, key: Sequence[str] = WORKER_WEEK
 ) -> DataFrame:
-    """One row per key, which must include ``week_start``, with each day's hours in its own column."""
-    days = {
-        column: from_millionths(f"sum(CASE WHEN _day = {offset} THEN _millionths END)")
-        for offset, column in enumerate(policy.day_columns)
-    }
-    return (
-        records.withColumns(
-            columns(_day="datediff(work_date, week_start)", _millionths=to_millionths("worked_hours"))
-        )
-        .groupBy(*key)
-        .agg(*named(**days))
-    )
+    """One row per key, which must include ``week_start``, with each day's hours in its own column.
 
-
-def week_days(policy: OvertimePolicy = STANDARD) -> list[tuple[str, str]]:
-    """Each day column of a pivoted week, with the condition under which all its hours are overtime."""
-    days = policy.day_columns
-    return [(day, ends_streak(days[: index + 1], policy.streak_day)) for index, day in enumerate(days)]
+    The days also come as ``DAY_MILLIONTHS``. Spark computes the decimal ones only where they are used.
+    """
+    sums = {day: f"sum(if(_day = {offset}, _millionths, 0))" for offset, day in enumerate(DAY_MILLIONTHS)}
+    days = dict(zip(policy.day_columns, map(from_millionths, DAY_MILLIONTHS), strict=True))
+    parts = columns(
+        _day="datediff(work_date, week_start)", _millionths=f"coalesce({to_millionths('worked_hours')}, 0)"
+    )
+    return records.withColumns(parts).groupBy(*key).agg(*named(**sums)).withColumns(columns(**days))
 
 
 def split_pivoted_weeks(weeks: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:
-    """Apply the daily, seventh-day and weekly rules to pivoted weeks.
+    """Apply the daily, seventh-day and weekly rules to the ``DAY_MILLIONTHS`` of pivoted weeks.
 
     Adds the three hour totals, and ``daily_ot`` and ``seventh_day_ot``, the overtime due to those rules.
     """
-    days, limit = week_days(policy), policy.daily_limit
+    days = with_streaks(DAY_MILLIONTHS, policy.streak_day)
+    daily_limit, weekly_limit = to_millionths(policy.daily_limit), to_millionths(policy.weekly_limit)
+    within_days = " + ".join(f"if({streak}, 0, {worked_up_to(day, daily_limit)})" for day, streak in days)
+    regular = f"least({within_days}, {weekly_limit})"
     shares = {
-        "weekly_total": [day for day, _ in days],
-        "reg_hours": [f"if({streak}, 0, {worked_up_to(day, limit)})" for day, streak in days],
-        "daily_ot": [f"if({streak}, 0, {above(day, limit)})" for day, streak in days],
-        "seventh_day_ot": [f"if({streak}, {day}, 0)" for day, streak in days],
+        "weekly_total": " + ".join(DAY_MILLIONTHS),
+        "reg_hours": regular,
+        "ot_hours": f"{' + '.join(f'greatest({day}, 0)' for day in DAY_MILLIONTHS)} - {regular}",
+        "daily_ot": " + ".join(f"if({streak}, 0, {above(day, daily_limit)})" for day, streak in days),
+        "seventh_day_ot": " + ".join(f"if({streak}, {day}, 0)" for day, streak in days),
     }
-    split = weeks.withColumns(columns(**{name: as_hours(" + ".join(terms)) for name, terms in shares.items()}))
-    return cap_weekly_regular(split.withColumns(columns(ot_hours="daily_ot + seventh_day_ot")), policy)
+    return weeks.withColumns(columns(**{name: from_millionths(share) for name, share in shares.items()}))
 
 
 def weekly_hours(records: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:

@@ -88,9 +88,13 @@ def merge_late_records(books: Books, output_dir: str) -> DataFrame:
     return adjustments.read()
 
 
-def late_record_rebill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each worker's billed week gains or loses through the records that came late."""
-    books, output_dir = Books(spark, data_dir), scratch_folder(spark, "rebill")
+def rebill(books: Books, output_dir: str) -> DataFrame:
+    """Make the first bill if there is none, merge the late records into it, and return the adjustments."""
     books.inputs("west")
     publish_first_bill(books, output_dir)
     return merge_late_records(books, output_dir)
+
+
+def late_record_rebill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each worker's billed week gains or loses through the records that came late."""
+    return rebill(Books(spark, data_dir), scratch_folder(spark, "rebill"))

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftbill.functions.money import overtime_rate, priced
 from shiftbill.functions.numbers import HOURS, MONEY, as_hours, as_money
-from shiftbill.functions.overtime import above
+from shiftbill.functions.overtime import above, with_streaks
 from shiftbill.functions.sql import columns
-from shiftbill.operators.hours import week_days
 from shiftbill.operators.pricing import join_rates_by_id
 from shiftbill.operators.report import BillLayout, assemble_bill, west_layout
 from shiftbill.plans.bills.weekly import write_bill
@@ -26,9 +25,8 @@ def split_second_tier(hours: DataFrame, policy: OvertimePolicy, after_hours: Dec
     """Move the second tier out of ``ot_hours`` into ``double_hours``."""
     if after_hours < policy.daily_limit:
         raise ValueError(f"the second tier cannot start below the daily limit: {after_hours}")
-    double = " + ".join(
-        above(day, f"if({streak}, {policy.daily_limit}, {after_hours})") for day, streak in week_days(policy)
-    )
+    days = with_streaks(policy.day_columns, policy.streak_day)
+    double = " + ".join(above(day, f"if({streak}, {policy.daily_limit}, {after_hours})") for day, streak in days)
     return hours.withColumns(columns(double_hours=as_hours(double))).withColumns(
         columns(ot_hours=as_hours("ot_hours - double_hours"))
     )

@@ -67,8 +67,8 @@ def compare_week_starts(records: DataFrame, policy: OvertimePolicy = STANDARD) -
     Any seven days in a row lie within two neighbouring weeks. So the records are added up once, weeks are
     paired into fortnights, and all seven cuts are read off each fortnight without another shuffle.
     """
-    days = policy.day_columns
-    fortnight = {f"{day}_{half}": total_hours(f"if(half = {half}, {day}, 0)") for half in (0, 1) for day in days}
+    days = hours.DAY_MILLIONTHS
+    fortnight = {f"{day}_{half}": f"sum(if(half = {half}, {day}, 0))" for half in (0, 1) for day in days}
 
     def cut(offset: int) -> str:
         week = zip(list(fortnight)[offset : offset + 7], days, strict=True)
@@ -111,7 +111,7 @@ def pool_split_workers(records: DataFrame, policy: OvertimePolicy = STANDARD) ->
             *named(
                 worker_keys="count(*)",
                 split_ot_hours=total_hours(billed_overtime),
-                **{day: total_hours(day) for day in policy.day_columns},
+                **{day: f"sum({day})" for day in hours.DAY_MILLIONTHS},
             )
         )
         .where("worker_keys > 1")

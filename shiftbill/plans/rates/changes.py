@@ -83,9 +83,10 @@ def log_updates(feed: DataFrame, output_dir: str) -> DataFrame:
     return usable.read()
 
 
-def update_card(rates: DataFrame, feed: DataFrame, on: date, output_dir: str) -> DataFrame:
-    """Bring the table ``west_card``, which starts as ``rates``, to the date ``on``, and return it."""
-    spark = rates.sparkSession
+def update_card(books: Books, output_dir: str, on: date) -> DataFrame:
+    """Bring the table ``west_card``, which starts as the input card, to the date ``on``, and return it."""
+    spark = books.spark
+    rates, feed = books.tables("west_rates", "rate_updates").values()
     card = KeyedTable(spark, f"{output_dir}/west_card", _CARD, tuple(_ORIGIN))
 
     def start_card() -> None:
@@ -99,21 +100,20 @@ def update_card(rates: DataFrame, feed: DataFrame, on: date, output_dir: str) ->
 
 def rate_card_upsert(spark: SparkSession, data_dir: str, on: date = date(2024, 3, 17)) -> DataFrame:
     """The West card in force on a date, after all changes and removals that have taken effect."""
-    rates, feed = Books(spark, data_dir).tables("west_rates", "rate_updates").values()
-    return update_card(rates, feed, on, scratch_folder(spark, "rate-card"))
+    return update_card(Books(spark, data_dir), scratch_folder(spark, "rate-card"), on)
 
 
-def update_history(rates: DataFrame, feed: DataFrame, output_dir: str) -> DataFrame:
+def update_history(books: Books, output_dir: str) -> DataFrame:
     """Merge a delivery into the table ``west_rate_history``, and return it."""
-    history = KeyedTable(rates.sparkSession, f"{output_dir}/west_rate_history", _HISTORY, tuple(_ORIGIN))
+    rates, feed = books.tables("west_rates", "rate_updates").values()
+    history = KeyedTable(books.spark, f"{output_dir}/west_rate_history", _HISTORY, tuple(_ORIGIN))
     history.merge(history.read(), card_versions(rates, log_updates(feed, output_dir)))
     return history.read()
 
 
 def rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each worker's West rates, with the dates between which it holds."""
-    rates, feed = Books(spark, data_dir).tables("west_rates", "rate_updates").values()
-    return update_history(rates, feed, scratch_folder(spark, "rate-history"))
+    return update_history(Books(spark, data_dir), scratch_folder(spark, "rate-history"))
 
 
 def reprice_at_rates_in_force(weekly: DataFrame, rates: DataFrame, versions: DataFrame) -> DataFrame:

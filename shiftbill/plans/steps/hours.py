@@ -19,7 +19,7 @@ def daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each worker's week with a column per day."""
-    return hours.pivot_days(Books(spark, data_dir).records)
+    return hours.pivot_days(Books(spark, data_dir).records).drop(*hours.DAY_MILLIONTHS)
 
 
 def consecutive_days(spark: SparkSession, data_dir: str) -> DataFrame:

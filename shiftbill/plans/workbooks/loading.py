@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftbill.session import scratch_folder
 from shiftbill.sources.batches import write_batch
-from shiftbill.sources.intake import EXTRA_CELLS, Intake
+from shiftbill.sources.intake import EXTRA_CELLS, Intake, layouts_of, uploads_bearing_on
 from shiftbill.sources.landing import Landing
 from shiftbill.sources.tables import read_input
 
@@ -23,7 +23,7 @@ def workbook_intake_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     landing = Landing(spark, scratch_folder(spark, "landing"), [table])
-    landing.load(read_input(spark, data_dir, "workbooks"))
+    landing.load(uploads_bearing_on(read_input(spark, data_dir, "workbooks"), layouts_of(table)))
     return landing.read(table)
 
 

@@ -34,8 +34,6 @@ class Landing:
         """Land those of ``uploads`` that have not been seen yet, as the given batch or as the next one."""
         batch = self._verdicts.next_batch() if batch is None else batch
         layouts = [layout for table in self._tables for layout in intake.layouts_of(table)]
-        if len(self._tables) < len(TABLES):
-            uploads = intake.uploads_bearing_on(uploads, layouts)
         earlier = self._verdicts.read(before=batch)
         fresh = Intake(uploads.join(earlier, UPLOAD_KEY, "anti"), layouts, earlier)
         contents = [

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftbill.functions.numbers import HOURS
-from shiftbill.functions.overtime import worked_up_to
+from shiftbill.functions.numbers import HOURS, to_millionths
+from shiftbill.functions.overtime import with_streaks, worked_up_to
 from shiftbill.functions.sql import columns
 from shiftbill.operators import hours
 from shiftbill.operators.records import WORKER_KEY, WORKER_WEEK
@@ -26,23 +26,20 @@ _ALERT = {
 
 def find_alerts(weeks: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:
     """For each pivoted week with overtime, the date on which it began and the rule that caused it."""
-    causes, regular_so_far = [], []
-    for day, streak in hours.week_days(policy):
-        regular_so_far.append(worked_up_to(day, policy.daily_limit))
-        causes.append(
-            f"""CASE WHEN {streak} THEN 'seventh_day'
-                     WHEN {day} > {policy.daily_limit} THEN 'daily'
-                     WHEN {" + ".join(regular_so_far)} > {policy.weekly_limit} THEN 'weekly' END"""
-        )
-    first = ", ".join(
-        f"CASE WHEN cause_{offset} IS NOT NULL THEN struct({offset} AS day, cause_{offset} AS cause) END"
-        for offset in range(7)
-    )
+    daily_limit, weekly_limit = to_millionths(policy.daily_limit), to_millionths(policy.weekly_limit)
+    cases, regular_so_far = [], []
+    for offset, (day, streak) in enumerate(with_streaks(hours.DAY_MILLIONTHS, policy.streak_day)):
+        regular_so_far.append(worked_up_to(day, daily_limit))
+        causes = {
+            "seventh_day": streak,
+            "daily": f"{day} > {daily_limit}",
+            "weekly": f"{' + '.join(regular_so_far)} > {weekly_limit}",
+        }
+        cases += (f"WHEN {met} THEN struct({offset} AS day, '{cause}' AS cause)" for cause, met in causes.items())
     return (
         hours.drop_zero_weeks(hours.split_pivoted_weeks(weeks, policy))
         .where("ot_hours > 0")
-        .withColumns(columns(**{f"cause_{offset}": cause for offset, cause in enumerate(causes)}))
-        .withColumns(columns(began=f"coalesce({first})"))
+        .withColumns(columns(began=f"CASE {' '.join(cases)} END"))
         .selectExpr(*WORKER_WEEK, "date_add(week_start, began.day) AS first_ot_date", "began.cause", "ot_hours")
     )
 
