@@ -57,6 +57,12 @@ def money_difference(left: str, right: str) -> str:
     return f"cast({left} AS decimal(37,13)) - cast({right} AS decimal(37,13))"
 
 
+def times(value: str, count: str, data_type: str) -> str:
+    """``value`` taken ``count`` times. Both are narrowed so that the product keeps every decimal place."""
+    product = f"cast({value} AS decimal(27,13)) * cast({count} AS decimal(10,0))"
+    return f"if({count} = 1, cast({value} AS {data_type}), cast({product} AS {data_type}))"
+
+
 def to_millionths(value: object) -> str:
     """A six-place decimal as an integer, which Spark adds up much faster and just as exactly."""
     return f"cast({value} * 1000000BD AS bigint)"

@@ -122,11 +122,7 @@ def _candidates(names: DataFrame, entries: DataFrame) -> DataFrame:
             "candidate_key",
         ).withColumnsRenamed({"site": "card_site", "name_key": "card_key"}),
     )
-    close = similar_keys(
-        asked.selectExpr("bill_type", "form AS name_key").distinct(),
-        offered.selectExpr("bill_type", "candidate_key").distinct(),
-        ["bill_type"],
-    ).withColumnRenamed("name_key", "form")
+    close = similar_keys(asked.selectExpr("bill_type", "form AS name_key"), offered, ["bill_type"])
     spelling = """concat(distance, CASE
         WHEN sort_array(split(form, '')) = sort_array(split(candidate_key, '')) THEN ' edits, letters kept'
         ELSE concat(' edits, off in length by ', abs(length(form) - length(candidate_key))) END)"""
@@ -135,7 +131,7 @@ def _candidates(names: DataFrame, entries: DataFrame) -> DataFrame:
                          WHEN with_markup > int(is_link) THEN 'rare'
                          ELSE 'unseen' END"""
     return (
-        asked.join(close, ["bill_type", "form"])
+        asked.join(close.withColumnRenamed("name_key", "form"), ["bill_type", "form"])
         .join(offered, ["bill_type", "candidate_key"])
         .join(markup_shares, ["bill_type", "agency", "markup_rate"], "left")
         .withColumns(columns(is_link="matched AND name_key = card_key AND site <=> card_site"))

@@ -74,12 +74,30 @@ def rounded_card(rates: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFra
 PREPARE_CARD = {"west": west_card, "east": east_card, "rounded": rounded_card}
 
 
+def fold_card(card: DataFrame, bill_type: str, *apart: str) -> DataFrame:
+    """Fold a key's rows into few, for jobs that only add lines up; ``lines`` counts the rows in each.
+
+    A key with very many rows on both the card and the sheets would otherwise give a line for every pair.
+    Unrounded amounts are linear in the rates, so rows that lack the same rates are folded by adding those up.
+    Rounded amounts are not, so that card folds only rows whose rates are equal. Departments stay apart, and
+    so do the values of the ``apart`` columns.
+    """
+    group = (*MATCH_KEYS[bill_type], "department", *apart)
+    counted = named(lines="count(*)", rate_row="min(rate_row)")
+    if bill_type == "rounded":
+        return card.groupBy(*group, "pay_rate", "ot_rate", "markup_rate", "bill_rate", "bill_ot_rate").agg(*counted)
+    kind = """struct(isnull(pay_rate), isnull(bill_rate + bill_ot_rate), isnull(bonus_rate + bonus_ot_rate),
+                     int(sign(updated_pay_rate - pay_rate)))"""
+    sums = {rate: f"cast(sum({rate}) AS decimal(16,6))" for rate in ("pay_rate", "updated_pay_rate", *AGREED_RATES)}
+    ot_rate = "cast(sum(ot_rate) AS decimal(17,7))"
+    return card.groupBy(*group, *named(_kind=kind)).agg(*counted, *named(**sums, ot_rate=ot_rate)).drop("_kind")
+
+
 def summed_rates(card: DataFrame, *key: str) -> DataFrame:
-    """Fold a card into one row per key, for jobs that want totals and not the lines themselves.
+    """Fold a card into exactly one row per key, for jobs that want no other amount than the one payable.
 
-    The amount payable is linear in the rates, so hours priced at ``payable_rate`` and ``payable_ot_rate``
-    cost what they would on all of the key's rows together, without a line being made for each. Rows that
-    lack one of the agreed rates price nothing; ``priced_rows`` counts the others among ``card_rows``.
+    Hours priced at ``payable_rate`` and ``payable_ot_rate`` cost what they would on all of the key's rows
+    together. Rows that lack an agreed rate price nothing; ``priced_rows`` counts the others of ``card_rows``.
     """
     complete = all_present(AGREED_RATES)
     rate_sum = "decimal(18,6)"

@@ -17,6 +17,7 @@ _PRICING = ("rate_row", "name_key", "department", "job_position", *HOUR_TOTALS,
 COMBINED_HOURS_COLUMNS = (*_HOURS_ROW, "name_key", *HOUR_TOTALS)
 PRICED_LINE_COLUMNS = (*_HOURS_ROW, *_PRICING)
 LEDGER_COLUMNS = (*_HOURS_ROW, "match_no", *_PRICING)
+LINE_SUM_COLUMNS = (*(column for column in PRICED_LINE_COLUMNS if column != "job_position"), "lines")
 
 NO_TEXT = "cast(NULL AS string)"
 _TIMESHEET_ROW = {"sheet_row": "source_row", "employee_no": NO_TEXT, "group_name": NO_TEXT}
@@ -36,12 +37,17 @@ def combine(parts: Mapping[str, DataFrame], wanted: Sequence[str]) -> DataFrame:
     """Stack the hours or lines of several bill types under their common column names."""
 
     def renamed(bill_type: str, rows: DataFrame) -> DataFrame:
-        sources = {"bill_type": f"'{bill_type}'", **_COMMON_NAMES[bill_type]}
+        sources = {"bill_type": f"'{bill_type}'", "match_no": "coalesce(match_no, 1)", **_COMMON_NAMES[bill_type]}
         return rows.selectExpr(*(f"{sources[name]} AS {name}" if name in sources else name for name in wanted))
 
     return union_all(renamed(bill_type, rows) for bill_type, rows in parts.items())
 
 
+def with_line_counts(lines: DataFrame) -> DataFrame:
+    """Let a report take single lines, such as a published ledger's, in place of sums of ``lines``."""
+    return lines if "lines" in lines.columns else lines.selectExpr("*", "1L AS lines")
+
+
 def number_matches(card: DataFrame, bill_type: str) -> DataFrame:
     """Add ``match_no``, a card row's place among the rows of its key.
 

@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame
 
 from shiftbill.functions.money import priced, to_cents
 from shiftbill.functions.names import name_key, name_key_from_parts
-from shiftbill.functions.numbers import as_money
+from shiftbill.functions.numbers import CENTS, HOURS, MONEY, as_money, times
 from shiftbill.functions.sql import columns
 from shiftbill.operators.cards import CARD_COLUMNS, rates_for_building
-from shiftbill.operators.hours import split_weekly_overtime
+from shiftbill.operators.hours import HOUR_TOTALS, split_weekly_overtime
 from shiftbill.policy import STANDARD, OvertimePolicy
-from shiftbill.schemas import refuse_clashes
+from shiftbill.schemas import refuse_clashes, typed
 
 _ADDED_TO_ANY_LINE = ("line_no", "row_type", "name_key", "rate_row", "match_no", "reg_hours", "ot_hours")
 
 _BONUS = priced("bonus_rate", "bonus_ot_rate")
 
+# Hours that match no row of a folded card are still one line.
+FOLDED_LINES = "coalesce(lines, 1)"
+
 
 def east_hours(timesheets: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:
     """East timesheet rows with their name key and overtime split. Each row has its own weekly limit."""
@@ -86,5 +89,12 @@ def rounded_lines(hours: DataFrame, card: DataFrame) -> DataFrame:
     return with_rounded_bill(with_salary(join_rates_by_name(hours, card)))
 
 
+def weigh_folded_lines(lines: DataFrame, bill_type: str) -> DataFrame:
+    """Make every measure of lines priced from a folded card the sum over the ``lines`` that they stand for."""
+    single = {**typed(HOURS, *HOUR_TOTALS), **({"salary": MONEY, "bill": CENTS} if bill_type == "rounded" else {})}
+    sums = {measure: times(measure, FOLDED_LINES, data_type) for measure, data_type in single.items()}
+    return lines.withColumns(columns(lines=FOLDED_LINES, **sums))
+
+
 TIMESHEET_HOURS = {"east": east_hours, "rounded": rounded_hours}
 PRICE_LINES = {"west": west_lines, "east": east_lines, "rounded": rounded_lines}

@@ -11,21 +11,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shiftbill.functions.sql import columns, over
+from shiftbill.session import task_count
 
 MAX_DISTANCE = 2
 _PIECES = 24
 
 
-def _deletion_variants(keys: DataFrame, key: str) -> DataFrame:
-    """Each key without the characters at ``_first`` and ``_second``; a place past the end deletes nothing."""
-    variant = f"""concat(left({key}, _first - 1),
-                         substr({key}, _first + 1, _second - _first - 1),
-                         substr({key}, _second + 1))"""
+def _variant(key: str) -> str:
+    """The key without the characters at ``_first`` and ``_second``; a place past the end deletes nothing."""
+    middle = f"substr({key}, _first + 1, _second - _first - 1)"
+    return f"concat(left({key}, _first - 1), {middle}, substr({key}, _second + 1))"
+
+
+def _deletion_signatures(keys: DataFrame, key: str) -> DataFrame:
+    """Hash each key without none, one or two of its characters."""
     return (
-        keys.withColumns(columns(_length=f"length({key})"))
-        .withColumns(columns(_first="explode(sequence(1, _length + 1))"))
-        .withColumns(columns(_second="explode(sequence(_first + 1, greatest(_first, _length) + 1))"))
-        .withColumns(columns(_variant=variant))
+        keys.withColumns(columns(_first=f"explode(sequence(1, length({key}) + 1))"))
+        .withColumns(columns(_second=f"explode(sequence(_first + 1, greatest(_first, length({key})) + 1))"))
+        .withColumns(columns(_signature=f"xxhash64({_variant(key)})"))
     )
 
 
@@ -50,19 +53,21 @@ def _piece_signatures(keys: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _meet(index: DataFrame, probes: DataFrame, scope: Sequence[str], how: str = "inner") -> DataFrame:
+    # Spark sizes an exploded table like its input, so without the hint it might broadcast a large one.
+    return index.join(probes.selectExpr("_signature", *scope, "name_key").hint("merge"), ["_signature", *scope], how)
+
+
 def _short_pairs(wanted: DataFrame, known: DataFrame, scope: Sequence[str], best: int | None) -> DataFrame:
-    meet = ["_variant", *scope]
-    probes = _deletion_variants(wanted.where(f"length(name_key) <= {_PIECES + MAX_DISTANCE}"), "name_key")
-    # Spark sizes an exploded table like its input, so without the hint it might broadcast this one.
-    probes = probes.selectExpr(*meet, "name_key").hint("merge")
-    index = _deletion_variants(known.where(f"length(candidate_key) <= {_PIECES}"), "candidate_key")
+    probes = _deletion_signatures(wanted.where(f"length(name_key) <= {_PIECES + MAX_DISTANCE}"), "name_key")
+    index = _deletion_signatures(known.where(f"length(candidate_key) <= {_PIECES}"), "candidate_key")
     if best is not None:
         # Keys that differ only at the deleted places are reached by the same edits, so one that sorts behind
         # ``best`` of them can win only through cheaper edits, and is then found by another variant.
-        alike = over([*meet, "_length", "_first", "_second"], "candidate_key")
-        reached = index.join(probes, meet, "semi")
-        index = reached.withColumns(columns(_place=f"row_number() {alike}")).where(f"_place <= {best:d}")
-    return index.join(probes, meet)
+        places = (_variant("candidate_key"), "length(candidate_key)", "_first", "_second")
+        rank = f"row_number() {over(['_signature', *scope, *places], 'candidate_key')}"
+        index = _meet(index, probes, scope, "semi").withColumns(columns(_rank=rank)).where(f"_rank <= {best:d}")
+    return _meet(index, probes, scope)
 
 
 def _long_pairs(wanted: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -75,23 +80,24 @@ def _long_pairs(wanted: DataFrame, known: DataFrame, scope: Sequence[str]) -> Da
         .where(f"_length > {_PIECES}")
     )
     cut = known.withColumns(columns(_length="length(candidate_key)", _shift="0")).where(f"_length > {_PIECES}")
-    meet = ["_signature", *scope]
-    probes = _piece_signatures(guesses, "name_key").selectExpr(*meet, "name_key").hint("merge")
-    return _piece_signatures(cut, "candidate_key").join(probes, meet)
+    return _meet(_piece_signatures(cut, "candidate_key"), _piece_signatures(guesses, "name_key"), scope)
 
 
 def similar_keys(wanted: DataFrame, known: DataFrame, scope: Sequence[str], best: int | None = None) -> DataFrame:
     """Pair each wanted key with the known keys of its scope that are at most two edits away.
 
     Args:
-        wanted: The ``scope`` columns and ``name_key``, without repeats.
-        known: The ``scope`` columns and ``candidate_key``, without repeats.
+        wanted: The ``scope`` columns and ``name_key``.
+        known: The ``scope`` columns and ``candidate_key``.
         scope: Columns that must be equal; null equals nothing.
         best: Return only so many candidates per key, the nearest and then the first by code point.
 
     Returns:
         The ``scope`` columns, ``name_key``, ``candidate_key``, ``distance`` and ``candidate_no``.
     """
+    tasks = task_count(wanted.sparkSession)
+    wanted = wanted.selectExpr(*scope, "name_key").distinct().repartition(tasks, "name_key")
+    known = known.selectExpr(*scope, "candidate_key").distinct().repartition(tasks, "candidate_key")
     pair = (*scope, "name_key", "candidate_key")
     distance = f"levenshtein(name_key, candidate_key, {MAX_DISTANCE})"
     rank = f"row_number() {over([*scope, 'name_key'], 'distance, candidate_key')}"

@@ -1,9 +1,10 @@
-"""Audits of the priced lines. Each works on a published ledger as well as on lines priced on the spot."""
+"""Audits of the priced lines. Each takes a published ledger or ``Books.line_sums``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftbill.functions.numbers import total_hours, total_money
 from shiftbill.functions.sql import columns, named
+from shiftbill.operators.ledger import with_line_counts
 from shiftbill.operators.report import LAYOUTS
 from shiftbill.plans.books import TIMESHEET_BILLS, Books
 
@@ -17,11 +18,12 @@ _UNPRICED_REASON = """CASE
 def find_unpriced(lines: DataFrame) -> DataFrame:
     """The lines without an amount, added up per worker, building and reason."""
     return (
-        lines.where("billed IS NULL")
+        with_line_counts(lines)
+        .where("billed IS NULL")
         .groupBy("bill_type", "building", "employee_no", "name_key", *named(reason=_UNPRICED_REASON))
         .agg(
             *named(
-                lines="count(*)",
+                lines="sum(lines)",
                 hours=total_hours("weekly_total"),
                 first_week="min(week_start)",
                 last_week="max(week_start)",
@@ -32,18 +34,19 @@ def find_unpriced(lines: DataFrame) -> DataFrame:
 
 def unpriced_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workers whose hours are on a bill with no amount, and why."""
-    return find_unpriced(Books(spark, data_dir).priced_lines())
+    return find_unpriced(Books(spark, data_dir).line_sums())
 
 
-def find_double_billing(ledger: DataFrame) -> DataFrame:
+def find_double_billing(lines: DataFrame) -> DataFrame:
     """Per bill, week and agency, the lines beyond the first that one hours row gave."""
     return (
-        ledger.where("match_no > 1")
+        with_line_counts(lines)
+        .where("match_no > 1")
         .groupBy("bill_type", "week_start", "agency")
         .agg(
             *named(
                 affected_rows="count_if(match_no = 2)",
-                extra_lines="count(*)",
+                extra_lines="sum(lines)",
                 extra_hours=total_hours("weekly_total"),
                 extra_billed=total_money("billed"),
             )
@@ -53,18 +56,19 @@ def find_double_billing(ledger: DataFrame) -> DataFrame:
 
 def double_billed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours and money billed more than once because several card rows match one worker."""
-    return find_double_billing(Books(spark, data_dir).ledger())
+    return find_double_billing(Books(spark, data_dir).line_sums(matches_apart=2))
 
 
 def find_lines_outside_total(lines: DataFrame) -> DataFrame:
     """Per bill and week, the lines that have no recipient and so are in no subtotal and not in the total."""
     recipients = " ".join(f"WHEN '{bill_type}' THEN {layout.recipient}" for bill_type, layout in LAYOUTS.items())
     return (
-        lines.withColumns(columns(outside=f"CASE bill_type {recipients} END IS NULL"))
+        with_line_counts(lines)
+        .withColumns(columns(outside=f"CASE bill_type {recipients} END IS NULL"))
         .groupBy("bill_type", "week_start")
         .agg(
             *named(
-                outside_lines="count_if(outside)",
+                outside_lines="sum(if(outside, lines, 0))",
                 outside_hours=total_hours("if(outside, weekly_total, NULL)"),
                 outside_billed=total_money("if(outside, billed, NULL)"),
                 reported_billed=total_money("if(outside, NULL, billed)"),
@@ -76,4 +80,4 @@ def find_lines_outside_total(lines: DataFrame) -> DataFrame:
 
 def lines_outside_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours and money that the timesheet bills list but leave out of their totals."""
-    return find_lines_outside_total(Books(spark, data_dir).priced_lines(TIMESHEET_BILLS))
+    return find_lines_outside_total(Books(spark, data_dir).line_sums(TIMESHEET_BILLS))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftbill.functions.money import marked_up, priced, to_cents
-from shiftbill.functions.numbers import CENTS, money_difference, total, total_money
+from shiftbill.functions.numbers import CENTS, MONEY, money_difference, times, total
 from shiftbill.functions.overtime import capped
 from shiftbill.functions.sql import columns, named
+from shiftbill.operators.cards import fold_card
+from shiftbill.operators.pricing import rounded_lines
 from shiftbill.plans.books import Books
 from shiftbill.policy import STANDARD, OvertimePolicy
 
@@ -33,18 +35,23 @@ def rounded_legacy_float_bill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def measure_drift(lines: DataFrame) -> DataFrame:
+def measure_drift(hours: DataFrame, card: DataFrame) -> DataFrame:
     """Per week and building, the amount before any rounding and what rounding rates and lines adds to it."""
+
+    def of_all_lines(amount: str, data_type: str = MONEY) -> str:
+        return total(times(amount, "lines", data_type), data_type)
+
     # Narrowed so that the product keeps all its places and is rounded only once.
-    before_cents = total_money("round(cast(salary AS decimal(27,13)) * (1 + markup_rate), 6)")
-    at_rounded_rates = total_money(priced("bill_rate", "bill_ot_rate"))
-    billed = total("bill", CENTS)
+    before_cents = of_all_lines("round(cast(salary AS decimal(26,13)) * (1BD + markup_rate), 6)")
+    at_rounded_rates = of_all_lines(priced("bill_rate", "bill_ot_rate"))
+    billed = of_all_lines("bill", CENTS)
     return (
-        lines.where("bill IS NOT NULL")
+        rounded_lines(hours, fold_card(card, "rounded"))
+        .where("bill IS NOT NULL")
         .groupBy("week_start", "building")
         .agg(
             *named(
-                lines="count(*)",
+                lines="sum(lines)",
                 before_cents=before_cents,
                 rate_drift=money_difference(at_rounded_rates, before_cents),
                 line_drift=money_difference(billed, at_rounded_rates),
@@ -56,4 +63,5 @@ def measure_drift(lines: DataFrame) -> DataFrame:
 
 def rounding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much rounding rates and lines to cents adds to or takes from each building's bill."""
-    return measure_drift(Books(spark, data_dir).lines("rounded"))
+    books = Books(spark, data_dir)
+    return measure_drift(books.hours("rounded"), books.card("rounded"))

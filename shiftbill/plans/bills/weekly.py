@@ -7,7 +7,7 @@ from shiftbill.operators.unreadable import find_unreadable_values, stop_at_unrea
 from shiftbill.plans.books import Books
 from shiftbill.policy import STANDARD, OvertimePolicy
 from shiftbill.session import concurrently, scratch_folder
-from shiftbill.sources.batches import write_batch
+from shiftbill.sources.batches import record_run, write_batch
 from shiftbill.sources.tables import replace_weeks
 
 
@@ -28,17 +28,19 @@ def publish_bill(books: Books, bill_type: str, output_dir: str, strict: bool = F
     ``<bill_type>_unreadable_values`` and, for West, its ``west_dropped_records``. An unreadable date drops
     its record and an unreadable number is null, unless the run is ``strict``: then nothing is written.
     """
-    unreadable = find_unreadable_values(books.inputs(bill_type))
+    inputs = books.inputs(bill_type)
     lines, layout = books.lines(bill_type), books.layout(bill_type)
     if strict:
-        stop_at_unreadable(unreadable)
-    writes = [
-        lambda: write_bill(assemble_bill(lines, layout), output_dir, bill_type),
-        lambda: write_batch(unreadable, f"{output_dir}/{bill_type}_unreadable_values"),
-    ]
-    if bill_type == "west":
-        writes.append(lambda: write_batch(books.dropped_records, f"{output_dir}/west_dropped_records"))
-    return concurrently(books.spark, *writes)[0]
+        stop_at_unreadable(find_unreadable_values(inputs))
+
+    def set_aside() -> None:
+        checked = dict(inputs)
+        if bill_type == "west":
+            # Every unreadable date is among the dropped records, which saves a pass over all records.
+            checked["west_attendance"] = record_run(books.dropped_records, f"{output_dir}/west_dropped_records")
+        write_batch(find_unreadable_values(checked), f"{output_dir}/{bill_type}_unreadable_values")
+
+    return concurrently(books.spark, lambda: write_bill(assemble_bill(lines, layout), output_dir, bill_type), set_aside)[0]
 
 
 def run_bill(

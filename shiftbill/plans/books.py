@@ -111,18 +111,38 @@ class Books:
         self.tables(*(name for bill in bill_types for name in _HOURS_INPUTS[bill]))
         return ledger.combine({bill: self.hours(bill) for bill in bill_types}, ledger.COMBINED_HOURS_COLUMNS)
 
-    def priced_lines(self, bill_types: Sequence[str] = BILL_TYPES, *extra: str) -> DataFrame:
-        """The lines of several bills in one table: the ledger without ``match_no``, plus ``extra`` columns."""
+    def priced_lines(self, bill_types: Sequence[str] = BILL_TYPES) -> DataFrame:
+        """The lines of several bills in one table: the ledger without ``match_no``."""
         self.inputs(*bill_types)
-        lines = {bill: self.lines(bill) for bill in bill_types}
-        return ledger.combine(lines, (*ledger.PRICED_LINE_COLUMNS, *extra))
-
-    def ledger(self, bill_types: Sequence[str] = BILL_TYPES) -> DataFrame:
-        """The lines of several bills, numbered by ``match_no`` where one hours row met several card rows."""
+        return ledger.combine({bill: self.lines(bill) for bill in bill_types}, ledger.PRICED_LINE_COLUMNS)
+
+    def ledger(self) -> DataFrame:
+        """The lines of all bills, numbered by ``match_no`` where one hours row met several card rows."""
+        self.inputs(*BILL_TYPES)
+        numbered = {bill: ledger.number_matches(self.card(bill), bill) for bill in BILL_TYPES}
+        lines = {bill: self.price(bill, self.hours(bill), card) for bill, card in numbered.items()}
+        return ledger.combine(lines, ledger.LEDGER_COLUMNS)
+
+    def line_sums(
+        self, bill_types: Sequence[str] = BILL_TYPES, extra: Sequence[str] = (), matches_apart: int = 0
+    ) -> DataFrame:
+        """The ledger for reports that add it up: the lines of one hours row come as a few sums of ``lines``.
+
+        Args:
+            bill_types: The bills to include.
+            extra: More card columns to keep, each summed over the lines.
+            matches_apart: Keep so many of an hours row's first lines single, with their ``match_no``. The
+                later ones all take the next number.
+        """
         self.inputs(*bill_types)
-        lines = {
-            bill: self.price(bill, self.hours(bill), ledger.number_matches(self.card(bill), bill))
-            for bill in bill_types
-        }
-        combined = ledger.combine(lines, ledger.LEDGER_COLUMNS)
-        return combined.withColumns(columns(match_no="coalesce(match_no, 1)"))
+        apart = ["match_no"] if matches_apart else []
+
+        def sums(bill_type: str) -> DataFrame:
+            card = self.card(bill_type)
+            if matches_apart:
+                numbered = ledger.number_matches(card, bill_type)
+                card = numbered.withColumns(columns(match_no=f"least(match_no, {matches_apart + 1})"))
+            lines = self.price(bill_type, self.hours(bill_type), cards.fold_card(card, bill_type, *apart))
+            return pricing.weigh_folded_lines(lines, bill_type)
+
+        return ledger.combine({bill: sums(bill) for bill in bill_types}, (*ledger.LINE_SUM_COLUMNS, *apart, *extra))

@@ -8,7 +8,7 @@ from shiftbill.operators.cards import MATCH_KEYS
 from shiftbill.operators.ledger import union_all
 from shiftbill.operators.similar import similar_keys
 from shiftbill.plans.books import TIMESHEET_BILLS, Books
-from shiftbill.session import materialize, task_count
+from shiftbill.session import materialize
 
 
 def suggest_names(books: Books, best: int = 3) -> DataFrame:
@@ -27,12 +27,11 @@ def suggest_names(books: Books, best: int = 3) -> DataFrame:
         .where("site IS NOT NULL AND name_key != ''")
         .groupBy(*scope, "name_key")
         .agg(*named(rate_row="min(rate_row)"))
-        .repartition(task_count(books.spark), "name_key")
     )
-    wanted = keys.where("rate_row IS NULL").drop("rate_row")
+    wanted = keys.where("rate_row IS NULL")
     known = keys.where("rate_row IS NOT NULL").withColumnRenamed("name_key", "candidate_key")
     return (
-        similar_keys(wanted, known.drop("rate_row"), scope, best)
+        similar_keys(wanted, known, scope, best)
         .join(known, [*scope, "candidate_key"])
         .selectExpr(
             "bill_type",

@@ -1,10 +1,11 @@
-"""Cost reports. Each works on a published ledger as well as on lines priced on the spot."""
+"""Cost reports. Each takes a published ledger or ``Books.line_sums``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftbill.functions.money import overtime_rate, priced, to_cents
+from shiftbill.functions.money import priced, to_cents
 from shiftbill.functions.numbers import CENTS, as_hours, money_difference, total, total_hours, total_money
 from shiftbill.functions.sql import ROWS_SO_FAR, columns, named, over
+from shiftbill.operators.ledger import with_line_counts
 from shiftbill.operators.records import PERSON
 from shiftbill.plans.books import Books
 from shiftbill.policy import STANDARD, OvertimePolicy
@@ -18,12 +19,13 @@ def payable_by_agency(lines: DataFrame) -> DataFrame:
         return f"sum(billed) {over(['agency'], 'unix_date(week_start)', frame)}"
 
     return (
-        lines.where("agency IS NOT NULL")
+        with_line_counts(lines)
+        .where("agency IS NOT NULL")
         .groupBy("week_start", "agency")
         .agg(
             *named(
-                lines="count(*)",
-                unpriced_lines="count_if(billed IS NULL)",
+                lines="sum(lines)",
+                unpriced_lines="sum(if(billed IS NULL, lines, 0))",
                 hours=total_hours("weekly_total"),
                 ot_hours=total_hours("ot_hours"),
                 salary=total_money("salary"),
@@ -42,7 +44,7 @@ def payable_by_agency(lines: DataFrame) -> DataFrame:
 
 def agency_weekly_payable(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is payable to each agency for each week over all three bills, with its trend and share."""
-    return payable_by_agency(Books(spark, data_dir).priced_lines())
+    return payable_by_agency(Books(spark, data_dir).line_sums())
 
 
 def roll_up_costs(lines: DataFrame) -> DataFrame:
@@ -56,10 +58,11 @@ def roll_up_costs(lines: DataFrame) -> DataFrame:
     level = """CASE grouping_id() WHEN 0 THEN 'department' WHEN 1 THEN 'building' WHEN 3 THEN 'bill_type'
                ELSE 'company' END"""
     return (
-        lines.where("salary IS NOT NULL AND billed IS NOT NULL")
+        with_line_counts(lines)
+        .where("salary IS NOT NULL AND billed IS NOT NULL")
         .withColumns(columns(paid_hours="reg_hours + ot_hours"))
         .groupBy(*levels)
-        .agg(*named(lines="count(*)", **sums))
+        .agg(*named(lines="sum(lines)", **sums))
         .rollup(*levels)
         .agg(*named(level=level, lines="sum(lines)", **sums))
         .selectExpr(
@@ -72,7 +75,7 @@ def roll_up_costs(lines: DataFrame) -> DataFrame:
 
 def building_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labour cost and agency margin by department, building, bill type and company."""
-    return roll_up_costs(Books(spark, data_dir).priced_lines())
+    return roll_up_costs(Books(spark, data_dir).line_sums())
 
 
 def accrue_by_month(lines: DataFrame) -> DataFrame:
@@ -94,15 +97,15 @@ def accrue_by_month(lines: DataFrame) -> DataFrame:
 
 def monthly_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly bills spread over calendar months for the books, without losing a cent."""
-    return accrue_by_month(Books(spark, data_dir).priced_lines())
+    return accrue_by_month(Books(spark, data_dir).line_sums())
 
 
-def accumulate_by_year(ledger: DataFrame) -> DataFrame:
+def accumulate_by_year(lines: DataFrame) -> DataFrame:
     """Each worker's weeks with running totals, which start again with the year of the week's last day."""
     worker = ("bill_type", *PERSON)
     so_far = over([*worker, "pay_year"], "week_start", ROWS_SO_FAR)
     return (
-        ledger.where("match_no = 1 AND name_key IS NOT NULL")
+        lines.where("match_no = 1 AND name_key IS NOT NULL")
         .groupBy(*worker, "week_start")
         .agg(
             *named(
@@ -124,20 +127,21 @@ def accumulate_by_year(ledger: DataFrame) -> DataFrame:
 
 def worker_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each worker's weekly and year-to-date hours, overtime and pay, at their first card row's rates."""
-    return accumulate_by_year(Books(spark, data_dir).ledger())
+    return accumulate_by_year(Books(spark, data_dir).line_sums(matches_apart=1))
 
 
 def cost_at_updated_pay(lines: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:
-    """Salaries as billed and at each line's ``updated_pay_rate``, per agency and department."""
-    updated_salary = priced("updated_pay_rate", overtime_rate("updated_pay_rate", policy.factor))
+    """Salaries as billed and at the ``updated_pay_rate`` that the lines must bring along, by department."""
+    updated_salary = priced("updated_pay_rate", f"cast(updated_pay_rate * {policy.factor} AS decimal(17,7))")
     return (
-        lines.where("salary IS NOT NULL AND updated_pay_rate IS NOT NULL")
+        with_line_counts(lines)
+        .where("salary IS NOT NULL AND updated_pay_rate IS NOT NULL")
         .withColumns(columns(updated_salary=updated_salary))
         .groupBy("bill_type", "agency", "department")
         .agg(
             *named(
-                lines="count(*)",
-                changed_lines="count_if(salary != updated_salary)",
+                lines="sum(lines)",
+                changed_lines="sum(if(salary != updated_salary, lines, 0))",
                 salary=total_money("salary"),
                 updated_salary=total_money("updated_salary"),
             )
@@ -148,4 +152,4 @@ def cost_at_updated_pay(lines: DataFrame, policy: OvertimePolicy = STANDARD) ->
 
 def updated_rate_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What salaries would be at the updated base pay, which the bills display but never use."""
-    return cost_at_updated_pay(Books(spark, data_dir).priced_lines(("west", "east"), "updated_pay_rate"))
+    return cost_at_updated_pay(Books(spark, data_dir).line_sums(("west", "east"), ["updated_pay_rate"]))

@@ -14,7 +14,7 @@ from shiftbill.operators.unreadable import stop_at_unreadable
 from shiftbill.plans.books import BILL_TYPES, Books
 from shiftbill.session import concurrently, scratch_folder
 from shiftbill.sources.batches import write_batch
-from shiftbill.sources.export import render_sheets, write_workbooks
+from shiftbill.sources.export import Sheets, render_sheets, write_workbooks
 from shiftbill.sources.headers import BILL_HEADERS
 from shiftbill.sources.intake import EXTRA_CELLS, Intake, uploads_bearing_on
 from shiftbill.sources.paths import absolute
@@ -35,9 +35,9 @@ def _recipient_file(recipient: str) -> str:
 def export_by_week(bill: DataFrame, bill_type: str, output_dir: str) -> DataFrame:
     """Write each week of a finished bill to ``<bill_type>/<week>.xlsx``, and list the workbooks."""
     folder = text(f"{absolute(bill.sparkSession, output_dir)}/{bill_type}/")
-    path = f"concat({folder}, week_start, '.xlsx')"
-    write_workbooks(render_sheets(bill, path, BILL_HEADERS[bill_type]))
-    return bill.groupBy("week_start").agg(*named(data_rows="count(*)", path=path))
+    sheets = render_sheets(bill, [], f"concat({folder}, week_start, '.xlsx')", BILL_HEADERS[bill_type])
+    write_workbooks(sheets.rows)
+    return sheets.manifest
 
 
 def _in_load_order(rows: DataFrame) -> DataFrame:
@@ -92,34 +92,31 @@ def rounded_bill_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame
     return bill_workbooks(Books(spark, data_dir), "rounded", scratch_folder(spark, "rounded-workbooks"))
 
 
+def _recipient_sheets(bill: DataFrame, bill_type: str, output_dir: str) -> Sheets:
+    layout = report.LAYOUTS[bill_type]
+    folder = text(f"{absolute(bill.sparkSession, output_dir)}/{bill_type}/")
+    manifest, rows = render_sheets(
+        bill.where("row_type != 'total'"),
+        [layout.recipient],
+        f"concat({folder}, week_start, '/', {_recipient_file(layout.recipient)}, '.xlsx')",
+        BILL_HEADERS[bill_type],
+        hours=total_hours("if(row_type = 'detail', weekly_total, NULL)"),
+        billed=total_money(f"if(row_type = 'detail', {layout.amount}, NULL)"),
+    )
+    labelled = manifest.selectExpr(f"'{bill_type}' AS bill_type", "*")
+    return Sheets(labelled.withColumnRenamed(layout.recipient, "recipient"), rows)
+
+
 def export_by_recipient(bills: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
     """Write each recipient's lines and subtotal of each week as a workbook, and return a manifest.
 
     ``bills`` are finished bills by type, fresh or read from their published tables. Lines without a recipient
     go to a workbook of their own. Files of the same name are replaced, and no other file is touched.
     """
-    sheets, manifests = [], []
-    for bill_type, bill in bills.items():
-        layout = report.LAYOUTS[bill_type]
-        folder = text(f"{absolute(bill.sparkSession, output_dir)}/{bill_type}/")
-        path = f"concat({folder}, week_start, '/', {_recipient_file(layout.recipient)}, '.xlsx')"
-        rows = bill.where("row_type != 'total'")
-        sheets.append(render_sheets(rows, path, BILL_HEADERS[bill_type]))
-        contents = rows.groupBy("week_start", layout.recipient).agg(
-            *named(
-                data_rows="count(*)",
-                hours=total_hours("if(row_type = 'detail', weekly_total, NULL)"),
-                billed=total_money(f"if(row_type = 'detail', {layout.amount}, NULL)"),
-            )
-        )
-        manifests.append(
-            contents.selectExpr(
-                *(f"'{bill_type}' AS bill_type", "week_start", f"{layout.recipient} AS recipient"),
-                *("data_rows", "hours", "billed", f"{path} AS path"),
-            )
-        )
-    write_workbooks(union_all(sheets))
-    return union_all(manifests)
+    spark = next(iter(bills.values())).sparkSession
+    cut = concurrently(spark, *(partial(_recipient_sheets, bill, name, output_dir) for name, bill in bills.items()))
+    write_workbooks(union_all(sheets.rows for sheets in cut))
+    return union_all(sheets.manifest for sheets in cut)
 
 
 def export_bills(books: Books, output_dir: str) -> DataFrame:

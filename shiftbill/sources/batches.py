@@ -98,8 +98,9 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key, to which each batch applies inserts, updates and deletes.
 
-    Batches hold only the changes, and reading takes each key's latest. A filter on a partition column,
-    which must be part of the key, skips the files of all other partitions.
+    Batches hold only the changes, and reading takes each key's latest. A filter on a partition column, which
+    must be part of the key, skips the files of all other partitions. Before every ``snapshot_every``-th batch
+    the table is written out whole, so that reading never has to go back further than that.
     """
 
     def __init__(
@@ -109,9 +110,11 @@ class KeyedTable:
         schema: Mapping[str, str],
         key: Sequence[str],
         partition_by: Sequence[str] = (),
+        snapshot_every: int = 100,
     ) -> None:
-        self.schema, self.key = schema, key
-        self.changes = AppendTable(spark, path, {**schema, "deleted": "boolean"}, partition_by)
+        self.schema, self.key, self.snapshot_every = schema, key, snapshot_every
+        self.changes = AppendTable(spark, f"{path}/changes", {**schema, "deleted": "boolean"}, partition_by)
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema, partition_by)
 
     def next_batch(self) -> int:
         """The number that the next new batch takes."""
@@ -122,9 +125,14 @@ class KeyedTable:
 
         ``lasting`` is a filter that reaches the files. Once true of a row, it must be of its later versions.
         """
+        taken = finished_batches(self._snapshots.spark, self._snapshots.path)
+        since = max((batch for batch in taken if before is None or batch <= before), default=0)
+        versions = self.changes.history(before, since)
+        if since:
+            snapshot = self._snapshots.history(since + 1, since)
+            versions = versions.unionByName(snapshot.withColumns(columns(batch="batch - 1", deleted="false")))
         return (
-            self.changes.history(before)
-            .where(lasting)
+            versions.where(lasting)
             .withColumns(columns(_age=f"row_number() {over(self.key, 'batch DESC')}"))
             .where("_age = 1 AND NOT deleted")
             .selectExpr(*self.schema)
@@ -140,7 +148,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert ``rows``, in place of those with the same keys."""
-        self.changes.append(rows.withColumns(columns(deleted="false")), batch)
+        self._apply(rows.withColumns(columns(deleted="false")), batch)
 
     def merge(self, old: DataFrame, new: DataFrame, batch: int | None = None) -> None:
         """Turn ``old``, some of the table's rows, into ``new``, writing only what differs between them."""
@@ -151,4 +159,10 @@ class KeyedTable:
             .where("NOT old <=> new")
             .selectExpr("coalesce(new, old) AS row", "new IS NULL AS deleted")
         )
-        self.changes.append(differences.selectExpr("row.*", "deleted"), batch)
+        self._apply(differences.selectExpr("row.*", "deleted"), batch)
+
+    def _apply(self, changes: DataFrame, batch: int | None) -> None:
+        batch = self.next_batch() if batch is None else batch
+        if batch and batch % self.snapshot_every == 0:
+            self._snapshots.append(self.read(before=batch), batch)
+        self.changes.append(changes, batch)

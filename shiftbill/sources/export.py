@@ -3,9 +3,10 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from shiftbill.errors import SheetTooLargeError
 from shiftbill.functions.sql import columns, named, quoted, text
 from shiftbill.operators.report import ROW_COLUMNS
 from shiftbill.policy import DAY_COLUMNS
-from shiftbill.session import task_count
+from shiftbill.session import materialize, task_count
 from shiftbill.sources import xlsx
 from shiftbill.sources.intake import EXTRA_CELLS
 
@@ -58,45 +59,59 @@ def _data_cells(column: T.StructField) -> str:
     return _number_cell(value) if isinstance(column.dataType, T.NumericType) else _text_cell(value)
 
 
-def _refuse_oversized(parts: DataFrame, what: str, limit: int, besides: int = 0) -> None:
-    """Raise if, with so many ``besides``, there are more than ``limit`` of ``parts`` for any workbook."""
-    largest = parts.groupBy("_path").agg(*named(size=f"count(*) + {besides}")).where(f"size > {limit}").first()
-    if largest is not None:
-        raise SheetTooLargeError(f"{largest['_path']} would have {largest.size:,} {what}; a sheet holds {limit:,}")
+def _refuse_oversized(sheets: DataFrame, size: str, what: str, limit: int) -> None:
+    found = sheets.selectExpr("path", f"{size} AS size").where(f"size > {limit}").first()
+    if found is not None:
+        raise SheetTooLargeError(f"{found.path} would have {found.size:,} {what}; a sheet holds {limit:,}")
 
 
-def render_sheets(bill: DataFrame, path: str, headers: Mapping[str, str]) -> DataFrame:
-    """Render a bill for the workbooks that the expression ``path`` names: a header row each, then its rows.
+class Sheets(NamedTuple):
+    """Workbooks that are ready to be written."""
 
-    A workbook holds rows of one week. The map ``extra_cells`` becomes one column for each header that occurs
-    in it anywhere in that workbook.
+    manifest: DataFrame
+    rows: DataFrame
+
+
+def render_sheets(bill: DataFrame, by: Sequence[str], path: str, headers: Mapping[str, str], **sums: str) -> Sheets:
+    """Cut a bill into one sheet per week and value of the ``by`` columns, and render their cells.
+
+    The map ``extra_cells`` becomes one column for each header that occurs in it anywhere on a sheet.
+
+    Args:
+        bill: A finished bill, or some of its rows.
+        by: The columns besides ``week_start`` that tell the workbooks apart.
+        path: An expression over those columns that names each workbook.
+        headers: The header of each column that is not headed by its own name.
+        sums: Aggregates to show in the manifest, beside ``data_rows`` and ``path``.
+
+    Raises:
+        SheetTooLargeError: Before anything is written. The limit also bounds what one task can be given.
     """
     shown = [column for column in bill.schema if column.name not in ROW_COLUMNS]
-    bill = bill.withColumns(columns(_path=path))
-    sheets = bill.selectExpr("_path", "week_start").distinct()
+    manifest = materialize(bill.groupBy("week_start", *by).agg(*named(data_rows="count(*)", **sums, path=path)))
+    _refuse_oversized(manifest, "data_rows + 1", "rows", xlsx.MAX_ROWS)
+
+    heads, rows = (part.withColumns(columns(_path=path)) for part in (manifest, bill))
     if EXTRA_CELLS in bill.columns:
-        extras = bill.selectExpr("_path", f"explode(map_keys({EXTRA_CELLS})) AS header").distinct()
-        _refuse_oversized(extras, "columns", xlsx.MAX_COLUMNS, besides=len(shown) - 1)
-        listed = extras.groupBy("_path").agg(*named(_extra_headers="sort_array(collect_list(header))"))
-        bill, sheets = bill.join(listed, "_path", "left"), sheets.join(listed, "_path", "left")
-    header_row = ", ".join(_header_cells(column.name, headers) for column in shown)
-    data_row = ", ".join(map(_data_cells, shown))
-    return sheets.selectExpr("_path", "0L AS line_no", f"concat({header_row}) AS cells").union(
-        bill.selectExpr("_path", "line_no", f"concat({data_row}) AS cells")
-    )
+        extras = materialize(rows.selectExpr("_path AS path", f"explode(map_keys({EXTRA_CELLS})) AS header").distinct())
+        _refuse_oversized(extras.groupBy("path").count(), f"count + {len(shown) - 1}", "columns", xlsx.MAX_COLUMNS)
+        listed = extras.groupBy(*named(_path="path")).agg(*named(_extra_headers="sort_array(collect_list(header))"))
+        heads, rows = heads.join(listed, "_path", "left"), rows.join(listed, "_path", "left")
+    header_cells = ", ".join(_header_cells(column.name, headers) for column in shown)
+    header_rows = heads.selectExpr("path", "0L AS line_no", f"concat({header_cells}) AS cells")
+    data_rows = rows.selectExpr("_path", "line_no", f"concat({', '.join(map(_data_cells, shown))})")
+    return Sheets(manifest, header_rows.union(data_rows))
 
 
-def write_workbooks(sheets: DataFrame, max_rows: int = xlsx.MAX_ROWS) -> int:
-    """Write the rows of ``render_sheets`` and return the number of workbooks.
+def write_workbooks(rows: DataFrame) -> int:
+    """Write the rows of rendered sheets and return the number of workbooks.
 
-    Nothing is written if any sheet would be too long, which also bounds what one task can be given. Each
-    file is written under a name of its own and then moved over its final name, so neither a failed task nor
-    two attempts at the same one can leave half a workbook there.
+    Each file is written under a name of its own and then moved over its final name, so neither a failed task
+    nor two attempts at the same one can leave half a workbook there.
     """
-    _refuse_oversized(sheets, "rows", max_rows)
     write_workbook = xlsx.write_workbook
 
-    def replace_file(path: str, rows: Iterator[str]) -> None:
+    def replace_file(path: str, sheet: Iterator[str]) -> None:
         if "://" in path:
             system, target = fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
         else:
@@ -107,22 +122,22 @@ def write_workbooks(sheets: DataFrame, max_rows: int = xlsx.MAX_ROWS) -> int:
         stream = system.open_output_stream(draft, buffer_size=1 << 16)
         try:
             with stream:
-                write_workbook(stream, rows)
+                write_workbook(stream, sheet)
             system.move(draft, target)
         except BaseException:
             system.delete_file(draft)
             raise
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for path, sheet in groupby(rows, itemgetter(0)):
+        in_order = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for path, sheet in groupby(in_order, itemgetter(0)):
             replace_file(path, map(itemgetter(1), sheet))
-            yield pa.record_batch({"_path": [path]})
+            yield pa.record_batch({"path": [path]})
 
     return (
-        sheets.repartition(task_count(sheets.sparkSession), "_path")
-        .sortWithinPartitions("_path", "line_no")
+        rows.repartition(task_count(rows.sparkSession), "path")
+        .sortWithinPartitions("path", "line_no")
         .drop("line_no")
-        .mapInArrow(write_all, "_path string")
+        .mapInArrow(write_all, "path string")
         .count()
     )

@@ -177,6 +177,12 @@ class Intake:
         )
         return findings.where("raw_text IS NOT NULL AND reason IS NOT NULL")
 
+    def row_digests(self) -> DataFrame:
+        """A digest of each data row of every upload. The order of columns and the way of storing do not count."""
+        written = "transform_values(map_filter(cells, (header, cell) -> cell IS NOT NULL), (header, cell) -> cell.text)"
+        digest = f"unhex(sha2(to_json(array_sort(map_entries({written}))), 256))"
+        return self._sheets.where("sheet_row IS NOT NULL").selectExpr(*UPLOAD_KEY, f"{digest} AS digest")
+
     def refused_uploads(self) -> DataFrame:
         """The faulty uploads with their status and their content, so that they can be looked into."""
         faulty = self.verdicts.where("fault IS NOT NULL").selectExpr(*UPLOAD_KEY, "status", "bad_header")

@@ -62,4 +62,4 @@ def start_overtime_alerts(books: Books, output_dir: str, trigger: Trigger = CATC
 
 def stream_overtime_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workers in overtime, with the date and the cause, after all corrections have streamed in."""
-    return alerts_table(spark, replay(start_overtime_alerts, Books(spark, data_dir), "west_attendance")).read()
+    return alerts_table(spark, replay(start_overtime_alerts, spark, data_dir, "west_attendance")).read()

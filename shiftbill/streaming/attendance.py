@@ -44,7 +44,7 @@ def start_deduplication(books: Books, output_dir: str, trigger: Trigger = CATCH_
 
 def stream_attendance_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct clock record once, however often and however late a clock sent it again."""
-    return distinct_records(spark, replay(start_deduplication, Books(spark, data_dir), "west_attendance"))
+    return distinct_records(spark, replay(start_deduplication, spark, data_dir, "west_attendance"))
 
 
 def daily_hours_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -86,7 +86,7 @@ def start_daily_hours(books: Books, output_dir: str, trigger: Trigger = CATCH_UP
 
 def stream_daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building's daily hours, head count and late arrivals, kept current as records stream in."""
-    return daily_hours_table(spark, replay(start_daily_hours, Books(spark, data_dir), "west_attendance")).read()
+    return daily_hours_table(spark, replay(start_daily_hours, spark, data_dir, "west_attendance")).read()
 
 
 def shifts_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -131,4 +131,4 @@ def start_work_shifts(
 
 def stream_work_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming clock records stitched into whole shifts across meal breaks and midnight."""
-    return shifts_table(spark, replay(start_work_shifts, Books(spark, data_dir), "west_attendance")).read()
+    return shifts_table(spark, replay(start_work_shifts, spark, data_dir, "west_attendance")).read()

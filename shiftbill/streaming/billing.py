@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shiftbill.functions.numbers import HOURS, MONEY, total, total_hours, total_money
 from shiftbill.functions.sql import named
 from shiftbill.operators import hours
+from shiftbill.operators.cards import fold_card
 from shiftbill.operators.hours import HOUR_TOTALS
-from shiftbill.operators.pricing import west_lines
+from shiftbill.operators.pricing import weigh_folded_lines, west_lines
 from shiftbill.operators.records import WORKER_KEY, WORKER_WEEK
 from shiftbill.operators.report import WEST
 from shiftbill.plans.books import TIMESHEET_BILLS, Books
@@ -41,7 +42,7 @@ def start_agency_bill(books: Books, output_dir: str, trigger: Trigger = CATCH_UP
     adds up their agency weeks again, removing any that has no line left.
     """
     worker_weeks = KeyedTable(books.spark, f"{output_dir}/west_worker_weeks", _WORKER_HOURS, WORKER_WEEK, ["week_start"])
-    bill, card = agency_bill_table(books.spark, output_dir), books.card("west")
+    bill, card = agency_bill_table(books.spark, output_dir), fold_card(books.card("west"), "west")
     sums = {measure: total(measure, data_type) for measure, data_type in WEST.measures.items()}
 
     def apply(changed_weeks: DataFrame, batch: int) -> None:
@@ -49,7 +50,8 @@ def start_agency_bill(books: Books, output_dir: str, trigger: Trigger = CATCH_UP
         worker_weeks.upsert(changed, batch)
         touched = changed.selectExpr(*_AGENCY_WEEK).distinct()
         weekly = hours.drop_zero_weeks(worker_weeks.matching(touched, _AGENCY_WEEK))
-        subtotals = west_lines(weekly, card).groupBy(*_AGENCY_WEEK).agg(*named(lines="count(*)", **sums))
+        lines = weigh_folded_lines(west_lines(weekly, card), "west")
+        subtotals = lines.groupBy(*_AGENCY_WEEK).agg(*named(lines="sum(lines)", **sums))
         bill.merge(bill.matching(touched, _AGENCY_WEEK, before=batch), subtotals, batch)
 
     return [
@@ -60,7 +62,7 @@ def start_agency_bill(books: Books, output_dir: str, trigger: Trigger = CATCH_UP
 
 def stream_west_agency_bill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's weekly West bill after all clock records, late ones included, have streamed in."""
-    return agency_bill_table(spark, replay(start_agency_bill, Books(spark, data_dir), "west_attendance")).read()
+    return agency_bill_table(spark, replay(start_agency_bill, spark, data_dir, "west_attendance")).read()
 
 
 def building_totals_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -89,5 +91,5 @@ def start_timesheet_billing(books: Books, output_dir: str, trigger: Trigger = CA
 
 def stream_timesheet_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building's weekly totals after all timesheet rows have streamed in and been priced."""
-    folder = replay(start_timesheet_billing, Books(spark, data_dir), "east_timesheets", "rounded_timesheets")
+    folder = replay(start_timesheet_billing, spark, data_dir, "east_timesheets", "rounded_timesheets")
     return building_totals_table(spark, folder).read()

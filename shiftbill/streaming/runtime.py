@@ -2,16 +2,20 @@
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shiftbill.plans.books import Books
 from shiftbill.schemas import INPUTS, ddl
-from shiftbill.session import concurrently, scratch_folder
+from shiftbill.session import concurrently, scratch_folder, task_count
+from shiftbill.sources.paths import glob
+from shiftbill.sources.tables import table_path
 
 Trigger = Mapping[str, Any]
 StreamJob = Callable[[Books, str], list[StreamingQuery]]
@@ -19,6 +23,8 @@ StreamJob = Callable[[Books, str], list[StreamingQuery]]
 # Work off what has arrived and stop. A job keeps running with, say, {"processingTime": "1 minute"}.
 CATCH_UP: Trigger = {"availableNow": True}
 
+_ROWS_PER_FILE = 30_000
+
 # State is kept for ever, so it belongs on disk and not on the heap. A session's own settings win.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,16 +39,25 @@ def read_stream(spark: SparkSession, inbox: str, name: str, files_per_batch: int
     return spark.readStream.schema(ddl(INPUTS[name])).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
-def _start(stream: DataFrame, writer: DataStreamWriter, output_dir: str, name: str, trigger: Trigger) -> StreamingQuery:
-    settings = stream.sparkSession.conf
-    unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
+@contextmanager
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they need to be changed only for that moment."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    spark.conf.set("spark.sql.shuffle.partitions", task_count(spark))
     for key in unset:
-        settings.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, _STATE_SETTINGS[key])
     try:
-        return writer.option("checkpointLocation", f"{output_dir}/progress/{name}").trigger(**trigger).start()
+        yield
     finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
         for key in unset:
-            settings.unset(key)
+            spark.conf.unset(key)
+
+
+def _start(stream: DataFrame, writer: DataStreamWriter, output_dir: str, name: str, trigger: Trigger) -> StreamingQuery:
+    with _stream_settings(stream.sparkSession):
+        return writer.option("checkpointLocation", f"{output_dir}/progress/{name}").trigger(**trigger).start()
 
 
 def start_appending(stream: DataFrame, output_dir: str, name: str, trigger: Trigger) -> StreamingQuery:
@@ -68,7 +83,7 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = pa.Table.from_batches([batch.select(key)]).append_column("_place", pa.arange(0, len(batch)))
+            places = pa.Table.from_batches([batch.select(key)]).append_column("_place", [np.arange(len(batch))])
             firsts = places.group_by(key, use_threads=False).aggregate([("_place", "min")])
             yield batch.take(firsts["_place_min"].combine_chunks())
 
@@ -86,19 +101,21 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def replay(job: StreamJob, books: Books, *streamed: str, batches: int = 3) -> str:
-    """Run a job over inputs that are complete already, delivered in their order of arrival in some batches.
+def replay(job: StreamJob, spark: SparkSession, data_dir: str, *streamed: str, batches: int = 3) -> str:
+    """Run a job over inputs that are complete already, in some batches, and return its new output folder.
 
-    Returns the job's output folder, a new one in the shared folder.
+    A table of many files is streamed where it lies. One of too few is first copied into more.
     """
-    spark = books.spark
-    folder = scratch_folder(spark, "replay")
+    books, folder = Books(spark, data_dir), scratch_folder(spark, "replay")
 
     def deliver(name: str) -> DataFrame:
-        table, inbox = books.table(name), f"{folder}/inbox/{name}"
-        files_per_batch = max(math.ceil(table.rdd.getNumPartitions() / batches), 2)
-        table.repartitionByRange(files_per_batch * batches, "received_at", table.columns[0]).write.parquet(inbox)
-        return read_stream(spark, inbox, name, files_per_batch)
+        table, inbox = books.table(name), table_path(data_dir, name)
+        files = len(table.inputFiles())
+        if files < batches:
+            inbox, rows = f"{folder}/inbox/{name}", table.count()
+            table.write.option("maxRecordsPerFile", min(math.ceil(rows / batches), _ROWS_PER_FILE)).parquet(inbox)
+            files = len(glob(spark, inbox, "*.parquet"))
+        return read_stream(spark, inbox, name, math.ceil(files / batches))
 
     streams = concurrently(spark, *(partial(deliver, name) for name in streamed))
     run_to_end(job(books.using(**dict(zip(streamed, streams, strict=True))), folder))

@@ -37,4 +37,4 @@ def summarise_files(landing: Landing) -> DataFrame:
 
 def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """What has landed of each file after all uploads have streamed in."""
-    return summarise_files(Landing(spark, replay(start_workbook_intake, Books(spark, data_dir), "workbooks")))
+    return summarise_files(Landing(spark, replay(start_workbook_intake, spark, data_dir, "workbooks")))

@@ -9,6 +9,10 @@ STATED = [name for name in catalog.queries() if name in crosscheck.statements()]
 JOBS = [name for name in STATED if ".steps." not in catalog.queries()[name].__module__]
 
 
+def _acts_at_once(query):
+    return any(f".{package}." in query.__module__ for package in ("bills", "workbooks", "streaming", "models"))
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_rows(spark, awkward_dir, as_on_a_cluster, name):
     assert_as_stated(catalog.queries()[name](spark, awkward_dir), awkward_dir, name)
@@ -17,3 +21,8 @@ def test_on_awkward_rows(spark, awkward_dir, as_on_a_cluster, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_on_the_sample_tables(spark, small_dir, name):
     assert_as_stated(catalog.queries()[name](spark, small_dir), small_dir, name)
+
+
+@pytest.mark.parametrize("name", [name for name, query in catalog.queries().items() if _acts_at_once(query)])
+def test_jobs_that_write_or_learn_accept_empty_tables(spark, inputs, name):
+    assert catalog.queries()[name](spark, inputs()).isEmpty()

@@ -126,9 +126,9 @@ def test_a_rerun_replaces_the_file_and_a_failed_one_leaves_it_alone(spark, tmp_p
     export_by_week(numbered(spark, 5), "east", str(tmp_path))
     (entry,) = export_by_week(numbered(spark, 2), "east", f"file://{tmp_path}").collect()
 
-    sheets = render_sheets(numbered(spark, 4), f"'{entry.path}'", {})
+    sheets = render_sheets(numbered(spark, 4), [], f"'{entry.path}'", {}).rows
     # The last row is given a cell too many, so that the task fails in the middle of the file.
     with pytest.raises(Exception, match="ValueError"):
-        write_workbooks(sheets.selectExpr("_path", "line_no", "if(line_no = 4, repeat(cells, 2), cells) AS cells"))
+        write_workbooks(sheets.selectExpr("path", "line_no", "if(line_no = 4, repeat(cells, 2), cells) AS cells"))
     assert os.listdir(tmp_path / "east") == [f"{MONDAY}.xlsx"]
     assert read_table(entry.path) == [("amount",), (0,), (1,)]
