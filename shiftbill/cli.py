@@ -94,7 +94,9 @@ def _parser() -> argparse.ArgumentParser:
     option = command(
         "second-tier-bill",
         "publish the West bill with double time",
-        lambda books, args: second_tier.publish_second_tier_bill(books, args.output_dir, args.after, args.second_factor),
+        lambda books, args: second_tier.publish_second_tier_bill(
+            books, args.output_dir, args.after, args.second_factor
+        ),
     )
     option("--after", type=Decimal, default=12, help="daily hours after which the second tier starts")
     option("--second-factor", type=Decimal, default=2)

@@ -28,10 +28,14 @@ def count_cases(cases: DataFrame, features: Sequence[str], outcome: str) -> Data
 
 
 def fit_logistic(cells: DataFrame) -> PipelineModel:
-    """Fit one coefficient per bin of each feature to the result of ``count_cases``."""
+    """Fit one coefficient per bin of each feature to the result of ``count_cases``.
+
+    The penalty is a standard normal prior on each coefficient, so it fades as the cases grow in number.
+    """
     features = [column for column in cells.columns if column not in ("label", "weight")]
     bins = FeatureHasher(inputCols=features, categoricalCols=features, outputCol="features", numFeatures=1 << 14)
-    regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4)
+    penalty = cells.selectExpr("1 / greatest(sum(weight), 1)").first()[0]
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
     return PipelineModel([bins, regression.fit(bins.transform(cells))])
 
 

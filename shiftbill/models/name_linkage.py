@@ -2,12 +2,12 @@
 
 Names are reduced to their words, without case, accents, punctuation or suffixes such as Jr. Every card name
 within two edits of a timesheet name, as written or with the words sorted, is a candidate. A logistic model
-weighs how the two spellings differ against what surrounds them: the building, whether the card's markup is
-one that the worker's agency charges, and whether the card's owner is on that week's sheets already. That
-context is what tells namesakes apart.
+weighs how the two spellings differ against what surrounds them: the building, whether the card's owner is on
+that week's sheet already, and whether the card's markup is one that the worker's agency charges. That context
+is what tells namesakes apart.
 
-The names that match exactly supply the labels. Each is given one of the usual slips and sent through the
-same search, so the model sees true links and near misses just as it will meet them.
+The names that match exactly supply the labels. Each is given one of the usual slips and sent through the same
+search, so the model sees true links and near misses just as it will meet them.
 """
 
 import unicodedata
@@ -17,66 +17,89 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftbill.functions.names import name_key
 from shiftbill.functions.sql import columns, named, text, text_array
 from shiftbill.models.logistic import count_cases, fit_logistic, with_probability
-from shiftbill.operators.cards import MATCH_KEYS, read_rate_text
+from shiftbill.operators.cards import read_rate_text
 from shiftbill.operators.ledger import union_all
 from shiftbill.operators.similar import similar_keys
 from shiftbill.plans.books import TIMESHEET_BILLS, Books
+from shiftbill.plans.rates.names import LISTED_NAME, listed_name, site_building
 from shiftbill.session import concurrently, materialize, task_count
 
 # Generational suffixes, which one list has and the other leaves out.
 _SUFFIXES = ("jr", "sr", "ii", "iii", "iv")
 
-_NAME = ("bill_type", "site", "name_key")
-_FEATURES = ("spelling", "same_site", "markup_fit", "owner_present")
 _WRITTEN_NAME = {"east": "full_name", "rounded": "concat(first_name, ' ', last_name)"}
 
+_SPELLING = """concat(distance, CASE
+    WHEN sort_array(split(form, '')) = sort_array(split(candidate_key, '')) THEN ' edits, letters kept'
+    ELSE concat(' edits, off in length by ', abs(length(form) - length(candidate_key))) END)"""
+# A name that was given a slip is no longer on that week's sheet under its right spelling.
+_PLACE = """CASE
+    WHEN asked_site IS NULL OR card_site IS NULL THEN 'unknown'
+    WHEN upper(asked_site) != upper(card_site) THEN 'elsewhere'
+    WHEN NOT is_link AND array_contains(owner_weeks, week_start) THEN 'here, beside its owner'
+    ELSE 'here' END"""
+_MARKUP_FIT = """CASE
+    WHEN agency IS NULL OR markup_rate IS NULL THEN 'unknown'
+    WHEN markup_share >= 0.1 THEN 'usual'
+    WHEN with_markup > int(is_link) THEN 'rare'
+    ELSE 'unseen' END"""
+_FEATURES = ("spelling", "place", "markup_fit")
+
 
 def _words(name: str) -> str:
     """A name's words in plain lower-case letters, first name first if a comma says otherwise."""
     bases = {chr(code): unicodedata.normalize("NFD", chr(code))[0] for code in range(0xE0, 0x250)}
     accented = {letter: base for letter, base in bases.items() if base != letter and letter.islower()}
     plain = f"translate(lower({name}), {text(''.join(accented))}, {text(''.join(accented.values()))})"
-    in_order = rf"regexp_replace(regexp_replace({plain}, r'[\p{{M}}\x27]', ''), '^([^,]*),(.*)$', '$2 $1')"
+    unmarked = rf"""regexp_replace({plain}, r"[\p{{M}}']", '')"""
+    in_order = f"regexp_replace({unmarked}, '^([^,]*),(.*)$', '$2 $1')"
     noise = text_array(("", *_SUFFIXES))
     return rf"filter(split({in_order}, r'[^\p{{L}}\p{{N}}]+'), word -> NOT array_contains({noise}, word))"
 
 
-def _with_slip(words: str, dice: str) -> str:
-    """The words unchanged, reversed, or with a letter dropped, doubled, replaced or swapped with the next."""
-    name = f"array_join({words}, ' ')"
-    place = f"cast(pmod({dice} DIV 6, greatest(length({name}), 1)) AS int)"
-    before, letter, after = f"left({name}, {place})", f"substr({name}, {place} + 1, 1)", f"substr({name}, {place} + 2)"
-    return f"""split(CASE pmod({dice}, 6)
+def _roll(purpose: str, sides: object) -> str:
+    """A number below ``sides`` that looks random and yet is always the same for a name."""
+    return f"cast(pmod(xxhash64(name_key, '{purpose}'), {sides}) AS int)"
+
+
+def _with_slips(names: DataFrame) -> DataFrame:
+    """Add each name's ``words`` and ``asked_site``, and spoil those of the matched names as sheets do.
+
+    The words stay, are reversed, or have a letter dropped, doubled, replaced or swapped with the next. Now and
+    then the building is left blank or is another one.
+    """
+    name = "array_join(words, ' ')"
+    before, letter, after = f"left({name}, cut)", f"substr({name}, cut + 1, 1)", f"substr({name}, cut + 2)"
+    slipped = f"""split(CASE {_roll("slip", 6)}
         WHEN 0 THEN {name}
-        WHEN 1 THEN array_join(reverse({words}), ' ')
+        WHEN 1 THEN array_join(reverse(words), ' ')
         WHEN 2 THEN concat({before}, {after})
         WHEN 3 THEN concat({before}, {letter}, {letter}, {after})
         WHEN 4 THEN concat({before}, 'x', {after})
         ELSE concat({before}, left({after}, 1), {letter}, substr({after}, 2)) END, ' ')"""
-
-
-def _identity(bill_type: str) -> list[str]:
-    site = "building" if "building" in MATCH_KEYS[bill_type] else "''"
-    return [f"'{bill_type}' AS bill_type", f"{site} AS site", "name_key"]
+    moved = f"CASE {_roll('site', 10)} WHEN 0 THEN NULL WHEN 1 THEN 'another building' ELSE site END"
+    return (
+        names.withColumns(columns(words=_words("written"), cut=_roll("cut", "length(name_key)")))
+        .withColumns(
+            columns(words=f"if(matched, {slipped}, words)", asked_site=f"if(matched AND site != '', {moved}, site)")
+        )
+        .drop("cut")
+    )
 
 
 def _sheet_names(books: Books) -> DataFrame:
-    """Each timesheet name with its latest spelling, agency and week, and the set of weeks it appears in."""
+    """Each timesheet name with its latest spelling, agency and week, and the set of weeks that it appears in."""
     rows = union_all(
-        books.hours(bill).selectExpr(*_identity(bill), f"{_WRITTEN_NAME[bill]} AS written", "agency", "week_start", "source_row")
+        books.hours(bill).selectExpr(
+            *listed_name(bill), f"struct(week_start, source_row, {_WRITTEN_NAME[bill]} AS written, agency) AS row"
+        )
         for bill in TIMESHEET_BILLS
     )
     return (
         rows.where("name_key != ''")
-        .groupBy(*_NAME)
-        .agg(
-            *named(
-                latest="max(struct(week_start, source_row, written, agency))",
-                weeks="collect_set(week_start)",
-                sheet_rows="count(*)",
-            )
-        )
-        .selectExpr(*_NAME, "latest.week_start", "latest.written", "latest.agency", "weeks", "sheet_rows")
+        .groupBy(*LISTED_NAME)
+        .agg(*named(latest="max(row)", weeks="collect_set(row.week_start)", sheet_rows="count(*)"))
+        .selectExpr(*LISTED_NAME, "latest.week_start", "latest.written", "latest.agency", "weeks", "sheet_rows")
     )
 
 
@@ -85,86 +108,69 @@ def _card_entries(books: Books) -> DataFrame:
     rows = union_all(
         read_rate_text(books.table(f"{bill}_rates"))
         .withColumns(columns(name_key=name_key("full_name")))
-        .selectExpr(*_identity(bill), "markup_rate", "source_row", "full_name")
+        .selectExpr(*listed_name(bill), "markup_rate", "source_row", "full_name")
         for bill in TIMESHEET_BILLS
     )
     return (
         rows.where("name_key != ''")
-        .groupBy(*_NAME, "markup_rate")
+        .groupBy(*LISTED_NAME, "markup_rate")
         .agg(*named(rate_row="min(source_row)", card_name="min_by(full_name, source_row)"))
     )
 
 
-def _spellings(rows: DataFrame, words: str, name: str) -> DataFrame:
-    forms = "explode(array_distinct(array(array_join(_words, ''), array_join(sort_array(_words), ''))))"
-    spread = rows.repartition(task_count(rows.sparkSession), "name_key").withColumns(columns(_words=words))
-    return materialize(spread.withColumns(columns(**{name: forms})).where(f"{name} != ''").drop("_words"))
+def _forms(rows: DataFrame, name: str) -> DataFrame:
+    """One row for the ``words`` run together as they stand, and one for them sorted if that differs."""
+    forms = "explode(array_distinct(array(array_join(words, ''), array_join(sort_array(words), ''))))"
+    return materialize(rows.withColumns(columns(**{name: forms})).where(f"{name} != ''").drop("words"))
 
 
 def _candidates(names: DataFrame, entries: DataFrame) -> DataFrame:
     """Each name with each of its candidate card entries, described by the model's features."""
-    matches = names.join(entries, list(_NAME))
+    spark = names.sparkSession
     markup_shares = (
-        matches.groupBy("bill_type", "agency", "markup_rate")
+        names.join(entries, LISTED_NAME)
+        .groupBy("bill_type", "agency", "markup_rate")
         .agg(*named(with_markup="count(*)"))
         .withColumns(columns(markup_share="with_markup / sum(with_markup) OVER (PARTITION BY bill_type, agency)"))
     )
+    owned = (
+        entries.join(names.selectExpr(*LISTED_NAME, "weeks AS owner_weeks"), LISTED_NAME, "left")
+        .withColumnsRenamed({"site": "card_site", "name_key": "card_key"})
+        .repartition(task_count(spark), "rate_row")
+    )
     asked, offered = concurrently(
-        names.sparkSession,
-        lambda: _spellings(
-            names.drop("weeks").withColumns(columns(words=_words("written"), dice="xxhash64(name_key)")),
-            f"if(matched, {_with_slip('words', 'dice')}, words)",
-            "form",
-        ),
-        lambda: _spellings(
-            entries.join(names.selectExpr(*_NAME, "weeks AS owner_weeks"), list(_NAME), "left"),
-            _words("card_name"),
-            "candidate_key",
-        ).withColumnsRenamed({"site": "card_site", "name_key": "card_key"}),
+        spark,
+        lambda: _forms(_with_slips(names.drop("weeks").repartition(task_count(spark), *LISTED_NAME)), "form"),
+        lambda: _forms(owned.withColumns(columns(words=_words("card_name"))), "candidate_key"),
     )
     close = similar_keys(asked.selectExpr("bill_type", "form AS name_key"), offered, ["bill_type"])
-    spelling = """concat(distance, CASE
-        WHEN sort_array(split(form, '')) = sort_array(split(candidate_key, '')) THEN ' edits, letters kept'
-        ELSE concat(' edits, off in length by ', abs(length(form) - length(candidate_key))) END)"""
-    markup_fit = """CASE WHEN agency IS NULL OR markup_rate IS NULL THEN 'unknown'
-                         WHEN markup_share >= 0.1 THEN 'usual'
-                         WHEN with_markup > int(is_link) THEN 'rare'
-                         ELSE 'unseen' END"""
     return (
         asked.join(close.withColumnRenamed("name_key", "form"), ["bill_type", "form"])
         .join(offered, ["bill_type", "candidate_key"])
         .join(markup_shares, ["bill_type", "agency", "markup_rate"], "left")
         .withColumns(columns(is_link="matched AND name_key = card_key AND site <=> card_site"))
-        .groupBy(
-            *(*_NAME, "matched", "is_link", "rate_row", "card_site", "card_name"),
-            *named(
-                same_site="coalesce(string(upper(site) = upper(card_site)), 'unknown')",
-                markup_fit=markup_fit,
-                # A name that was given a slip has left that week's sheet under its right spelling.
-                owner_present="NOT is_link AND coalesce(array_contains(owner_weeks, week_start), false)",
-            ),
-        )
-        .agg(*named(spelling=f"min({spelling})"))
+        .withColumns(columns(place=_PLACE, markup_fit=_MARKUP_FIT))
+        .groupBy(*LISTED_NAME, "matched", "is_link", "rate_row", "card_site", "card_name", "place", "markup_fit")
+        .agg(*named(spelling=f"min({_SPELLING})"))
     )
 
 
 def link_names(books: Books, threshold: float = 0.5) -> DataFrame:
-    """One row per unmatched timesheet name, with its likeliest card row if it has any candidate.
+    """One row per unmatched timesheet name, with the likeliest of its ``candidates`` if it has any.
 
-    ``linked`` is true where the match's probability reaches ``threshold``; ``candidates`` counts its rivals too.
+    ``linked`` is true where that one's ``probability`` reaches ``threshold``.
     """
     books.inputs(*TIMESHEET_BILLS)
     entries = materialize(_card_entries(books))
-    on_card = entries.selectExpr(*_NAME, "true AS matched").distinct()
-    names = materialize(_sheet_names(books).join(on_card, list(_NAME), "left").fillna({"matched": False}))
+    on_card = entries.selectExpr(*LISTED_NAME, "true AS matched").distinct()
+    names = materialize(_sheet_names(books).join(on_card, LISTED_NAME, "left").fillna({"matched": False}))
     candidates = materialize(_candidates(names, entries))
     model = fit_logistic(count_cases(candidates.where("matched"), _FEATURES, "is_link"))
 
-    whole_name = f"struct({', '.join(_NAME)}) AS name"
-    match = "struct(rate_row, card_site, card_name, spelling, chance)"
+    whole_name = f"struct({', '.join(LISTED_NAME)}) AS name"
     best = (
         with_probability(candidates.where("NOT matched"), model, "chance")
-        .selectExpr(whole_name, f"{match} AS match")
+        .selectExpr(whole_name, "struct(rate_row, card_site, card_name, chance) AS match")
         .groupBy("name")
         .agg(*named(match="max_by(match, struct(match.chance, ~match.rate_row))", candidates="count(*)"))
     )
@@ -174,9 +180,9 @@ def link_names(books: Books, threshold: float = 0.5) -> DataFrame:
         .join(best, "name", "left")
         .selectExpr(
             "bill_type",
-            "CASE WHEN bill_type = 'east' THEN site END AS building",
+            f"{site_building('site')} AS building",
             *("name_key", "written AS sheet_name", "sheet_rows", "match.rate_row"),
-            "CASE WHEN bill_type = 'east' THEN match.card_site END AS card_building",
+            f"{site_building('match.card_site')} AS card_building",
             "match.card_name",
             "match.chance AS probability",
             "coalesce(candidates, 0) AS candidates",

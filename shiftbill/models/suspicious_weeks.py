@@ -90,7 +90,9 @@ def score_weeks(signals: DataFrame) -> DataFrame:
         )
         for signal in SIGNALS
     }
-    joint = {signal: f"coalesce((own_{signal} + peer_{signal}) / 2, own_{signal}, peer_{signal}, 0)" for signal in SIGNALS}
+    joint = {
+        signal: f"coalesce((own_{signal} + peer_{signal}) / 2, own_{signal}, peer_{signal}, 0)" for signal in SIGNALS
+    }
 
     def length(parts) -> str:
         return f"round(sqrt({' + '.join(f'pow({part}, 2)' for part in parts)}), 6)"
@@ -109,7 +111,9 @@ def score_weeks(signals: DataFrame) -> DataFrame:
             *(f"{signal} AS {signal}_minutes" for signal in SIGNALS),
         )
     )
-    return number_by_week(scored, ["-score", *PERSON], "rank_no").selectExpr("week_start", "rank_no", *scored.columns[1:])
+    return number_by_week(scored, ["-score", *PERSON], "rank_no").selectExpr(
+        "week_start", "rank_no", *scored.columns[1:]
+    )
 
 
 def suspicious_attendance_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,9 @@ def publish_bill(books: Books, bill_type: str, output_dir: str, strict: bool = F
             checked["west_attendance"] = record_run(books.dropped_records, f"{output_dir}/west_dropped_records")
         write_batch(find_unreadable_values(checked), f"{output_dir}/{bill_type}_unreadable_values")
 
-    return concurrently(books.spark, lambda: write_bill(assemble_bill(lines, layout), output_dir, bill_type), set_aside)[0]
+    return concurrently(
+        books.spark, lambda: write_bill(assemble_bill(lines, layout), output_dir, bill_type), set_aside
+    )[0]
 
 
 def run_bill(

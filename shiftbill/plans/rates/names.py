@@ -10,33 +10,40 @@ from shiftbill.operators.similar import similar_keys
 from shiftbill.plans.books import TIMESHEET_BILLS, Books
 from shiftbill.session import materialize
 
+# A name is looked up within its site: its building on the East card, and the whole of the Rounded card.
+SITE = ["bill_type", "site"]
+LISTED_NAME = [*SITE, "name_key"]
+
+
+def listed_name(bill_type: str) -> list[str]:
+    """The ``LISTED_NAME`` of a bill's timesheet or card rows."""
+    site = "building" if "building" in MATCH_KEYS[bill_type] else "''"
+    return [f"'{bill_type}' AS bill_type", f"{site} AS site", "name_key"]
+
+
+def site_building(site: str) -> str:
+    """The building that a site stands for, if any."""
+    return f"CASE WHEN bill_type = 'east' THEN {site} END"
+
 
 def suggest_names(books: Books, best: int = 3) -> DataFrame:
     """For each timesheet name that its card lacks, the ``best`` card names within two edits."""
     books.inputs(*TIMESHEET_BILLS)
-    scope = ["bill_type", "site"]
-
-    def names(rows: DataFrame, bill_type: str, rate_row: str) -> DataFrame:
-        site = "building" if "building" in MATCH_KEYS[bill_type] else "''"
-        return rows.selectExpr(f"'{bill_type}' AS bill_type", f"{site} AS site", "name_key", rate_row)
-
-    on_sheets = [names(books.hours(bill), bill, "cast(NULL AS bigint) AS rate_row") for bill in TIMESHEET_BILLS]
-    on_cards = [names(books.card(bill), bill, "rate_row") for bill in TIMESHEET_BILLS]
+    on_sheets = [books.hours(bill).selectExpr(*listed_name(bill)) for bill in TIMESHEET_BILLS]
+    on_cards = [books.card(bill).selectExpr(*listed_name(bill), "rate_row") for bill in TIMESHEET_BILLS]
     keys = materialize(
         union_all(on_sheets + on_cards)
         .where("site IS NOT NULL AND name_key != ''")
-        .groupBy(*scope, "name_key")
+        .groupBy(*LISTED_NAME)
         .agg(*named(rate_row="min(rate_row)"))
     )
-    wanted = keys.where("rate_row IS NULL")
     known = keys.where("rate_row IS NOT NULL").withColumnRenamed("name_key", "candidate_key")
     return (
-        similar_keys(wanted, known, scope, best)
-        .join(known, [*scope, "candidate_key"])
+        similar_keys(keys.where("rate_row IS NULL"), known, SITE, best)
+        .join(known, [*SITE, "candidate_key"])
         .selectExpr(
-            "bill_type",
-            "CASE WHEN bill_type = 'east' THEN site END AS building",
-            *("name_key", "candidate_no", "candidate_key", "distance", "rate_row"),
+            *("bill_type", f"{site_building('site')} AS building", "name_key"),
+            *("candidate_no", "candidate_key", "distance", "rate_row"),
         )
     )
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftbill.functions.numbers import total_hours, total_money
-from shiftbill.functions.sql import columns, named, text
+from shiftbill.functions.sql import columns, text
 from shiftbill.operators import cards, pricing, records, report
 from shiftbill.operators.hours import weekly_hours
 from shiftbill.operators.ledger import union_all

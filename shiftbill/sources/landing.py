@@ -25,7 +25,9 @@ class Landing:
 
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[str] = tuple(TABLES)) -> None:
         self.spark = spark
-        self._tables = {name: AppendTable(spark, f"{folder}/{name}", TABLES[name], _PARTITIONS[name]) for name in tables}
+        self._tables = {
+            name: AppendTable(spark, f"{folder}/{name}", TABLES[name], _PARTITIONS[name]) for name in tables
+        }
         self._verdicts = AppendTable(spark, f"{folder}/uploads", intake.VERDICT)
         self.refused_uploads = AppendTable(spark, f"{folder}/refused_uploads", intake.REFUSED_UPLOAD)
         self.unreadable_cells = AppendTable(spark, f"{folder}/unreadable_cells", intake.UNREADABLE_CELL)

@@ -57,7 +57,9 @@ def start_overtime_alerts(books: Books, output_dir: str, trigger: Trigger = CATC
         weeks = materialize(changed_weeks)
         table.merge(table.matching(weeks, WORKER_WEEK, before=batch), find_alerts(weeks, books.policy), batch)
 
-    return [start_updating(hours.pivot_days(books.records, books.policy), apply, output_dir, "overtime_alerts", trigger)]
+    return [
+        start_updating(hours.pivot_days(books.records, books.policy), apply, output_dir, "overtime_alerts", trigger)
+    ]
 
 
 def stream_overtime_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,9 @@ def start_deduplication(books: Books, output_dir: str, trigger: Trigger = CATCH_
     """Append each distinct clock record once. The state holds a digest per record and not its remarks."""
     digest = f"unhex(sha2(to_json(array({', '.join(f'string({field})' for field in RECORD_FIELDS)})), 256))"
     records = books.table("west_attendance").selectExpr(*RECORD_FIELDS, f"{digest} AS digest")
-    return [start_appending(first_arrivals(records, ["digest"]).drop("digest"), output_dir, "distinct_records", trigger)]
+    return [
+        start_appending(first_arrivals(records, ["digest"]).drop("digest"), output_dir, "distinct_records", trigger)
+    ]
 
 
 def stream_attendance_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,9 @@ def start_agency_bill(books: Books, output_dir: str, trigger: Trigger = CATCH_UP
     The state is each worker-week's seven daily sums. A batch upserts the worker-weeks that it changed and
     adds up their agency weeks again, removing any that has no line left.
     """
-    worker_weeks = KeyedTable(books.spark, f"{output_dir}/west_worker_weeks", _WORKER_HOURS, WORKER_WEEK, ["week_start"])
+    worker_weeks = KeyedTable(
+        books.spark, f"{output_dir}/west_worker_weeks", _WORKER_HOURS, WORKER_WEEK, ["week_start"]
+    )
     bill, card = agency_bill_table(books.spark, output_dir), fold_card(books.card("west"), "west")
     sums = {measure: total(measure, data_type) for measure, data_type in WEST.measures.items()}
 

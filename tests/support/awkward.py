@@ -11,7 +11,18 @@ _NAMES = [
     *(("Ann", "Lee"), ("ANN", "LEE"), ("Ann ", "Lee"), ("An", "nLee"), ("Anna", "Lee"), ("JOSÉ", "Ruiz")),
     *(("Bo", "O'Neil-Smith"), ("Li", "Wu\t"), ("Li", "Wu"), ("", ""), ("Cy", None), (None, "Day")),
 ]
-_AGENCIES = ["Acme", "Acme", "acme", "Acme ", "Équipe & <Co>", "\U0001f477 Crew", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "=1+1", "", None]
+_AGENCIES = [
+    "Acme",
+    "Acme",
+    "acme",
+    "Acme ",
+    "Équipe & <Co>",
+    "\U0001f477 Crew",
+    "\N{FULLWIDTH LATIN CAPITAL LETTER A}",
+    "=1+1",
+    "",
+    None,
+]
 _BADGES = ["E1", "E2", "E3", "E4", "E5", "e1", "701", "US000000000", "", None]
 _BUILDINGS = ["NJ1", "NJ1", "PA1", "GA1", "nj1", "Subtotal", "Total", "", None]
 _MONDAYS = [date(2023, 10, 30), date(2023, 12, 25), date(2024, 1, 1), date(2024, 2, 26), date(2024, 3, 4)]
@@ -49,10 +60,14 @@ def _attendance(rng):
         who = rng.choice(_BADGES), rng.choice(_NAMES), rng.choice(_AGENCIES)
         monday = rng.choice(_MONDAYS)
         rows += [record(*who, monday + timedelta(rng.randrange(7))) for _ in range(rng.randint(1, 4))]
-    rows += [record(f"R{link + step}", ("Re", f"Hired{link}"), "Bolt", _MONDAYS[0]) for link in range(12) for step in (0, 1)]
+    rows += [
+        record(f"R{link + step}", ("Re", f"Hired{link}"), "Bolt", _MONDAYS[0]) for link in range(12) for step in (0, 1)
+    ]
     late = {"source_file": "c.xlsx", "received_at": datetime(2024, 4, 1)}
     rows += [{**row, **late} for row in rng.sample(rows, 40) + [rows[0]] * 30]
-    rows += [{**row, **late, "worked_hours": -row["worked_hours"]} for row in rng.sample(rows, 80) if row["worked_hours"]]
+    rows += [
+        {**row, **late, "worked_hours": -row["worked_hours"]} for row in rng.sample(rows, 80) if row["worked_hours"]
+    ]
     rng.shuffle(rows)
     return rows
 
@@ -112,7 +127,9 @@ def _updates(rng):
             "update_id": update_id,
             "received_at": datetime(2024, 1, rng.randint(1, 2)),
             "change_type": rng.choice(["upsert"] * 5 + ["delete", "delete", "UPSERT"]),
-            "effective_date": rng.choice([*_MONDAYS[1:3], date(2024, 1, 3), date(2024, 3, 17), date(2024, 3, 18), None]),
+            "effective_date": rng.choice(
+                [*_MONDAYS[1:3], date(2024, 1, 3), date(2024, 3, 17), date(2024, 3, 18), None]
+            ),
         }
         for update_id in rng.sample(range(100), 40)
     ]

@@ -81,7 +81,11 @@ def read_sheet(content):
         return re.sub("_x([0-9A-F]{4})_", lambda match: chr(int(match[1], 16)), written)
 
     link = nodes("xl/workbook.xml", "sheet")[0].getAttribute("r:id")
-    (target,) = (n.getAttribute("Target") for n in nodes("xl/_rels/workbook.xml.rels", "Relationship") if n.getAttribute("Id") == link)
+    (target,) = (
+        n.getAttribute("Target")
+        for n in nodes("xl/_rels/workbook.xml.rels", "Relationship")
+        if n.getAttribute("Id") == link
+    )
     shared = [text(node, "t") for node in nodes("xl/sharedStrings.xml", "si")]
     readers = {"": Decimal, "s": lambda index: shared[int(index)], "e": lambda _: ERROR_CELL, "inlineStr": str}
     sheet = {}
@@ -139,7 +143,10 @@ def _judge(given):
         {
             **given,
             "sheet_row": number,
-            **{name: _typed(given["layout"], name, cells.get(columns.get(header))) for name, header in layout.known.items()},
+            **{
+                name: _typed(given["layout"], name, cells.get(columns.get(header)))
+                for name, header in layout.known.items()
+            },
         }
         for number, cells in sorted(sheet.items())
     ]

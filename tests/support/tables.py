@@ -89,7 +89,9 @@ def week(*days, start=MONDAY, **fields):
 
 def values(frame, *columns):
     """The rows as tuples, or plain values for one column. Decimals become floats, like the literals."""
-    rows = [tuple(float(v) if isinstance(v, Decimal) else v for v in row) for row in frame.selectExpr(*columns).collect()]
+    rows = [
+        tuple(float(v) if isinstance(v, Decimal) else v for v in row) for row in frame.selectExpr(*columns).collect()
+    ]
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 

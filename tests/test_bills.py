@@ -46,7 +46,9 @@ def test_a_whole_west_bill(spark, books, tmp_path):
         (5, "Subtotal", "Bolt", None, 28, 24, 4, 480, 0, 600),
         (6, "Total", None, None, 138, 104, 34, 2180, 110.5, 2920.5),
     ]
-    dropped, unreadable = (last_run(spark, f"{tmp_path}/west_{name}") for name in ("dropped_records", "unreadable_values"))
+    dropped, unreadable = (
+        last_run(spark, f"{tmp_path}/west_{name}") for name in ("dropped_records", "unreadable_values")
+    )
     assert sorted(values(dropped, "reason")) == ["unmapped_warehouse", "unreadable_date"]
     assert sorted(values(unreadable, "raw_text")) == ["25%", "pending"]
 
@@ -63,7 +65,9 @@ def test_rounded_lines_in_exact_and_in_floating_arithmetic(books):
     cases = [("$17.50", "0.27", 42.5), ("10.50", "0.13", 40), ("$1,000.00", "0.25", 0.5), ("16.20", "0.25", 10.5)]
     rounded = books(
         rounded_timesheets=[{"last_name": pay, "weekly_total": total} for pay, _, total in cases],
-        rounded_rates=[{"full_name": f"Ann {pay}", "pay_rate_text": pay, "markup_rate_text": up} for pay, up, _ in cases],
+        rounded_rates=[
+            {"full_name": f"Ann {pay}", "pay_rate_text": pay, "markup_rate_text": up} for pay, up, _ in cases
+        ],
     )
     lines = with_float_bill(rounded.lines("rounded")).orderBy("source_row")
     assert values(lines, "bill_rate", "bill_ot_rate", "salary", "bill", "legacy_ot_rate", "legacy_bill") == [
@@ -110,7 +114,10 @@ def test_the_second_tier_takes_very_long_days_and_long_seventh_days(books, tmp_p
 def test_a_rerun_replaces_its_own_weeks_only(books, tmp_path):
     both = books(east_timesheets=[{}, {}, {"week_start": NEXT_MONDAY}])
     corrected = books(east_timesheets=[{"weekly_total": 7}])
-    for publish in (lambda given: publish_bill(given, "east", str(tmp_path)).where("row_type = 'detail'"), lambda given: publish_ledger(given, str(tmp_path))):
+    for publish in (
+        lambda given: publish_bill(given, "east", str(tmp_path)).where("row_type = 'detail'"),
+        lambda given: publish_ledger(given, str(tmp_path)),
+    ):
         publish(both)
         assert sorted(values(publish(corrected), "week_start", "weekly_total")) == [(MONDAY, 7), (NEXT_MONDAY, 40)]
 
@@ -135,7 +142,9 @@ def test_extra_timesheet_columns_pass_through_unless_the_bill_adds_them(books, t
     plain = books(**{name: [{}]})
 
     with pytest.raises(SchemaError, match="Department"):
-        publish_bill(plain.using(**{name: plain.table(name).withColumn("Department", F.lit("x"))}), bill_type, str(tmp_path))
+        publish_bill(
+            plain.using(**{name: plain.table(name).withColumn("Department", F.lit("x"))}), bill_type, str(tmp_path)
+        )
     assert not os.listdir(tmp_path)
 
     extended = plain.using(**{name: plain.table(name).withColumn("Cost centre no.", F.lit(7)).drop("remarks")})

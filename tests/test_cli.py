@@ -23,8 +23,12 @@ def test_a_refusal_is_reported_without_a_traceback(spark, inputs, tmp_path, caps
 def test_bill_a_folder_of_workbooks(spark, tmp_path):
     files = tmp_path / "files"
     files.mkdir()
-    (files / f"rounded_timesheets {MONDAY}.xlsx").write_bytes(upload("rounded_timesheets", ("TX1", "Lee", "Ann", 40))["content"])
-    (files / "rounded_rates.xlsx").write_bytes(upload("rounded_rates", ("Ann Lee", "Yard", "Picker", 10.5, 0.13))["content"])
+    (files / f"rounded_timesheets {MONDAY}.xlsx").write_bytes(
+        upload("rounded_timesheets", ("TX1", "Lee", "Ann", 40))["content"]
+    )
+    (files / "rounded_rates.xlsx").write_bytes(
+        upload("rounded_rates", ("Ann Lee", "Yard", "Picker", 10.5, 0.13))["content"]
+    )
     assert main(["bill-workbooks", "rounded", str(tmp_path), str(tmp_path), "--folder", str(files)], spark) == 0
     assert float(read_table(tmp_path / "rounded" / f"{MONDAY}.xlsx")[-1][-1]) == 474.80
 

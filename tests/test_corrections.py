@@ -23,7 +23,9 @@ def test_a_backfill_redoes_the_week_it_was_stopped_in_and_no_other(spark, books,
         return books(east_timesheets=[{"week_start": monday, "weekly_total": total} for monday in MONDAYS])
 
     def published():
-        return sorted(values(backfill.summarise_published(spark, str(tmp_path)), "week_start", "detail_rows", "hours", "run_no"))
+        return sorted(
+            values(backfill.summarise_published(spark, str(tmp_path)), "week_start", "detail_rows", "hours", "run_no")
+        )
 
     def stop_after_one(table, rows):
         if table.next_batch():
@@ -99,4 +101,6 @@ def test_a_backdated_update_ends_the_version_before_it(spark, books, tmp_path):
         (MONDAYS[1], MONDAYS[2]),
         (MONDAYS[2], None),
     ]
-    assert values(last_run(spark, f"{tmp_path}/unusable_rate_updates"), "update_id", "reason") == [(3, "no_effective_date")]
+    assert values(
+        last_run(spark, f"{tmp_path}/unusable_rate_updates"), "update_id", "reason"
+    ) == [(3, "no_effective_date")]

@@ -20,7 +20,9 @@ def test_weeks_without_an_accepted_sheet_are_listed_with_the_reason(spark, input
         *(sent("east/b", 1), sent("east/b", 2), upload("east_rates", file_name="east/b/rates.xlsx")),
         upload("east_timesheets", file_name="east/b/undated.xlsx", week_start=None),
     ]
-    expected = [("east/a", monday(week), why) for week, why in {1: "never_sent", 2: "never_sent", 3: "unreadable"}.items()]
+    expected = [
+        ("east/a", monday(week), why) for week, why in {1: "never_sent", 2: "never_sent", 3: "unreadable"}.items()
+    ]
     assert_same_rows(missing_sheet_weeks(spark, inputs(workbooks=uploads)), expected)
 
 

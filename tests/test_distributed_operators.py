@@ -67,12 +67,16 @@ def within(left, right, edits):
     same = next((place for place, (a, b) in enumerate(zip(left, right, strict=False)) if a != b), None)
     if same is None:
         return True
-    rests = ((left[same + skip_left :], right[same + skip_right :]) for skip_left, skip_right in ((1, 1), (1, 0), (0, 1)))
+    rests = (
+        (left[same + skip_left :], right[same + skip_right :]) for skip_left, skip_right in ((1, 1), (1, 0), (0, 1))
+    )
     return edits > 0 and any(within(*rest, edits - 1) for rest in rests)
 
 
 def nearest(key, known, best):
-    close = sorted((min(d for d in range(3) if within(key, other, d)), other) for other in known if within(key, other, 2))
+    close = sorted(
+        (min(d for d in range(3) if within(key, other, d)), other) for other in known if within(key, other, 2)
+    )
     return [(other, distance, number) for number, (distance, other) in enumerate(close[:best], 1)]
 
 
@@ -104,7 +108,8 @@ def test_similar_keys_equal_a_comparison_of_all_pairs(spark, best):
 def test_name_suggestions_equal_a_comparison_of_all_pairs(spark, request, folder):
     folder = request.getfixturevalue(folder)
     keys = """SELECT bill_type, if(bill_type = 'east', building, NULL), name_key, {} FROM result
-              WHERE name_key <> '' AND (bill_type = 'rounded' OR bill_type = 'east' AND building IS NOT NULL) GROUP BY ALL"""
+              WHERE name_key <> '' AND (bill_type = 'rounded' OR bill_type = 'east' AND building IS NOT NULL)
+              GROUP BY ALL"""
     cards = {tuple(key): row for *key, row in stated(folder, "all_card_rows", keys.format("min(rate_row)"))}
     expected = [
         (*scope, key, number, other, distance, cards[(*scope, other)])

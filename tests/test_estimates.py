@@ -41,7 +41,9 @@ def test_quantiles_are_totals_of_about_the_right_rank(spark, request, folder):
         assert (row.hours_rows, row.max_hours) == (len(totals), totals[-1])
         for share, cut in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert cut in totals
-            assert bisect_left(totals, cut) / len(totals) - 0.005 <= share <= bisect_right(totals, cut) / len(totals) + 0.005
+            assert bisect_left(
+                totals, cut
+            ) / len(totals) - 0.005 <= share <= bisect_right(totals, cut) / len(totals) + 0.005
     assert not groups
 
 
@@ -67,6 +69,9 @@ def test_busiest_badges_of_the_sample(spark, medium_dir):
 
 
 def test_busiest_badges_among_more_than_the_sketch_can_track(spark):
-    badge = "CASE WHEN id % 100 = 0 THEN 'one percent' WHEN id % 250 = 1 THEN 'less' WHEN id % 3 = 2 THEN 'hot' ELSE string(id) END"
+    badge = """CASE WHEN id % 100 = 0 THEN 'one percent' WHEN id % 250 = 1 THEN 'less'
+                    WHEN id % 3 = 2 THEN 'hot' ELSE string(id) END"""
     records = spark.range(100_000).selectExpr("'W1' AS warehouse_no", f"{badge} AS employee_no")
-    check_busiest_badges(estimates.estimate_busiest_badges(records), spark.sql(_BADGE_COUNTS, records=records).collect())
+    check_busiest_badges(
+        estimates.estimate_busiest_badges(records), spark.sql(_BADGE_COUNTS, records=records).collect()
+    )

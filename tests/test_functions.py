@@ -16,7 +16,15 @@ def check(spark, expression, cases, data_type="string"):
 
 
 def test_work_date_reads_iso_and_month_first_dates_only(spark):
-    readable = ["2024-01-08", " 2024-01-08 ", "2024-01-08T23:59", "2024-01-08 x\ny", "1/8/2024", "01/08/2024 6:01", "1/8/2024T"]
+    readable = [
+        "2024-01-08",
+        " 2024-01-08 ",
+        "2024-01-08T23:59",
+        "2024-01-08 x\ny",
+        "1/8/2024",
+        "01/08/2024 6:01",
+        "1/8/2024T",
+    ]
     unreadable = [
         *("2024-1-8", "2024-02-30", "2023-02-29", "13/1/2024", "1/8/24", "001/8/2024", "2024-01-08x", "2024-01-08\n"),
         *("\t2024-01-08", "0000-01-01", "1/1/0000", "20240108", "45299", "٢٠٢٤-01-08", "", None),
@@ -53,7 +61,12 @@ def test_currency_may_have_dollar_signs_and_commas(spark):
 
 
 def test_name_key_drops_case_and_plain_spaces_only(spark):
-    cases = {"Mary Ann  LEE": "maryannlee", "O'Neil-Smith": "o'neil-smith", "JOSÉ\xa0Ruiz\t": "josé\xa0ruiz\t", None: None}
+    cases = {
+        "Mary Ann  LEE": "maryannlee",
+        "O'Neil-Smith": "o'neil-smith",
+        "JOSÉ\xa0Ruiz\t": "josé\xa0ruiz\t",
+        None: None,
+    }
     check(spark, names.name_key("value"), cases)
     check(spark, names.name_key_from_parts("'Li'", "value"), {"Van Wu": "livanwu", None: None})
 

@@ -33,7 +33,8 @@ def test_the_forecast_beats_the_daily_mean_without_seeing_the_future(spark, medi
     assert error("forecast_hours") <= 0.8 * error("baseline_hours")
 
     known = f"""SELECT building, day::DATE,
-                       sum(worked_hours) FILTER (work_date < '{origin}') / (DATE '{origin}' - (SELECT min(work_date) FROM result)),
+                       sum(worked_hours) FILTER (work_date < '{origin}')
+                           / (DATE '{origin}' - (SELECT min(work_date) FROM result)),
                        coalesce(sum(worked_hours) FILTER (work_date = day), 0)
                 FROM result, range(DATE '{origin}', DATE '{origin}' + 14, INTERVAL 1 DAY) AS days(day) GROUP BY 1, 2"""
     assert_same_rows([(*row[:2], *row[3:]) for row in rows], stated(medium_dir, "west_clean_records", known))
@@ -73,20 +74,29 @@ def test_rate_estimates_beat_the_median_without_the_badges_own_rows(spark, mediu
 
     badges = """SELECT employee_no, agency, building, group_name,
                        (SELECT arg_min(bill_rate, source_row) FROM west_rates WHERE employee_no = result.employee_no)
-                FROM result QUALIFY 1 = row_number() OVER (PARTITION BY employee_no ORDER BY work_date DESC, source_row DESC)"""
+                FROM result
+                QUALIFY 1 = row_number() OVER (PARTITION BY employee_no ORDER BY work_date DESC, source_row DESC)"""
     assert_same_rows([row[:5] for row in rows], stated(medium_dir, "west_clean_records", badges))
 
     badge = min(row for row in rows if row.card_rate is not None)
-    without = rate_estimate.estimate_rates(sample.records, sample.table("west_rates").where(F.col("employee_no") != badge.employee_no))
+    without = rate_estimate.estimate_rates(
+        sample.records, sample.table("west_rates").where(F.col("employee_no") != badge.employee_no)
+    )
     assert values(without.where(F.col("employee_no") == badge.employee_no), "estimated_rate") == [badge.estimated_rate]
 
 
 def test_a_rate_estimate_is_null_only_without_any_other_positive_rate(books):
     west = books(
         west_attendance=[{"employee_no": f"E{number}"} for number in range(40)],
-        west_rates=[{"employee_no": "E1"}, {"employee_no": "E2", "bill_rate": 0}, {"employee_no": "E3", "bill_rate": -5}],
+        west_rates=[
+            {"employee_no": "E1"},
+            {"employee_no": "E2", "bill_rate": 0},
+            {"employee_no": "E3", "bill_rate": -5},
+        ],
+    )
+    estimates = dict(
+        values(rate_estimate.estimate_rates(west.records, west.table("west_rates")), "employee_no", "estimated_rate")
     )
-    estimates = dict(values(rate_estimate.estimate_rates(west.records, west.table("west_rates")), "employee_no", "estimated_rate"))
     assert estimates.pop("E1") is None
     assert list(estimates.values()) == pytest.approx([26] * 39, rel=0.001)
 
@@ -100,8 +110,12 @@ def test_work_patterns_are_tight_settled_and_repeatable(spark, medium_dir, sampl
     weeks = "SELECT * EXCLUDE (name_key, weekly_total, reg_hours, ot_hours) FROM result"
     assert_same_rows([row[:-1] for row in rows], stated(medium_dir, "west_weekly_hours", weeks))
 
-    points, own = np.array([[row[day] for day in DAY_COLUMNS] for row in rows], float), np.array([row.pattern_no for row in rows])
-    written = np.array(values(last_run(spark, f"{tmp_path}/work_patterns").orderBy("pattern_no"), "worker_weeks", *DAY_COLUMNS))
+    points, own = np.array(
+        [[row[day] for day in DAY_COLUMNS] for row in rows], float
+    ), np.array([row.pattern_no for row in rows])
+    written = np.array(
+        values(last_run(spark, f"{tmp_path}/work_patterns").orderBy("pattern_no"), "worker_weeks", *DAY_COLUMNS)
+    )
     centres = np.array([points[own == pattern].mean(axis=0) for pattern in range(8)])
     assert np.allclose(written, np.column_stack([np.bincount(own), centres]))
 
@@ -120,7 +134,13 @@ def test_planted_oddities_rank_first_for_the_right_reason(spark, inputs):
     def record(worker, day):
         hours = rng.choice([7.5, 8, 8.5])
         check_in = datetime.combine(day, time(6))
-        return {"employee_no": f"E{worker}", "check_date": str(day), "worked_hours": hours, "check_in": check_in, "check_out": check_in + timedelta(hours=hours)}
+        return {
+            "employee_no": f"E{worker}",
+            "check_date": str(day),
+            "worked_hours": hours,
+            "check_in": check_in,
+            "check_out": check_in + timedelta(hours=hours),
+        }
 
     # Made-up cheating, planted in the last week.
     plants = {
@@ -132,11 +152,17 @@ def test_planted_oddities_rank_first_for_the_right_reason(spark, inputs):
     records = [
         planted
         for row in honest
-        for planted in (plants[row["employee_no"]](row) if row["employee_no"] in plants and row["check_date"] >= str(last_monday) else [row])
+        for planted in (
+            plants[
+                row["employee_no"]
+            ](row) if row["employee_no"] in plants and row["check_date"] >= str(last_monday) else [row]
+        )
     ]
     scores = suspicious_weeks.suspicious_attendance_scores(spark, inputs(west_attendance=records)).collect()
 
-    assert sorted((row.week_start, row.rank_no) for row in scores) == [(MONDAY + timedelta(weeks=week), rank) for week in range(6) for rank in range(1, 31)]
+    assert sorted((row.week_start, row.rank_no) for row in scores) == [
+        (MONDAY + timedelta(weeks=week), rank) for week in range(6) for rank in range(1, 31)
+    ]
     flagged = {(row.week_start, row.employee_no, row.main_signal, row.rank_no <= 3) for row in scores if row.score > 3}
     assert flagged == {
         (last_monday, "E1", "beyond_clock", True),
@@ -146,7 +172,8 @@ def test_planted_oddities_rank_first_for_the_right_reason(spark, inputs):
 
 
 def test_held_out_names_are_linked_back_despite_how_they_are_written(spark, medium_dir, sample):
-    only_once = "SELECT name_key, min(rate_row), min(full_name) FROM result GROUP BY ALL HAVING count(DISTINCT rate_row) = 1 AND count(rate_row) = count(*) ORDER BY 1"
+    only_once = """SELECT name_key, min(rate_row), min(full_name) FROM result GROUP BY ALL
+                   HAVING count(DISTINCT rate_row) = 1 AND count(rate_row) = count(*) ORDER BY 1"""
     held_out = stated(medium_dir, "east_lines", only_once)[::3]
     # Made-up misspellings of the sample's names.
     ways = [
@@ -161,13 +188,17 @@ def test_held_out_names_are_linked_back_despite_how_they_are_written(spark, medi
     # Every fourth of them also loses its card row, and so must not be linked to anybody.
     gone = [rate_row for _, rate_row, _ in held_out[::4]]
 
-    new_name = F.create_map(*(F.lit(part) for pair in written.items() for part in pair))[F.expr("replace(lower(full_name), ' ', '')")]
+    new_name = F.create_map(
+        *(F.lit(part) for pair in written.items() for part in pair)
+    )[F.expr("replace(lower(full_name), ' ', '')")]
     changed = sample.using(
         east_timesheets=sample.table("east_timesheets").withColumn("full_name", F.coalesce(new_name, "full_name")),
         east_rates=sample.table("east_rates").where(~F.col("source_row").isin(gone)),
     )
     links = [row for row in name_linkage.link_names(changed).collect() if row.sheet_name in truth]
-    listed = [row.linked and row.rate_row == truth[row.sheet_name] for row in links if truth[row.sheet_name] not in gone]
+    listed = [
+        row.linked and row.rate_row == truth[row.sheet_name] for row in links if truth[row.sheet_name] not in gone
+    ]
     unlisted = [row.linked for row in links if truth[row.sheet_name] in gone]
     assert len(listed) > 50 and sum(listed) >= 0.95 * len(listed)
     assert len(unlisted) > 15 and sum(unlisted) <= 0.1 * len(unlisted)
@@ -179,8 +210,16 @@ def test_the_agencys_markup_tells_namesakes_apart(spark, inputs):
     stems = ["".join(rng.choices("abcdefghijklmnop", k=9)) for _ in range(60)]
     people = [(stem + ending, agency) for stem in stems for ending, agency in zip("xy", markups, strict=True)]
     folder = inputs(
-        rounded_timesheets=[{"last_name": name, "agency": agency} for name, agency in [*people, ("Twinn", "Bolt"), ("Nobody", "Bolt")]],
-        rounded_rates=[{"full_name": f"Ann {name}", "markup_rate_text": markups[agency]} for name, agency in [("Twin", "Acme"), ("Twin", "Bolt"), *people]],
+        rounded_timesheets=[
+            {"last_name": name, "agency": agency} for name, agency in [*people, ("Twinn", "Bolt"), ("Nobody", "Bolt")]
+        ],
+        rounded_rates=[
+            {"full_name": f"Ann {name}", "markup_rate_text": markups[agency]}
+            for name, agency in [("Twin", "Acme"), ("Twin", "Bolt"), *people]
+        ],
     )
     links = name_linkage.learned_name_linkage(spark, folder).orderBy("name_key")
-    assert values(links, "name_key", "rate_row", "candidates", "linked") == [("annnobody", None, 0, False), ("anntwinn", 2, 2, True)]
+    assert values(links, "name_key", "rate_row", "candidates", "linked") == [
+        ("annnobody", None, 0, False),
+        ("anntwinn", 2, 2, True),
+    ]

@@ -26,7 +26,9 @@ class Feed:
         for name, table in tables.items():
             inbox = self.folder / "inbox" / name
             inbox.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(name, table) if isinstance(table, list) else table, inbox / f"{self.deliveries}.parquet")
+            pq.write_table(
+                arrow_table(name, table) if isinstance(table, list) else table, inbox / f"{self.deliveries}.parquet"
+            )
             streams[name] = read_stream(self.books.spark, str(inbox), name)
         run_to_end(self.job(self.books.using(**streams), str(self.folder)))
 
@@ -75,12 +77,16 @@ def test_each_timesheet_line_is_appended_once_across_a_crash(spark, awkward_dir,
     names = ("east_timesheets", "rounded_timesheets")
     output_dir = deliver_with_a_crash(spark, billing.start_timesheet_billing, awkward_dir, tmp_path, *names)
     assert_as_stated(billing.building_totals_table(spark, output_dir).read(), awkward_dir, "stream_timesheet_billing")
-    expected = stated(awkward_dir, "billing_ledger", "SELECT * EXCLUDE (match_no) FROM result WHERE bill_type <> 'west'")
+    expected = stated(
+        awkward_dir, "billing_ledger", "SELECT * EXCLUDE (match_no) FROM result WHERE bill_type <> 'west'"
+    )
     assert_same_rows(spark.read.parquet(f"{output_dir}/timesheet_lines"), expected)
 
 
 def test_uploads_land_as_if_loaded_at_once_across_a_crash(spark, medium_dir, tmp_path):
-    landing = Landing(spark, deliver_with_a_crash(spark, uploads.start_workbook_intake, medium_dir, tmp_path, "workbooks"))
+    landing = Landing(
+        spark, deliver_with_a_crash(spark, uploads.start_workbook_intake, medium_dir, tmp_path, "workbooks")
+    )
     judged = judge_uploads(pq.read_table(f"{medium_dir}/workbooks.parquet").to_pylist())
     for table in TABLES:
         landed = landing.read(table).drop(EXTRA_CELLS)
@@ -124,6 +130,9 @@ def test_a_late_record_unites_two_shifts(spark, books, tmp_path):
         return {"check_in": datetime(2024, 1, 8, first_hour), "check_out": datetime(2024, 1, 8, last_hour)}
 
     feed, table = Feed(attendance.start_work_shifts, books(), tmp_path), attendance.shifts_table(spark, str(tmp_path))
-    for records, expected in (([clocked(6, 9), clocked(10, 14)], [(6, 9, 1), (10, 14, 1)]), ([clocked(9, 10)], [(6, 14, 3)])):
+    for records, expected in (
+        ([clocked(6, 9), clocked(10, 14)], [(6, 9, 1), (10, 14, 1)]),
+        ([clocked(9, 10)], [(6, 14, 3)]),
+    ):
         feed.deliver(west_attendance=records)
         assert sorted(values(table.read(), "hour(shift_start)", "hour(shift_end)", "records")) == expected

@@ -74,7 +74,16 @@ def test_west_days_are_headed_by_their_dates(spark, inputs, tmp_path):
     (entry,) = export_by_week(west.bill("west"), "west", str(tmp_path)).collect()
     header, line, *_ = read_table(entry.path)
     assert header == (
-        *("Building", "Department", "Agency", "Workers' Last Name", "Workers' First Name", "Position", "USID #", "GROUP Name"),
+        *(
+            "Building",
+            "Department",
+            "Agency",
+            "Workers' Last Name",
+            "Workers' First Name",
+            "Position",
+            "USID #",
+            "GROUP Name",
+        ),
         *(str(MONDAY + timedelta(offset)) for offset in range(-1, 6)),
         *("Weekly Total", "Reg Hrs", "OT Hrs", "Updated Base Pay Rate", "OT Rate", "Markup Rate"),
         *("Salary", "Bonus", "Payable Salary after markup"),
@@ -85,7 +94,9 @@ def test_west_days_are_headed_by_their_dates(spark, inputs, tmp_path):
 def test_unknown_timesheet_columns_reach_the_sheet_of_their_week(books, tmp_path):
     next_monday = MONDAY + timedelta(7)
     uploads = [
-        upload("rounded_timesheets", ("TX1", "Lee", "Ann", 42.5, 12, "=A1"), extra_headers=["Locker", "Note", "Unused"]),
+        upload(
+            "rounded_timesheets", ("TX1", "Lee", "Ann", 42.5, 12, "=A1"), extra_headers=["Locker", "Note", "Unused"]
+        ),
         upload("rounded_timesheets", ("TX1", "Lee", "Ann", 8), file_name="next.xlsx", week_start=next_monday),
         upload("rounded_rates", ("Ann Lee", "Yard", "Driver", "$17.50", 0.27)),
     ]

@@ -57,9 +57,19 @@ def test_each_upload_gets_the_first_status_that_applies(spark, books, tmp_path):
         ({**sound, "content": b"Building,Weekly Total"}, "unreadable", None, None),
         ({**upload("rounded_rates"), "content": workbook_from_xml(many_rows + "<row>")}, "unreadable", None, None),
         (upload("rounded_rates", ['<c t="s"><v>5</v></c>']), "unreadable", None, None),
-        ({**sound, "content": workbook(["Building", "weekly total", "Position"], HOURS)}, "missing_header", "Weekly Total", 1),
+        (
+            {**sound, "content": workbook(["Building", "weekly total", "Position"], HOURS)},
+            "missing_header",
+            "Weekly Total",
+            1,
+        ),
         ({**sound, "content": workbook()}, "missing_header", "Building", 0),
-        (upload("rounded_timesheets", extra_headers=["Position", "Pay Rate"], week_start=None), "column_clash", "Pay Rate", 0),
+        (
+            upload("rounded_timesheets", extra_headers=["Position", "Pay Rate"], week_start=None),
+            "column_clash",
+            "Pay Rate",
+            0,
+        ),
         ({**sound, "week_start": None, "received_at": datetime(2030, 1, 1)}, "no_week", None, 2),
         (sound, "superseded", None, 2),
         (sound, "accepted", None, 2),
@@ -74,17 +84,36 @@ def test_each_upload_gets_the_first_status_that_applies(spark, books, tmp_path):
 
 
 def test_cells_read_alike_however_they_are_stored(books):
-    headers = ["checkDate", "allTime", "employeeNo", "lastName", "allTime", "firstName", "warehouseNo", "groupName", "companyShortName"]
+    headers = [
+        "checkDate",
+        "allTime",
+        "employeeNo",
+        "lastName",
+        "allTime",
+        "firstName",
+        "warehouseNo",
+        "groupName",
+        "companyShortName",
+    ]
     rich = '<si><r><t xml:space="preserve">Van </t></r><r><t>Lee</t></r><rPh><t>reading</t></rPh></si>'
     sheet = (
         row_xml(headers)
         + row_xml([45299.99, "7.1234565", 701, '<c t="s"><v>0</v></c>', 99])
-        + row_xml(["1/8/2024 6:01", "<c><f>2*4</f><v>8</v></c>", "<c><v>7.01E2</v></c>", '<c t="str"><f>A1</f><v> Lee </v></c>'])
+        + row_xml(
+            [
+                "1/8/2024 6:01",
+                "<c><f>2*4</f><v>8</v></c>",
+                "<c><v>7.01E2</v></c>",
+                '<c t="str"><f>A1</f><v> Lee </v></c>',
+            ]
+        )
         + '<row r="9"><c r="B9"><v>5E-7</v></c><c r="D9" t="e"><v>#REF!</v></c></row>'
         + row_xml(["45299", "8 h", "0701", ""])
         + row_xml([None, 1000000, 7.5, "A_x000D_B"])
     )
-    intake = Intake(books(workbooks=[{**upload("west_attendance"), "content": workbook_from_xml(sheet, rich)}]).table("workbooks"))
+    intake = Intake(
+        books(workbooks=[{**upload("west_attendance"), "content": workbook_from_xml(sheet, rich)}]).table("workbooks")
+    )
     rows = intake.rows("attendance").orderBy("sheet_row")
     assert values(rows, "sheet_row", "work_date", "worked_hours", "employee_no", "last_name") == [
         (2, MONDAY, 7.123457, "701", "Van Lee"),
@@ -125,7 +154,9 @@ def test_a_newer_upload_replaces_its_file_as_a_whole_or_not_at_all(spark, books,
         append(table, rows, batch)
 
     first = upload("rounded_timesheets", HOURS, HOURS, upload_id=5)
-    newer = upload("rounded_timesheets", (*HOURS, 12), extra_headers=["Locker"], upload_id=6, week_start=date(2024, 1, 1))
+    newer = upload(
+        "rounded_timesheets", (*HOURS, 12), extra_headers=["Locker"], upload_id=6, week_start=date(2024, 1, 1)
+    )
     load(first)
     append = AppendTable.append
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -150,5 +181,7 @@ def test_a_folder_of_files_is_read_as_uploads(spark, tmp_path):
     os.utime(sheet, (86_400.5, 86_400.5))
 
     uploads = read_folder(spark, str(tmp_path))
-    assert values(uploads, "layout", "week_start", "received_at") == [("rounded_timesheets", MONDAY, datetime(1970, 1, 2, 0, 0, 0, 500_000))]
+    assert values(uploads, "layout", "week_start", "received_at") == [
+        ("rounded_timesheets", MONDAY, datetime(1970, 1, 2, 0, 0, 0, 500_000))
+    ]
     assert values(Intake(uploads).rows("timesheets"), "building", "weekly_total") == [("TX1", 40)]
