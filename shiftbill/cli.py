@@ -87,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     for option in (bill, from_workbooks):
         option("--building", help="price all East hours at this building's rates")
+        option("--legacy-floats", action="store_true", help="price Rounded hours in binary floating point")
         option("--strict", action="store_true", help="write nothing if a date or number is unreadable")
     for option in (from_workbooks, load):
         option("--folder", help="take the uploads from this folder of .xlsx files")
@@ -146,8 +147,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     policy = OvertimePolicy(**{rule.name: given[rule.name] for rule in fields(OvertimePolicy) if rule.name in given})
     spark = spark or build_session()
     files = {"workbooks": read_folder(spark, given["folder"])} if "folder" in given else {}
+    books = Books(spark, args.input_dir, policy, given.get("building"), given.get("legacy_floats", False), **files)
     try:
-        args.run(Books(spark, args.input_dir, policy, given.get("building"), **files), args)
+        args.run(books, args)
     except BillingError as refusal:
         print(f"shiftbill: {refusal}", file=sys.stderr)
         return 1

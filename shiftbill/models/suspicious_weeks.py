@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftbill.functions.dates import DAY_SECONDS, clock_seconds
 from shiftbill.functions.numbers import total_hours
 from shiftbill.functions.sql import EARLIER_ROWS, columns, named, over
-from shiftbill.operators.ordered import number_by_week
+from shiftbill.operators.ordered import number_within
 from shiftbill.operators.records import PERSON
+from shiftbill.operators.report import lead_columns
 from shiftbill.plans.books import Books
 from shiftbill.session import materialize
 
@@ -24,7 +25,7 @@ _TEAM = ("week_start", "building", "group_name")
 
 
 def clocking_signals(records: DataFrame) -> DataFrame:
-    """Per person and week: the hours, the team that most of them were worked in, and the signals."""
+    """Per person and week: the hours, the team of the longest record, and the signals."""
     person_week = ("week_start", *PERSON)
     clocked = f"{clock_seconds('check_out')} - {clock_seconds('check_in')}"
     punches = (
@@ -70,50 +71,54 @@ def _excess(signal: str, count: str, total: str, squares: str) -> str:
     return f"CASE WHEN {count} >= {_FEWEST_COMPARISONS} THEN greatest(({signal} - {mean}) / {spread}, 0) END"
 
 
-def score_weeks(signals: DataFrame) -> DataFrame:
-    """Score each person-week and rank it within its week; ``main_signal`` says what to look at first."""
-    team_sums = signals.groupBy(*_TEAM).agg(
-        *named(
-            peers="count(*) - 1",
-            **{f"team_{signal}": f"sum({signal})" for signal in SIGNALS},
-            **{f"team_squares_{signal}": f"sum({_square(signal)})" for signal in SIGNALS},
-        )
-    )
+def _against_own_past(signals: DataFrame) -> DataFrame:
     past = over(PERSON, "week_start", EARLIER_ROWS)
-    own = {
+    excesses = {
         f"own_{signal}": _excess(signal, f"count(*) {past}", f"sum({signal}) {past}", f"sum(pow({signal}, 2)) {past}")
         for signal in SIGNALS
     }
-    peer = {
-        f"peer_{signal}": _excess(
-            signal, "peers", f"team_{signal} - {signal}", f"team_squares_{signal} - {_square(signal)}"
-        )
-        for signal in SIGNALS
-    }
-    joint = {
-        signal: f"coalesce((own_{signal} + peer_{signal}) / 2, own_{signal}, peer_{signal}, 0)" for signal in SIGNALS
+    return signals.withColumns(columns(**excesses))
+
+
+def _team_sums(signals: DataFrame) -> DataFrame:
+    sums = {f"team_{signal}": f"sum({signal})" for signal in SIGNALS}
+    squares = {f"team_squares_{signal}": f"sum({_square(signal)})" for signal in SIGNALS}
+    return signals.groupBy(*_TEAM).agg(*named(peers="count(*) - 1", **sums, **squares))
+
+
+def _against_peers(signals: DataFrame, team_sums: DataFrame) -> DataFrame:
+    """A person is taken out of the team's sums, so that an extreme week cannot hide in its own spread."""
+    excesses = {
+        f"peer_{name}": _excess(name, "peers", f"team_{name} - {name}", f"team_squares_{name} - {_square(name)}")
+        for name in SIGNALS
     }
+    return signals.join(team_sums, list(_TEAM)).withColumns(columns(**excesses))
+
+
+def _over_all_signals(prefix: str) -> str:
+    """The Euclidean length of one kind of excess."""
+    return f"round(sqrt({' + '.join(f'pow({prefix}_{signal}, 2)' for signal in SIGNALS)}), 6)"
 
-    def length(parts) -> str:
-        return f"round(sqrt({' + '.join(f'pow({part}, 2)' for part in parts)}), 6)"
 
-    strongest = ", ".join(f"struct({score} AS score, '{signal}' AS signal)" for signal, score in joint.items())
+def score_weeks(signals: DataFrame) -> DataFrame:
+    """Score each person-week and rank it within its week; ``main_signal`` says what to look at first."""
+    joint = {
+        f"joint_{name}": f"coalesce((own_{name} + peer_{name}) / 2, own_{name}, peer_{name}, 0)" for name in SIGNALS
+    }
+    strongest = ", ".join(f"struct(joint_{signal} AS excess, '{signal}' AS signal)" for signal in SIGNALS)
     scored = (
-        signals.withColumns(columns(**own))
-        .join(team_sums, list(_TEAM))
-        .withColumns(columns(**peer))
-        .withColumns(columns(score=length(joint.values())))
+        _against_peers(_against_own_past(signals), _team_sums(signals))
+        .withColumns(columns(**joint))
+        .withColumns(columns(score=_over_all_signals("joint")))
         .selectExpr(
             *("week_start", *PERSON, "building", "group_name", "hours", "score"),
-            f"{length(own)} AS against_own_past",
-            f"{length(peer)} AS against_peers",
+            f"{_over_all_signals('own')} AS against_own_past",
+            f"{_over_all_signals('peer')} AS against_peers",
             f"CASE WHEN score > 0 THEN greatest({strongest}).signal END AS main_signal",
             *(f"{signal} AS {signal}_minutes" for signal in SIGNALS),
         )
     )
-    return number_by_week(scored, ["-score", *PERSON], "rank_no").selectExpr(
-        "week_start", "rank_no", *scored.columns[1:]
-    )
+    return lead_columns(number_within(scored, "week_start", ["-score", *PERSON], "rank_no"), ["week_start", "rank_no"])
 
 
 def suspicious_attendance_scores(spark: SparkSession, data_dir: str) -> DataFrame:

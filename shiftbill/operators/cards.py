@@ -86,9 +86,10 @@ def fold_card(card: DataFrame, bill_type: str, *apart: str) -> DataFrame:
     counted = named(lines="count(*)", rate_row="min(rate_row)")
     if bill_type == "rounded":
         return card.groupBy(*group, "pay_rate", "ot_rate", "markup_rate", "bill_rate", "bill_ot_rate").agg(*counted)
-    kind = """struct(isnull(pay_rate), isnull(bill_rate + bill_ot_rate), isnull(bonus_rate + bonus_ot_rate),
-                     int(sign(updated_pay_rate - pay_rate)))"""
-    sums = {rate: f"cast(sum({rate}) AS decimal(16,6))" for rate in ("pay_rate", "updated_pay_rate", *AGREED_RATES)}
+    rates = ("pay_rate", "updated_pay_rate", *AGREED_RATES)
+    # A raise and a cut stay apart as well, since in a sum they could hide each other.
+    kind = f"array({', '.join(f'int({rate} IS NULL)' for rate in rates)}, int(sign(updated_pay_rate - pay_rate)))"
+    sums = {rate: f"cast(sum({rate}) AS decimal(16,6))" for rate in rates}
     ot_rate = "cast(sum(ot_rate) AS decimal(17,7))"
     return card.groupBy(*group, *named(_kind=kind)).agg(*counted, *named(**sums, ot_rate=ot_rate)).drop("_kind")
 

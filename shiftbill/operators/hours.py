@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from shiftbill.functions.numbers import as_hours, from_millionths, to_millionths, total_hours
 from shiftbill.functions.overtime import above, capped, with_streaks, worked_up_to
 from shiftbill.functions.sql import ROWS_SO_FAR, columns, named, over
-from shiftbill.operators.records import WORKER_WEEK, with_name_key
+from shiftbill.operators.records import WORKER_KEY, WORKER_WEEK, with_name_key
 from shiftbill.policy import STANDARD, OvertimePolicy
+from shiftbill.session import broadcast_if_small
 
 HOUR_TOTALS = ("weekly_total", "reg_hours", "ot_hours")
 # The days of a pay week, first to last, in whole millionths of an hour.
@@ -143,3 +144,26 @@ def weekly_hours(records: DataFrame, policy: OvertimePolicy = STANDARD) -> DataF
     """The weekly hours sheet: per worker key and week, seven days, the total, regular hours and overtime."""
     weeks = with_name_key(drop_zero_weeks(split_pivoted_weeks(pivot_days(records, policy), policy)))
     return weeks.selectExpr(*WORKER_WEEK, "name_key", *policy.day_columns, *HOUR_TOTALS)
+
+
+def hours_per_file(records: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:
+    """Apply the overtime rules to each ``source_file`` as one period, however many weeks it spans.
+
+    A file's calendar holds only the dates on which it has a record, so no other date breaks a streak.
+    """
+    key = ("source_file", *WORKER_KEY)
+    calendar = (
+        records.selectExpr("source_file", "work_date")
+        .distinct()
+        .withColumns(columns(day_no=f"row_number() {over(['source_file'], 'work_date')}"))
+    )
+    return (
+        daily_hours(records, key)
+        .join(broadcast_if_small(calendar), ["source_file", "work_date"])
+        .transform(consecutive_days, key, "day_no")
+        .transform(split_daily_overtime, policy)
+        .transform(seventh_day_overtime, policy)
+        .transform(period_totals, key)
+        .transform(drop_zero_weeks)
+        .transform(cap_weekly_regular, policy)
+    )

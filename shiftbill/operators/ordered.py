@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbill.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, columns, named, over
-from shiftbill.session import materialize
+from shiftbill.session import broadcast_if_small, materialize
 
 _COMBINE = {
     "sum": lambda carried, local: f"coalesce({carried}, 0) + coalesce({local}, 0)",
@@ -18,27 +18,26 @@ _COMBINE = {
 }
 
 
-def number_by_week(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number each ``week_start``'s rows from 1 by the ``order`` expressions, ascending with nulls last.
+def number_within(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each non-null ``group`` from 1 by the ``order`` expressions, ascending with nulls last.
 
     This takes one range shuffle. Its result is materialised, because the slices come from a sample and must
     be the same when they are counted as when they are numbered.
     """
-    sort = [F.expr(expression).asc_nulls_last() for expression in ("week_start", *order)]
+    sort = [F.expr(expression).asc_nulls_last() for expression in (group, *order)]
     sliced = materialize(
         rows.repartitionByRange(*sort)
         .sortWithinPartitions(*sort)
         .withColumns(columns(_slice="spark_partition_id()", _position="monotonically_increasing_id()"))
     )
-    earlier = f"coalesce(sum(_rows) {over(['week_start'], '_slice', EARLIER_ROWS)}, 0)"
+    earlier = f"coalesce(sum(_rows) {over([group], '_slice', EARLIER_ROWS)}, 0)"
     offsets = (
-        sliced.groupBy("week_start", "_slice")
+        sliced.groupBy(group, "_slice")
         .agg(*named(_rows="count(*)", _first="min(_position)"))
-        .selectExpr("week_start", "_slice", f"{earlier} - _first + 1 AS _offset")
+        .selectExpr(group, "_slice", f"{earlier} - _first + 1 AS _offset")
     )
-    # Slices and weeks cut one order, so there are fewer offsets than slices and calendar weeks together.
     return (
-        sliced.join(F.broadcast(offsets), ["week_start", "_slice"], "left")
+        sliced.join(broadcast_if_small(offsets), [group, "_slice"], "left")
         .withColumns(columns(**{name: "_position + _offset"}))
         .drop("_slice", "_position", "_offset")
     )

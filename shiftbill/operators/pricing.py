@@ -7,9 +7,10 @@ both sides and splits the partition of a hot key such as a shared badge.
 
 from pyspark.sql import DataFrame
 
-from shiftbill.functions.money import priced, to_cents
+from shiftbill.functions.money import marked_up, priced, to_cents
 from shiftbill.functions.names import name_key, name_key_from_parts
 from shiftbill.functions.numbers import CENTS, HOURS, MONEY, as_money, times
+from shiftbill.functions.overtime import capped
 from shiftbill.functions.sql import columns
 from shiftbill.operators.cards import CARD_COLUMNS, rates_for_building
 from shiftbill.operators.hours import HOUR_TOTALS, split_weekly_overtime
@@ -74,6 +75,26 @@ def with_rounded_bill(lines: DataFrame) -> DataFrame:
     return lines.withColumns(columns(bill=to_cents(priced("bill_rate", "bill_ot_rate"))))
 
 
+def with_float_bill(lines: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:
+    """Add the rates and the bill that binary floating point gives, as ``legacy_`` columns.
+
+    There 10.50 × 1.13 falls just short of 11.865 and is rounded down. The order of operations matters.
+    """
+    pay, markup, hours = "double(pay_rate)", "double(markup_rate)", "double(weekly_total)"
+    regular = capped(hours, f"double({policy.weekly_limit})")
+    rates = columns(
+        legacy_rate=marked_up(pay, markup), legacy_ot_rate=marked_up(f"{pay} * double({policy.factor})", markup)
+    )
+    bill = priced("double(legacy_rate)", "double(legacy_ot_rate)", regular, f"{hours} - {regular}")
+    return lines.withColumns(rates).withColumns(columns(legacy_bill=to_cents(bill)))
+
+
+def as_billed_in_floats(lines: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:
+    """Rounded lines with the rates and the bill of ``with_float_bill`` in place of the exact ones."""
+    legacy = {"bill_rate": "legacy_rate", "bill_ot_rate": "legacy_ot_rate", "bill": "legacy_bill"}
+    return with_float_bill(lines, policy).withColumns(columns(**legacy)).drop(*legacy.values())
+
+
 def west_lines(hours: DataFrame, card: DataFrame) -> DataFrame:
     """Weekly hours priced once per card row of their badge."""
     return with_payable(with_bonus(with_salary(join_rates_by_id(hours, card))))
@@ -97,4 +118,3 @@ def weigh_folded_lines(lines: DataFrame, bill_type: str) -> DataFrame:
 
 
 TIMESHEET_HOURS = {"east": east_hours, "rounded": rounded_hours}
-PRICE_LINES = {"west": west_lines, "east": east_lines, "rounded": rounded_lines}

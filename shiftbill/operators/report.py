@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from shiftbill.functions.numbers import CENTS, HOURS, MONEY, total
 from shiftbill.functions.sql import columns, named, quoted
 from shiftbill.operators.hours import HOUR_TOTALS
-from shiftbill.operators.ordered import number_by_week
+from shiftbill.operators.ordered import number_within
 from shiftbill.policy import STANDARD, OvertimePolicy
 from shiftbill.schemas import typed
 
-ROW_COLUMNS = ("week_start", "line_no", "row_type")
+ROW_COLUMNS = ("line_no", "row_type")
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,7 @@ class BillLayout:
         leading: The columns that come first.
         trailing: The columns that come last.
         between: The columns between the two: a week's days, or whatever else a timesheet brought along.
+        period: The column that tells one bill from the next.
     """
 
     recipient: str
@@ -38,6 +39,7 @@ class BillLayout:
     leading: tuple[str, ...]
     trailing: tuple[str, ...]
     between: tuple[str, ...] = ()
+    period: str = "week_start"
 
     def showing(self, between: Sequence[str]) -> "BillLayout":
         """This layout with other columns in the middle."""
@@ -88,11 +90,11 @@ def west_layout(policy: OvertimePolicy) -> BillLayout:
 
 
 def recipient_sums(lines: DataFrame, layout: BillLayout) -> DataFrame:
-    """Add up the lines of each week and recipient, nulls as 0.
+    """Add up the lines of each period and recipient, nulls as 0.
 
     Lines without a recipient belong to no subtotal; their sum has the ``row_type`` ``unassigned``.
     """
-    return lines.groupBy("week_start", layout.recipient).agg(
+    return lines.groupBy(layout.period, layout.recipient).agg(
         *named(
             # Deciding by an aggregate lets the subtotals and the total share one pass over the lines.
             row_type=f"if(count({layout.recipient}) > 0, 'subtotal', 'unassigned')",
@@ -108,13 +110,13 @@ def subtotal_rows(rows: DataFrame) -> DataFrame:
 
 
 def grand_total(sums: DataFrame, layout: BillLayout) -> DataFrame:
-    """One row per week that adds up its subtotals, or shows 0 if it has none."""
+    """One row per period that adds up its subtotals, or shows 0 if it has none."""
     measures = {
         measure: total(f"CASE WHEN row_type = 'subtotal' THEN {measure} END", data_type)
         for measure, data_type in layout.measures.items()
     }
     labels = columns(row_type="'total'", **{layout.label_column: "'Total'"})
-    return sums.groupBy("week_start").agg(*named(**measures)).withColumns(labels)
+    return sums.groupBy(layout.period).agg(*named(**measures)).withColumns(labels)
 
 
 def append_subtotals(lines: DataFrame, subtotals: DataFrame) -> DataFrame:
@@ -123,7 +125,7 @@ def append_subtotals(lines: DataFrame, subtotals: DataFrame) -> DataFrame:
 
 
 def append_total(rows: DataFrame, totals: DataFrame) -> DataFrame:
-    """``rows`` together with the weekly totals, whose other columns are null."""
+    """``rows`` together with the totals, whose other columns are null."""
     return rows.unionByName(totals, allowMissingColumns=True)
 
 
@@ -136,12 +138,12 @@ def with_subtotals_and_total(lines: DataFrame, layout: BillLayout) -> DataFrame:
 def number_lines(rows: DataFrame, layout: BillLayout) -> DataFrame:
     """Add ``line_no``: by recipient and department, each subtotal under its lines and the total last."""
     order = ("row_type = 'total'", layout.recipient, "row_type = 'subtotal'", "department", *layout.ties)
-    return number_by_week(rows, order, "line_no")
+    return number_within(rows, layout.period, order, "line_no")
 
 
 def drop_helper_columns(rows: DataFrame, layout: BillLayout, *keep: str) -> DataFrame:
     """Drop the match keys and the rates that the bill does not show, except those in ``keep``."""
-    wanted = {*ROW_COLUMNS, *layout.shown, *keep}
+    wanted = {layout.period, *ROW_COLUMNS, *layout.shown, *keep}
     return rows.selectExpr(*(quoted(column) for column in rows.columns if column in wanted))
 
 
@@ -152,7 +154,7 @@ def lead_columns(rows: DataFrame, first: Sequence[str]) -> DataFrame:
 
 
 def assemble_bill(lines: DataFrame, layout: BillLayout) -> DataFrame:
-    """The finished bill of every week in ``lines``. ``line_no`` gives each week's rows their order."""
+    """The finished bill of every period in ``lines``. ``line_no`` gives each period's rows their order."""
     rows = drop_helper_columns(with_subtotals_and_total(lines, layout), layout, *layout.ties)
     numbered = drop_helper_columns(number_lines(rows, layout), layout)
-    return lead_columns(numbered, (*ROW_COLUMNS, *layout.shown))
+    return lead_columns(numbered, (layout.period, *ROW_COLUMNS, *layout.shown))

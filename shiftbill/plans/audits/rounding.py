@@ -2,28 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftbill.functions.money import marked_up, priced, to_cents
+from shiftbill.functions.money import priced
 from shiftbill.functions.numbers import CENTS, MONEY, money_difference, times, total
-from shiftbill.functions.overtime import capped
-from shiftbill.functions.sql import columns, named
+from shiftbill.functions.sql import named
 from shiftbill.operators.cards import fold_card
-from shiftbill.operators.pricing import rounded_lines
+from shiftbill.operators.pricing import rounded_lines, with_float_bill
 from shiftbill.plans.books import Books
-from shiftbill.policy import STANDARD, OvertimePolicy
-
-
-def with_float_bill(lines: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:
-    """Add the rates and the bill that binary floating point gives, as ``legacy_`` columns.
-
-    There 10.50 × 1.13 falls just short of 11.865 and is rounded down. The order of operations matters.
-    """
-    pay, markup, hours = "double(pay_rate)", "double(markup_rate)", "double(weekly_total)"
-    regular = capped(hours, f"double({policy.weekly_limit})")
-    rates = columns(
-        legacy_rate=marked_up(pay, markup), legacy_ot_rate=marked_up(f"{pay} * double({policy.factor})", markup)
-    )
-    bill = priced("double(legacy_rate)", "double(legacy_ot_rate)", regular, f"{hours} - {regular}")
-    return lines.withColumns(rates).withColumns(columns(legacy_bill=to_cents(bill)))
 
 
 def rounded_legacy_float_bill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Correcting West weeks that were billed before all their clock records had arrived."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftbill.functions.dates import is_late
 from shiftbill.functions.numbers import HOURS, MONEY, OVERTIME_RATE, RATE, RATIO, as_hours, total_money
@@ -12,7 +13,7 @@ from shiftbill.plans.books import Books
 from shiftbill.policy import DAY_COLUMNS
 from shiftbill.schemas import typed
 from shiftbill.session import concurrently, materialize, scratch_folder
-from shiftbill.sources.batches import AppendTable, KeyedTable
+from shiftbill.sources.batches import AppendTable, KeyedTable, distinct_values
 
 _IS_LATE = is_late("received_at", "week_start")
 _HOUR_CHANGES = dict(zip(("hours_change", "reg_change", "ot_change"), HOUR_TOTALS, strict=True))
@@ -36,6 +37,15 @@ def billed_lines(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/west_lines", _LINE, (*WORKER_WEEK, "rate_row"), ["week_start"])
 
 
+def _adjustments(spark: SparkSession, output_dir: str) -> AppendTable:
+    return AppendTable(spark, f"{output_dir}/west_adjustments", _ADJUSTMENT)
+
+
+def read_adjustments(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The adjustments of all merges that have finished."""
+    return _adjustments(spark, output_dir).read(before=billed_lines(spark, output_dir).next_batch())
+
+
 def compare_lines(first: DataFrame, final: DataFrame) -> DataFrame:
     """One adjustment per worker-week whose hours differ. Hours count once however many card rows match."""
     compared = (*WORKER_WEEK, *HOUR_TOTALS, "payable")
@@ -58,22 +68,25 @@ def compare_lines(first: DataFrame, final: DataFrame) -> DataFrame:
 
 
 def publish_first_bill(books: Books, output_dir: str) -> None:
-    """Start the table of billed lines from the records that came on time, unless it has been started."""
-    table = billed_lines(books.spark, output_dir)
-    if table.next_batch() == 0:
-        on_time = weekly_hours(books.records.where(f"NOT {_IS_LATE}"), books.policy)
-        table.upsert(west_lines(on_time, books.card("west")))
+    """Bill the weeks that the table has never held, from the records that came on time."""
+    table, adjustments = billed_lines(books.spark, output_dir), _adjustments(books.spark, output_dir)
+    batch = table.next_batch()
+    if adjustments.next_batch() > batch:
+        # A stopped merge left adjustments under this number, and they must not come to count with it.
+        adjustments.append(adjustments.read().limit(0), batch)
+    is_new = ~F.col("week_start").isin(distinct_values(table.changes.read(), "week_start"))
+    on_time = weekly_hours(books.records.where(is_new).where(f"NOT {_IS_LATE}"), books.policy)
+    table.upsert(west_lines(on_time, books.card("west")), batch)
 
 
-def merge_late_records(books: Books, output_dir: str) -> DataFrame:
-    """Bill the worker-weeks that have a late record again, and return all adjustments made so far.
+def merge_late_records(books: Books, output_dir: str) -> None:
+    """Bill the worker-weeks that have a late record again; ``books`` must hold all records of those weeks.
 
     The adjustments are written first and count only once the lines have followed, so a run that stops
     between the two is simply repeated. Merging the same records again finds nothing to change.
     """
     spark = books.spark
-    table = billed_lines(spark, output_dir)
-    adjustments = AppendTable(spark, f"{output_dir}/west_adjustments", _ADJUSTMENT)
+    table, adjustments = billed_lines(spark, output_dir), _adjustments(spark, output_dir)
     batch = table.next_batch()
 
     touched = materialize(books.records.where(_IS_LATE).selectExpr(*WORKER_WEEK).distinct())
@@ -85,14 +98,14 @@ def merge_late_records(books: Books, output_dir: str) -> DataFrame:
     )
     adjustments.append(compare_lines(billed, revised), batch)
     table.merge(billed, revised, batch)
-    return adjustments.read()
 
 
 def rebill(books: Books, output_dir: str) -> DataFrame:
-    """Make the first bill if there is none, merge the late records into it, and return the adjustments."""
+    """Make the first bill of any new week, merge the late records, and return all adjustments so far."""
     books.inputs("west")
     publish_first_bill(books, output_dir)
-    return merge_late_records(books, output_dir)
+    merge_late_records(books, output_dir)
+    return read_adjustments(books.spark, output_dir)
 
 
 def late_record_rebill(spark: SparkSession, data_dir: str) -> DataFrame:

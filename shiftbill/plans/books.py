@@ -30,6 +30,7 @@ class Books:
         data_dir: The folder with the inputs, each called ``<name>.parquet``.
         policy: The overtime rules.
         east_building: Price all East hours from this building's card, instead of each from its own.
+        legacy_floats: Price Rounded hours in binary floating point, to reproduce bills once made that way.
         tables: Inputs given as DataFrames, by name. They take the place of those in the folder.
     """
 
@@ -39,14 +40,17 @@ class Books:
         data_dir: str | None = None,
         policy: OvertimePolicy = STANDARD,
         east_building: str | None = None,
+        legacy_floats: bool = False,
         **tables: DataFrame,
     ) -> None:
-        self.spark, self.data_dir, self.policy, self.east_building = spark, data_dir, policy, east_building
+        self.spark, self.data_dir, self.policy = spark, data_dir, policy
+        self.east_building, self.legacy_floats = east_building, legacy_floats
         self._tables = {name: conform(table, name) for name, table in tables.items()}
 
     def using(self, **tables: DataFrame) -> "Books":
         """These books with some inputs replaced."""
-        return Books(self.spark, self.data_dir, self.policy, self.east_building, **{**self._tables, **tables})
+        tables = {**self._tables, **tables}
+        return Books(self.spark, self.data_dir, self.policy, self.east_building, self.legacy_floats, **tables)
 
     def table(self, name: str) -> DataFrame:
         """One checked input."""
@@ -87,8 +91,12 @@ class Books:
 
     def price(self, bill_type: str, weekly: DataFrame, card: DataFrame) -> DataFrame:
         """Any hours priced from any card, in the way of this bill."""
-        options = {"building": self.east_building} if bill_type == "east" else {}
-        return pricing.PRICE_LINES[bill_type](weekly, card, **options)
+        if bill_type == "west":
+            return pricing.west_lines(weekly, card)
+        if bill_type == "east":
+            return pricing.east_lines(weekly, card, self.east_building)
+        lines = pricing.rounded_lines(weekly, card)
+        return pricing.as_billed_in_floats(lines, self.policy) if self.legacy_floats else lines
 
     def lines(self, bill_type: str) -> DataFrame:
         """A bill's priced lines."""
@@ -142,7 +150,7 @@ class Books:
             if matches_apart:
                 numbered = ledger.number_matches(card, bill_type)
                 card = numbered.withColumns(columns(match_no=f"least(match_no, {matches_apart + 1})"))
-            lines = self.price(bill_type, self.hours(bill_type), cards.fold_card(card, bill_type, *apart))
+            lines = self.price(bill_type, self.hours(bill_type).drop("lines"), cards.fold_card(card, bill_type, *apart))
             return pricing.weigh_folded_lines(lines, bill_type)
 
         return ledger.combine({bill: sums(bill) for bill in bill_types}, (*ledger.LINE_SUM_COLUMNS, *apart, *extra))

@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftbill.functions.sql import columns, over
 from shiftbill.operators import hours
 from shiftbill.operators.records import WORKER_KEY
 from shiftbill.plans.bills.ledger import BY_TYPE_AND_WEEK
 from shiftbill.plans.books import Books
-from shiftbill.policy import STANDARD, OvertimePolicy
-from shiftbill.session import broadcast_if_small, concurrently, scratch_folder
+from shiftbill.session import concurrently, scratch_folder
 from shiftbill.sources.batches import record_run
 from shiftbill.sources.tables import replace_weeks
 
@@ -49,33 +47,9 @@ def west_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return Books(spark, data_dir).hours("west")
 
 
-def hours_per_file(records: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:
-    """Apply the overtime rules to each ``source_file`` as one period, however many weeks it spans.
-
-    A file's calendar holds only the dates on which it has a record, so no other date breaks a streak.
-    """
-    key = ("source_file", *WORKER_KEY)
-    calendar = (
-        records.selectExpr("source_file", "work_date")
-        .distinct()
-        .withColumns(columns(day_no=f"row_number() {over(['source_file'], 'work_date')}"))
-    )
-    return (
-        hours.daily_hours(records, key)
-        .join(broadcast_if_small(calendar), ["source_file", "work_date"])
-        .transform(hours.consecutive_days, key, "day_no")
-        .transform(hours.split_daily_overtime, policy)
-        .transform(hours.seventh_day_overtime, policy)
-        .transform(hours.period_totals, key)
-        .transform(hours.drop_zero_weeks)
-        .transform(hours.cap_weekly_regular, policy)
-        .withColumnRenamed("weekly_total", "period_total")
-    )
-
-
 def west_file_period_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours with each attendance file as one pay period, to reproduce bills made a file at a time."""
-    return hours_per_file(Books(spark, data_dir).records)
+    return hours.hours_per_file(Books(spark, data_dir).records).withColumnRenamed("weekly_total", "period_total")
 
 
 def publish_combined_hours(books: Books, output_dir: str) -> DataFrame:

@@ -132,7 +132,9 @@ def worker_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_at_updated_pay(lines: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:
     """Salaries as billed and at the ``updated_pay_rate`` that the lines must bring along, by department."""
-    updated_salary = priced("updated_pay_rate", f"cast(updated_pay_rate * {policy.factor} AS decimal(17,7))")
+    # A sum of lines has the sum of their rates, which is to be paid for the hours of one of them.
+    one_line = (as_hours(f"{hours} / lines") for hours in ("reg_hours", "ot_hours"))
+    updated_salary = priced("updated_pay_rate", f"cast(updated_pay_rate * {policy.factor} AS decimal(17,7))", *one_line)
     return (
         with_line_counts(lines)
         .where("salary IS NOT NULL AND updated_pay_rate IS NOT NULL")

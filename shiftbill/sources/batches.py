@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbill.functions.sql import columns, over
+from shiftbill.functions.sql import columns
 from shiftbill.schemas import ddl
 from shiftbill.sources.paths import glob
 
@@ -59,6 +59,11 @@ def last_run(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(batches[max(batches)])
 
 
+def distinct_values(rows: DataFrame, partition_column: str) -> list:
+    """The partitions that ``rows`` fall in. These are weeks or layouts, so the list does not grow with the rows."""
+    return [value for (value,) in rows.selectExpr(partition_column).distinct().collect()]
+
+
 class AppendTable:
     """A table to which each batch adds its rows exactly once."""
 
@@ -133,8 +138,8 @@ class KeyedTable:
             versions = versions.unionByName(snapshot.withColumns(columns(batch="batch - 1", deleted="false")))
         return (
             versions.where(lasting)
-            .withColumns(columns(_age=f"row_number() {over(self.key, 'batch DESC')}"))
-            .where("_age = 1 AND NOT deleted")
+            .withColumns(columns(_latest=f"max(batch) OVER (PARTITION BY {', '.join(self.key)})"))
+            .where("batch = _latest AND NOT deleted")
             .selectExpr(*self.schema)
         )
 
@@ -142,8 +147,7 @@ class KeyedTable:
         """The table's rows that equal one of ``rows`` in the ``on`` columns; only their partitions are read."""
         table = self.read(before)
         for column in self.changes.partition_by:
-            partitions = [value for (value,) in rows.selectExpr(column).distinct().collect()]
-            table = table.where(F.col(column).isin(partitions))
+            table = table.where(F.col(column).isin(distinct_values(rows, column)))
         return table.join(rows, list(on), "semi")
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:

@@ -87,7 +87,7 @@ def render_sheets(bill: DataFrame, by: Sequence[str], path: str, headers: Mappin
     Raises:
         SheetTooLargeError: Before anything is written. The limit also bounds what one task can be given.
     """
-    shown = [column for column in bill.schema if column.name not in ROW_COLUMNS]
+    shown = [column for column in bill.schema if column.name not in ("week_start", *ROW_COLUMNS)]
     manifest = materialize(bill.groupBy("week_start", *by).agg(*named(data_rows="count(*)", **sums, path=path)))
     _refuse_oversized(manifest, "data_rows + 1", "rows", xlsx.MAX_ROWS)
 

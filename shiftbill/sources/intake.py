@@ -115,9 +115,11 @@ def with_status(verdicts: DataFrame, rivals: DataFrame) -> DataFrame:
 
 
 def uploads_bearing_on(uploads: DataFrame, layouts: Collection[str]) -> DataFrame:
-    """The uploads of these layouts, and any that could supersede one because it has the same file name."""
-    own = uploads.where(_has_layout(layouts))
-    return own.unionByName(uploads.where(f"NOT {_has_layout(layouts)}").join(own, "file_name", "semi"))
+    """Leave out the uploads of the other known layouts, unless one could supersede an upload that stays."""
+    others = text_array(layout for layout in SHEET_LAYOUTS if layout not in layouts)
+    is_other = f"array_contains({others}, layout) IS TRUE"
+    own = uploads.where(f"NOT ({is_other})")
+    return own.unionByName(uploads.where(is_other).join(own, "file_name", "semi"))
 
 
 class Intake:

@@ -23,7 +23,8 @@ def read_folder(spark: SparkSession, folder: str, layout: str | None = None) ->
 
     Unless ``layout`` is given, a file's layout is the last one named in its path, as in
     ``east_timesheets/NJ1 2024-01-08.xlsx``. Its week is the last date in its path, and it was received when
-    it was last modified. Its ``upload_id`` stays the same for as long as the file does.
+    it was last modified. Its ``upload_id`` stays the same for as long as the file does. Spark passes
+    over files of no bytes.
     """
     named_layout = f"regexp_extract(path, '.*({'|'.join(SHEET_LAYOUTS)})')"
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]")

@@ -13,6 +13,9 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Compiling takes longer than interpreting these few rows; ``with_generated_code`` turns it back on.
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.codegen.factoryMode": "NO_CODEGEN",
         # A zone with daylight saving, so that any dependence on the time zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -45,6 +48,11 @@ def as_on_a_cluster(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def with_generated_code(configure):
+    configure({"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"})
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -140,7 +140,11 @@ def inputs(seed):
     rng = random.Random(seed)
 
     def card(size):
-        return [{**_rate(rng), "source_row": row} for row in rng.sample(range(-200_000, 400_000), size)]
+        rates = [_rate(rng) for _ in range(size)]
+        rates += rng.choices(rates, k=size // 2)
+        rates += [{**rate, "pay_rate": 19.75, "bill_rate": 24.000003} for rate in rng.sample(rates, size // 2)]
+        places = rng.sample(range(-200_000, 400_000), len(rates))
+        return [{**rate, "source_row": place} for rate, place in zip(rates, places, strict=True)]
 
     return {
         "west_attendance": _attendance(rng),

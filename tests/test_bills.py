@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shiftbill import OvertimePolicy
 from shiftbill.errors import SchemaError, UnreadableValueError
-from shiftbill.plans.audits.rounding import with_float_bill
+from shiftbill.operators.pricing import with_float_bill
 from shiftbill.plans.bills.ledger import publish_ledger
 from shiftbill.plans.bills.second_tier import publish_second_tier_bill
 from shiftbill.plans.bills.weekly import publish_bill, run_bill

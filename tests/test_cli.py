@@ -14,6 +14,12 @@ def test_bill_with_options(spark, inputs, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/east_bill"), "ot_hours", "payable") == [(2.5, 1072.5)] * 3
 
 
+def test_an_old_floating_point_bill_can_be_made_again(spark, inputs, tmp_path):
+    folder = inputs(rounded_timesheets=[{}], rounded_rates=[{"pay_rate_text": "10.50", "markup_rate_text": "0.13"}])
+    assert main(["bill", "rounded", folder, str(tmp_path), "--legacy-floats"], spark) == 0
+    assert values(spark.read.parquet(f"{tmp_path}/rounded_bill"), "bill") == [474.40] * 3
+
+
 def test_a_refusal_is_reported_without_a_traceback(spark, inputs, tmp_path, capsys):
     folder = inputs(east_rates=[{"markup_rate_text": "25%"}])
     assert main(["bill", "east", folder, str(tmp_path), "--strict"], spark) == 1

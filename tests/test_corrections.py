@@ -68,6 +68,14 @@ def test_late_records_add_change_and_remove_lines(spark, books, tmp_path):
     assert values(moved, "mon_hours", "tue_hours") == [(0, 8)]
 
 
+def test_a_later_run_bills_new_weeks_before_it_adjusts_them(spark, books, tmp_path):
+    for monday in MONDAYS[:2]:
+        records = [*week(8, start=monday), *week(1, start=monday, received_at=LATE + timedelta(30))]
+        adjustments = late_records.rebill(books(west_attendance=records), str(tmp_path))
+    assert sorted(values(adjustments, "week_start", "hours_change")) == [(MONDAYS[0], 1), (MONDAYS[1], 1)]
+    assert values(late_records.billed_lines(spark, str(tmp_path)).read(), "weekly_total") == [9, 9]
+
+
 def test_a_merge_that_is_stopped_or_repeated_ends_at_the_final_bill(spark, awkward_dir, tmp_path, monkeypatch):
     def stop(*_):
         raise Stopped

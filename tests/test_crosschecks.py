@@ -19,7 +19,7 @@ def test_on_awkward_rows(spark, awkward_dir, as_on_a_cluster, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_the_sample_tables(spark, small_dir, name):
+def test_on_the_sample_tables(spark, small_dir, with_generated_code, name):
     assert_as_stated(catalog.queries()[name](spark, small_dir), small_dir, name)
 
 

@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 
 from shiftbill.operators.components import connected_components
-from shiftbill.operators.ordered import number_by_position, number_by_week, over_earlier_rows
+from shiftbill.operators.ordered import number_by_position, number_within, over_earlier_rows
 from shiftbill.operators.similar import similar_keys
 from shiftbill.plans.rates.names import unmatched_name_suggestions
 from tests.support.tables import assert_same_rows, stated
@@ -29,7 +29,7 @@ def skewed(spark, configure):
 
 def test_numbering_by_week_equals_a_window(skewed):
     plain = skewed.selectExpr("id", "row_number() OVER (PARTITION BY week_start ORDER BY value NULLS LAST, id)")
-    assert_same_rows(number_by_week(skewed, ["value", "id"], "place").select("id", "place"), plain)
+    assert_same_rows(number_within(skewed, "week_start", ["value", "id"], "place").select("id", "place"), plain)
 
 
 def test_numbering_by_position_equals_a_window(skewed):

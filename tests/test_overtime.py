@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 from shiftbill import OvertimePolicy
 from shiftbill.operators import hours
 from shiftbill.plans.books import Books
-from shiftbill.plans.hours.sheets import hours_per_file
 from tests.support.tables import MONDAY, assert_same_rows, values, week
 
 # Days from Monday on, and the weekly total, regular hours and overtime that they give.
@@ -54,8 +53,8 @@ def test_a_file_is_one_period_whose_calendar_skips_dates_that_nobody_worked(book
         *week(None, None, None, 0, source_file="no gap.xlsx", employee_no="E2"),
         *week(8, 8, 8, 8, 8, 0, 0, 8, 8, source_file="two weeks.xlsx"),
     ]
-    periods = hours_per_file(books(west_attendance=records).records).orderBy("source_file")
-    assert values(periods, "period_total", "reg_hours", "ot_hours") == [(16, 12, 4), (16, 16, 0), (56, 40, 16)]
+    periods = hours.hours_per_file(books(west_attendance=records).records).orderBy("source_file")
+    assert values(periods, "weekly_total", "reg_hours", "ot_hours") == [(16, 12, 4), (16, 16, 0), (56, 40, 16)]
 
 
 _DAY = st.one_of(st.none(), st.decimals(0, 16, places=2), st.decimals(1, 12, places=6))

@@ -98,7 +98,7 @@ def test_unknown_timesheet_columns_reach_the_sheet_of_their_week(books, tmp_path
             "rounded_timesheets", ("TX1", "Lee", "Ann", 42.5, 12, "=A1"), extra_headers=["Locker", "Note", "Unused"]
         ),
         upload("rounded_timesheets", ("TX1", "Lee", "Ann", 8), file_name="next.xlsx", week_start=next_monday),
-        upload("rounded_rates", ("Ann Lee", "Yard", "Driver", "$17.50", 0.27)),
+        upload("rounded_rates", ("Ann Lee", "Yard", "Picker", "$17.50", 0.27)),
     ]
     bill_workbooks(books(workbooks=uploads), "rounded", str(tmp_path), strict=True)
 
@@ -113,7 +113,7 @@ def test_unreadable_cells_are_listed_or_stop_a_strict_run(spark, books, tmp_path
     west = books(
         workbooks=[
             upload("west_attendance", (*record, "2024-01-08"), (*record, "soon")),
-            upload("west_rates", ("701", "Ann Lee", "Yard", "Driver", 20, 20, 0.3, 26, 39, 0, 0)),
+            upload("west_rates", ("701", "Ann Lee", "Yard", "Picker", 20, 20, 0.3, 26, 39, 0, 0)),
             {**upload("west_rates"), "content": b""},
         ]
     )

@@ -132,8 +132,8 @@ def test_cells_read_alike_however_they_are_stored(books):
 
 def test_only_the_rounded_card_may_write_pay_as_currency(books):
     cards = [
-        upload("rounded_rates", ("Ann Lee", "Yard", "Driver", "$1,017.50", "$0.2")),
-        upload("west_rates", ("E1", "Ann Lee", "Yard", "Driver", "$17.50", 18, 0.2)),
+        upload("rounded_rates", ("Ann Lee", "Yard", "Picker", "$1,017.50", "$0.2")),
+        upload("west_rates", ("E1", "Ann Lee", "Yard", "Picker", "$17.50", 18, 0.2)),
     ]
     rates = Intake(books(workbooks=cards).table("workbooks")).rows("rates").orderBy("upload_id")
     assert values(rates, "pay_rate", "markup_rate") == [(1017.5, None), (None, 0.2)]
