@@ -23,12 +23,12 @@ from shiftbill.session import build_session
 from shiftbill.sources.landing import Landing
 from shiftbill.sources.tables import table_path
 from shiftbill.sources.uploads import read_folder
-from shiftbill.streaming import alerts, attendance, billing, runtime, uploads
+from shiftbill.streaming import alerts, attendance, billing, runtime, timesheets, uploads
 
 # Each streaming job with the inputs that arrive; its other inputs stand still.
 STREAMS = {
     "agency-bill": (billing.start_agency_bill, ["west_attendance"]),
-    "timesheet-billing": (billing.start_timesheet_billing, ["east_timesheets", "rounded_timesheets"]),
+    "timesheet-billing": (timesheets.start_timesheet_billing, ["east_timesheets", "rounded_timesheets"]),
     "workbook-intake": (uploads.start_workbook_intake, ["workbooks"]),
     "deduplication": (attendance.start_deduplication, ["west_attendance"]),
     "daily-hours": (attendance.start_daily_hours, ["west_attendance"]),

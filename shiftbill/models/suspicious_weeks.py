@@ -1,7 +1,7 @@
 """Ranking worker-weeks by how unusual their clocking is, for a look before they are paid.
 
 Every signal is a number of minutes in which more means more money for less evidence. It is compared with the
-person's own earlier weeks and with the other people of the same building and work group that week, as the
+worker's own earlier weeks and with the other workers of the same building and work group that week, as the
 standard deviations by which it lies above each mean. A signal scores the mean of the two, so a busy week for
 everyone, or a habit of one person, counts half as much as something that is both new and singular.
 """
@@ -12,7 +12,7 @@ from shiftbill.functions.dates import DAY_SECONDS, clock_seconds
 from shiftbill.functions.numbers import total_hours
 from shiftbill.functions.sql import EARLIER_ROWS, columns, named, over
 from shiftbill.operators.ordered import number_within
-from shiftbill.operators.records import PERSON
+from shiftbill.operators.records import WORKER_KEY, WORKER_WEEK
 from shiftbill.operators.report import lead_columns
 from shiftbill.plans.books import Books
 from shiftbill.session import materialize
@@ -25,38 +25,30 @@ _TEAM = ("week_start", "building", "group_name")
 
 
 def clocking_signals(records: DataFrame) -> DataFrame:
-    """Per person and week: the hours, the team of the longest record, and the signals."""
-    person_week = ("week_start", *PERSON)
+    """Each worker-week's hours and signals. Copies of a record are counted first and judged once."""
     clocked = f"{clock_seconds('check_out')} - {clock_seconds('check_in')}"
-    punches = (
-        records.groupBy(*person_week, "work_date", "building", "group_name", "check_in", "check_out", "worked_hours")
-        .agg(*named(copies="count(*)", hours=total_hours("worked_hours")))
+    days = ", ".join(f"sum(if(weekday(work_date) = {day}, copies * minutes, 0))" for day in range(7))
+    return (
+        records.groupBy(*WORKER_WEEK, "work_date", "check_in", "check_out", "worked_hours")
+        .agg(*named(copies="count(*)"))
         .withColumns(
             columns(
-                minutes="cast(greatest(worked_hours, 0) * 60 AS bigint)",
+                minutes="coalesce(cast(worked_hours * 60 AS bigint), 0)",
                 clocked=f"CASE WHEN {clocked} BETWEEN 0 AND {DAY_SECONDS} THEN ({clocked}) DIV 60 END",
             )
         )
-    )
-    days = punches.groupBy(*person_week, "work_date").agg(
-        *named(
-            team="max(struct(hours, building, group_name))",
-            hours=total_hours("hours"),
-            beyond_clock="sum(greatest(minutes - clocked, 0))",
-            unclocked="sum(if(clocked IS NULL, minutes, 0))",
-            repeated="sum((copies - 1) * minutes)",
-        )
-    )
-    weeks = days.groupBy(*person_week).agg(
-        *named(
-            team="max(team)",
-            hours=total_hours("hours"),
-            long_week="cast(sum(hours) * 60 AS bigint)",
-            long_day="cast(max(hours) * 60 AS bigint)",
-            **{signal: f"sum({signal})" for signal in ("beyond_clock", "unclocked", "repeated")},
+        .groupBy(*WORKER_WEEK)
+        .agg(
+            *named(
+                hours=total_hours("copies * worked_hours"),
+                long_week="sum(copies * minutes)",
+                long_day=f"greatest({days})",
+                beyond_clock="sum(greatest(minutes - clocked, 0))",
+                unclocked="sum(if(clocked IS NULL, greatest(minutes, 0), 0))",
+                repeated="sum((copies - 1) * greatest(minutes, 0))",
+            )
         )
     )
-    return weeks.selectExpr(*person_week, "team.building", "team.group_name", "hours", *SIGNALS)
 
 
 def _square(signal: str) -> str:
@@ -72,7 +64,7 @@ def _excess(signal: str, count: str, total: str, squares: str) -> str:
 
 
 def _against_own_past(signals: DataFrame) -> DataFrame:
-    past = over(PERSON, "week_start", EARLIER_ROWS)
+    past = over(WORKER_KEY, "week_start", EARLIER_ROWS)
     excesses = {
         f"own_{signal}": _excess(signal, f"count(*) {past}", f"sum({signal}) {past}", f"sum(pow({signal}, 2)) {past}")
         for signal in SIGNALS
@@ -87,7 +79,7 @@ def _team_sums(signals: DataFrame) -> DataFrame:
 
 
 def _against_peers(signals: DataFrame, team_sums: DataFrame) -> DataFrame:
-    """A person is taken out of the team's sums, so that an extreme week cannot hide in its own spread."""
+    """A worker is taken out of the team's sums, so that an extreme week cannot hide in its own spread."""
     excesses = {
         f"peer_{name}": _excess(name, "peers", f"team_{name} - {name}", f"team_squares_{name} - {_square(name)}")
         for name in SIGNALS
@@ -101,7 +93,7 @@ def _over_all_signals(prefix: str) -> str:
 
 
 def score_weeks(signals: DataFrame) -> DataFrame:
-    """Score each person-week and rank it within its week; ``main_signal`` says what to look at first."""
+    """Score each worker-week and rank it within its week; ``main_signal`` says what to look at first."""
     joint = {
         f"joint_{name}": f"coalesce((own_{name} + peer_{name}) / 2, own_{name}, peer_{name}, 0)" for name in SIGNALS
     }
@@ -111,14 +103,16 @@ def score_weeks(signals: DataFrame) -> DataFrame:
         .withColumns(columns(**joint))
         .withColumns(columns(score=_over_all_signals("joint")))
         .selectExpr(
-            *("week_start", *PERSON, "building", "group_name", "hours", "score"),
+            *(*WORKER_WEEK, "hours", "score"),
             f"{_over_all_signals('own')} AS against_own_past",
             f"{_over_all_signals('peer')} AS against_peers",
             f"CASE WHEN score > 0 THEN greatest({strongest}).signal END AS main_signal",
             *(f"{signal} AS {signal}_minutes" for signal in SIGNALS),
         )
     )
-    return lead_columns(number_within(scored, "week_start", ["-score", *PERSON], "rank_no"), ["week_start", "rank_no"])
+    return lead_columns(
+        number_within(scored, "week_start", ["-score", *WORKER_KEY], "rank_no"), ["week_start", "rank_no"]
+    )
 
 
 def suspicious_attendance_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,29 @@
 """The hours and the priced lines of the three bills in common tables."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from shiftbill.functions.numbers import MONEY, as_money
+from shiftbill.functions.numbers import HOURS, MONEY, as_money
 from shiftbill.operators.cards import MATCH_KEYS
 from shiftbill.operators.hours import HOUR_TOTALS
 from shiftbill.operators.ordered import number_by_position
 from shiftbill.operators.records import WORKER_KEY
+from shiftbill.schemas import typed
+
+_HOURS_ROW = {"bill_type": "string", "week_start": "date", "sheet_row": "bigint", **typed("string", *WORKER_KEY)}
+_PRICING = {
+    "rate_row": "bigint",
+    **typed("string", "name_key", "department", "job_position"),
+    **typed(HOURS, *HOUR_TOTALS),
+    **typed(MONEY, "salary", "bonus", "billed"),
+}
 
-_HOURS_ROW = ("bill_type", "week_start", "sheet_row", *WORKER_KEY)
-_PRICING = ("rate_row", "name_key", "department", "job_position", *HOUR_TOTALS, "salary", "bonus", "billed")
-
+PRICED_LINE = {**_HOURS_ROW, **_PRICING}
 COMBINED_HOURS_COLUMNS = (*_HOURS_ROW, "name_key", *HOUR_TOTALS)
-PRICED_LINE_COLUMNS = (*_HOURS_ROW, *_PRICING)
 LEDGER_COLUMNS = (*_HOURS_ROW, "match_no", *_PRICING)
-LINE_SUM_COLUMNS = (*(column for column in PRICED_LINE_COLUMNS if column != "job_position"), "lines")
+LINE_SUM_COLUMNS = (*(column for column in PRICED_LINE if column != "job_position"), "lines")
 
 NO_TEXT = "cast(NULL AS string)"
 _TIMESHEET_ROW = {"sheet_row": "source_row", "employee_no": NO_TEXT, "group_name": NO_TEXT}
@@ -33,7 +39,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def combine(parts: Mapping[str, DataFrame], wanted: Sequence[str]) -> DataFrame:
+def combine(parts: Mapping[str, DataFrame], wanted: Collection[str]) -> DataFrame:
     """Stack the hours or lines of several bill types under their common column names."""
 
     def renamed(bill_type: str, rows: DataFrame) -> DataFrame:

@@ -119,11 +119,6 @@ class Books:
         self.tables(*(name for bill in bill_types for name in _HOURS_INPUTS[bill]))
         return ledger.combine({bill: self.hours(bill) for bill in bill_types}, ledger.COMBINED_HOURS_COLUMNS)
 
-    def priced_lines(self, bill_types: Sequence[str] = BILL_TYPES) -> DataFrame:
-        """The lines of several bills in one table: the ledger without ``match_no``."""
-        self.inputs(*bill_types)
-        return ledger.combine({bill: self.lines(bill) for bill in bill_types}, ledger.PRICED_LINE_COLUMNS)
-
     def ledger(self) -> DataFrame:
         """The lines of all bills, numbered by ``match_no`` where one hours row met several card rows."""
         self.inputs(*BILL_TYPES)

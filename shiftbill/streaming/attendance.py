@@ -109,6 +109,20 @@ def stitch_shifts(spans: DataFrame, break_seconds: int) -> DataFrame:
     return shifts.withColumns(columns(shift_start=clock_time("start"), shift_end=clock_time("stop")))
 
 
+def _shifts_in_reach(table: KeyedTable, spans: DataFrame, batch: int, break_seconds: int) -> DataFrame:
+    """The shifts known before a batch that lie among, or less than a break from, their person's new spans."""
+    earliest = spans.selectExpr(f"coalesce(min(start) - {break_seconds}, 0)").first()[0]
+    reach = spans.groupBy(*PERSON).agg(
+        *named(reach_from=f"min(start) - {break_seconds}", reach_to=f"max(stop) + {break_seconds}")
+    )
+    return (
+        table.read(batch, lasting=f"shift_end > {clock_time(str(earliest))}")
+        .withColumns(columns(start=clock_seconds("shift_start"), stop=clock_seconds("shift_end")))
+        .join(reach, list(PERSON))
+        .where("stop > reach_from AND start < reach_to")
+    )
+
+
 def start_work_shifts(
     books: Books, output_dir: str, trigger: Trigger = CATCH_UP, break_seconds: int = HOUR_SECONDS
 ) -> list[StreamingQuery]:
@@ -119,11 +133,8 @@ def start_work_shifts(
         # Records that start within one break's length share a shift, so folding them first leaves a person
         # a few rows a day for the window, however many records there are.
         fresh = materialize(_fold(spans, f"start DIV {break_seconds:d}"))
-        earliest = fresh.selectExpr(f"coalesce(min(start) - {break_seconds}, 0)").first()[0]
-        near = table.read(batch, lasting=f"shift_end > {clock_time(str(earliest))}")
-        known = materialize(near.join(fresh, list(PERSON), "semi"))
-        known_spans = known.withColumns(columns(start=clock_seconds("shift_start"), stop=clock_seconds("shift_end")))
-        table.merge(known, stitch_shifts(known_spans.selectExpr(*fresh.columns).union(fresh), break_seconds), batch)
+        known = materialize(_shifts_in_reach(table, fresh, batch, break_seconds))
+        table.merge(known, stitch_shifts(known.selectExpr(*fresh.columns).union(fresh), break_seconds), batch)
 
     spans = clocked_spans(books.records, DAY_SECONDS).selectExpr(
         *PERSON, "start", "stop", "1L AS records", "worked_hours AS hours"

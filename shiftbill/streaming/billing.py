@@ -1,9 +1,9 @@
-"""Bills that stay current as hours arrive. The rate cards and the site codes stand still."""
+"""The West bill, kept current as clock records arrive. The rate card and the site codes stand still."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftbill.functions.numbers import HOURS, MONEY, total, total_hours, total_money
+from shiftbill.functions.numbers import HOURS, total
 from shiftbill.functions.sql import named
 from shiftbill.operators import hours
 from shiftbill.operators.cards import fold_card
@@ -11,7 +11,7 @@ from shiftbill.operators.hours import HOUR_TOTALS
 from shiftbill.operators.pricing import weigh_folded_lines, west_lines
 from shiftbill.operators.records import WORKER_KEY, WORKER_WEEK
 from shiftbill.operators.report import WEST
-from shiftbill.plans.books import TIMESHEET_BILLS, Books
+from shiftbill.plans.books import Books
 from shiftbill.schemas import typed
 from shiftbill.session import materialize
 from shiftbill.sources.batches import KeyedTable
@@ -21,14 +21,6 @@ _AGENCY_WEEK = ("week_start", "agency")
 _AGENCY_BILL = {"week_start": "date", "agency": "string", "lines": "bigint", **WEST.measures}
 _WORKER_HOURS = {"week_start": "date", **typed("string", *WORKER_KEY), **typed(HOURS, *HOUR_TOTALS)}
 
-_BUILDING_WEEK = ("bill_type", "week_start", "building")
-_BUILDING_TOTALS = {
-    **{"bill_type": "string", "week_start": "date", "building": "string"},
-    **typed("bigint", "lines", "unpriced_lines"),
-    **typed(HOURS, "hours", "ot_hours"),
-    "billed": MONEY,
-}
-
 
 def agency_bill_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that ``start_agency_bill`` keeps."""
@@ -65,33 +57,3 @@ def start_agency_bill(books: Books, output_dir: str, trigger: Trigger = CATCH_UP
 def stream_west_agency_bill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's weekly West bill after all clock records, late ones included, have streamed in."""
     return agency_bill_table(spark, replay(start_agency_bill, spark, data_dir, "west_attendance")).read()
-
-
-def building_totals_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The running totals that ``start_timesheet_billing`` keeps."""
-    return KeyedTable(spark, f"{output_dir}/building_totals", _BUILDING_TOTALS, _BUILDING_WEEK)
-
-
-def start_timesheet_billing(books: Books, output_dir: str, trigger: Trigger = CATCH_UP) -> list[StreamingQuery]:
-    """Price East and Rounded rows as they arrive, append them to ``timesheet_lines`` and keep their totals."""
-    lines = books.priced_lines(TIMESHEET_BILLS)
-    totals = lines.groupBy(*_BUILDING_WEEK).agg(
-        *named(
-            lines="count(*)",
-            unpriced_lines="count_if(billed IS NULL)",
-            hours=total_hours("weekly_total"),
-            ot_hours=total_hours("ot_hours"),
-            billed=total_money("billed"),
-        )
-    )
-    table = building_totals_table(books.spark, output_dir)
-    return [
-        start_appending(lines, output_dir, "timesheet_lines", trigger),
-        start_updating(totals, table.upsert, output_dir, "building_totals", trigger),
-    ]
-
-
-def stream_timesheet_billing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each building's weekly totals after all timesheet rows have streamed in and been priced."""
-    folder = replay(start_timesheet_billing, spark, data_dir, "east_timesheets", "rounded_timesheets")
-    return building_totals_table(spark, folder).read()

@@ -5,7 +5,7 @@ from itertools import product
 import pytest
 
 from shiftbill.operators.cards import AGREED_RATES
-from shiftbill.operators.ledger import PRICED_LINE_COLUMNS, combine
+from shiftbill.operators.ledger import PRICED_LINE, combine
 from shiftbill.plans.audits.lines import find_double_billing, find_lines_outside_total, find_unpriced
 from shiftbill.plans.books import Books
 from shiftbill.plans.reports import costs
@@ -59,6 +59,6 @@ def test_a_report_on_sums_equals_the_report_on_the_ledger(sums_and_ledger, repor
 
 def test_the_cost_at_updated_pay_equals_that_of_single_lines(crowded):
     bills = ("west", "east")
-    single = combine({bill: crowded.lines(bill) for bill in bills}, (*PRICED_LINE_COLUMNS, "updated_pay_rate"))
+    single = combine({bill: crowded.lines(bill) for bill in bills}, (*PRICED_LINE, "updated_pay_rate"))
     sums = crowded.line_sums(bills, ["updated_pay_rate"])
     assert_same_rows(costs.cost_at_updated_pay(sums), costs.cost_at_updated_pay(single))

@@ -8,7 +8,7 @@ import pytest
 from shiftbill.plans.books import Books
 from shiftbill.sources.intake import EXTRA_CELLS, TABLES, layouts_of
 from shiftbill.sources.landing import Landing
-from shiftbill.streaming import alerts, attendance, billing, uploads
+from shiftbill.streaming import alerts, attendance, billing, timesheets, uploads
 from shiftbill.streaming.runtime import read_stream, run_to_end
 from tests.support.sheets import accepted_rows, judge_uploads
 from tests.support.tables import MONDAY, arrow_table, assert_as_stated, assert_same_rows, stated, values, week
@@ -75,12 +75,14 @@ def test_each_record_passes_once_across_a_crash(spark, awkward_dir, tmp_path):
 
 def test_each_timesheet_line_is_appended_once_across_a_crash(spark, awkward_dir, tmp_path):
     names = ("east_timesheets", "rounded_timesheets")
-    output_dir = deliver_with_a_crash(spark, billing.start_timesheet_billing, awkward_dir, tmp_path, *names)
-    assert_as_stated(billing.building_totals_table(spark, output_dir).read(), awkward_dir, "stream_timesheet_billing")
+    output_dir = deliver_with_a_crash(spark, timesheets.start_timesheet_billing, awkward_dir, tmp_path, *names)
+    assert_as_stated(
+        timesheets.building_totals_table(spark, output_dir).read(), awkward_dir, "stream_timesheet_billing"
+    )
     expected = stated(
         awkward_dir, "billing_ledger", "SELECT * EXCLUDE (match_no) FROM result WHERE bill_type <> 'west'"
     )
-    assert_same_rows(spark.read.parquet(f"{output_dir}/timesheet_lines"), expected)
+    assert_same_rows(timesheets.lines_table(spark, output_dir).read(), expected)
 
 
 def test_uploads_land_as_if_loaded_at_once_across_a_crash(spark, medium_dir, tmp_path):

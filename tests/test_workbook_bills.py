@@ -16,7 +16,7 @@ from shiftbill.plans.workbooks.billing import bill_workbooks, export_bill_workbo
 from shiftbill.sources.batches import last_run
 from shiftbill.sources.export import render_sheets, write_workbooks
 from shiftbill.sources.headers import SHEET_LAYOUTS
-from shiftbill.sources.xlsx import MAX_ROWS
+from shiftbill.sources.xlsx import MAX_ROWS, read_first_sheet
 from tests.support.sheets import accepted_rows, judge_uploads, read_table, upload
 from tests.support.tables import MONDAY, assert_as_stated, assert_same_rows, stated, values, week
 
@@ -133,6 +133,13 @@ def test_a_sheet_that_is_one_row_too_long_is_refused_by_name(spark, tmp_path):
     assert not os.listdir(tmp_path)
 
 
+def test_a_long_sheet_is_written_whole_and_in_order(spark, tmp_path):
+    rows = 60_000
+    export_by_week(numbered(spark, rows).repartition(5), "east", str(tmp_path))
+    sheet = read_first_sheet((tmp_path / "east" / f"{MONDAY}.xlsx").read_bytes())
+    assert [cells[1][0] for _, cells in sheet] == ["amount", *map(str, range(rows))]
+
+
 def test_a_rerun_replaces_the_file_and_a_failed_one_leaves_it_alone(spark, tmp_path):
     export_by_week(numbered(spark, 5), "east", str(tmp_path))
     (entry,) = export_by_week(numbered(spark, 2), "east", f"file://{tmp_path}").collect()
