@@ -57,10 +57,9 @@ def money_difference(left: str, right: str) -> str:
     return f"cast({left} AS decimal(37,13)) - cast({right} AS decimal(37,13))"
 
 
-def times(value: str, count: str, data_type: str) -> str:
-    """``value`` taken ``count`` times. Both are narrowed so that the product keeps every decimal place."""
-    product = f"cast({value} AS decimal(27,13)) * cast({count} AS decimal(10,0))"
-    return f"if({count} = 1, cast({value} AS {data_type}), cast({product} AS {data_type}))"
+def times(value: str, count: str, places: int) -> str:
+    """``value``, which has so many decimal places, taken ``count`` times; narrowed so that it keeps them all."""
+    return f"if({count} = 1, {value}, cast({value} AS decimal(27,{places})) * cast({count} AS decimal(10,0)))"
 
 
 def to_millionths(value: object) -> str:

@@ -9,20 +9,20 @@ from pyspark.sql import DataFrame
 
 from shiftbill.functions.money import marked_up, priced, to_cents
 from shiftbill.functions.names import name_key, name_key_from_parts
-from shiftbill.functions.numbers import CENTS, HOURS, MONEY, as_money, times
+from shiftbill.functions.numbers import as_hours, as_money, times
 from shiftbill.functions.overtime import capped
 from shiftbill.functions.sql import columns
 from shiftbill.operators.cards import CARD_COLUMNS, rates_for_building
 from shiftbill.operators.hours import HOUR_TOTALS, split_weekly_overtime
 from shiftbill.policy import STANDARD, OvertimePolicy
-from shiftbill.schemas import refuse_clashes, typed
+from shiftbill.schemas import refuse_clashes
 
 _ADDED_TO_ANY_LINE = ("line_no", "row_type", "name_key", "rate_row", "match_no", "reg_hours", "ot_hours")
 
 _BONUS = priced("bonus_rate", "bonus_ot_rate")
 
 # Hours that match no row of a folded card are still one line.
-FOLDED_LINES = "coalesce(lines, 1)"
+_FOLDED_LINES = "coalesce(lines, 1)"
 
 
 def east_hours(timesheets: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:
@@ -112,9 +112,11 @@ def rounded_lines(hours: DataFrame, card: DataFrame) -> DataFrame:
 
 def weigh_folded_lines(lines: DataFrame, bill_type: str) -> DataFrame:
     """Make every measure of lines priced from a folded card the sum over the ``lines`` that they stand for."""
-    single = {**typed(HOURS, *HOUR_TOTALS), **({"salary": MONEY, "bill": CENTS} if bill_type == "rounded" else {})}
-    sums = {measure: times(measure, FOLDED_LINES, data_type) for measure, data_type in single.items()}
-    return lines.withColumns(columns(lines=FOLDED_LINES, **sums))
+    sums = {hours: as_hours(times(hours, _FOLDED_LINES, places=6)) for hours in HOUR_TOTALS}
+    if bill_type == "rounded":
+        sums["salary"] = times("salary", _FOLDED_LINES, places=13)
+        sums["bill"] = times("bill", _FOLDED_LINES, places=2)
+    return lines.withColumns(columns(lines=_FOLDED_LINES, **sums))
 
 
 TIMESHEET_HOURS = {"east": east_hours, "rounded": rounded_hours}

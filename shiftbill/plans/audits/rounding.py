@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftbill.functions.money import priced
-from shiftbill.functions.numbers import CENTS, MONEY, money_difference, times, total
+from shiftbill.functions.numbers import CENTS, money_difference, times, total, total_money
 from shiftbill.functions.sql import named
 from shiftbill.operators.cards import fold_card
 from shiftbill.operators.pricing import rounded_lines, with_float_bill
@@ -21,14 +21,11 @@ def rounded_legacy_float_bill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_drift(hours: DataFrame, card: DataFrame) -> DataFrame:
     """Per week and building, the amount before any rounding and what rounding rates and lines adds to it."""
-
-    def of_all_lines(amount: str, data_type: str = MONEY) -> str:
-        return total(times(amount, "lines", data_type), data_type)
-
     # Narrowed so that the product keeps all its places and is rounded only once.
-    before_cents = of_all_lines("round(cast(salary AS decimal(26,13)) * (1BD + markup_rate), 6)")
-    at_rounded_rates = of_all_lines(priced("bill_rate", "bill_ot_rate"))
-    billed = of_all_lines("bill", CENTS)
+    marked_up_salary = "round(cast(salary AS decimal(26,13)) * (1BD + markup_rate), 6)"
+    before_cents = total_money(times(marked_up_salary, "lines", places=6))
+    at_rounded_rates = total_money(times(priced("bill_rate", "bill_ot_rate"), "lines", places=8))
+    billed = total(times("bill", "lines", places=2), CENTS)
     return (
         rounded_lines(hours, fold_card(card, "rounded"))
         .where("bill IS NOT NULL")

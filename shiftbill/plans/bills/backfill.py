@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbill.functions.numbers import total_hours, total_money
-from shiftbill.functions.sql import named
+from shiftbill.functions.sql import named, text_array
 from shiftbill.operators.ledger import union_all
 from shiftbill.operators.report import LAYOUTS, assemble_bill
 from shiftbill.plans.bills.weekly import bill_path, write_bill
 from shiftbill.plans.books import BILL_TYPES, Books
 from shiftbill.schemas import ddl
 from shiftbill.session import concurrently, scratch_folder
-from shiftbill.sources.batches import AppendTable
+from shiftbill.sources.batches import AppendTable, distinct_values
 
 
 def finished_weeks(spark: SparkSession, output_dir: str, bill_type: str) -> AppendTable:
@@ -43,19 +43,21 @@ def backfill(
     books.inputs(*bill_types)
     lines = {bill_type: books.lines(bill_type) for bill_type in bill_types}
     records = {bill_type: finished_weeks(spark, output_dir, bill_type) for bill_type in BILL_TYPES}
-    finished = {bill_type: dict(record.read().collect()) for bill_type, record in records.items()}
-    run_no = 1 + max((run for weeks in finished.values() for run in weeks.values()), default=0)
+    recorded = union_all(record.read().selectExpr(f"'{name}' AS bill_type", "*") for name, record in records.items())
+    finished = recorded.selectExpr("bill_type", "string(week_start) AS week", "run_no").collect()
+    run_no = 1 + max((entry.run_no for entry in finished), default=0)
     week = F.col("week_start")
 
     def publish(bill_type: str) -> None:
-        pending = week.between(first_week.isoformat(), last_week.isoformat()) & ~week.isin(*finished[bill_type])
+        done = [entry.week for entry in finished if entry.bill_type == bill_type]
+        pending = week.between(first_week.isoformat(), last_week.isoformat()) & ~week.isin(done)
         bill = assemble_bill(lines[bill_type].where(pending), books.layout(bill_type))
-        totals = bill.where("row_type = 'total'").selectExpr("week_start", f"{run_no} AS run_no")
-        weeks = sorted(total.week_start for total in totals.collect())
+        weeks = distinct_values(bill.where("row_type = 'total'"), "week_start")
         for start in range(0, len(weeks), weeks_per_step):
-            step = week.isin(weeks[start : start + weeks_per_step])
-            write_bill(bill.where(step), output_dir, bill_type)
-            records[bill_type].append(totals.where(step).repartition(1))
+            step = weeks[start : start + weeks_per_step]
+            write_bill(bill.where(week.isin(step)), output_dir, bill_type)
+            entries = f"SELECT date(col) AS week_start, {run_no} AS run_no FROM explode({text_array(step)})"
+            records[bill_type].append(spark.sql(entries))
 
     concurrently(spark, *(partial(publish, bill_type) for bill_type in bill_types))
 

@@ -59,9 +59,9 @@ def last_run(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(batches[max(batches)])
 
 
-def distinct_values(rows: DataFrame, partition_column: str) -> list:
-    """The partitions that ``rows`` fall in. These are weeks or layouts, so the list does not grow with the rows."""
-    return [value for (value,) in rows.selectExpr(partition_column).distinct().collect()]
+def distinct_values(rows: DataFrame, partition_column: str) -> list[str]:
+    """The partitions that ``rows`` fall in, as text. They are weeks or layouts, and do not grow with the rows."""
+    return sorted(value for (value,) in rows.selectExpr(f"string({partition_column})").distinct().collect())
 
 
 class AppendTable:

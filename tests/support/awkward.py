@@ -1,7 +1,8 @@
 """Small inputs, all made up and deliberately dirty, in which every odd case is common.
 
 Values come from short lists, so keys collide all the time. One person holds a third of the clock records,
-and the dates take in a change of year, a leap day and both changes of daylight saving.
+and the dates take in a change of year, a leap day and both changes of daylight saving. A few rows hold the
+largest values that their columns can, or a mistyped year.
 """
 
 import random
@@ -23,6 +24,7 @@ _AGENCIES = [
     "",
     None,
 ]
+_LARGEST = "999999.999999"
 _BADGES = ["E1", "E2", "E3", "E4", "E5", "e1", "701", "US000000000", "", None]
 _BUILDINGS = ["NJ1", "NJ1", "PA1", "GA1", "nj1", "Subtotal", "Total", "", None]
 _MONDAYS = [date(2023, 10, 30), date(2023, 12, 25), date(2024, 1, 1), date(2024, 2, 26), date(2024, 3, 4)]
@@ -146,12 +148,24 @@ def inputs(seed):
         places = rng.sample(range(-200_000, 400_000), len(rates))
         return [{**rate, "source_row": place} for rate, place in zip(rates, places, strict=True)]
 
+    largest = {
+        **dict.fromkeys(("pay_rate", "pay_rate_text", "updated_pay_rate", "bill_rate", "bill_ot_rate"), _LARGEST),
+        **{"markup_rate_text": "999.999999", "employee_no": "max", "full_name": "Ann Max"},
+    }
+    extreme_rates = [{**largest, "source_row": place} for place in (-(2**63), 2**63 - 1)]
+    extreme_records = [
+        *({"employee_no": "max", "worked_hours": _LARGEST, "check_date": f"1/{day}/2024"} for day in range(8, 15)),
+        *({"check_date": written} for written in ("0224-01-08", "1582-10-10", "9999-12-20")),
+    ]
+    extreme_sheets = [
+        {"last_name": "Max", "full_name": "Ann Max", "weekly_total": _LARGEST, "week_start": date(224, 1, 5)}
+    ]
     return {
-        "west_attendance": _attendance(rng),
-        "west_rates": card(24),
+        "west_attendance": _attendance(rng) + extreme_records,
+        "west_rates": card(24) + extreme_rates,
         "rate_updates": _updates(rng),
-        "east_timesheets": _timesheets(rng),
-        "east_rates": card(50),
-        "rounded_timesheets": _timesheets(rng),
-        "rounded_rates": card(30),
+        "east_timesheets": _timesheets(rng) + extreme_sheets,
+        "east_rates": card(50) + extreme_rates,
+        "rounded_timesheets": _timesheets(rng) + extreme_sheets,
+        "rounded_rates": card(30) + extreme_rates,
     }
