@@ -10,11 +10,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbill.frames import materialize
 from shiftbill.functions.numbers import as_hours
 from shiftbill.functions.sql import columns, named
 from shiftbill.operators.hours import daily_hours
 from shiftbill.plans.books import Books
-from shiftbill.session import materialize
 
 # The weight of a week against the one after it. The first is used when there is too little history to choose.
 _DECAYS = (0.5, 0.1, 0.3, 0.7, 0.9)

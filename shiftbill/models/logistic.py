@@ -8,8 +8,8 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from shiftbill.frames import materialize
 from shiftbill.functions.sql import named
-from shiftbill.session import materialize
 
 _WORKING_COLUMNS = ("features", "rawPrediction", "probability", "prediction")
 

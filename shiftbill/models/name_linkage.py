@@ -14,15 +14,15 @@ import unicodedata
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbill.frames import materialize, union_all
 from shiftbill.functions.names import name_key
 from shiftbill.functions.sql import columns, named, text, text_array
 from shiftbill.models.logistic import count_cases, fit_logistic, with_probability
 from shiftbill.operators.cards import read_rate_text
-from shiftbill.operators.ledger import union_all
 from shiftbill.operators.similar import similar_keys
 from shiftbill.plans.books import TIMESHEET_BILLS, Books
 from shiftbill.plans.rates.names import LISTED_NAME, listed_name, site_building
-from shiftbill.session import concurrently, materialize, task_count
+from shiftbill.session import concurrently, task_count
 
 # Generational suffixes, which one list has and the other leaves out.
 _SUFFIXES = ("jr", "sr", "ii", "iii", "iv")

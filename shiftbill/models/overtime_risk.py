@@ -6,13 +6,14 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbill.frames import materialize
 from shiftbill.functions.sql import columns, over
 from shiftbill.models.logistic import count_cases, fit_logistic, with_probability
 from shiftbill.operators.hours import pivot_days
 from shiftbill.operators.records import WORKER_KEY, WORKER_WEEK
 from shiftbill.plans.books import Books
 from shiftbill.policy import STANDARD, OvertimePolicy
-from shiftbill.session import materialize, scratch_folder
+from shiftbill.session import scratch_folder
 
 
 def _binned(hours: str, width: int, highest: int) -> str:

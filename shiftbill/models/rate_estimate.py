@@ -7,9 +7,9 @@ cannot disturb. Badges are dealt into folds and each is estimated from the other
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbill.frames import materialize
 from shiftbill.functions.sql import columns, named
 from shiftbill.plans.books import Books
-from shiftbill.session import materialize
 
 _FACTORS = ("group_name", "agency", "building")
 _FOLDS = 10

@@ -8,6 +8,7 @@ everyone, or a habit of one person, counts half as much as something that is bot
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbill.frames import join_summary, materialize
 from shiftbill.functions.dates import DAY_SECONDS, clock_seconds
 from shiftbill.functions.numbers import total_hours
 from shiftbill.functions.sql import EARLIER_ROWS, columns, named, over
@@ -15,7 +16,6 @@ from shiftbill.operators.ordered import number_within
 from shiftbill.operators.records import WORKER_KEY, WORKER_WEEK
 from shiftbill.operators.report import lead_columns
 from shiftbill.plans.books import Books
-from shiftbill.session import materialize
 
 # Each signal with the least spread, in minutes, that a comparison assumes. Without it, a quarter of an hour
 # would be an extreme for someone who has never varied.
@@ -84,7 +84,7 @@ def _against_peers(signals: DataFrame, team_sums: DataFrame) -> DataFrame:
         f"peer_{name}": _excess(name, "peers", f"team_{name} - {name}", f"team_squares_{name} - {_square(name)}")
         for name in SIGNALS
     }
-    return signals.join(team_sums, list(_TEAM)).withColumns(columns(**excesses))
+    return join_summary(signals, team_sums, _TEAM).withColumns(columns(**excesses))
 
 
 def _over_all_signals(prefix: str) -> str:

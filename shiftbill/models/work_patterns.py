@@ -5,11 +5,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftbill.frames import materialize
 from shiftbill.functions.sql import columns, named
 from shiftbill.operators.records import WORKER_WEEK
 from shiftbill.plans.books import Books
 from shiftbill.policy import DAY_COLUMNS
-from shiftbill.session import materialize, scratch_folder
+from shiftbill.session import scratch_folder
 from shiftbill.sources.batches import write_batch
 
 _POINTS_PER_TASK = 200_000

@@ -7,8 +7,8 @@ per node and a join, so a node with very many neighbours is never gathered in on
 
 from pyspark.sql import DataFrame
 
+from shiftbill.frames import join_summary, materialize
 from shiftbill.functions.sql import named
-from shiftbill.session import materialize
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
@@ -18,13 +18,13 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node at its parents' least parents."""
     grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(grandparents, "parent", "left").selectExpr("node", "coalesce(least, parent) AS parent")
+    return join_summary(edges, grandparents, ["parent"], "left").selectExpr("node", "coalesce(least, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and its other parents, at its least parent."""
     return (
-        edges.join(_least_parents(edges), "node")
+        join_summary(edges, _least_parents(edges), ["node"])
         .selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
         .distinct()
     )

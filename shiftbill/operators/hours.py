@@ -10,12 +10,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shiftbill.frames import broadcast_if_small
 from shiftbill.functions.numbers import as_hours, from_millionths, to_millionths, total_hours
 from shiftbill.functions.overtime import above, capped, with_streaks, worked_up_to
 from shiftbill.functions.sql import ROWS_SO_FAR, columns, named, over
 from shiftbill.operators.records import WORKER_KEY, WORKER_WEEK, with_name_key
 from shiftbill.policy import STANDARD, OvertimePolicy
-from shiftbill.session import broadcast_if_small
 
 HOUR_TOTALS = ("weekly_total", "reg_hours", "ot_hours")
 # The days of a pay week, first to last, in whole millionths of an hour.

@@ -1,10 +1,10 @@
 """The hours and the priced lines of the three bills in common tables."""
 
-from collections.abc import Collection, Iterable, Mapping
-from functools import reduce
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
+from shiftbill.frames import union_all
 from shiftbill.functions.numbers import HOURS, MONEY, as_money
 from shiftbill.operators.cards import MATCH_KEYS
 from shiftbill.operators.hours import HOUR_TOTALS
@@ -34,11 +34,6 @@ _COMMON_NAMES = {
 }
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all parts, aligned by column name; a column that a part lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
 def combine(parts: Mapping[str, DataFrame], wanted: Collection[str]) -> DataFrame:
     """Stack the hours or lines of several bill types under their common column names."""
 

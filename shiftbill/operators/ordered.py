@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftbill.frames import broadcast_if_small, materialize
 from shiftbill.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, columns, named, over
-from shiftbill.session import broadcast_if_small, materialize
 
 _COMBINE = {
     "sum": lambda carried, local: f"coalesce({carried}, 0) + coalesce({local}, 0)",

@@ -7,12 +7,13 @@ both sides and splits the partition of a hot key such as a shared badge.
 
 from pyspark.sql import DataFrame
 
+from shiftbill.frames import join_summary
 from shiftbill.functions.money import marked_up, priced, to_cents
 from shiftbill.functions.names import name_key, name_key_from_parts
 from shiftbill.functions.numbers import as_hours, as_money, times
 from shiftbill.functions.overtime import capped
 from shiftbill.functions.sql import columns
-from shiftbill.operators.cards import CARD_COLUMNS, rates_for_building
+from shiftbill.operators.cards import CARD_COLUMNS, rates_for_building, summed_rates
 from shiftbill.operators.hours import HOUR_TOTALS, split_weekly_overtime
 from shiftbill.policy import STANDARD, OvertimePolicy
 from shiftbill.schemas import refuse_clashes
@@ -55,6 +56,12 @@ def join_rates_by_building_name(hours: DataFrame, card: DataFrame, building: str
     return join_rates_by_name(hours, rates_for_building(card, building).drop("building"))
 
 
+def join_summed_rates(hours: DataFrame, rates: DataFrame) -> DataFrame:
+    """Attach each badge's ``summed_rates``, and the ``lines`` that a row of hours has on the West bill."""
+    joined = join_summary(hours, summed_rates(rates, "employee_no"), ["employee_no"], "left")
+    return joined.withColumns(columns(lines="coalesce(card_rows, 1)", priced_rows="coalesce(priced_rows, 0)"))
+
+
 def with_salary(lines: DataFrame) -> DataFrame:
     """Add ``salary``: the pay before markup, at the original rate and not the updated one."""
     return lines.withColumns(columns(salary=as_money(priced("pay_rate", "ot_rate"))))

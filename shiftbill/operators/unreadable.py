@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from shiftbill.errors import UnreadableValueError
+from shiftbill.frames import union_all
 from shiftbill.functions import dates, numbers
-from shiftbill.operators.ledger import union_all
 
 READERS = {
     "west_attendance": {"check_date": dates.work_date},

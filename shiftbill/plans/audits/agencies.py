@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbill.frames import materialize
 from shiftbill.functions.numbers import total_hours
 from shiftbill.functions.sql import columns, named
 from shiftbill.plans.books import Books
-from shiftbill.session import materialize
 
 
 def find_agency_variants(combined_hours: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbill.frames import union_all
 from shiftbill.functions.dates import DAY_SECONDS, HOUR_SECONDS, clock_seconds
 from shiftbill.functions.numbers import total_hours, total_money
 from shiftbill.functions.sql import columns, named
 from shiftbill.operators import hours, records
-from shiftbill.operators.cards import SUMMED_PAYABLE, summed_rates
-from shiftbill.operators.ledger import union_all
+from shiftbill.operators.cards import SUMMED_PAYABLE
 from shiftbill.operators.ordered import over_earlier_rows
-from shiftbill.operators.pricing import join_rates_by_id
+from shiftbill.operators.pricing import join_summed_rates
 from shiftbill.operators.records import PERSON, WORKER_WEEK
 from shiftbill.operators.unreadable import READERS, find_unreadable_values
 from shiftbill.plans.books import Books
@@ -33,11 +33,7 @@ def reconcile_hours(books: Books) -> DataFrame:
         "recorded_hours": "worked_hours",
         "dropped_hours": f"if({records.IS_COMPLETE}, NULL, worked_hours)",
     }
-    billed = (
-        join_rates_by_id(books.hours("west"), summed_rates(rates, "employee_no"))
-        .withColumns(columns(lines="coalesce(card_rows, 1)", priced_rows="coalesce(priced_rows, 0)"))
-        .groupBy("week_start")
-    )
+    billed = join_summed_rates(books.hours("west"), rates).groupBy("week_start")
     on_the_bill = {
         "kept_hours": "weekly_total",
         "multiplied_hours": "(lines - 1) * weekly_total",
@@ -84,12 +80,12 @@ def cost_of_repeats(books: Books) -> DataFrame:
         return f"if(repeats, {value}, -({value}))"
 
     return (
-        join_rates_by_id(weekly, summed_rates(rates, "employee_no"))
+        join_summed_rates(weekly, rates)
         .groupBy("week_start", "agency")
         .agg(
             *named(
-                extra_hours=total_hours(signed("coalesce(card_rows, 1) * weekly_total")),
-                extra_ot_hours=total_hours(signed("coalesce(card_rows, 1) * ot_hours")),
+                extra_hours=total_hours(signed("lines * weekly_total")),
+                extra_ot_hours=total_hours(signed("lines * ot_hours")),
                 extra_payable=total_money(signed(SUMMED_PAYABLE)),
             )
         )

@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftbill.frames import union_all
 from shiftbill.functions.numbers import total_hours, total_money
 from shiftbill.functions.sql import named, text_array
-from shiftbill.operators.ledger import union_all
 from shiftbill.operators.report import LAYOUTS, assemble_bill
 from shiftbill.plans.bills.weekly import bill_path, write_bill
 from shiftbill.plans.books import BILL_TYPES, Books

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftbill.frames import materialize
 from shiftbill.functions.dates import is_late
 from shiftbill.functions.numbers import HOURS, MONEY, OVERTIME_RATE, RATE, RATIO, as_hours, total_money
 from shiftbill.functions.sql import named
@@ -12,7 +13,7 @@ from shiftbill.operators.records import WORKER_KEY, WORKER_WEEK
 from shiftbill.plans.books import Books
 from shiftbill.policy import DAY_COLUMNS
 from shiftbill.schemas import typed
-from shiftbill.session import concurrently, materialize, scratch_folder
+from shiftbill.session import concurrently, scratch_folder
 from shiftbill.sources.batches import AppendTable, KeyedTable, distinct_values
 
 _IS_LATE = is_late("received_at", "week_start")

@@ -7,8 +7,8 @@ from shiftbill.functions.numbers import as_hours, money_difference, total_hours,
 from shiftbill.functions.overtime import above
 from shiftbill.functions.sql import columns, named, over
 from shiftbill.operators import hours
-from shiftbill.operators.cards import SUMMED_PAYABLE, summed_rates
-from shiftbill.operators.pricing import join_rates_by_id
+from shiftbill.operators.cards import SUMMED_PAYABLE
+from shiftbill.operators.pricing import join_summed_rates
 from shiftbill.operators.records import PERSON, WORKER_KEY, with_name_key
 from shiftbill.plans.books import TIMESHEET_BILLS, Books
 from shiftbill.policy import STANDARD, OvertimePolicy
@@ -34,10 +34,10 @@ def overtime_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     return overtime_causes(Books(spark, data_dir).records)
 
 
-def compare_overtime_rules(weekly: DataFrame, card: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:
+def compare_overtime_rules(weekly: DataFrame, rates: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:
     """Per week and building, West hours priced under the daily rules and under the weekly limit alone."""
-    daily_rule = join_rates_by_id(weekly, summed_rates(card, "employee_no")).withColumns(
-        columns(lines="coalesce(card_rows, 1)", daily_rule_ot="ot_hours", daily_rule_payable=SUMMED_PAYABLE)
+    daily_rule = join_summed_rates(weekly, rates).withColumns(
+        columns(daily_rule_ot="ot_hours", daily_rule_payable=SUMMED_PAYABLE)
     )
     return (
         hours.split_weekly_overtime(daily_rule, policy)

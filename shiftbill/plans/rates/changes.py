@@ -10,10 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftbill.frames import join_summary
 from shiftbill.functions.numbers import money_difference, total_hours, total_money
 from shiftbill.functions.sql import columns, named, over
 from shiftbill.operators.cards import SUMMED_PAYABLE, summed_rates
-from shiftbill.operators.pricing import join_rates_by_id
+from shiftbill.operators.pricing import join_summed_rates
 from shiftbill.plans.books import Books
 from shiftbill.schemas import INPUTS, WEST_RATE_FIELDS, typed
 from shiftbill.session import concurrently, scratch_folder
@@ -47,7 +48,7 @@ def _winners(updates: DataFrame, *key: str) -> DataFrame:
 def card_in_force(rates: DataFrame, updates: DataFrame, on: date) -> DataFrame:
     """The card on a date: a worker's latest update replaces or removes all of that worker's card rows."""
     winners = _winners(updates.where(f"effective_date <= DATE'{on.isoformat()}'"), "employee_no")
-    untouched = _card_rows(rates).join(winners, "employee_no", "anti")
+    untouched = join_summary(_card_rows(rates), winners, ["employee_no"], "anti")
     return untouched.selectExpr(*_CARD).union(winners.where("change_type = 'upsert'").selectExpr(*_CARD))
 
 
@@ -61,7 +62,7 @@ def card_versions(rates: DataFrame, updates: DataFrame) -> DataFrame:
     original = (
         _card_rows(rates)
         .where("employee_no IS NOT NULL")
-        .join(first_change, "employee_no", "left")
+        .transform(join_summary, first_change, ["employee_no"], "left")
         .withColumns(columns(valid_from="cast(NULL AS date)"))
     )
     next_change = f"lead(effective_date) {over(['employee_no'], 'effective_date')}"
@@ -124,7 +125,7 @@ def reprice_at_rates_in_force(weekly: DataFrame, rates: DataFrame, versions: Dat
     badge_weeks = weekly.groupBy("week_start", "agency", "employee_no").agg(
         *named(hours_rows="count(*)", reg_hours=total_hours("reg_hours"), ot_hours=total_hours("ot_hours"))
     )
-    at_card = join_rates_by_id(badge_weeks, summed_rates(rates, "employee_no")).selectExpr(
+    at_card = join_summed_rates(badge_weeks, rates).selectExpr(
         *badge_weeks.columns, f"{SUMMED_PAYABLE} AS card_payable"
     )
     periods = summed_rates(versions.withColumnRenamed("employee_no", "badge"), "badge", "valid_from", "valid_to")

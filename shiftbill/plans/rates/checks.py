@@ -5,10 +5,11 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbill.frames import join_summary, union_all
 from shiftbill.functions.names import name_key
 from shiftbill.functions.sql import all_present, named
 from shiftbill.operators.cards import MATCH_KEYS
-from shiftbill.operators.ledger import NO_TEXT, union_all
+from shiftbill.operators.ledger import NO_TEXT
 from shiftbill.operators.ordered import over_earlier_rows
 from shiftbill.plans.books import BILL_TYPES, Books
 from shiftbill.policy import STANDARD, OvertimePolicy, exact_number
@@ -104,13 +105,13 @@ def find_pay_outliers(cards: Mapping[str, DataFrame], factor: Decimal = Decimal(
     counts = paid.groupBy("job", "pay_rate").agg(*named(alike="count(*)"))
     ranked = over_earlier_rows(counts, ["job"], ["pay_rate"], "sum", "alike", "lower")
     medians = (
-        ranked.join(paid.groupBy("job").agg(*named(peers="count(*)")), "job")
+        join_summary(ranked, paid.groupBy("job").agg(*named(peers="count(*)")), ["job"])
         .where("2 * lower <= peers AND 2 * (lower + alike) >= peers")
         .groupBy("job", "peers")
         .agg(*named(median_pay="cast((min(pay_rate) + max(pay_rate)) * 0.5 AS decimal(14,7))"))
     )
     return (
-        paid.join(medians, "job")
+        join_summary(paid, medians, ["job"])
         .where(f"pay_rate > median_pay * {factor} OR pay_rate * {factor} < median_pay")
         .selectExpr("job.bill_type", "rate_row", "job.job_position", "pay_rate", "median_pay", "peers")
     )
@@ -126,7 +127,7 @@ def find_unused_rows(rates: DataFrame, hours: DataFrame, bill_type: str) -> Data
     key = list(MATCH_KEYS[bill_type])
     return (
         rates.selectExpr("*", f"{name_key('full_name')} AS name_key")
-        .join(hours.selectExpr(*key).distinct(), key, "anti")
+        .transform(join_summary, hours.selectExpr(*key).distinct(), key, "anti")
         .selectExpr(
             f"'{bill_type}' AS bill_type",
             "source_row AS rate_row",

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbill.frames import materialize, union_all
 from shiftbill.functions.numbers import total_hours
 from shiftbill.functions.sql import named
 from shiftbill.operators.cards import MATCH_KEYS
-from shiftbill.operators.ledger import union_all
 from shiftbill.operators.similar import similar_keys
 from shiftbill.plans.books import TIMESHEET_BILLS, Books
-from shiftbill.session import materialize
 
 # A name is looked up within its site: its building on the East card, and the whole of the Rounded card.
 SITE = ["bill_type", "site"]

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftbill.frames import join_summary, materialize
 from shiftbill.functions.dates import DAY_SECONDS, HOUR_SECONDS, clock_time
 from shiftbill.functions.names import name_key, name_key_from_parts
 from shiftbill.functions.sql import EARLIER_ROWS, columns, named, over
 from shiftbill.operators.components import connected_components
 from shiftbill.operators.records import PERSON, clocked_spans
 from shiftbill.plans.books import Books
-from shiftbill.session import materialize
 
 SHARED_BADGE = "US000000000"
 
@@ -88,7 +88,7 @@ def cluster_badges(attendance: DataFrame, rates: DataFrame, shared_badge: str =
         .distinct()
     )
     anchors = links.where("name_key != ''").groupBy("name_key").agg(*named(anchor="min(employee_no)"))
-    anchored = links.join(anchors, "name_key", "left")
+    anchored = join_summary(links, anchors, ["name_key"], "left")
     components = connected_components(anchored, "employee_no", "anchor").withColumnRenamed("node", "employee_no")
     badges = materialize(
         anchored.groupBy("employee_no")
@@ -97,7 +97,7 @@ def cluster_badges(attendance: DataFrame, rates: DataFrame, shared_badge: str =
         .selectExpr("employee_no", "coalesce(component, employee_no) AS cluster_id", "names_anchored")
     )
     sizes = badges.groupBy("cluster_id").agg(*named(badges="count(*)", name_keys="sum(names_anchored)"))
-    return badges.join(sizes, "cluster_id").selectExpr("employee_no", "cluster_id", "badges", "name_keys")
+    return join_summary(badges, sizes, ["cluster_id"]).selectExpr("employee_no", "cluster_id", "badges", "name_keys")
 
 
 def worker_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbill.frames import union_all
 from shiftbill.functions import names
 from shiftbill.operators import cards, records
-from shiftbill.operators.ledger import union_all
 from shiftbill.plans.books import BILL_TYPES, Books
 from shiftbill.plans.workbooks.billing import export_by_week
 from shiftbill.session import scratch_folder

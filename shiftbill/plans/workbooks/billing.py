@@ -5,11 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbill.frames import union_all
 from shiftbill.functions.numbers import total_hours, total_money
 from shiftbill.functions.sql import columns, text
 from shiftbill.operators import cards, pricing, records, report
 from shiftbill.operators.hours import weekly_hours
-from shiftbill.operators.ledger import union_all
 from shiftbill.operators.unreadable import stop_at_unreadable
 from shiftbill.plans.books import BILL_TYPES, Books
 from shiftbill.session import concurrently, scratch_folder

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbill.frames import join_summary
 from shiftbill.functions.sql import columns, named, over, text_array
 from shiftbill.sources.intake import UPLOAD_KEY, Intake, layouts_of
 from shiftbill.sources.tables import read_input
@@ -37,7 +38,7 @@ def compare_revisions(uploads: DataFrame) -> DataFrame:
     A corrected row counts as one removed and one added. Moving rows or columns about changes nothing.
     """
     sent_again = uploads.groupBy("file_name").count().where("count > 1")
-    intake = Intake(uploads.join(sent_again, "file_name", "semi"))
+    intake = Intake(join_summary(uploads, sent_again, ["file_name"], "semi"))
     rows = intake.row_digests().groupBy(*UPLOAD_KEY, "digest").agg(*named(copies="count(*)"))
 
     accepted = intake.verdicts.where("status = 'accepted'")

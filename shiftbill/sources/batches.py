@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftbill.frames import join_summary
 from shiftbill.functions.sql import columns
 from shiftbill.schemas import ddl
 from shiftbill.sources.paths import glob
@@ -148,7 +149,7 @@ class KeyedTable:
         table = self.read(before)
         for column in self.changes.partition_by:
             table = table.where(F.col(column).isin(distinct_values(rows, column)))
-        return table.join(rows, list(on), "semi")
+        return join_summary(table, rows.selectExpr(*on), on, "semi")
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert ``rows``, in place of those with the same keys."""

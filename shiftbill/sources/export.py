@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from shiftbill.errors import SheetTooLargeError
+from shiftbill.frames import join_summary, materialize
 from shiftbill.functions.sql import columns, named, quoted, text
 from shiftbill.operators.report import ROW_COLUMNS
 from shiftbill.policy import DAY_COLUMNS
-from shiftbill.session import materialize, task_count
+from shiftbill.session import task_count
 from shiftbill.sources import xlsx
 from shiftbill.sources.intake import EXTRA_CELLS
 
@@ -96,7 +97,7 @@ def render_sheets(bill: DataFrame, by: Sequence[str], path: str, headers: Mappin
         extras = materialize(rows.selectExpr("_path AS path", f"explode(map_keys({EXTRA_CELLS})) AS header").distinct())
         _refuse_oversized(extras.groupBy("path").count(), f"count + {len(shown) - 1}", "columns", xlsx.MAX_COLUMNS)
         listed = extras.groupBy(*named(_path="path")).agg(*named(_extra_headers="sort_array(collect_list(header))"))
-        heads, rows = heads.join(listed, "_path", "left"), rows.join(listed, "_path", "left")
+        heads, rows = (join_summary(part, listed, ["_path"], "left") for part in (heads, rows))
     header_cells = ", ".join(_header_cells(column.name, headers) for column in shown)
     header_rows = heads.selectExpr("path", "0L AS line_no", f"concat({header_cells}) AS cells")
     data_rows = rows.selectExpr("_path", "line_no", f"concat({', '.join(map(_data_cells, shown))})")

@@ -5,13 +5,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from shiftbill.frames import broadcast_if_small, join_summary, materialize, union_all
 from shiftbill.functions import dates, numbers
 from shiftbill.functions.numbers import RATE, RATIO, RECORDED_HOURS
 from shiftbill.functions.sql import columns, named, text, text_array
 from shiftbill.operators.cards import AGREED_RATES
-from shiftbill.operators.ledger import union_all
 from shiftbill.schemas import typed
-from shiftbill.session import broadcast_if_small, materialize
 from shiftbill.sources.headers import SHEET_LAYOUTS, SheetLayout
 from shiftbill.sources.uploads import CELLS, UPLOAD, unpack_sheets
 from shiftbill.sources.xlsx import ERROR, NUMBER
@@ -111,7 +110,7 @@ def with_status(verdicts: DataFrame, rivals: DataFrame) -> DataFrame:
     arrival = "struct(received_at, upload_id)"
     newest = rivals.where("fault IS NULL").groupBy("file_name").agg(*named(newest=f"max({arrival})"))
     status = "coalesce(fault, if(upload_id = newest.upload_id, 'accepted', 'superseded'))"
-    return verdicts.join(newest, "file_name", "left").selectExpr(*VERDICT, f"{status} AS status")
+    return join_summary(verdicts, newest, ["file_name"], "left").selectExpr(*VERDICT, f"{status} AS status")
 
 
 def uploads_bearing_on(uploads: DataFrame, layouts: Collection[str]) -> DataFrame:
@@ -119,7 +118,8 @@ def uploads_bearing_on(uploads: DataFrame, layouts: Collection[str]) -> DataFram
     others = text_array(layout for layout in SHEET_LAYOUTS if layout not in layouts)
     is_other = f"array_contains({others}, layout) IS TRUE"
     own = uploads.where(f"NOT ({is_other})")
-    return own.unionByName(uploads.where(is_other).join(own, "file_name", "semi"))
+    rivals = join_summary(uploads.where(is_other), own.selectExpr("file_name").distinct(), ["file_name"], "semi")
+    return own.unionByName(rivals)
 
 
 class Intake:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shiftbill.frames import materialize
 from shiftbill.functions.numbers import HOURS, to_millionths
 from shiftbill.functions.overtime import with_streaks, worked_up_to
 from shiftbill.functions.sql import columns
@@ -11,7 +12,6 @@ from shiftbill.operators.records import WORKER_KEY, WORKER_WEEK
 from shiftbill.plans.books import Books
 from shiftbill.policy import STANDARD, OvertimePolicy
 from shiftbill.schemas import typed
-from shiftbill.session import materialize
 from shiftbill.sources.batches import KeyedTable
 from shiftbill.streaming.runtime import CATCH_UP, Trigger, replay, start_updating
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shiftbill.frames import materialize
 from shiftbill.functions.dates import DAY_SECONDS, HOUR_SECONDS, clock_seconds, clock_time, is_late
 from shiftbill.functions.numbers import HOURS, from_millionths, to_millionths, total_hours
 from shiftbill.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, columns, named, over
 from shiftbill.operators.records import PERSON, clocked_spans
 from shiftbill.plans.books import Books
 from shiftbill.schemas import RECORD_FIELDS, ddl, typed
-from shiftbill.session import materialize
 from shiftbill.sources.batches import KeyedTable
 from shiftbill.streaming.runtime import CATCH_UP, Trigger, first_arrivals, replay, start_appending, start_updating
 

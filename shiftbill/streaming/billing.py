@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shiftbill.frames import materialize
 from shiftbill.functions.numbers import HOURS, total
 from shiftbill.functions.sql import named
 from shiftbill.operators import hours
@@ -13,7 +14,6 @@ from shiftbill.operators.records import WORKER_KEY, WORKER_WEEK
 from shiftbill.operators.report import WEST
 from shiftbill.plans.books import Books
 from shiftbill.schemas import typed
-from shiftbill.session import materialize
 from shiftbill.sources.batches import KeyedTable
 from shiftbill.streaming.runtime import CATCH_UP, Trigger, replay, start_appending, start_updating
 

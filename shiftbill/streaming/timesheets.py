@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shiftbill.frames import materialize
 from shiftbill.functions.numbers import HOURS, MONEY, total
 from shiftbill.functions.sql import named
 from shiftbill.operators.ledger import PRICED_LINE, combine
 from shiftbill.plans.books import TIMESHEET_BILLS, Books
 from shiftbill.schemas import typed
-from shiftbill.session import concurrently, materialize
+from shiftbill.session import concurrently
 from shiftbill.sources.batches import AppendTable, KeyedTable
 from shiftbill.streaming.runtime import CATCH_UP, Trigger, replay, start_updating
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shiftbill.frames import union_all
 from shiftbill.functions.sql import named
-from shiftbill.operators.ledger import union_all
 from shiftbill.plans.books import Books
 from shiftbill.sources.intake import TABLES
 from shiftbill.sources.landing import Landing

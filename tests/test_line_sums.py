@@ -4,12 +4,12 @@ from itertools import product
 
 import pytest
 
+from shiftbill.frames import materialize
 from shiftbill.operators.cards import AGREED_RATES
 from shiftbill.operators.ledger import PRICED_LINE, combine
 from shiftbill.plans.audits.lines import find_double_billing, find_lines_outside_total, find_unpriced
 from shiftbill.plans.books import Books
 from shiftbill.plans.reports import costs
-from shiftbill.session import materialize
 from tests.support.tables import assert_same_rows, week, write_inputs
 
 

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from shiftbill.frames import broadcast_if_small, materialize
+from shiftbill.operators.pricing import join_summed_rates
 from shiftbill.operators.report import EAST, with_subtotals_and_total
 from shiftbill.plans.books import Books
 from shiftbill.plans.hours.overtime import top_overtime_workers
 from shiftbill.plans.reports.costs import payable_by_agency
-from shiftbill.session import broadcast_if_small, materialize, shared_folder
+from shiftbill.session import shared_folder
 from tests.support.tables import values
 
 
@@ -58,7 +60,8 @@ def test_a_shared_badge_is_split_when_the_card_is_too_large_to_broadcast(books,
         west_attendance=[{"employee_no": badge, "last_name": str(worker)} for worker, badge in enumerate(badges)],
         west_rates=[{"employee_no": badge} for badge in set(badges)],
     )
-    assert "SortMergeJoin(skew=true)" in final_plan(west.lines("west").select("last_name", "payable"), capsys)
+    for joined in (west.lines("west"), join_summed_rates(west.hours("west"), west.table("west_rates"))):
+        assert "SortMergeJoin(skew=true)" in final_plan(joined, capsys)
 
 
 def test_reports_make_no_line_per_pair_for_a_name_that_is_hot_on_both_sides(books):
