@@ -14,6 +14,7 @@ from shiftbill.operators.records import WORKER_KEY, WORKER_WEEK
 from shiftbill.plans.books import Books
 from shiftbill.policy import STANDARD, OvertimePolicy
 from shiftbill.session import scratch_folder
+from shiftbill.sources.paths import glob
 
 
 def _binned(hours: str, width: int, highest: int) -> str:
@@ -63,12 +64,20 @@ def train_risk_model(cases: DataFrame, origin: date, model_path: str) -> Pipelin
 
 
 def score_risk(cases: DataFrame, origin: date, model: PipelineModel) -> DataFrame:
-    """The risk of each case from ``origin`` on. ``PipelineModel.load`` brings a saved model back."""
+    """The risk of each case from ``origin`` on."""
     scored = with_probability(cases.where(f"week_start >= DATE'{origin.isoformat()}'"), model, "risk")
     return scored.selectExpr(*WORKER_WEEK, "risk", "base_rate", "went_over")
 
 
+def predict_overtime(books: Books, output_dir: str, origin: date) -> DataFrame:
+    """Score the weeks from ``origin`` on with ``overtime_risk_model``, which is trained first if there is none."""
+    model_path, cases = f"{output_dir}/overtime_risk_model", risk_cases(books.records, books.policy)
+    if glob(books.spark, model_path, "metadata"):
+        return score_risk(cases, origin, PipelineModel.load(model_path))
+    cases = materialize(cases)
+    return score_risk(cases, origin, train_risk_model(cases, origin, model_path))
+
+
 def overtime_week_risk(spark: SparkSession, data_dir: str, origin: date = date(2024, 2, 19)) -> DataFrame:
     """Each West worker's chance, as seen on Wednesday night, of ending the week above 40 hours."""
-    cases = materialize(risk_cases(Books(spark, data_dir).records))
-    return score_risk(cases, origin, train_risk_model(cases, origin, scratch_folder(spark, "overtime-risk-model")))
+    return predict_overtime(Books(spark, data_dir), scratch_folder(spark, "overtime-risk"), origin)

@@ -7,7 +7,6 @@ from statistics import median
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from shiftbill.models import hours_forecast, name_linkage, overtime_risk, rate_estimate, suspicious_weeks, work_patterns
@@ -60,10 +59,13 @@ def test_overtime_risk_beats_the_base_rate_without_seeing_past_wednesday(spark,
     assert_same_rows([(*row[:7], *row[8:]) for row in rows], stated(medium_dir, "daily_hours", cases))
 
     on_wednesday = overtime_risk.risk_cases(sample.records.where(f"work_date <= '{origin + timedelta(2)}'"))
-    overtime_risk.train_risk_model(on_wednesday, origin, f"{tmp_path}/model")
-    again = overtime_risk.score_risk(on_wednesday, origin, PipelineModel.load(f"{tmp_path}/model"))
+    model = overtime_risk.train_risk_model(on_wednesday, origin, f"{tmp_path}/overtime_risk_model")
+    again = overtime_risk.score_risk(on_wednesday, origin, model)
     assert sorted(row[:9] for row in again.collect()) == sorted(row[:9] for row in rows if row.week_start == origin)
 
+    from_saved_model = overtime_risk.predict_overtime(sample, str(tmp_path), origin + timedelta(7))
+    assert sorted(from_saved_model.collect()) == sorted(row for row in rows if row.week_start > origin)
+
 
 def test_rate_estimates_beat_the_median_without_the_badges_own_rows(spark, medium_dir, sample):
     rows = rate_estimate.missing_rate_estimate(spark, medium_dir).collect()

@@ -11,6 +11,7 @@ from shiftbill.plans.books import Books
 from shiftbill.plans.hours.overtime import top_overtime_workers
 from shiftbill.plans.reports.costs import payable_by_agency
 from shiftbill.session import shared_folder
+from shiftbill.sources.batches import KeyedTable
 from tests.support.tables import values
 
 
@@ -79,6 +80,14 @@ def test_reports_make_no_line_per_pair_for_a_name_that_is_hot_on_both_sides(book
     ]
 
 
+def test_a_keyed_table_reads_only_the_weeks_that_a_batch_touches(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), {"week_start": "date", "id": "bigint"}, ["week_start"], ["week_start"])
+    weeks = spark.range(3).selectExpr("DATE'2024-01-01' + 7 * int(id) AS week_start", "id")
+    table.upsert(weeks)
+    plan = final_plan(table.matching(weeks.where("id = 1"), ["week_start"]), capsys)
+    assert re.search(r"PartitionFilters: \[[^\]]*2024-01-08", plan)
+
+
 def test_a_derived_side_is_broadcast_only_while_it_measures_small(spark, capsys):
     for max_bytes, join in ((10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")):
         assert join in final_plan(spark.range(1000).join(broadcast_if_small(spark.range(100), max_bytes), "id"), capsys)
