@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from shiftbill.session import shared_folder
+from shiftbill.session import scratch_folder, setting, shared_folder
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -19,6 +19,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, for the large steps of a long job: keep ``rows`` as a compressed table of known size.
+
+    Nothing needs the shuffle files behind a written table, so Spark is told to free them at once. The job then
+    needs disk for its largest step and not for the sum of all.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, purpose)
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = 32 * 1024 * 1024) -> DataFrame:
     """Compute a derived side of a join and mark it for broadcast only if it measures small enough.
 

@@ -1,16 +1,11 @@
 """Writing bills as workbooks. Spark renders the cells and sorts them; each task streams its own files."""
 
-import posixpath
-import re
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -21,6 +16,7 @@ from shiftbill.operators.report import ROW_COLUMNS
 from shiftbill.policy import DAY_COLUMNS
 from shiftbill.session import task_count
 from shiftbill.sources import xlsx
+from shiftbill.sources.files import replacing
 from shiftbill.sources.intake import EXTRA_CELLS
 
 _EMPTY_CELL = "'<c/>'"
@@ -105,34 +101,14 @@ def render_sheets(bill: DataFrame, by: Sequence[str], path: str, headers: Mappin
 
 
 def write_workbooks(rows: DataFrame) -> int:
-    """Write the rows of rendered sheets and return the number of workbooks.
-
-    Each file is written under a name of its own and then moved over its final name, so neither a failed task
-    nor two attempts at the same one can leave half a workbook there.
-    """
+    """Write the rows of rendered sheets, each file whole or not at all, and return the number of workbooks."""
     write_workbook = xlsx.write_workbook
 
-    def replace_file(path: str, sheet: Iterator[str]) -> None:
-        if "://" in path:
-            system, target = fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
-        else:
-            system, target = fs.LocalFileSystem(), path
-        folder = posixpath.dirname(target)
-        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-        system.create_dir(folder)
-        stream = system.open_output_stream(draft, buffer_size=1 << 16)
-        try:
-            with stream:
-                write_workbook(stream, sheet)
-            system.move(draft, target)
-        except BaseException:
-            system.delete_file(draft)
-            raise
-
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_order = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
         for path, sheet in groupby(in_order, itemgetter(0)):
-            replace_file(path, map(itemgetter(1), sheet))
+            with replacing(path) as stream:
+                write_workbook(stream, map(itemgetter(1), sheet))
             yield pa.record_batch({"path": [path]})
 
     return (
