@@ -59,8 +59,9 @@ def bill_workbooks(books: Books, bill_type: str, output_dir: str, strict: bool =
         stop_at_unreadable(set_aside["unreadable_cells"].where("reason != 'error_cell'"))
 
     if bill_type == "west":
-        located = records.map_building(records.with_week(intake.rows("attendance"), policy), inputs["warehouse_codes"])
-        set_aside["dropped_rows"] = records.incomplete_records(located, date_text="work_date")
+        attendance = intake.rows("attendance", as_written=["work_date"])
+        located = records.map_building(records.with_week(attendance, policy), inputs["warehouse_codes"])
+        set_aside["dropped_rows"] = records.incomplete_records(located, date_text="work_date_text")
         hours = weekly_hours(records.lowercase_names(records.drop_incomplete_records(located)), policy)
         layout = report.west_layout(policy)
     else:

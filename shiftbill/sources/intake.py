@@ -93,8 +93,8 @@ def find_faults(summaries: DataFrame) -> DataFrame:
         WHEN {_has_layout(layouts_of("timesheets"))} AND week_start IS NULL THEN 'no_week' END"""
     compared = summaries.withColumns(
         columns(
-            missing=f"array_min(array_except({required}, headers))",
-            clashing=f"array_min(array_intersect({forbidden}, headers))",
+            missing=f"array_min(array_except({required}, headers.header))",
+            clashing=f"array_min(array_intersect({forbidden}, headers.header))",
         )
     )
     return compared.selectExpr(
@@ -118,8 +118,11 @@ def uploads_bearing_on(uploads: DataFrame, layouts: Collection[str]) -> DataFram
     others = text_array(layout for layout in SHEET_LAYOUTS if layout not in layouts)
     is_other = f"array_contains({others}, layout) IS TRUE"
     own = uploads.where(f"NOT ({is_other})")
-    rivals = join_summary(uploads.where(is_other), own.selectExpr("file_name").distinct(), ["file_name"], "semi")
-    return own.unionByName(rivals)
+    contested = uploads.groupBy("file_name").agg(*named(contested=f"any({is_other}) AND NOT every({is_other})"))
+    if contested.where("contested").isEmpty():
+        return own
+    marked = uploads.join(broadcast_if_small(contested.where("contested")), "file_name", "left")
+    return marked.where(f"contested OR NOT ({is_other})").select(*uploads.columns)
 
 
 class Intake:
@@ -144,21 +147,36 @@ class Intake:
         accepted = broadcast_if_small(self.verdicts.where("status = 'accepted'").selectExpr(*UPLOAD_KEY))
         return self._sheets.where("sheet_row IS NOT NULL").join(accepted, UPLOAD_KEY, "semi")
 
-    def _cells(self, table: str) -> DataFrame:
-        rows = self._accepted_rows.where(_has_layout(layouts_of(table)))
-        return rows.withColumns(columns(**{column: _cell(column) for column in _FROM_CELLS[table]}))
+    def _cells(self, table: str, accepted_only: bool = True) -> DataFrame:
+        rows = self._accepted_rows if accepted_only else self._sheets.where("sheet_row IS NOT NULL")
+        cells = columns(**{column: _cell(column) for column in _FROM_CELLS[table]})
+        return rows.where(_has_layout(layouts_of(table))).withColumns(cells)
+
+    @property
+    def headers(self) -> DataFrame:
+        """Each upload's ``headers`` from left to right, each with the ``key`` of its cells."""
+        return self._sheets.where("sheet_row IS NULL").select("upload_id", "headers")
 
     @property
     def tables(self) -> list[str]:
         """The tables that the wanted layouts land in."""
         return list(dict.fromkeys(SHEET_LAYOUTS[layout].table for layout in self.layouts))
 
-    def rows(self, table: str) -> DataFrame:
-        """The typed rows of the accepted uploads. Timesheets keep their unknown columns in ``extra_cells``."""
+    def rows(self, table: str, accepted_only: bool = True, as_written: Collection[str] = ()) -> DataFrame:
+        """The typed rows of the accepted uploads. Timesheets keep their unknown columns in ``extra_cells``.
+
+        Args:
+            table: ``attendance``, ``timesheets`` or ``rates``.
+            accepted_only: False for the rows of all uploads, among which the caller must then choose.
+            as_written: Columns whose cells are wanted unread as well, each as ``<column>_text``.
+        """
         values = {column: _value(column, data_type) for column, data_type in _FROM_CELLS[table].items()}
         known = _by_layout(lambda layout: text_array(layout.known.values()))
         values[EXTRA_CELLS] = f"map_filter(cells, (header, cell) -> NOT array_contains({known}, header))"
-        return self._cells(table).selectExpr(*(f"{values.get(name, name)} AS {name}" for name in TABLES[table]))
+        return self._cells(table, accepted_only).selectExpr(
+            *(f"{values.get(name, name)} AS {name}" for name in TABLES[table]),
+            *(f"{name}.text AS {name}_text" for name in as_written),
+        )
 
     def unreadable_cells(self) -> DataFrame:
         """The cells of known columns in accepted uploads that hold something and yet read as null."""
@@ -188,4 +206,4 @@ class Intake:
     def refused_uploads(self) -> DataFrame:
         """The faulty uploads with their status and their content, so that they can be looked into."""
         faulty = self.verdicts.where("fault IS NOT NULL").selectExpr(*UPLOAD_KEY, "status", "bad_header")
-        return self.uploads.join(faulty, UPLOAD_KEY).selectExpr(*REFUSED_UPLOAD)
+        return self.uploads.join(broadcast_if_small(faulty), UPLOAD_KEY).selectExpr(*REFUSED_UPLOAD)

@@ -1,16 +1,25 @@
 """Uploaded workbooks, and their first sheets as rows of cells."""
 
-from collections.abc import Collection, Iterator
+import sys
+from collections.abc import Collection, Iterator, Mapping
 from itertools import islice
 
 import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbill.frames import materialize, union_all
 from shiftbill.functions.sql import text
 from shiftbill.schemas import INPUTS, ddl
 from shiftbill.session import task_count
 from shiftbill.sources import xlsx
+from shiftbill.sources.files import locate, open_file
 from shiftbill.sources.headers import SHEET_LAYOUTS
+from shiftbill.sources.paths import absolute
+
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UPLOAD = {name: data_type for name, data_type in INPUTS["workbooks"].items() if name != "content"}
 CELLS = "map<string,struct<text:string,kind:string>>"
@@ -18,60 +27,132 @@ CELLS = "map<string,struct<text:string,kind:string>>"
 _ROWS_PER_BATCH = 5000
 
 
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
+        system, place = locate(folder)
+        entries = [
+            {
+                "path": f"{folder}/{entry.base_name}",
+                "is_folder": entry.type == fs.FileType.Directory,
+                "length": entry.size or 0,
+                "modified_ms": (entry.mtime_ns or 0) // 1_000_000,
+            }
+            for entry in system.get_file_info(fs.FileSelector(place))
+        ]
+        yield from pa.Table.from_pylist(entries).to_batches(_ROWS_PER_BATCH)
+
+
+def _with_content(files: DataFrame) -> DataFrame:
+    """Turn each upload's ``path`` into its ``content``. A file that is gone or locked counts as an empty one."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, path in enumerate(batch["path"].to_pylist()):
+                try:
+                    with open_file(path) as file:
+                        content = file.read()
+                except (FileNotFoundError, PermissionError):
+                    content = b""
+                yield batch.slice(row, 1).drop_columns("path").append_column("content", pa.array([content]))
+
+    return files.select(*UPLOAD, "path").mapInArrow(read, ddl(INPUTS["workbooks"]))
+
+
 def read_folder(spark: SparkSession, folder: str, layout: str | None = None) -> DataFrame:
-    """The .xlsx files below ``folder`` as uploads.
+    """Every .xlsx file below ``folder`` as an upload.
 
     Unless ``layout`` is given, a file's layout is the last one named in its path, as in
     ``east_timesheets/NJ1 2024-01-08.xlsx``. Its week is the last date in its path, and it was received when
-    it was last modified. Its ``upload_id`` stays the same for as long as the file does. Spark passes
-    over files of no bytes.
+    it was last modified. Its ``upload_id`` stays the same for as long as the file does.
+
+    Tasks list the folders, a level at a time. Spark's own file source would pass over empty files and over names
+    that start with ``_`` or ``.``, and a file that is passed over is a site that is not billed.
     """
+    tasks, levels = task_count(spark), []
+    folders = spark.sql(f"SELECT {text(absolute(spark, folder))} AS path")
+    while not folders.isEmpty():
+        listed = folders.repartition(tasks, "path").select("path")
+        schema = "path string, is_folder boolean, length bigint, modified_ms bigint"
+        levels.append(materialize(listed.mapInArrow(_list_folders, schema)))
+        folders = levels[-1].where("is_folder")
     named_layout = f"regexp_extract(path, '.*({'|'.join(SHEET_LAYOUTS)})')"
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]")
-    return files.load(folder).selectExpr(
-        "xxhash64(path, modificationTime, length) AS upload_id",
-        "path AS file_name",
-        f"{named_layout if layout is None else text(layout)} AS layout",
-        "try_cast(regexp_extract(path, '.*([0-9]{4}-[0-9]{2}-[0-9]{2})') AS date) AS week_start",
-        "TIMESTAMP_NTZ'1970-01-01' + make_dt_interval(0, 0, 0, unix_millis(modificationTime) * 0.001) AS received_at",
-        "content",
+    return _with_content(
+        union_all(levels)
+        .where("NOT is_folder AND endswith(lower(path), '.xlsx')")
+        .repartition(tasks, "path")
+        .selectExpr(
+            "xxhash64(path, modified_ms, length) AS upload_id",
+            "path AS file_name",
+            f"{named_layout if layout is None else text(layout)} AS layout",
+            "try_cast(regexp_extract(path, '.*([0-9]{4}-[0-9]{2}-[0-9]{2})') AS date) AS week_start",
+            "TIMESTAMP_NTZ'1970-01-01' + make_dt_interval(0, 0, 0, modified_ms * 0.001) AS received_at",
+            "path",
+        )
+    )
+
+
+def read_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Freely named files, given by layout, as uploads from one folder that belong to no particular week."""
+    listed = ", ".join(
+        f"({number}L, {text(layout)}, {text(absolute(spark, path))})"
+        for number, (layout, path) in enumerate(paths.items(), 1)
     )
+    return _with_content(
+        spark.sql(f"VALUES {listed} AS files(upload_id, layout, path)").selectExpr(
+            "*",
+            "concat(layout, ': ', substring_index(path, '/', -1)) AS file_name",
+            "DATE'1970-01-01' AS week_start",
+            "TIMESTAMP_NTZ'1970-01-01' AS received_at",
+        )
+    )
+
+
+def _cell_key(column: int, headers: Mapping[int, str], leftmost: Mapping[str, int]) -> str:
+    """A repeated header belongs to its leftmost column. Any other column goes by its number."""
+    if leftmost.get(headers.get(column)) == column:
+        return headers[column]
+    key = f"Column {column}"
+    while key in leftmost:
+        key += "'"
+    return key
 
 
 def unpack_sheets(uploads: DataFrame, with_rows: Collection[str]) -> DataFrame:
-    """Unpack every upload's first sheet. Each upload is streamed by one task, and many go side by side.
+    """Unpack every upload's first sheet, in the task that reads it, so that no workbook is shuffled.
 
-    Every upload gives one summary row with a null ``sheet_row``; its ``headers`` and ``data_rows`` are null
-    if the file is damaged. Uploads of the layouts in ``with_rows`` also give each data row's ``cells`` by
-    header. A repeated header belongs to its leftmost column, and a column without one goes by its number.
+    Every upload gives one summary row with a null ``sheet_row``. Its ``headers`` run from left to right, each with
+    the ``key`` of its cells; they and ``data_rows`` are null if the file is damaged. Uploads of the layouts in
+    ``with_rows`` also give each data row's ``cells`` by key, from left to right.
     """
-    read_first_sheet, damage = xlsx.read_first_sheet, xlsx.DAMAGE
+    read_first_sheet = xlsx.read_first_sheet
     cell = pa.struct([("text", pa.string()), ("kind", pa.string())])
+    heading = pa.struct([("header", pa.string()), ("key", pa.string())])
     added = {
         "sheet_row": ("int", pa.int32()),
         "cells": (CELLS, pa.map_(pa.string(), cell)),
-        "headers": ("array<string>", pa.list_(pa.string())),
+        "headers": ("array<struct<header:string,key:string>>", pa.list_(heading)),
         "data_rows": ("bigint", pa.int64()),
     }
 
     def unpack(content: bytes, wanted: bool) -> Iterator[tuple]:
-        headers: dict[int, str] = {}
-        data_rows = 0
+        headers, leftmost, data_rows = {}, {}, 0
         try:
             for row_number, cells in read_first_sheet(content):
                 if row_number == 1:
-                    leftmost = {header: column for column, (header, _) in sorted(cells.items(), reverse=True)}
-                    headers = {column: header for header, column in leftmost.items()}
+                    headers = {column: header for column, (header, _) in sorted(cells.items())}
+                    leftmost = {header: column for column, header in reversed(headers.items())}
                     continue
                 data_rows += 1
                 if wanted:
-                    by_header = {f"Column {column}": cells[column] for column in cells.keys() - headers.keys()}
-                    by_header.update((header, cells.get(column)) for column, header in headers.items())
-                    yield row_number, list(by_header.items()), None, None
-        except damage:
+                    keyed = [(_cell_key(at, headers, leftmost), cells.get(at)) for at in sorted(headers | cells)]
+                    yield row_number, keyed, None, None
+        except MemoryError:
+            raise
+        except Exception:
+            # Each decoder has errors of its own, and none of them may stop the other files.
             yield None, None, None, None
         else:
-            yield None, None, list(headers.values()), data_rows
+            yield None, None, [(headers[at], _cell_key(at, headers, leftmost)) for at in headers], data_rows
 
     def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

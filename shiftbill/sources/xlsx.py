@@ -9,7 +9,6 @@ import posixpath
 import re
 import sys
 import zipfile
-import zlib
 from collections.abc import Iterable, Iterator
 from decimal import Decimal
 from itertools import chain, islice, product
@@ -28,11 +27,7 @@ MAX_COLUMNS = 16_384
 TEXT, NUMBER, ERROR = "text", "number", "error"
 Cell = tuple[str, str]
 
-# What a damaged archive, or damaged XML inside it, makes the standard library raise.
-DAMAGE = (
-    *(zipfile.BadZipFile, zlib.error, ElementTree.ParseError),
-    *(EOFError, OSError, LookupError, ValueError, ArithmeticError, RuntimeError),
-)
+_BUFFERED_CHARACTERS = 1 << 25
 
 _ESCAPED = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
@@ -127,7 +122,7 @@ def _column_number(address: str) -> int:
 def read_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, Cell]]]:
     """Each row that is not blank: its number, and its cells as (text, kind) by column, both counted from 1.
 
-    Raises one of ``DAMAGE`` if the content is no complete workbook, possibly after some rows.
+    If the content is no complete workbook, this raises whatever its decoders do, possibly after some rows.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         (book,) = _links(archive, "", "officeDocument").values()
@@ -173,13 +168,16 @@ def _sheet_xml(rows: Iterable[str]) -> Iterator[str]:
 
 def write_workbook(target: BinaryIO, rows: Iterator[str]) -> None:
     """Stream a single-sheet workbook. Each row is the XML of equally many cells, without their addresses."""
-    # Only a long sheet can need the 64-bit archive format, which some older programs do not open.
-    short_sheet = 50_000
-    first_rows = list(islice(rows, short_sheet + 1))
+    # The archive format is fixed before the sheet is written. Some older programs do not open the 64-bit one, so
+    # it is left out if the whole sheet fits a buffer and is thus known to be small.
+    sheet_xml, buffered, size = _sheet_xml(rows), [], 0
+    while size <= _BUFFERED_CHARACTERS and (piece := next(sheet_xml, None)):
+        buffered.append(piece)
+        size += len(piece)
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, xml in _FIXED_PARTS.items():
             with archive.open(name, "w") as part:
                 part.write(f"{_DECLARATION}{xml}".encode())
-        sheet = archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=len(first_rows) > short_sheet)
+        sheet = archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=size > _BUFFERED_CHARACTERS)
         with io.TextIOWrapper(sheet, encoding="utf-8", newline="") as text:
-            text.writelines(_sheet_xml(chain(first_rows, rows)))
+            text.writelines(chain(buffered, sheet_xml))

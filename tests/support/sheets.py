@@ -165,3 +165,11 @@ def judge_uploads(uploads):
 
 def accepted_rows(judged, *layouts):
     return [row for one in judged if one["status"] == "accepted" and one["layout"] in layouts for row in one["rows"]]
+
+
+def corrupt_lzma_workbook():
+    """A made-up file whose first part is packed with LZMA and then deliberately damaged."""
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_LZMA) as archive:
+        archive.writestr("_rels/.rels", str(list(range(200))))
+    return packed.getvalue()[:52] + b"\xff" * 20 + packed.getvalue()[72:]

@@ -124,7 +124,7 @@ def test_unreadable_cells_are_listed_or_stop_a_strict_run(spark, books, tmp_path
     assert values(bill_workbooks(west, "west", str(tmp_path)), "payable") == [208] * 3
     assert values(last_run(spark, f"{tmp_path}/west_unreadable_cells"), "raw_text") == ["soon"]
     assert values(last_run(spark, f"{tmp_path}/west_refused_uploads"), "status") == ["unreadable"]
-    assert values(last_run(spark, f"{tmp_path}/west_dropped_rows"), "sheet_row") == [3]
+    assert values(last_run(spark, f"{tmp_path}/west_dropped_rows"), "sheet_row", "reason") == [(3, "unreadable_date")]
 
 
 def test_a_sheet_that_is_one_row_too_long_is_refused_by_name(spark, tmp_path):

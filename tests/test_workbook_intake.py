@@ -13,7 +13,15 @@ from shiftbill.sources.headers import SHEET_LAYOUTS
 from shiftbill.sources.intake import Intake, layouts_of
 from shiftbill.sources.landing import Landing
 from shiftbill.sources.uploads import read_folder
-from tests.support.sheets import accepted_rows, judge_uploads, row_xml, upload, workbook, workbook_from_xml
+from tests.support.sheets import (
+    accepted_rows,
+    corrupt_lzma_workbook,
+    judge_uploads,
+    row_xml,
+    upload,
+    workbook,
+    workbook_from_xml,
+)
 from tests.support.tables import MONDAY, assert_same_rows, values
 
 RATE_HEADERS = list(SHEET_LAYOUTS["rounded_rates"].required.values())
@@ -185,3 +193,16 @@ def test_a_folder_of_files_is_read_as_uploads(spark, tmp_path):
         ("rounded_timesheets", MONDAY, datetime(1970, 1, 2, 0, 0, 0, 500_000))
     ]
     assert values(Intake(uploads).rows("timesheets"), "building", "weekly_total") == [("TX1", 40)]
+
+
+def test_every_file_in_a_folder_gets_a_verdict(spark, tmp_path):
+    sound = upload("rounded_timesheets", HOURS)["content"]
+    for name, content in {"a": sound, ".old/_b": sound, "c": b"", "d": corrupt_lzma_workbook()}.items():
+        file = tmp_path / "in" / f"{name} 2024-01-08.xlsx"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+    (tmp_path / "in" / "nothing here").mkdir()
+
+    verdicts = loading.check_uploads(read_folder(spark, f"{tmp_path}/in", "rounded_timesheets"), f"{tmp_path}/out")
+    assert values(verdicts.orderBy("file_name"), "status") == ["accepted", "accepted", "unreadable", "unreadable"]
+    assert last_run(spark, f"{tmp_path}/out/refused_uploads").count() == 2
