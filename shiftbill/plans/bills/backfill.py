@@ -7,6 +7,7 @@ run skips the weeks recorded there and replaces any other, so whatever a stopped
 from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from shiftbill.plans.bills.weekly import bill_path, write_bill
 from shiftbill.plans.books import BILL_TYPES, Books
 from shiftbill.schemas import ddl
 from shiftbill.session import concurrently, scratch_folder
-from shiftbill.sources.batches import AppendTable, distinct_values
+from shiftbill.sources.batches import AppendTable, finished_batches, next_batch, write_batch
+from shiftbill.sources.paths import glob
 
 
 def finished_weeks(spark: SparkSession, output_dir: str, bill_type: str) -> AppendTable:
@@ -27,6 +29,29 @@ def finished_weeks(spark: SparkSession, output_dir: str, bill_type: str) -> Appe
     return AppendTable(spark, f"{output_dir}/finished_weeks/{bill_type}", {"week_start": "date", "run_no": "int"})
 
 
+def _run_number(spark: SparkSession, output_dir: str, recorded: Sequence[int]) -> int:
+    """The very first run counts even if it publishes nothing. Later ones count only if they do."""
+    marker = f"{output_dir}/first_run"
+    if recorded or next_batch(spark, marker):
+        return 1 + max(recorded, default=1)
+    write_batch(spark.sql("SELECT current_timestamp() AS started_at"), marker)
+    return 1
+
+
+def _landed_hours(books: Books, output_dir: str, bill_type: str, done: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The unfinished weeks' hours as a table by week, and its weeks. Restarts use it until the input changes."""
+    spark, hours = books.spark, books.hours(bill_type)
+    path = f"{output_dir}/landed_hours/{bill_type}-{books.hours_version(bill_type)}"
+    unfinished = hours.where(~F.col("week_start").isin(done)).hint("rebalance", "week_start")
+    folder = finished_batches(spark, path).get(0)
+    if folder is None:
+        if done and unfinished.isEmpty():
+            return unfinished, []
+        folder = write_batch(unfinished, path, partition_by=["week_start"])
+    weeks = {partition.rpartition("=")[2] for partition in glob(spark, folder, "week_start=*")}
+    return spark.read.schema(hours.schema).parquet(folder), sorted(weeks.difference(done))
+
+
 def backfill(
     books: Books,
     output_dir: str,
@@ -37,27 +62,25 @@ def backfill(
 ) -> None:
     """Publish the weeks starting from ``first_week`` to ``last_week`` that are not published yet.
 
-    Progress is recorded after every ``weeks_per_step`` weeks, which is the most that a stop can undo.
+    The input is read once, into ``landed_hours``. Each step then reads, prices, publishes and records
+    ``weeks_per_step`` weeks of those, which is the most that a stop can undo.
     """
     spark = books.spark
     books.inputs(*bill_types)
-    lines = {bill_type: books.lines(bill_type) for bill_type in bill_types}
     records = {bill_type: finished_weeks(spark, output_dir, bill_type) for bill_type in BILL_TYPES}
     recorded = union_all(record.read().selectExpr(f"'{name}' AS bill_type", "*") for name, record in records.items())
     finished = recorded.selectExpr("bill_type", "string(week_start) AS week", "run_no").collect()
-    run_no = 1 + max((entry.run_no for entry in finished), default=0)
-    week = F.col("week_start")
+    run_no = _run_number(spark, output_dir, [entry.run_no for entry in finished])
 
     def publish(bill_type: str) -> None:
         done = [entry.week for entry in finished if entry.bill_type == bill_type]
-        pending = week.between(first_week.isoformat(), last_week.isoformat()) & ~week.isin(done)
-        bill = assemble_bill(lines[bill_type].where(pending), books.layout(bill_type))
-        weeks = distinct_values(bill.where("row_type = 'total'"), "week_start")
-        for start in range(0, len(weeks), weeks_per_step):
-            step = weeks[start : start + weeks_per_step]
-            write_bill(bill.where(week.isin(step)), output_dir, bill_type)
-            entries = f"SELECT date(col) AS week_start, {run_no} AS run_no FROM explode({text_array(step)})"
-            records[bill_type].append(spark.sql(entries))
+        hours, unfinished = _landed_hours(books, output_dir, bill_type, done)
+        weeks = [week for week in unfinished if first_week.isoformat() <= week <= last_week.isoformat()]
+        for step in batched(weeks, weeks_per_step):
+            entries = spark.sql(f"SELECT date(col) AS week_start, {run_no} AS run_no FROM explode({text_array(step)})")
+            lines = books.price(bill_type, hours.where(F.col("week_start").isin(*step)), books.card(bill_type))
+            write_bill(assemble_bill(lines, books.layout(bill_type)), output_dir, bill_type, entries)
+            records[bill_type].append(entries)
 
     concurrently(spark, *(partial(publish, bill_type) for bill_type in bill_types))
 

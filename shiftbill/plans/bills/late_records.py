@@ -7,7 +7,7 @@ from shiftbill.frames import materialize
 from shiftbill.functions.dates import is_late
 from shiftbill.functions.numbers import HOURS, MONEY, OVERTIME_RATE, RATE, RATIO, as_hours, total_money
 from shiftbill.functions.sql import named
-from shiftbill.operators.hours import HOUR_TOTALS, weekly_hours
+from shiftbill.operators.hours import HOUR_TOTALS, drop_zero_weeks, pivot_days, split_pivoted_weeks, weekly_hours
 from shiftbill.operators.pricing import west_lines
 from shiftbill.operators.records import WORKER_KEY, WORKER_WEEK
 from shiftbill.plans.books import Books
@@ -17,6 +17,7 @@ from shiftbill.session import concurrently, scratch_folder
 from shiftbill.sources.batches import AppendTable, KeyedTable, distinct_values
 
 _IS_LATE = is_late("received_at", "week_start")
+_HOURS = (*WORKER_WEEK, *DAY_COLUMNS, *HOUR_TOTALS)
 _HOUR_CHANGES = dict(zip(("hours_change", "reg_change", "ot_change"), HOUR_TOTALS, strict=True))
 
 _WORKER_WEEK = {"week_start": "date", **typed("string", *WORKER_KEY)}
@@ -81,7 +82,9 @@ def publish_first_bill(books: Books, output_dir: str) -> None:
 
 
 def merge_late_records(books: Books, output_dir: str) -> None:
-    """Bill the worker-weeks that have a late record again; ``books`` must hold all records of those weeks.
+    """Bill again every worker-week whose hours differ from those billed; ``books`` must hold all its records.
+
+    That takes in late records, and also those that were on time but came after an earlier run.
 
     The adjustments are written first and count only once the lines have followed, so a run that stops
     between the two is simply repeated. Merging the same records again finds nothing to change.
@@ -90,8 +93,10 @@ def merge_late_records(books: Books, output_dir: str) -> None:
     table, adjustments = billed_lines(spark, output_dir), _adjustments(spark, output_dir)
     batch = table.next_batch()
 
-    touched = materialize(books.records.where(_IS_LATE).selectExpr(*WORKER_WEEK).distinct())
-    revised_hours = books.hours("west").join(touched, list(WORKER_WEEK), "semi")
+    worked = materialize(split_pivoted_weeks(pivot_days(books.records, books.policy), books.policy).select(*_HOURS))
+    standing = table.read().where(F.col("week_start").isin(distinct_values(worked, "week_start")))
+    touched = materialize(worked.join(standing, list(_HOURS), "anti"))
+    revised_hours = drop_zero_weeks(touched)
     billed, revised = concurrently(
         spark,
         lambda: materialize(table.matching(touched, WORKER_WEEK)),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftbill.plans.books import Books
+from shiftbill.plans.books import BILL_TYPES, Books
 from shiftbill.session import scratch_folder
 from shiftbill.sources.tables import replace_weeks
 
@@ -12,7 +12,7 @@ BY_TYPE_AND_WEEK = ("bill_type", "week_start")
 def publish_ledger(books: Books, output_dir: str) -> DataFrame:
     """Write ``ledger`` by bill type and week, replacing only the weeks in ``books``, and return it."""
     lines = books.ledger().hint("rebalance", *BY_TYPE_AND_WEEK)
-    return replace_weeks(lines, f"{output_dir}/ledger", BY_TYPE_AND_WEEK)
+    return replace_weeks(lines, f"{output_dir}/ledger", books.weeks(*BILL_TYPES), BY_TYPE_AND_WEEK)
 
 
 def billing_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,8 @@ def publish_second_tier_bill(
     books.inputs("west")
     hours = split_second_tier(books.hours("west"), books.policy, exact_number("after_hours", after_hours, 6))
     lines = price_second_tier(join_rates_by_id(hours, books.card("west")), exact_number("factor", factor, 1))
-    return write_bill(assemble_bill(lines, second_tier_layout(books.policy)), output_dir, "west_second_tier")
+    bill = assemble_bill(lines, second_tier_layout(books.policy))
+    return write_bill(bill, output_dir, "west_second_tier", books.weeks("west"))
 
 
 def west_second_tier_overtime_bill(spark: SparkSession, data_dir: str) -> DataFrame:

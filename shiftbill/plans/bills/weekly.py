@@ -16,15 +16,15 @@ def bill_path(output_dir: str, bill_type: str) -> str:
     return f"{output_dir}/{bill_type}_bill"
 
 
-def write_bill(bill: DataFrame, output_dir: str, bill_type: str) -> DataFrame:
-    """Replace the bill's weeks in the published table and return that table."""
-    return replace_weeks(bill, bill_path(output_dir, bill_type), order_by=["line_no"])
+def write_bill(bill: DataFrame, output_dir: str, bill_type: str, weeks: DataFrame) -> DataFrame:
+    """Replace these ``weeks`` of the published table by the bill, and return that table."""
+    return replace_weeks(bill, bill_path(output_dir, bill_type), weeks, order_by=["line_no"])
 
 
 def publish_bill(books: Books, bill_type: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Bill every week in ``books`` and return the published table.
 
-    Below ``output_dir`` this writes ``<bill_type>_bill`` by week, replacing the weeks it bills, the run's
+    Below ``output_dir`` this writes ``<bill_type>_bill`` by week, replacing the weeks of its input, the run's
     ``<bill_type>_unreadable_values`` and, for West, its ``west_dropped_records``. An unreadable date drops
     its record and an unreadable number is null, unless the run is ``strict``: then nothing is written.
     """
@@ -40,9 +40,10 @@ def publish_bill(books: Books, bill_type: str, output_dir: str, strict: bool = F
             checked["west_attendance"] = record_run(books.dropped_records, f"{output_dir}/west_dropped_records")
         write_batch(find_unreadable_values(checked), f"{output_dir}/{bill_type}_unreadable_values")
 
-    return concurrently(
-        books.spark, lambda: write_bill(assemble_bill(lines, layout), output_dir, bill_type), set_aside
-    )[0]
+    def publish() -> DataFrame:
+        return write_bill(assemble_bill(lines, layout), output_dir, bill_type, books.weeks(bill_type))
+
+    return concurrently(books.spark, publish, set_aside)[0]
 
 
 def run_bill(

@@ -1,16 +1,19 @@
 """The inputs of a run, and the frames that most jobs start from."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbill.frames import broadcast_if_small, union_all
 from shiftbill.functions.sql import columns
 from shiftbill.operators import cards, hours, ledger, pricing, records, report
 from shiftbill.policy import STANDARD, OvertimePolicy
 from shiftbill.schemas import INPUTS, conform
 from shiftbill.session import concurrently
-from shiftbill.sources.tables import read_input
+from shiftbill.sources.paths import stamp
+from shiftbill.sources.tables import read_input, table_path
 
 BILL_TYPES = ("west", "east", "rounded")
 TIMESHEET_BILLS = ("east", "rounded")
@@ -46,6 +49,7 @@ class Books:
         self.spark, self.data_dir, self.policy = spark, data_dir, policy
         self.east_building, self.legacy_floats = east_building, legacy_floats
         self._tables = {name: conform(table, name) for name, table in tables.items()}
+        self._given = set(tables)
 
     def using(self, **tables: DataFrame) -> "Books":
         """These books with some inputs replaced."""
@@ -79,6 +83,25 @@ class Books:
         """The West clock records that cannot be billed, with the reason."""
         return records.dropped_records(*self.tables(*_HOURS_INPUTS["west"]).values())
 
+    def weeks(self, *bill_types: str) -> DataFrame:
+        """``bill_type`` and ``week_start`` of every row of hours that came in, whether or not it gets billed."""
+
+        def dated(bill_type: str) -> DataFrame:
+            rows = self.table(_HOURS_INPUTS[bill_type][0])
+            return records.with_work_date(rows, self.policy) if bill_type == "west" else rows
+
+        return union_all(dated(bill).selectExpr(f"'{bill}' AS bill_type", "week_start") for bill in bill_types)
+
+    def hours_version(self, bill_type: str) -> str:
+        """A name that stays the same while the files behind a bill's hours and the policy do.
+
+        Nothing is known about an input that was given as a DataFrame, so then the name is new every time.
+        """
+        if self._given.intersection(_HOURS_INPUTS[bill_type]):
+            return uuid.uuid4().hex
+        stamps = [stamp(self.spark, table_path(self.data_dir, name)) for name in _HOURS_INPUTS[bill_type]]
+        return uuid.uuid5(uuid.NAMESPACE_URL, repr((stamps, self.policy))).hex
+
     def hours(self, bill_type: str) -> DataFrame:
         """A bill's weekly hours, split by its own overtime rule."""
         if bill_type == "west":

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftbill.operators import hours
 from shiftbill.operators.records import WORKER_KEY
 from shiftbill.plans.bills.ledger import BY_TYPE_AND_WEEK
-from shiftbill.plans.books import Books
+from shiftbill.plans.books import BILL_TYPES, Books
 from shiftbill.session import concurrently, scratch_folder
 from shiftbill.sources.batches import record_run
 from shiftbill.sources.tables import replace_weeks
@@ -25,7 +25,7 @@ def publish_clean_records(books: Books, output_dir: str) -> DataFrame:
     """Write ``west_clean_records`` by week, quarantine the others, and return the clean table."""
     return concurrently(
         books.spark,
-        lambda: replace_weeks(books.records, f"{output_dir}/west_clean_records"),
+        lambda: replace_weeks(books.records, f"{output_dir}/west_clean_records", books.weeks("west")),
         lambda: quarantine_dropped_records(books, output_dir),
     )[0]
 
@@ -55,7 +55,7 @@ def west_file_period_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_combined_hours(books: Books, output_dir: str) -> DataFrame:
     """Write ``weekly_hours`` by bill type and week, and return it."""
     rows = books.combined_hours().hint("rebalance", *BY_TYPE_AND_WEEK)
-    return replace_weeks(rows, f"{output_dir}/weekly_hours", BY_TYPE_AND_WEEK)
+    return replace_weeks(rows, f"{output_dir}/weekly_hours", books.weeks(*BILL_TYPES), BY_TYPE_AND_WEEK)
 
 
 def combined_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:

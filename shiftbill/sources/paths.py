@@ -24,3 +24,9 @@ def absolute(spark: SparkSession, path: str) -> str:
     """
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString().removeprefix("file:")
+
+
+def stamp(spark: SparkSession, path: str) -> int | None:
+    """A number that changes whenever a file at or below ``path`` is added, removed or written. None is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

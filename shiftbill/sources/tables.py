@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftbill.functions.sql import quoted
 from shiftbill.schemas import conform
+from shiftbill.sources.paths import glob
 
 
 def table_path(folder: str, name: str) -> str:
@@ -18,17 +19,35 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(folder, name)), name)
 
 
+def _files_by_partition(covered: DataFrame, path: str, partition_by: Sequence[str]) -> dict[str, list[str]]:
+    spark = covered.sparkSession
+    if not glob(spark, path, f"{partition_by[0]}=*"):
+        return {}
+    steps = ", ".join(f"concat('{column}=', {column})" for column in partition_by)
+    partitions = covered.dropna(subset=list(partition_by)).selectExpr(f"concat_ws('/', {steps})").distinct().collect()
+    return {f"{path}/{name}": glob(spark, f"{path}/{name}", "part-*") for (name,) in partitions}
+
+
 def replace_weeks(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = ("week_start",), order_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    covered: DataFrame,
+    partition_by: Sequence[str] = ("week_start",),
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write ``rows`` in place of the partitions they fall in, keep all others, and return the table.
+    """Write ``rows`` in place of the partitions that their run ``covered``, keep all others, and return the table.
 
-    Spark stages the new files and moves them into place only once every task has succeeded.
+    Spark stages the new files and moves them into place only once every task has succeeded. It passes over a
+    partition that gets no rows, such as a week taken back to 0, so that one is written again as an empty one.
     """
+    spark, before = rows.sparkSession, _files_by_partition(covered, path, partition_by)
     (
         rows.sortWithinPartitions(*partition_by, *order_by)
         .write.partitionBy(*partition_by)
         .option("partitionOverwriteMode", "dynamic")
         .parquet(path, mode="overwrite")
     )
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*map(quoted, rows.columns))
+    for partition, files in before.items():
+        if files and files == glob(spark, partition, "part-*"):
+            rows.drop(*partition_by).limit(0).write.parquet(partition, mode="overwrite")
+    return spark.read.schema(rows.schema).parquet(path).selectExpr(*map(quoted, rows.columns))

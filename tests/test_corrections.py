@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from shiftbill.plans.bills import backfill, late_records
+from shiftbill.plans.bills import backfill, late_records, ledger, weekly
 from shiftbill.plans.books import Books
 from shiftbill.plans.rates import changes
 from shiftbill.sources.batches import AppendTable, KeyedTable, last_run
@@ -112,3 +112,33 @@ def test_a_backdated_update_ends_the_version_before_it(spark, books, tmp_path):
     assert values(
         last_run(spark, f"{tmp_path}/unusable_rate_updates"), "update_id", "reason"
     ) == [(3, "no_effective_date")]
+
+
+def test_a_run_in_mid_week_does_not_lose_the_rest_of_the_week(spark, books, tmp_path):
+    def run(*records):
+        adjustments = late_records.rebill(books(west_attendance=records), str(tmp_path))
+        lines = late_records.billed_lines(spark, str(tmp_path)).read()
+        return sorted(values(adjustments, "employee_no", "hours_change")), sorted(values(lines, "weekly_total"))
+
+    assert run(*week(8)) == ([], [8])
+    for _ in range(2):
+        assert run(*week(8, 8, 8, 8, 8), *week(None, 8, employee_no="E2")) == ([("E1", 32), ("E2", 8)], [8, 40])
+
+
+@pytest.mark.parametrize(
+    "publish", [ledger.publish_ledger, lambda books, folder: weekly.publish_bill(books, "west", folder)]
+)
+def test_a_week_taken_back_to_zero_leaves_the_table_and_other_weeks_stay(books, tmp_path, publish):
+    publish(books(west_attendance=[*week(8), *week(8, start=MONDAYS[1])]), str(tmp_path))
+    table = publish(books(west_attendance=week((8, -8))), str(tmp_path))
+    assert set(values(table, "week_start")) == {MONDAYS[1]}
+
+
+def test_a_restart_reuses_the_landed_hours_and_counts_an_empty_first_run(spark, books, tmp_path):
+    west = books(west_attendance=[record for monday in MONDAYS[:2] for record in week(8, start=monday)])
+    backfill.backfill(west, str(tmp_path), ["west"], last_week=MONDAY - timedelta(1))
+    landed = sorted((tmp_path / "landed_hours").rglob("*.parquet"))
+
+    backfill.backfill(west, str(tmp_path), ["west"], weeks_per_step=1)
+    assert len(landed) == 2 and sorted((tmp_path / "landed_hours").rglob("*.parquet")) == landed
+    assert values(backfill.summarise_published(spark, str(tmp_path)), "hours", "run_no") == [(8, 2), (8, 2)]
