@@ -75,15 +75,15 @@ PREPARE_CARD = {"west": west_card, "east": east_card, "rounded": rounded_card}
 
 
 def fold_card(card: DataFrame, bill_type: str, *apart: str) -> DataFrame:
-    """Fold a key's rows into few, for jobs that only add lines up; ``lines`` counts the rows in each.
+    """Fold a key's rows into few, for jobs that only add lines up; ``card_rows`` counts the rows in each.
 
     A key with very many rows on both the card and the sheets would otherwise give a line for every pair.
     Unrounded amounts are linear in the rates, so rows that lack the same rates are folded by adding those up.
-    Rounded amounts are not, so that card folds only rows whose rates are equal. Departments stay apart, and
-    so do the values of the ``apart`` columns.
+    Rounded amounts are not, so that card folds only rows whose rates are equal. The values of the ``apart``
+    columns stay apart.
     """
-    group = (*MATCH_KEYS[bill_type], "department", *apart)
-    counted = named(lines="count(*)", rate_row="min(rate_row)")
+    group = (*MATCH_KEYS[bill_type], *apart)
+    counted = named(card_rows="count(*)", rate_row="min(rate_row)")
     if bill_type == "rounded":
         return card.groupBy(*group, "pay_rate", "ot_rate", "markup_rate", "bill_rate", "bill_ot_rate").agg(*counted)
     rates = ("pay_rate", "updated_pay_rate", *AGREED_RATES)
@@ -94,6 +94,12 @@ def fold_card(card: DataFrame, bill_type: str, *apart: str) -> DataFrame:
     return card.groupBy(*group, *named(_kind=kind)).agg(*counted, *named(**sums, ot_rate=ot_rate)).drop("_kind")
 
 
+def blanks_only(card: DataFrame, bill_type: str) -> DataFrame:
+    """The card with 0 for every rate that it has, for jobs that ask only which lines get no amount."""
+    rates = [column for column in CARD_COLUMNS[bill_type] if column.endswith("_rate")]
+    return card.withColumns(columns(**{rate: f"if({rate} IS NULL, {rate}, 0BD)" for rate in rates}))
+
+
 def summed_rates(card: DataFrame, *key: str) -> DataFrame:
     """Fold a card into exactly one row per key, for jobs that want no other amount than the one payable.
 

@@ -107,9 +107,9 @@ def period_totals(days: DataFrame, key: Sequence[str] = WORKER_WEEK) -> DataFram
 
 
 def pivot_days(
-    records: DataFrame, policy: OvertimePolicy = STANDARD, key: Sequence[str] = WORKER_WEEK
+    records: DataFrame, policy: OvertimePolicy = STANDARD, key: Sequence[str] = WORKER_WEEK, **more: str
 ) -> DataFrame:
-    """One row per key, which must include ``week_start``, with each day's hours in its own column.
+    """One row per key, which must include ``week_start``, with a column for each day and any ``more`` aggregates.
 
     The days also come as ``DAY_MILLIONTHS``. Spark computes the decimal ones only where they are used.
     """
@@ -118,7 +118,7 @@ def pivot_days(
     parts = columns(
         _day="datediff(work_date, week_start)", _millionths=f"coalesce({to_millionths('worked_hours')}, 0)"
     )
-    return records.withColumns(parts).groupBy(*key).agg(*named(**sums)).withColumns(columns(**days))
+    return records.withColumns(parts).groupBy(*key).agg(*named(**sums, **more)).withColumns(columns(**days))
 
 
 def split_pivoted_weeks(weeks: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from shiftbill.frames import union_all
 from shiftbill.functions.numbers import HOURS, MONEY, as_money
+from shiftbill.functions.sql import columns
 from shiftbill.operators.cards import MATCH_KEYS
 from shiftbill.operators.hours import HOUR_TOTALS
 from shiftbill.operators.ordered import number_by_position
@@ -23,7 +24,7 @@ _PRICING = {
 PRICED_LINE = {**_HOURS_ROW, **_PRICING}
 COMBINED_HOURS_COLUMNS = (*_HOURS_ROW, "name_key", *HOUR_TOTALS)
 LEDGER_COLUMNS = (*_HOURS_ROW, "match_no", *_PRICING)
-LINE_SUM_COLUMNS = (*(column for column in PRICED_LINE if column != "job_position"), "lines")
+LINE_SUM_COLUMNS = ("rate_row", "card_rows", "lines", *HOUR_TOTALS, "salary", "billed")
 
 NO_TEXT = "cast(NULL AS string)"
 _TIMESHEET_ROW = {"sheet_row": "source_row", "employee_no": NO_TEXT, "group_name": NO_TEXT}
@@ -46,7 +47,7 @@ def combine(parts: Mapping[str, DataFrame], wanted: Collection[str]) -> DataFram
 
 def with_line_counts(lines: DataFrame) -> DataFrame:
     """Let a report take single lines, such as a published ledger's, in place of sums of ``lines``."""
-    return lines if "lines" in lines.columns else lines.selectExpr("*", "1L AS lines")
+    return lines if "lines" in lines.columns else lines.selectExpr("*", "1L AS card_rows", "1L AS lines")
 
 
 def number_matches(card: DataFrame, bill_type: str) -> DataFrame:
@@ -55,3 +56,14 @@ def number_matches(card: DataFrame, bill_type: str) -> DataFrame:
     Numbering the card instead of the priced lines spares those, the far larger side, a shuffle.
     """
     return number_by_position(card, MATCH_KEYS[bill_type], "rate_row", "match_no")
+
+
+def first_matches(card: DataFrame, bill_type: str) -> DataFrame:
+    """Only the first card row of each key, with its ``match_no``."""
+    return number_matches(card, bill_type).where("match_no = 1")
+
+
+def later_matches(card: DataFrame, bill_type: str) -> DataFrame:
+    """Only the other rows. ``match_no`` is 2 for a key's second row and 3 for all after it."""
+    later = number_matches(card, bill_type).where("match_no > 1")
+    return later.withColumns(columns(match_no="least(match_no, 3)"))

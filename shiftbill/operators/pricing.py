@@ -13,7 +13,7 @@ from shiftbill.functions.names import name_key, name_key_from_parts
 from shiftbill.functions.numbers import as_hours, as_money, times
 from shiftbill.functions.overtime import capped
 from shiftbill.functions.sql import columns
-from shiftbill.operators.cards import CARD_COLUMNS, rates_for_building, summed_rates
+from shiftbill.operators.cards import CARD_COLUMNS, MATCH_KEYS, rates_for_building, summed_rates
 from shiftbill.operators.hours import HOUR_TOTALS, split_weekly_overtime
 from shiftbill.policy import STANDARD, OvertimePolicy
 from shiftbill.schemas import refuse_clashes
@@ -22,9 +22,6 @@ _ADDED_TO_ANY_LINE = ("line_no", "row_type", "name_key", "rate_row", "match_no",
 
 _BONUS = priced("bonus_rate", "bonus_ot_rate")
 
-# Hours that match no row of a folded card are still one line.
-_FOLDED_LINES = "coalesce(lines, 1)"
-
 
 def east_hours(timesheets: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:
     """East timesheet rows with their name key and overtime split. Each row has its own weekly limit."""
@@ -117,13 +114,35 @@ def rounded_lines(hours: DataFrame, card: DataFrame) -> DataFrame:
     return with_rounded_bill(with_salary(join_rates_by_name(hours, card)))
 
 
+def fold_hours(hours: DataFrame, bill_type: str, *apart: str) -> DataFrame:
+    """Add up a key's rows of hours into few, as ``fold_card`` does a card; ``hours_rows`` counts the rows in each.
+
+    Amounts are linear in hours of one sign, except for the rounding of a Rounded line. Its rates are whole cents,
+    so whole hours need no rounding, and only rows with different fractions of an hour stay apart.
+    """
+    parts = {"reg_part": "reg_hours % 1", "ot_part": "ot_hours % 1"} if bill_type == "rounded" else {}
+    group = (*dict.fromkeys((*MATCH_KEYS[bill_type], *apart)), *named(_sign="sign(weekly_total)", **parts))
+    sums = {total: as_hours(f"sum({total})") for total in HOUR_TOTALS}
+    return hours.groupBy(*group).agg(*named(hours_rows="count(*)", **sums))
+
+
 def weigh_folded_lines(lines: DataFrame, bill_type: str) -> DataFrame:
-    """Make every measure of lines priced from a folded card the sum over the ``lines`` that they stand for."""
-    sums = {hours: as_hours(times(hours, _FOLDED_LINES, places=6)) for hours in HOUR_TOTALS}
+    """Make every measure of ``hours_rows`` priced from a folded card the sum over the ``lines`` that they stand for.
+
+    Also adds ``ot_billed``, what the overtime hours cost at the billed rates.
+    """
+    # Hours that match no row of the card are still one line each.
+    card_rows = "coalesce(card_rows, 1)"
+    sums = {hours: as_hours(times(hours, card_rows, places=6)) for hours in HOUR_TOTALS}
     if bill_type == "rounded":
-        sums["salary"] = times("salary", _FOLDED_LINES, places=13)
-        sums["bill"] = times("bill", _FOLDED_LINES, places=2)
-    return lines.withColumns(columns(lines=_FOLDED_LINES, **sums))
+        parts = priced("bill_rate", "bill_ot_rate", "reg_part", "ot_part")
+        rounding = times(f"({to_cents(parts)} - {parts})", "hours_rows", places=8)
+        sums["salary"] = times("salary", card_rows, places=13)
+        sums["bill"] = times(to_cents(f"{priced('bill_rate', 'bill_ot_rate')} + {rounding}"), card_rows, places=2)
+        sums["ot_billed"] = as_money(times("ot_hours * bill_ot_rate", card_rows, places=8))
+    else:
+        sums["ot_billed"] = as_money("ot_hours * (bill_ot_rate + bonus_ot_rate)")
+    return lines.withColumns(columns(card_rows=card_rows, lines=f"{card_rows} * hours_rows", **sums))
 
 
 TIMESHEET_HOURS = {"east": east_hours, "rounded": rounded_hours}

@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from shiftbill.frames import materialize
 from shiftbill.functions.numbers import CENTS, HOURS, MONEY, total
 from shiftbill.functions.sql import columns, named, quoted
 from shiftbill.operators.hours import HOUR_TOTALS
@@ -155,6 +156,7 @@ def lead_columns(rows: DataFrame, first: Sequence[str]) -> DataFrame:
 
 def assemble_bill(lines: DataFrame, layout: BillLayout) -> DataFrame:
     """The finished bill of every period in ``lines``. ``line_no`` gives each period's rows their order."""
-    rows = drop_helper_columns(with_subtotals_and_total(lines, layout), layout, *layout.ties)
-    numbered = drop_helper_columns(number_lines(rows, layout), layout)
+    # The subtotals, the sort's sample and the sort itself all read the lines, which are priced only once.
+    priced = materialize(drop_helper_columns(lines, layout, *layout.ties))
+    numbered = drop_helper_columns(number_lines(with_subtotals_and_total(priced, layout), layout), layout)
     return lead_columns(numbered, (layout.period, *ROW_COLUMNS, *layout.shown))

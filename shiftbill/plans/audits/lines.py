@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftbill.functions.numbers import total_hours, total_money
 from shiftbill.functions.sql import columns, named
-from shiftbill.operators.ledger import with_line_counts
+from shiftbill.operators.cards import blanks_only
+from shiftbill.operators.ledger import later_matches, with_line_counts
+from shiftbill.operators.records import PERSON
 from shiftbill.operators.report import LAYOUTS
 from shiftbill.plans.books import TIMESHEET_BILLS, Books
 
@@ -34,7 +36,7 @@ def find_unpriced(lines: DataFrame) -> DataFrame:
 
 def unpriced_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workers whose hours are on a bill with no amount, and why."""
-    return find_unpriced(Books(spark, data_dir).line_sums())
+    return find_unpriced(Books(spark, data_dir).line_sums("week_start", "building", *PERSON, narrow=blanks_only))
 
 
 def find_double_billing(lines: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def find_double_billing(lines: DataFrame) -> DataFrame:
         .groupBy("bill_type", "week_start", "agency")
         .agg(
             *named(
-                affected_rows="count_if(match_no = 2)",
+                affected_rows="sum(if(match_no = 2, lines, 0))",
                 extra_lines="sum(lines)",
                 extra_hours=total_hours("weekly_total"),
                 extra_billed=total_money("billed"),
@@ -56,7 +58,8 @@ def find_double_billing(lines: DataFrame) -> DataFrame:
 
 def double_billed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours and money billed more than once because several card rows match one worker."""
-    return find_double_billing(Books(spark, data_dir).line_sums(matches_apart=2))
+    extra_lines = Books(spark, data_dir).line_sums("week_start", "agency", "match_no", narrow=later_matches)
+    return find_double_billing(extra_lines)
 
 
 def find_lines_outside_total(lines: DataFrame) -> DataFrame:
@@ -80,4 +83,5 @@ def find_lines_outside_total(lines: DataFrame) -> DataFrame:
 
 def lines_outside_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours and money that the timesheet bills list but leave out of their totals."""
-    return find_lines_outside_total(Books(spark, data_dir).line_sums(TIMESHEET_BILLS))
+    lines = Books(spark, data_dir).line_sums("week_start", "agency", "building", bill_types=TIMESHEET_BILLS)
+    return find_lines_outside_total(lines)

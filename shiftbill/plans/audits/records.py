@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftbill.frames import union_all
 from shiftbill.functions.dates import DAY_SECONDS, HOUR_SECONDS, clock_seconds
-from shiftbill.functions.numbers import total_hours, total_money
+from shiftbill.functions.numbers import from_millionths, to_millionths, total_hours, total_money
 from shiftbill.functions.sql import columns, named
 from shiftbill.operators import hours, records
 from shiftbill.operators.cards import SUMMED_PAYABLE
@@ -28,12 +28,11 @@ def reconcile_hours(books: Books) -> DataFrame:
     which in turn are priced, unpriced, or lost to negative days.
     """
     attendance, warehouse_codes, rates = books.inputs("west").values()
-    recorded = records.locate_records(attendance, warehouse_codes, books.policy).groupBy("week_start")
-    before_billing = {
-        "recorded_hours": "worked_hours",
-        "dropped_hours": f"if({records.IS_COMPLETE}, NULL, worked_hours)",
-    }
-    billed = join_summed_rates(books.hours("west"), rates).groupBy("week_start")
+    located = records.lowercase_names(records.locate_records(attendance, warehouse_codes, books.policy))
+    flagged = located.withColumns(columns(kept=records.IS_COMPLETE))
+    undated_too = f"sum({to_millionths('worked_hours')})"
+    weeks = hours.pivot_days(flagged, books.policy, (*WORKER_WEEK, "kept"), recorded=undated_too)
+    recorded = from_millionths("recorded")
     on_the_bill = {
         "kept_hours": "weekly_total",
         "multiplied_hours": "(lines - 1) * weekly_total",
@@ -42,12 +41,12 @@ def reconcile_hours(books: Books) -> DataFrame:
         "priced_hours": "priced_rows * (reg_hours + ot_hours)",
         "unpriced_hours": "(lines - priced_rows) * (reg_hours + ot_hours)",
     }
-    halves = union_all(
-        weeks.agg(*named(**{name: total_hours(value) for name, value in measures.items()}))
-        for weeks, measures in ((recorded, before_billing), (billed, on_the_bill))
-    )
-    return halves.groupBy("week_start").agg(
-        *named(**{name: total_hours(name) for name in (*before_billing, *on_the_bill)})
+    measures = {"recorded_hours": recorded, "dropped_hours": f"if(kept, NULL, {recorded})"}
+    measures |= {name: f"if(kept AND weekly_total != 0, {value}, NULL)" for name, value in on_the_bill.items()}
+    return (
+        join_summed_rates(hours.split_pivoted_weeks(weeks, books.policy), rates)
+        .groupBy("week_start")
+        .agg(*named(**{name: total_hours(value) for name, value in measures.items()}))
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftbill.functions.money import priced
 from shiftbill.functions.numbers import CENTS, money_difference, times, total, total_money
-from shiftbill.functions.sql import named
+from shiftbill.functions.sql import columns, named
 from shiftbill.operators.cards import fold_card
 from shiftbill.operators.pricing import rounded_lines, with_float_bill
 from shiftbill.plans.books import Books
@@ -26,9 +26,12 @@ def measure_drift(hours: DataFrame, card: DataFrame) -> DataFrame:
     before_cents = total_money(times(marked_up_salary, "lines", places=6))
     at_rounded_rates = total_money(times(priced("bill_rate", "bill_ot_rate"), "lines", places=8))
     billed = total(times("bill", "lines", places=2), CENTS)
+    # Every line is rounded by itself here, so only equal rows of hours can be folded.
+    equal_hours = hours.groupBy("week_start", "building", "name_key", "reg_hours", "ot_hours").count()
     return (
-        rounded_lines(hours, fold_card(card, "rounded"))
+        rounded_lines(equal_hours, fold_card(card, "rounded"))
         .where("bill IS NOT NULL")
+        .withColumns(columns(lines="count * card_rows"))
         .groupBy("week_start", "building")
         .agg(
             *named(

@@ -145,30 +145,43 @@ class Books:
     def ledger(self) -> DataFrame:
         """The lines of all bills, numbered by ``match_no`` where one hours row met several card rows."""
         self.inputs(*BILL_TYPES)
-        numbered = {bill: ledger.number_matches(self.card(bill), bill) for bill in BILL_TYPES}
-        lines = {bill: self.price(bill, self.hours(bill), card) for bill, card in numbered.items()}
-        return ledger.combine(lines, ledger.LEDGER_COLUMNS)
+
+        def lines(bill_type: str) -> DataFrame:
+            # Numbering joins the card to itself, after which Spark can no longer tell its size.
+            card = broadcast_if_small(ledger.number_matches(self.card(bill_type), bill_type))
+            return self.price(bill_type, self.hours(bill_type), card)
+
+        priced = concurrently(self.spark, *(partial(lines, bill) for bill in BILL_TYPES))
+        return ledger.combine(dict(zip(BILL_TYPES, priced, strict=True)), ledger.LEDGER_COLUMNS)
 
     def line_sums(
-        self, bill_types: Sequence[str] = BILL_TYPES, extra: Sequence[str] = (), matches_apart: int = 0
+        self,
+        *by: str,
+        bill_types: Sequence[str] = BILL_TYPES,
+        extra: Sequence[str] = (),
+        narrow: Callable[[DataFrame, str], DataFrame] = lambda card, bill_type: card,
     ) -> DataFrame:
-        """The ledger for reports that add it up: the lines of one hours row come as a few sums of ``lines``.
+        """The ledger for reports that add it up, as partial sums of ``lines``.
+
+        A key may have very many rows of hours and of rates. The card is folded before the join, and so are the
+        hours wherever that still leaves a key any number of card rows.
 
         Args:
+            by: The ledger columns that the report tells apart, besides ``bill_type``.
             bill_types: The bills to include.
-            extra: More card columns to keep, each summed over the lines.
-            matches_apart: Keep so many of an hours row's first lines single, with their ``match_no``. The
-                later ones all take the next number.
+            extra: More columns to keep: ``ot_billed``, or a rate, which is summed over the ``card_rows``.
+            narrow: A step that cuts each card down to what the report needs.
         """
         self.inputs(*bill_types)
-        apart = ["match_no"] if matches_apart else []
+        of_card = [column for column in by if column in ("department", "match_no")]
+        of_hours = [column for column in by if column not in of_card]
 
         def sums(bill_type: str) -> DataFrame:
-            card = self.card(bill_type)
-            if matches_apart:
-                numbered = ledger.number_matches(card, bill_type)
-                card = numbered.withColumns(columns(match_no=f"least(match_no, {matches_apart + 1})"))
-            lines = self.price(bill_type, self.hours(bill_type).drop("lines"), cards.fold_card(card, bill_type, *apart))
-            return pricing.weigh_folded_lines(lines, bill_type)
-
-        return ledger.combine({bill: sums(bill) for bill in bill_types}, (*ledger.LINE_SUM_COLUMNS, *apart, *extra))
+            card = cards.fold_card(narrow(self.card(bill_type), bill_type), bill_type, *of_card)
+            weekly = self.hours(bill_type).drop("card_rows").withColumns(columns(hours_rows="1L"))
+            if bill_type == "rounded" or "department" in by:
+                weekly = pricing.fold_hours(weekly, bill_type, *(name for name in of_hours if name in weekly.columns))
+            return pricing.weigh_folded_lines(self.price(bill_type, weekly, card), bill_type)
+
+        wanted = ("bill_type", *by, *ledger.LINE_SUM_COLUMNS, *extra)
+        return ledger.combine({bill: sums(bill) for bill in bill_types}, wanted)

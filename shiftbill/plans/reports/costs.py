@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftbill.functions.money import priced, to_cents
 from shiftbill.functions.numbers import CENTS, as_hours, money_difference, total, total_hours, total_money
 from shiftbill.functions.sql import ROWS_SO_FAR, columns, named, over
-from shiftbill.operators.ledger import with_line_counts
+from shiftbill.operators.ledger import first_matches, with_line_counts
 from shiftbill.operators.records import PERSON
 from shiftbill.plans.books import Books
 from shiftbill.policy import STANDARD, OvertimePolicy
@@ -44,7 +44,7 @@ def payable_by_agency(lines: DataFrame) -> DataFrame:
 
 def agency_weekly_payable(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is payable to each agency for each week over all three bills, with its trend and share."""
-    return payable_by_agency(Books(spark, data_dir).line_sums())
+    return payable_by_agency(Books(spark, data_dir).line_sums("week_start", "agency"))
 
 
 def roll_up_costs(lines: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def roll_up_costs(lines: DataFrame) -> DataFrame:
 
 def building_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labour cost and agency margin by department, building, bill type and company."""
-    return roll_up_costs(Books(spark, data_dir).line_sums())
+    return roll_up_costs(Books(spark, data_dir).line_sums("building", "department"))
 
 
 def accrue_by_month(lines: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def accrue_by_month(lines: DataFrame) -> DataFrame:
 
 def monthly_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly bills spread over calendar months for the books, without losing a cent."""
-    return accrue_by_month(Books(spark, data_dir).line_sums())
+    return accrue_by_month(Books(spark, data_dir).line_sums("week_start", "agency"))
 
 
 def accumulate_by_year(lines: DataFrame) -> DataFrame:
@@ -127,13 +127,13 @@ def accumulate_by_year(lines: DataFrame) -> DataFrame:
 
 def worker_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each worker's weekly and year-to-date hours, overtime and pay, at their first card row's rates."""
-    return accumulate_by_year(Books(spark, data_dir).line_sums(matches_apart=1))
+    return accumulate_by_year(Books(spark, data_dir).line_sums("week_start", *PERSON, "match_no", narrow=first_matches))
 
 
 def cost_at_updated_pay(lines: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:
     """Salaries as billed and at the ``updated_pay_rate`` that the lines must bring along, by department."""
-    # A sum of lines has the sum of their rates, which is to be paid for the hours of one of them.
-    one_line = (as_hours(f"{hours} / lines") for hours in ("reg_hours", "ot_hours"))
+    # A sum of lines has the sum of its card rows' rates, which is to be paid for the hours of one of those rows.
+    one_line = (as_hours(f"{hours} / card_rows") for hours in ("reg_hours", "ot_hours"))
     updated_salary = priced("updated_pay_rate", f"cast(updated_pay_rate * {policy.factor} AS decimal(17,7))", *one_line)
     return (
         with_line_counts(lines)
@@ -154,4 +154,54 @@ def cost_at_updated_pay(lines: DataFrame, policy: OvertimePolicy = STANDARD) ->
 
 def updated_rate_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What salaries would be at the updated base pay, which the bills display but never use."""
-    return cost_at_updated_pay(Books(spark, data_dir).line_sums(("west", "east"), ["updated_pay_rate"]))
+    books = Books(spark, data_dir)
+    lines = books.line_sums("agency", "department", bill_types=("west", "east"), extra=["updated_pay_rate"])
+    return cost_at_updated_pay(lines)
+
+
+def explain_changes(lines: DataFrame) -> DataFrame:
+    """Split each agency's change since the week before into workers who came, who left, and the others' costs.
+
+    The lines must bring ``ot_billed`` along. Each is entered under its own week and under the next, so that a
+    worker's two weeks meet in one aggregation.
+    """
+    agency_week = ("bill_type", "agency", "week_start")
+    both_weeks = (
+        lines.where("agency IS NOT NULL AND billed IS NOT NULL")
+        .withColumns(columns(now="explode(array(true, false))"))
+        .withColumns(columns(week_start="if(now, week_start, week_start + 7)"))
+        .groupBy(*agency_week, *PERSON)
+        .agg(
+            *named(
+                came="every(now)",
+                went="NOT any(now)",
+                earlier=total_money("if(now, NULL, billed)"),
+                later=total_money("if(now, billed, NULL)"),
+                overtime=total_money("if(now, ot_billed, -ot_billed)"),
+            )
+        )
+    )
+    regular = money_difference(f"({money_difference('later', 'earlier')})", "overtime")
+    return (
+        both_weeks.groupBy(*agency_week)
+        .agg(
+            *named(
+                previous_billed=total_money("earlier"),
+                billed=total_money("later"),
+                joined_workers="count_if(came)",
+                left_workers="count_if(went)",
+                joined_billed=total_money("if(came, later, NULL)"),
+                left_billed=total_money("if(went, earlier, NULL)"),
+                regular_change=total_money(f"if(came OR went, NULL, {regular})"),
+                overtime_change=total_money("if(came OR went, NULL, overtime)"),
+            )
+        )
+        .withColumns(columns(beyond_input="week_start + 7 > max(week_start) OVER (PARTITION BY bill_type)"))
+        .where("NOT beyond_input")
+        .drop("beyond_input")
+    )
+
+
+def bill_change_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each agency's bill differs from the week before: who came, who left, regular cost and overtime cost."""
+    return explain_changes(Books(spark, data_dir).line_sums("week_start", "agency", *PERSON, extra=["ot_billed"]))

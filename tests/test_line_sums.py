@@ -7,7 +7,7 @@ import pytest
 from shiftbill.frames import materialize
 from shiftbill.operators.cards import AGREED_RATES
 from shiftbill.operators.ledger import PRICED_LINE, combine
-from shiftbill.plans.audits.lines import find_double_billing, find_lines_outside_total, find_unpriced
+from shiftbill.plans.audits import lines
 from shiftbill.plans.books import Books
 from shiftbill.plans.reports import costs
 from tests.support.tables import assert_same_rows, week, write_inputs
@@ -22,7 +22,8 @@ def crowded(spark, tmp_path_factory):
         **dict.fromkeys(AGREED_RATES, (None, 1.000001)),
     }
     rates = [dict(zip(choices, combination, strict=True)) for combination in product(*choices.values())] * 2
-    sheets = [{"weekly_total": total, "agency": agency} for total in (42.333333, 0, None) for agency in ("Acme", None)]
+    totals = (42.333333, 45.333333, 2.333333, 7.5, 8.5, 8.5, 41.5, -7.5, -0.5, 0, None)
+    sheets = [{"weekly_total": total, "agency": agency} for total in totals for agency in ("Acme", None)]
     paid = product(("10.50", "10.505", "x"), ("0.13", "0.2", None), range(3))
     folder = write_inputs(
         tmp_path_factory.mktemp("crowded"),
@@ -37,28 +38,27 @@ def crowded(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def sums_and_ledger(crowded):
-    return materialize(crowded.line_sums(matches_apart=2)), materialize(crowded.ledger())
+def ledger(crowded):
+    return materialize(crowded.ledger())
 
 
 @pytest.mark.parametrize(
-    "report",
+    ("query", "report"),
     [
-        find_unpriced,
-        find_double_billing,
-        find_lines_outside_total,
-        costs.payable_by_agency,
-        costs.roll_up_costs,
-        costs.accrue_by_month,
-        costs.accumulate_by_year,
+        (lines.unpriced_hours, lines.find_unpriced),
+        (lines.double_billed_amounts, lines.find_double_billing),
+        (costs.agency_weekly_payable, costs.payable_by_agency),
+        (costs.building_cost_rollup, costs.roll_up_costs),
+        (costs.monthly_accrual, costs.accrue_by_month),
+        (costs.worker_year_to_date, costs.accumulate_by_year),
+        (lines.lines_outside_total, lambda rows: lines.find_lines_outside_total(rows.where("bill_type != 'west'"))),
     ],
 )
-def test_a_report_on_sums_equals_the_report_on_the_ledger(sums_and_ledger, report):
-    assert_same_rows(*map(report, sums_and_ledger))
+def test_a_report_on_sums_equals_the_report_on_the_ledger(spark, crowded, ledger, query, report):
+    assert_same_rows(query(spark, crowded.data_dir), report(ledger))
 
 
 def test_the_cost_at_updated_pay_equals_that_of_single_lines(crowded):
     bills = ("west", "east")
     single = combine({bill: crowded.lines(bill) for bill in bills}, (*PRICED_LINE, "updated_pay_rate"))
-    sums = crowded.line_sums(bills, ["updated_pay_rate"])
-    assert_same_rows(costs.cost_at_updated_pay(sums), costs.cost_at_updated_pay(single))
+    assert_same_rows(costs.updated_rate_cost(crowded.spark, crowded.data_dir), costs.cost_at_updated_pay(single))
