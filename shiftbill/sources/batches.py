@@ -7,12 +7,13 @@ nothing is ever deleted. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbill.frames import join_summary
+from shiftbill.frames import broadcast_if_small
 from shiftbill.functions.sql import columns
 from shiftbill.schemas import ddl
 from shiftbill.sources.paths import glob
@@ -25,9 +26,10 @@ def _attempts(spark: SparkSession, path: str, pattern: str) -> list[tuple[int, i
     return sorted((int(match[1]), int(match[2])) for match in found)
 
 
-def finished_batches(spark: SparkSession, path: str) -> dict[int, str]:
-    """The folder of each batch's last complete attempt."""
-    attempts = _attempts(spark, path, "batch=*/attempt=*/_SUCCESS")
+def finished_batches(spark: SparkSession, path: str, among: Iterable[int] | None = None) -> dict[int, str]:
+    """The folder of each batch's last complete attempt. Given the batches to look ``among``, no others are listed."""
+    wanted = ",".join(f"batch={batch}/attempt=*" for batch in (["*"] if among is None else among))
+    attempts = _attempts(spark, path, f"{{{wanted}}}/_SUCCESS") if wanted else []
     return {batch: f"{path}/batch={batch}/attempt={attempt}" for batch, attempt in attempts}
 
 
@@ -85,11 +87,8 @@ class AppendTable:
     def history(self, before: int | None = None, since: int = 0) -> DataFrame:
         """The rows of the batches from ``since`` up to but without ``before``, each with its ``batch``."""
         schema = {**self.schema, "batch": "bigint"}
-        folders = [
-            folder
-            for batch, folder in finished_batches(self.spark, self.path).items()
-            if batch >= since and (before is None or batch < before)
-        ]
+        finished = finished_batches(self.spark, self.path, None if before is None else range(since, before))
+        folders = [folder for batch, folder in finished.items() if batch >= since]
         if not folders:
             nulls = ", ".join(f"cast(NULL AS {data_type}) AS {name}" for name, data_type in schema.items())
             return self.spark.sql(f"SELECT {nulls} WHERE false")
@@ -106,7 +105,7 @@ class KeyedTable:
 
     Batches hold only the changes, and reading takes each key's latest. A filter on a partition column, which
     must be part of the key, skips the files of all other partitions. Before every ``snapshot_every``-th batch
-    the table is written out whole, so that reading never has to go back further than that.
+    the table is written out whole, so that neither reading nor listing has to go back further than that.
     """
 
     def __init__(
@@ -123,33 +122,43 @@ class KeyedTable:
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema, partition_by)
 
     def next_batch(self) -> int:
-        """The number that the next new batch takes."""
-        return self.changes.next_batch()
-
-    def read(self, before: int | None = None, lasting: str = "true") -> DataFrame:
+        """The number that the next new batch takes. Batches leave no gaps, so it is found by bisection."""
+        bound = 1
+        while self._has_batch(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, bound // 2, key=lambda batch: not self._has_batch(batch))
+
+    def read(
+        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda versions: versions
+    ) -> DataFrame:
         """The table as it is now, or as it was before a given batch.
 
-        ``lasting`` is a filter that reaches the files. Once true of a row, it must be of its later versions.
+        ``narrow`` drops rows before anything is shuffled. If it keeps a version, it must keep the later ones.
         """
-        taken = finished_batches(self._snapshots.spark, self._snapshots.path)
-        since = max((batch for batch in taken if before is None or batch <= before), default=0)
+        before = self.next_batch() if before is None else before
+        due = range(before - before % self.snapshot_every, 0, -self.snapshot_every)
+        since = next((at for at in due if finished_batches(self._snapshots.spark, self._snapshots.path, [at])), 0)
         versions = self.changes.history(before, since)
         if since:
             snapshot = self._snapshots.history(since + 1, since)
             versions = versions.unionByName(snapshot.withColumns(columns(batch="batch - 1", deleted="false")))
         return (
-            versions.where(lasting)
+            narrow(versions)
             .withColumns(columns(_latest=f"max(batch) OVER (PARTITION BY {', '.join(self.key)})"))
             .where("batch = _latest AND NOT deleted")
             .selectExpr(*self.schema)
         )
 
     def matching(self, rows: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
-        """The table's rows that equal one of ``rows`` in the ``on`` columns; only their partitions are read."""
-        table = self.read(before)
+        """The table's rows that equal one of ``rows`` in ``on``, some columns of the key.
+
+        Only their partitions are read, and while ``rows`` are few, no other row of the table is shuffled.
+        """
+        keys = broadcast_if_small(rows.select(*on))
+        table = self.read(before, lambda versions: versions.join(keys, list(on), "semi"))
         for column in self.changes.partition_by:
             table = table.where(F.col(column).isin(distinct_values(rows, column)))
-        return join_summary(table, rows.selectExpr(*on), on, "semi")
+        return table
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert ``rows``, in place of those with the same keys."""
@@ -166,8 +175,13 @@ class KeyedTable:
         )
         self._apply(differences.selectExpr("row.*", "deleted"), batch)
 
+    def _has_batch(self, batch: int) -> bool:
+        return bool(finished_batches(self.changes.spark, self.changes.path, [batch]))
+
     def _apply(self, changes: DataFrame, batch: int | None) -> None:
         batch = self.next_batch() if batch is None else batch
+        if batch and not self._has_batch(batch - 1):
+            raise ValueError(f"batch {batch} would leave a gap in {self.changes.path}")
         if batch and batch % self.snapshot_every == 0:
             self._snapshots.append(self.read(before=batch), batch)
         self.changes.append(changes, batch)

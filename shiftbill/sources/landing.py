@@ -5,9 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbill.frames import broadcast_if_small
 from shiftbill.session import concurrently
 from shiftbill.sources import intake
-from shiftbill.sources.batches import AppendTable
+from shiftbill.sources.batches import AppendTable, KeyedTable
 from shiftbill.sources.intake import TABLES, UPLOAD_KEY, Intake
 
 _PARTITIONS = {"attendance": (), "timesheets": ("week_start",), "rates": ("layout",)}
@@ -28,7 +29,7 @@ class Landing:
         self._tables = {
             name: AppendTable(spark, f"{folder}/{name}", TABLES[name], _PARTITIONS[name]) for name in tables
         }
-        self._verdicts = AppendTable(spark, f"{folder}/uploads", intake.VERDICT)
+        self._verdicts = KeyedTable(spark, f"{folder}/uploads", intake.VERDICT, UPLOAD_KEY)
         self.refused_uploads = AppendTable(spark, f"{folder}/refused_uploads", intake.REFUSED_UPLOAD)
         self.unreadable_cells = AppendTable(spark, f"{folder}/unreadable_cells", intake.UNREADABLE_CELL)
 
@@ -37,14 +38,15 @@ class Landing:
         batch = self._verdicts.next_batch() if batch is None else batch
         layouts = [layout for table in self._tables for layout in intake.layouts_of(table)]
         earlier = self._verdicts.read(before=batch)
-        fresh = Intake(uploads.join(earlier, UPLOAD_KEY, "anti"), layouts, earlier)
+        unseen = uploads.join(broadcast_if_small(earlier.select(*UPLOAD_KEY)), UPLOAD_KEY, "anti") if batch else uploads
+        fresh = Intake(unseen, layouts, earlier)
         contents = [
             *((table, fresh.rows(name)) for name, table in self._tables.items()),
             (self.refused_uploads, fresh.refused_uploads()),
             (self.unreadable_cells, fresh.unreadable_cells()),
         ]
         concurrently(self.spark, *(partial(table.append, rows, batch) for table, rows in contents))
-        self._verdicts.append(fresh.verdicts, batch)
+        self._verdicts.upsert(fresh.verdicts, batch)
 
     def uploads(self) -> DataFrame:
         """Every upload seen so far with its present ``status``."""

@@ -62,6 +62,7 @@ def start_overtime_alerts(books: Books, output_dir: str, trigger: Trigger = CATC
     ]
 
 
-def stream_overtime_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overtime_alerts(spark: SparkSession, data_dir: str, **streams: DataFrame) -> DataFrame:
     """The workers in overtime, with the date and the cause, after all corrections have streamed in."""
-    return alerts_table(spark, replay(start_overtime_alerts, spark, data_dir, "west_attendance")).read()
+    folder = replay(start_overtime_alerts, spark, data_dir, "west_attendance", **streams)
+    return alerts_table(spark, folder).read()

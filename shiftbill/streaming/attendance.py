@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftbill.frames import materialize
+from shiftbill.frames import broadcast_if_small, materialize
 from shiftbill.functions.dates import DAY_SECONDS, HOUR_SECONDS, clock_seconds, clock_time, is_late
 from shiftbill.functions.numbers import HOURS, from_millionths, to_millionths, total_hours
 from shiftbill.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, columns, named, over
@@ -44,9 +44,10 @@ def start_deduplication(books: Books, output_dir: str, trigger: Trigger = CATCH_
     ]
 
 
-def stream_attendance_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_attendance_dedup(spark: SparkSession, data_dir: str, **streams: DataFrame) -> DataFrame:
     """Each distinct clock record once, however often and however late a clock sent it again."""
-    return distinct_records(spark, replay(start_deduplication, spark, data_dir, "west_attendance"))
+    folder = replay(start_deduplication, spark, data_dir, "west_attendance", **streams)
+    return distinct_records(spark, folder)
 
 
 def daily_hours_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -86,9 +87,10 @@ def start_daily_hours(books: Books, output_dir: str, trigger: Trigger = CATCH_UP
     return [start_updating(days, daily_hours_table(books.spark, output_dir).upsert, output_dir, "daily_hours", trigger)]
 
 
-def stream_daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_hours(spark: SparkSession, data_dir: str, **streams: DataFrame) -> DataFrame:
     """Each building's daily hours, head count and late arrivals, kept current as records stream in."""
-    return daily_hours_table(spark, replay(start_daily_hours, spark, data_dir, "west_attendance")).read()
+    folder = replay(start_daily_hours, spark, data_dir, "west_attendance", **streams)
+    return daily_hours_table(spark, folder).read()
 
 
 def shifts_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -115,12 +117,15 @@ def _shifts_in_reach(table: KeyedTable, spans: DataFrame, batch: int, break_seco
     reach = spans.groupBy(*PERSON).agg(
         *named(reach_from=f"min(start) - {break_seconds}", reach_to=f"max(stop) + {break_seconds}")
     )
-    return (
-        table.read(batch, lasting=f"shift_end > {clock_time(str(earliest))}")
-        .withColumns(columns(start=clock_seconds("shift_start"), stop=clock_seconds("shift_end")))
-        .join(reach, list(PERSON))
-        .where("stop > reach_from AND start < reach_to")
-    )
+    in_reach = f"shift_end > {clock_time('reach_from')} AND shift_start < {clock_time('reach_to')}"
+
+    def of_these_people(versions: DataFrame) -> DataFrame:
+        # The first filter skips files. The join drops everybody else's shifts before they are shuffled.
+        recent = versions.where(f"shift_end > {clock_time(str(earliest))}")
+        return recent.join(broadcast_if_small(reach), list(PERSON)).where(in_reach)
+
+    seconds = columns(start=clock_seconds("shift_start"), stop=clock_seconds("shift_end"))
+    return table.read(batch, of_these_people).withColumns(seconds)
 
 
 def start_work_shifts(
@@ -142,6 +147,7 @@ def start_work_shifts(
     return [start_updating(spans, apply, output_dir, "work_shifts", trigger)]
 
 
-def stream_work_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_work_shifts(spark: SparkSession, data_dir: str, **streams: DataFrame) -> DataFrame:
     """Streaming clock records stitched into whole shifts across meal breaks and midnight."""
-    return shifts_table(spark, replay(start_work_shifts, spark, data_dir, "west_attendance")).read()
+    folder = replay(start_work_shifts, spark, data_dir, "west_attendance", **streams)
+    return shifts_table(spark, folder).read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftbill.frames import materialize
+from shiftbill.frames import materialize, union_all
 from shiftbill.functions.numbers import HOURS, total
 from shiftbill.functions.sql import named
 from shiftbill.operators import hours
@@ -14,6 +14,7 @@ from shiftbill.operators.records import WORKER_KEY, WORKER_WEEK
 from shiftbill.operators.report import WEST
 from shiftbill.plans.books import Books
 from shiftbill.schemas import typed
+from shiftbill.session import concurrently
 from shiftbill.sources.batches import KeyedTable
 from shiftbill.streaming.runtime import CATCH_UP, Trigger, replay, start_appending, start_updating
 
@@ -30,23 +31,28 @@ def agency_bill_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 def start_agency_bill(books: Books, output_dir: str, trigger: Trigger = CATCH_UP) -> list[StreamingQuery]:
     """Keep each agency's West subtotals current, and append dropped records to ``dropped_arrivals``.
 
-    The state is each worker-week's seven daily sums. A batch upserts the worker-weeks that it changed and
-    adds up their agency weeks again, removing any that has no line left.
+    The state is each worker-week's seven daily sums. A batch prices only the worker-weeks that it changed, as
+    they were and as they are, adds the difference to their agency weeks, and removes any that has no line left.
     """
     worker_weeks = KeyedTable(
         books.spark, f"{output_dir}/west_worker_weeks", _WORKER_HOURS, WORKER_WEEK, ["week_start"]
     )
     bill, card = agency_bill_table(books.spark, output_dir), fold_card(books.card("west"), "west")
-    sums = {measure: total(measure, data_type) for measure, data_type in WEST.measures.items()}
+    measures = {"lines": "bigint", **WEST.measures}
+    sums = {name: total(f"if(withdrawn, -{name}, {name})", data_type) for name, data_type in measures.items()}
 
     def apply(changed_weeks: DataFrame, batch: int) -> None:
-        changed = materialize(hours.split_pivoted_weeks(changed_weeks, books.policy).selectExpr(*_WORKER_HOURS))
-        worker_weeks.upsert(changed, batch)
-        touched = changed.selectExpr(*_AGENCY_WEEK).distinct()
-        weekly = hours.drop_zero_weeks(worker_weeks.matching(touched, _AGENCY_WEEK))
-        lines = weigh_folded_lines(west_lines(weekly, card), "west")
-        subtotals = lines.groupBy(*_AGENCY_WEEK).agg(*named(lines="sum(lines)", **sums))
-        bill.merge(bill.matching(touched, _AGENCY_WEEK, before=batch), subtotals, batch)
+        new = materialize(hours.split_pivoted_weeks(changed_weeks, books.policy).selectExpr(*_WORKER_HOURS))
+        old, standing, _ = concurrently(
+            new.sparkSession,
+            lambda: worker_weeks.matching(new, WORKER_WEEK, before=batch).selectExpr("*", "true AS withdrawn"),
+            lambda: bill.matching(new.select(*_AGENCY_WEEK).distinct(), _AGENCY_WEEK, before=batch),
+            lambda: worker_weeks.upsert(new, batch),
+        )
+        weeks = hours.drop_zero_weeks(union_all([old, new])).selectExpr("*", "1L AS hours_rows")
+        changes = weigh_folded_lines(west_lines(weeks, card), "west")
+        subtotals = union_all([standing, changes]).groupBy(*_AGENCY_WEEK).agg(*named(**sums))
+        bill.merge(standing, subtotals.where("lines > 0"), batch)
 
     return [
         start_updating(hours.pivot_days(books.records, books.policy), apply, output_dir, "west_agency_bill", trigger),
@@ -54,6 +60,7 @@ def start_agency_bill(books: Books, output_dir: str, trigger: Trigger = CATCH_UP
     ]
 
 
-def stream_west_agency_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_west_agency_bill(spark: SparkSession, data_dir: str, **streams: DataFrame) -> DataFrame:
     """Each agency's weekly West bill after all clock records, late ones included, have streamed in."""
-    return agency_bill_table(spark, replay(start_agency_bill, spark, data_dir, "west_attendance")).read()
+    folder = replay(start_agency_bill, spark, data_dir, "west_attendance", **streams)
+    return agency_bill_table(spark, folder).read()

@@ -1,9 +1,7 @@
 """Reading inputs as streams, starting queries that can resume, and replaying a table as a stream."""
 
-import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial
 from typing import Any
 
 import numpy as np
@@ -13,8 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shiftbill.plans.books import Books
 from shiftbill.schemas import INPUTS, ddl
-from shiftbill.session import concurrently, scratch_folder, task_count
-from shiftbill.sources.paths import glob
+from shiftbill.session import scratch_folder, task_count
 from shiftbill.sources.tables import table_path
 
 Trigger = Mapping[str, Any]
@@ -23,8 +20,6 @@ StreamJob = Callable[[Books, str], list[StreamingQuery]]
 # Work off what has arrived and stop. A job keeps running with, say, {"processingTime": "1 minute"}.
 CATCH_UP: Trigger = {"availableNow": True}
 
-_ROWS_PER_FILE = 30_000
-
 # State is kept for ever, so it belongs on disk and not on the heap. A session's own settings win.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,9 +29,15 @@ _STATE_SETTINGS = {
 }
 
 
-def read_stream(spark: SparkSession, inbox: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in ``inbox``, read with the declared schema of the input ``name``."""
-    return spark.readStream.schema(ddl(INPUTS[name])).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+def read_stream(spark: SparkSession, inbox: str, name: str, bytes_per_batch: int = 16 << 30) -> DataFrame:
+    """The Parquet files that arrive in ``inbox``, read with the declared schema of the input ``name``.
+
+    A batch holds whole files of at most ``bytes_per_batch`` together, or else a single one.
+    """
+    reader = spark.readStream.schema(ddl(INPUTS[name])).option("maxBytesPerTrigger", bytes_per_batch)
+    # Spark streams a lone file only if a pattern names it, so the path's last step is written as one.
+    parent, slash, last_step = inbox.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{last_step}}}")
 
 
 @contextmanager
@@ -101,22 +102,12 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def replay(job: StreamJob, spark: SparkSession, data_dir: str, *streamed: str, batches: int = 3) -> str:
-    """Run a job over inputs that are complete already, in some batches, and return its new output folder.
+def replay(job: StreamJob, spark: SparkSession, data_dir: str, *streamed: str, **streams: DataFrame) -> str:
+    """Run a job over inputs that are complete already, and return its new output folder.
 
-    A table of many files is streamed where it lies. One of too few is first copied into more.
+    Each ``streamed`` input is read where it lies, unless ``streams`` has one of its name.
     """
     books, folder = Books(spark, data_dir), scratch_folder(spark, "replay")
-
-    def deliver(name: str) -> DataFrame:
-        table, inbox = books.table(name), table_path(data_dir, name)
-        files = len(table.inputFiles())
-        if files < batches:
-            inbox, rows = f"{folder}/inbox/{name}", table.count()
-            table.write.option("maxRecordsPerFile", min(math.ceil(rows / batches), _ROWS_PER_FILE)).parquet(inbox)
-            files = len(glob(spark, inbox, "*.parquet"))
-        return read_stream(spark, inbox, name, math.ceil(files / batches))
-
-    streams = concurrently(spark, *(partial(deliver, name) for name in streamed))
-    run_to_end(job(books.using(**dict(zip(streamed, streams, strict=True))), folder))
+    in_place = {name: read_stream(spark, table_path(data_dir, name), name) for name in books.tables(*streamed)}
+    run_to_end(job(books.using(**in_place | streams), folder))
     return folder

@@ -64,7 +64,7 @@ def start_timesheet_billing(books: Books, output_dir: str, trigger: Trigger = CA
     return [start_updating(books.combined_hours(TIMESHEET_BILLS), apply, output_dir, "timesheet_billing", trigger)]
 
 
-def stream_timesheet_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_timesheet_billing(spark: SparkSession, data_dir: str, **streams: DataFrame) -> DataFrame:
     """Each building's weekly totals after all timesheet rows have streamed in and been priced."""
-    folder = replay(start_timesheet_billing, spark, data_dir, "east_timesheets", "rounded_timesheets")
+    folder = replay(start_timesheet_billing, spark, data_dir, "east_timesheets", "rounded_timesheets", **streams)
     return building_totals_table(spark, folder).read()

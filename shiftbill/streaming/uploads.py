@@ -35,6 +35,7 @@ def summarise_files(landing: Landing) -> DataFrame:
     )
 
 
-def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_workbook_intake(spark: SparkSession, data_dir: str, **streams: DataFrame) -> DataFrame:
     """What has landed of each file after all uploads have streamed in."""
-    return summarise_files(Landing(spark, replay(start_workbook_intake, spark, data_dir, "workbooks")))
+    folder = replay(start_workbook_intake, spark, data_dir, "workbooks", **streams)
+    return summarise_files(Landing(spark, folder))

@@ -3,6 +3,7 @@
 import pytest
 
 from shiftbill.schemas import ddl
+from shiftbill.sources import batches
 from shiftbill.sources.batches import AppendTable, KeyedTable
 
 SCHEMA = {"key": "string", "value": "int"}
@@ -38,3 +39,17 @@ def test_a_keyed_table_shows_each_state_and_reads_no_further_back_than_a_snapsho
     assert [dict(table.read(before=batch + 1).collect()) for batch in range(4)] == states
     assert table.changes.read().where("key = 'a'").count() == 1
     assert not [file for file in table.read().inputFiles() if "batch=0" in file or "batch=1" in file]
+
+
+def test_a_keyed_table_lists_only_the_batches_since_its_snapshot(spark, rows, tmp_path, monkeypatch):
+    for folder in ("snapshots/batch=500", *(f"changes/batch={batch}" for batch in range(503))):
+        (tmp_path / folder / "attempt=1").mkdir(parents=True)
+        (tmp_path / folder / "attempt=1" / "_SUCCESS").touch()
+    listed, glob = [], batches.glob
+    monkeypatch.setattr(batches, "glob", lambda *where: listed.extend(glob(*where)) or glob(*where))
+
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    assert table.read().collect() == []
+    assert len(listed) < 25 and table.next_batch() == 503
+    with pytest.raises(ValueError, match="gap"):
+        table.upsert(rows({"a": 1}), batch=504)

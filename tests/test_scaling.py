@@ -68,15 +68,17 @@ def test_a_shared_badge_is_split_when_the_card_is_too_large_to_broadcast(books,
 def test_reports_make_no_line_per_pair_for_a_name_that_is_hot_on_both_sides(books):
     size = 30_000
     hot = books(
-        east_timesheets=[{}] * size,
-        east_rates=[{"bill_rate": rate} for rate in range(size)],
-        rounded_timesheets=[{"agency": "Bolt"}] * size,
-        rounded_rates=[{}] * size,
+        east_timesheets=[{"weekly_total": 20 + row % 20} for row in range(size)],
+        east_rates=[{"bill_rate": rate, "department": str(rate)} for rate in range(size)],
+        rounded_timesheets=[{"agency": "Bolt", "weekly_total": 20 + row % 20} for row in range(size)],
+        rounded_rates=[{"pay_rate_text": str(10 * rate), "department": str(rate)} for rate in range(size)],
     )
-    assert hot.line_sums().count() == 2 * size
-    assert values(payable_by_agency(hot.line_sums()).orderBy("agency"), "lines", "hours", "billed") == [
-        (size**2, 40 * size**2, 40 * size * sum(range(size))),
-        (size**2, 40 * size**2, 1040 * size**2),
+    assert hot.line_sums("building", "department").count() == 2 * size
+    sums = hot.line_sums("week_start", "agency")
+    assert sums.count() == 2 * size
+    assert values(payable_by_agency(sums).orderBy("agency"), "lines", "hours", "billed") == [
+        (size**2, 29.5 * size**2, 29.5 * size * sum(range(size))),
+        (size**2, 29.5 * size**2, 29.5 * size * 13 * sum(range(size))),
     ]
 
 
@@ -86,6 +88,7 @@ def test_a_keyed_table_reads_only_the_weeks_that_a_batch_touches(spark, tmp_path
     table.upsert(weeks)
     plan = final_plan(table.matching(weeks.where("id = 1"), ["week_start"]), capsys)
     assert re.search(r"PartitionFilters: \[[^\]]*2024-01-08", plan)
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin"), "other keys must not be shuffled"
 
 
 def test_a_derived_side_is_broadcast_only_while_it_measures_small(spark, capsys):

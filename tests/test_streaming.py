@@ -8,10 +8,9 @@ import pytest
 from shiftbill.plans.books import Books
 from shiftbill.sources.intake import EXTRA_CELLS, TABLES, layouts_of
 from shiftbill.sources.landing import Landing
-from shiftbill.sources.paths import glob
 from shiftbill.streaming import alerts, attendance, billing, timesheets, uploads
 from shiftbill.streaming.runtime import read_stream, replay, run_to_end
-from tests.support.sheets import accepted_rows, judge_uploads
+from tests.support.sheets import accepted_rows, corrupt_lzma_workbook, judge_uploads, upload
 from tests.support.tables import MONDAY, arrow_table, assert_as_stated, assert_same_rows, stated, values, week
 
 
@@ -110,17 +109,21 @@ def test_each_file_is_summarised_by_its_accepted_upload(spark, medium_dir):
     assert_same_rows(uploads.stream_workbook_intake(spark, medium_dir), expected)
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_replay_takes_several_batches_and_copies_only_a_table_of_too_few_files(spark, inputs, tmp_path, files):
-    source = Books(spark, inputs(west_attendance=week(1, 2, 3, 4, 5, 6)))
-    source.table("warehouse_codes").write.parquet(f"{tmp_path}/warehouse_codes.parquet")
-    records = source.table("west_attendance").write.option("maxRecordsPerFile", 6 // files)
-    records.parquet(f"{tmp_path}/west_attendance.parquet")
+def test_batches_are_bounded_by_bytes(spark, books, tmp_path):
+    source = books(west_attendance=week(1, 2, 3, 4))
+    source.table("west_attendance").write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/inbox")
+    two_files = 2 * max(file.stat().st_size for file in tmp_path.glob("inbox/*.parquet"))
+    arrivals = read_stream(spark, f"{tmp_path}/inbox", "west_attendance", two_files)
 
-    output_dir = replay(attendance.start_daily_hours, spark, str(tmp_path), "west_attendance")
+    output_dir = replay(attendance.start_daily_hours, spark, source.data_dir, west_attendance=arrivals)
     table = attendance.daily_hours_table(spark, output_dir)
-    assert (table.next_batch(), sorted(values(table.read(), "hours"))) == (3, [1, 2, 3, 4, 5, 6])
-    assert bool(glob(spark, output_dir, "inbox")) == (files == 1)
+    assert (table.next_batch(), sorted(values(table.read(), "hours"))) == (2, [1, 2, 3, 4])
+
+
+def test_a_corrupt_upload_does_not_stop_the_stream(spark, inputs):
+    sent = [upload("west_rates"), {**upload("east_rates"), "content": corrupt_lzma_workbook()}]
+    summary = uploads.stream_workbook_intake(spark, inputs(workbooks=sent)).orderBy("file_name")
+    assert values(summary, "faulty_uploads", "upload_id") == [(1, None), (0, 1)]
 
 
 def test_an_alert_is_raised_revised_and_withdrawn(spark, books, tmp_path):
