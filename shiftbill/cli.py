@@ -17,6 +17,7 @@ from shiftbill.plans.bills import backfill, late_records, ledger, second_tier, w
 from shiftbill.plans.books import BILL_TYPES, Books
 from shiftbill.plans.hours import sheets
 from shiftbill.plans.rates import changes
+from shiftbill.plans.workbooks import file_bills, resent
 from shiftbill.plans.workbooks.billing import bill_workbooks, export_bills
 from shiftbill.policy import OvertimePolicy
 from shiftbill.session import build_session
@@ -36,6 +37,8 @@ STREAMS = {
     "overtime-alerts": (alerts.start_overtime_alerts, ["west_attendance"]),
 }
 
+_INPUT_DIR = "the folder with the input tables, each called <name>.parquet"
+
 
 def _stream(books: Books, args: Namespace) -> None:
     start, arriving = STREAMS[args.job]
@@ -54,15 +57,20 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the ready-made queries")
 
     def command(
-        name: str, purpose: str, run: Callable[[Books, Namespace], object], rules: bool = True, **choice: Sequence[str]
+        name: str,
+        purpose: str,
+        run: Callable[[Books, Namespace], object],
+        rules: bool = True,
+        paths: Sequence[str] = ("input_dir", "output_dir"),
+        **choice: Sequence[str],
     ) -> Callable[..., object]:
         """Add a command and return the function that adds its options."""
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.set_defaults(run=run)
         for argument, choices in choice.items():
             added.add_argument(argument, choices=choices, metavar=argument if len(choices) > 9 else None)
-        added.add_argument("input_dir", help="the folder with the input tables, each called <name>.parquet")
-        added.add_argument("output_dir")
+        for path in paths:
+            added.add_argument(path, help=_INPUT_DIR if path == "input_dir" else None)
         for rule in fields(OvertimePolicy) if rules else ():
             added.add_argument(f"--{rule.name.replace('_', '-')}", type=rule.type, help=f"default: {rule.default}")
         return added.add_argument
@@ -85,11 +93,28 @@ def _parser() -> argparse.ArgumentParser:
         lambda books, args: Landing(books.spark, args.output_dir).load(books.table("workbooks")),
         rules=False,
     )
-    for option in (bill, from_workbooks):
+    each_file = command(
+        "bill-files",
+        "bill each uploaded file of hours as one period and write its workbook",
+        lambda books, args: file_bills.bill_files(books, [args.bill_type], args.output_dir, args.strict),
+        bill_type=BILL_TYPES,
+    )
+    one_file = command(
+        "bill-file",
+        "turn one workbook of hours and one of rates into one bill workbook",
+        lambda books, args: file_bills.bill_two_files(
+            books, args.bill_type, args.hours_file, args.rates_file, args.output_file, args.strict
+        ),
+        paths=("hours_file", "rates_file", "output_file"),
+        bill_type=BILL_TYPES,
+    )
+    one_file("--site", nargs=2, action="append", metavar=("CODE", "BUILDING"), help="a West site code; repeat it")
+    one_file("--tables", dest="input_dir", help="take the site codes from warehouse_codes.parquet in this folder")
+    for option in (bill, from_workbooks, each_file, one_file):
         option("--building", help="price all East hours at this building's rates")
         option("--legacy-floats", action="store_true", help="price Rounded hours in binary floating point")
         option("--strict", action="store_true", help="write nothing if a date or number is unreadable")
-    for option in (from_workbooks, load):
+    for option in (from_workbooks, each_file, load):
         option("--folder", help="take the uploads from this folder of .xlsx files")
 
     option = command(
@@ -125,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
         ("hours", "publish the weekly hours of all sources", sheets.publish_combined_hours),
         ("clean-records", "publish the clock records that can be billed", sheets.publish_clean_records),
         ("rebill", "merge late clock records into the billed West lines", late_records.rebill),
+        ("reissue", "reissue the bills of files that were sent again", resent.reissue),
         ("rate-history", "keep every version of the West rates", changes.update_history),
     ):
         command(name, purpose, lambda books, args, job=job: job(books, args.output_dir), name != "rate-history")
@@ -137,7 +163,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status: 0 for success and 1 if the job refused its input."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "bill-file" and args.bill_type == "west" and not (args.site or args.input_dir):
+        parser.error("a West bill needs its site codes, from --site or --tables")
     if args.command == "list":
         for name, query in catalog.queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
@@ -147,6 +176,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     policy = OvertimePolicy(**{rule.name: given[rule.name] for rule in fields(OvertimePolicy) if rule.name in given})
     spark = spark or build_session()
     files = {"workbooks": read_folder(spark, given["folder"])} if "folder" in given else {}
+    if "site" in given:
+        files["warehouse_codes"] = spark.createDataFrame(given["site"], "warehouse_no string, building string")
     books = Books(spark, args.input_dir, policy, given.get("building"), given.get("legacy_floats", False), **files)
     try:
         args.run(books, args)

@@ -15,3 +15,7 @@ class UnreadableValueError(BillingError):
 
 class SheetTooLargeError(BillingError):
     """A sheet would have more rows or columns than a workbook can hold."""
+
+
+class RefusedUploadError(BillingError):
+    """A workbook that was asked for by name cannot be used."""

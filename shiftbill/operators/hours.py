@@ -95,13 +95,14 @@ def daily_overtime(records: DataFrame, policy: OvertimePolicy = STANDARD) -> Dat
     return seventh_day_overtime(split_daily_overtime(consecutive_days(daily_hours(records)), policy), policy)
 
 
-def period_totals(days: DataFrame, key: Sequence[str] = WORKER_WEEK) -> DataFrame:
-    """Add up split days per key. A negative day lowers ``weekly_total`` and nothing else."""
+def period_totals(days: DataFrame, key: Sequence[str] = WORKER_WEEK, **more: str) -> DataFrame:
+    """Add up split days per key, with any ``more`` aggregates. A negative day lowers only ``weekly_total``."""
     return days.groupBy(*key).agg(
         *named(
             weekly_total=total_hours("day_hours"),
             reg_hours=total_hours("reg_hours"),
             ot_hours=total_hours("ot_hours"),
+            **more,
         )
     )
 
@@ -146,10 +147,11 @@ def weekly_hours(records: DataFrame, policy: OvertimePolicy = STANDARD) -> DataF
     return weeks.selectExpr(*WORKER_WEEK, "name_key", *policy.day_columns, *HOUR_TOTALS)
 
 
-def hours_per_file(records: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:
+def hours_per_file(records: DataFrame, policy: OvertimePolicy = STANDARD, **more: str) -> DataFrame:
     """Apply the overtime rules to each ``source_file`` as one period, however many weeks it spans.
 
     A file's calendar holds only the dates on which it has a record, so no other date breaks a streak.
+    ``more`` are further aggregates over a worker's days.
     """
     key = ("source_file", *WORKER_KEY)
     calendar = (
@@ -163,7 +165,7 @@ def hours_per_file(records: DataFrame, policy: OvertimePolicy = STANDARD) -> Dat
         .transform(consecutive_days, key, "day_no")
         .transform(split_daily_overtime, policy)
         .transform(seventh_day_overtime, policy)
-        .transform(period_totals, key)
+        .transform(period_totals, key, **more)
         .transform(drop_zero_weeks)
         .transform(cap_weekly_regular, policy)
     )

@@ -18,6 +18,8 @@ from shiftbill.operators.hours import HOUR_TOTALS, split_weekly_overtime
 from shiftbill.policy import STANDARD, OvertimePolicy
 from shiftbill.schemas import refuse_clashes
 
+CARD_ID = "rate_upload_id"
+
 _ADDED_TO_ANY_LINE = ("line_no", "row_type", "name_key", "rate_row", "match_no", "reg_hours", "ot_hours")
 
 _BONUS = priced("bonus_rate", "bonus_ot_rate")
@@ -36,20 +38,25 @@ def rounded_hours(timesheets: DataFrame, policy: OvertimePolicy = STANDARD) -> D
     return split_weekly_overtime(keyed, policy)
 
 
+def _join_rates(hours: DataFrame, card: DataFrame, *key: str) -> DataFrame:
+    """Where ``card`` holds many cards, told apart by ``CARD_ID``, hours meet only the one that they name."""
+    return hours.join(card, [*key, *(name for name in card.columns if name == CARD_ID)], "left")
+
+
 def join_rates_by_id(hours: DataFrame, card: DataFrame) -> DataFrame:
     """Attach rates by badge number, whatever the building."""
-    return hours.join(card, "employee_no", "left")
+    return _join_rates(hours, card, "employee_no")
 
 
 def join_rates_by_name(hours: DataFrame, card: DataFrame) -> DataFrame:
     """Attach rates by name key, whatever the building."""
-    return hours.join(card, "name_key", "left")
+    return _join_rates(hours, card, "name_key")
 
 
 def join_rates_by_building_name(hours: DataFrame, card: DataFrame, building: str | None = None) -> DataFrame:
     """Attach rates by name key within each row's own building, or all from the card of ``building``."""
     if building is None:
-        return hours.join(card, ["name_key", "building"], "left")
+        return _join_rates(hours, card, "name_key", "building")
     return join_rates_by_name(hours, rates_for_building(card, building).drop("building"))
 
 

@@ -1,5 +1,7 @@
 """The steps that read and normalise the inputs, and the one that writes a bill out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftbill.frames import union_all
@@ -28,9 +30,9 @@ def scan_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan(spark, data_dir, "rates")
 
 
-def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the whole East bill as one workbook per week, and list the workbooks."""
-    return export_by_week(Books(spark, data_dir).bill("east"), "east", scratch_folder(spark, "export"))
+def export_report(spark: SparkSession, data_dir: str, by: Sequence[str] = ("agency",)) -> DataFrame:
+    """Write the whole East bill as one workbook per week and value of ``by``, and list the workbooks."""
+    return export_by_week(Books(spark, data_dir).bill("east"), "east", scratch_folder(spark, "export"), by)
 
 
 def select_attendance(spark: SparkSession, data_dir: str) -> DataFrame:

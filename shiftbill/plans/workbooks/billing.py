@@ -1,6 +1,6 @@
 """Billing from file to file, and cutting bills into a workbook for each recipient."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,34 +14,28 @@ from shiftbill.operators.unreadable import stop_at_unreadable
 from shiftbill.plans.books import BILL_TYPES, Books
 from shiftbill.session import concurrently, scratch_folder
 from shiftbill.sources.batches import write_batch
-from shiftbill.sources.export import Sheets, render_sheets, write_workbooks
-from shiftbill.sources.headers import BILL_HEADERS
-from shiftbill.sources.intake import EXTRA_CELLS, Intake, uploads_bearing_on
+from shiftbill.sources.export import Sheets, file_stem, publish_sheets, render_sheets
+from shiftbill.sources.headers import BILL_HEADERS, BILL_UPLOADS, SHEET_LAYOUTS
+from shiftbill.sources.intake import EXTRA_CELLS, Intake, in_load_order, uploads_bearing_on
 from shiftbill.sources.paths import absolute
 
-_LAYOUTS = {
-    "west": ("west_attendance", "west_rates"),
-    "east": ("east_timesheets", "east_rates"),
-    "rounded": ("rounded_timesheets", "rounded_rates"),
-}
 
+def export_by_week(
+    bill: DataFrame, bill_type: str, output_dir: str, by: Sequence[str] = (), weeks: DataFrame | None = None
+) -> DataFrame:
+    """Write each week of a finished bill to ``<bill_type>/<week>.xlsx``, and list the workbooks.
 
-def _recipient_file(recipient: str) -> str:
-    """A readable stem, and a digest that keeps apart recipients who differ only in case, spaces or accents."""
-    stem = f"left(regexp_replace({recipient}, '[^A-Za-z0-9]+', '-'), 40)"
-    return f"coalesce(concat('bill-', {stem}, '-', left(sha2({recipient}, 256), 24)), 'unassigned')"
-
-
-def export_by_week(bill: DataFrame, bill_type: str, output_dir: str) -> DataFrame:
-    """Write each week of a finished bill to ``<bill_type>/<week>.xlsx``, and list the workbooks."""
+    A workbook is written by one task and holds about a million rows. Cut larger weeks ``by`` some columns, which
+    gives ``<bill_type>/<week>-<values>.xlsx``. Earlier workbooks of the bill's weeks, and of any more ``weeks``,
+    are withdrawn unless they are written again.
+    """
     folder = text(f"{absolute(bill.sparkSession, output_dir)}/{bill_type}/")
-    sheets = render_sheets(bill, [], f"concat({folder}, week_start, '.xlsx')", BILL_HEADERS[bill_type])
-    write_workbooks(sheets.rows)
-    return sheets.manifest
-
-
-def _in_load_order(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(columns(source_row="struct(upload_id, sheet_row)"))
+    parts = ", ".join(["string(week_start)", *(f"coalesce({file_stem(f'string({name})')}, 'none')" for name in by)])
+    path = f"concat({folder}, concat_ws('-', {parts}), '.xlsx')"
+    covered = union_all(rows.select("week_start") for rows in (bill, weeks) if rows is not None)
+    manifest, rows = render_sheets(bill, ["week_start", *by], path, BILL_HEADERS[bill_type])
+    publish_sheets(Sheets(manifest.drop(*by), rows), f"{output_dir}/{bill_type}_manifest", covered)
+    return manifest
 
 
 def bill_workbooks(books: Books, bill_type: str, output_dir: str, strict: bool = False) -> DataFrame:
@@ -53,25 +47,27 @@ def bill_workbooks(books: Books, bill_type: str, output_dir: str, strict: bool =
     """
     spark, policy = books.spark, books.policy
     inputs = books.tables("workbooks", *(["warehouse_codes"] if bill_type == "west" else []))
-    intake = Intake(uploads_bearing_on(inputs["workbooks"], _LAYOUTS[bill_type]), _LAYOUTS[bill_type])
+    intake = Intake(uploads_bearing_on(inputs["workbooks"], BILL_UPLOADS[bill_type]), BILL_UPLOADS[bill_type])
     set_aside = {"refused_uploads": intake.refused_uploads(), "unreadable_cells": intake.unreadable_cells()}
     if strict:
         stop_at_unreadable(set_aside["unreadable_cells"].where("reason != 'error_cell'"))
 
     if bill_type == "west":
-        attendance = intake.rows("attendance", as_written=["work_date"])
+        attendance = intake.rows("attendance", with_cells=True)
+        written_date = f"cells[{text(SHEET_LAYOUTS['west_attendance'].required['work_date'])}].text"
         located = records.map_building(records.with_week(attendance, policy), inputs["warehouse_codes"])
-        set_aside["dropped_rows"] = records.incomplete_records(located, date_text="work_date_text")
+        set_aside["dropped_rows"] = records.incomplete_records(located, written_date)
         hours = weekly_hours(records.lowercase_names(records.drop_incomplete_records(located)), policy)
-        layout = report.west_layout(policy)
+        layout, weeks = report.west_layout(policy), located
     else:
-        hours = pricing.TIMESHEET_HOURS[bill_type](_in_load_order(intake.rows("timesheets")), policy)
+        hours = pricing.TIMESHEET_HOURS[bill_type](in_load_order(intake.rows("timesheets")), policy)
         layout = report.LAYOUTS[bill_type].showing([EXTRA_CELLS])
-    card = cards.PREPARE_CARD[bill_type](_in_load_order(intake.rows("rates")), policy)
+        weeks = intake.verdicts.where(f"fault IS NULL AND layout = '{BILL_UPLOADS[bill_type][0]}'")
+    card = cards.PREPARE_CARD[bill_type](in_load_order(intake.rows("rates")), policy)
 
     def write_weeks() -> DataFrame:
         bill = report.assemble_bill(books.price(bill_type, hours, card), layout)
-        export_by_week(bill, bill_type, output_dir)
+        export_by_week(bill, bill_type, output_dir, weeks=weeks)
         return bill.drop(EXTRA_CELLS)
 
     notes = (partial(write_batch, rows, f"{output_dir}/{bill_type}_{name}") for name, rows in set_aside.items())
@@ -98,8 +94,8 @@ def _recipient_sheets(bill: DataFrame, bill_type: str, output_dir: str) -> Sheet
     folder = text(f"{absolute(bill.sparkSession, output_dir)}/{bill_type}/")
     manifest, rows = render_sheets(
         bill.where("row_type != 'total'"),
-        [layout.recipient],
-        f"concat({folder}, week_start, '/', {_recipient_file(layout.recipient)}, '.xlsx')",
+        ["week_start", layout.recipient],
+        f"concat({folder}, week_start, '/', coalesce('bill-' || {file_stem(layout.recipient)}, 'unassigned'), '.xlsx')",
         BILL_HEADERS[bill_type],
         hours=total_hours("if(row_type = 'detail', weekly_total, NULL)"),
         billed=total_money(f"if(row_type = 'detail', {layout.amount}, NULL)"),
@@ -108,23 +104,25 @@ def _recipient_sheets(bill: DataFrame, bill_type: str, output_dir: str) -> Sheet
     return Sheets(labelled.withColumnRenamed(layout.recipient, "recipient"), rows)
 
 
-def export_by_recipient(bills: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
+def export_by_recipient(bills: Mapping[str, DataFrame], output_dir: str, weeks: DataFrame | None = None) -> DataFrame:
     """Write each recipient's lines and subtotal of each week as a workbook, and return a manifest.
 
     ``bills`` are finished bills by type, fresh or read from their published tables. Lines without a recipient
-    go to a workbook of their own. Files of the same name are replaced, and no other file is touched.
+    go to a workbook of their own. Earlier workbooks of the bills' weeks, and of any more ``weeks`` by
+    ``bill_type``, are replaced or withdrawn. The manifest is kept in ``manifest``.
     """
     spark = next(iter(bills.values())).sparkSession
     cut = concurrently(spark, *(partial(_recipient_sheets, bill, name, output_dir) for name, bill in bills.items()))
-    write_workbooks(union_all(sheets.rows for sheets in cut))
-    return union_all(sheets.manifest for sheets in cut)
+    sheets = Sheets(*map(union_all, zip(*cut, strict=True)))
+    covered = union_all(rows.select("bill_type", "week_start") for rows in (sheets.manifest, weeks) if rows is not None)
+    return publish_sheets(sheets, f"{output_dir}/manifest", covered)
 
 
 def export_bills(books: Books, output_dir: str) -> DataFrame:
     """Make all three bills and export them by recipient."""
     books.inputs(*BILL_TYPES)
     bills = concurrently(books.spark, *(partial(books.bill, bill_type) for bill_type in BILL_TYPES))
-    return export_by_recipient(dict(zip(BILL_TYPES, bills, strict=True)), output_dir)
+    return export_by_recipient(dict(zip(BILL_TYPES, bills, strict=True)), output_dir, books.weeks(*BILL_TYPES))
 
 
 def export_bill_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

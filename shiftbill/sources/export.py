@@ -16,9 +16,14 @@ from shiftbill.operators.report import ROW_COLUMNS
 from shiftbill.policy import DAY_COLUMNS
 from shiftbill.session import task_count
 from shiftbill.sources import xlsx
+from shiftbill.sources.batches import AppendTable, write_batch
 from shiftbill.sources.files import replacing
 from shiftbill.sources.intake import EXTRA_CELLS
 
+# A bill's column of this name is an array of ``header``, ``text`` and ``kind``, each a column of the sheet.
+SPREAD = "_spread"
+WITHDRAWN = "Withdrawn: a later run has no such bill."
+
 _EMPTY_CELL = "'<c/>'"
 
 
@@ -33,6 +38,10 @@ def _number_cell(value: str) -> str:
     return f"coalesce(concat('<c><v>', string({value}), '</v></c>'), {_EMPTY_CELL})"
 
 
+def _typed_cell(cell: str) -> str:
+    return f"if({cell}.kind = '{xlsx.NUMBER}', {_number_cell(f'{cell}.text')}, {_text_cell(f'{cell}.text')})"
+
+
 def _for_each_extra(cell: str) -> str:
     return f"concat_ws('', transform(_extra_headers, header -> {cell}))"
 
@@ -40,6 +49,8 @@ def _for_each_extra(cell: str) -> str:
 def _header_cells(column: str, headers: Mapping[str, str]) -> str:
     if column == EXTRA_CELLS:
         return _for_each_extra(_text_cell("header"))
+    if column == SPREAD:
+        return f"concat_ws('', transform(_spread_headers, header -> {_text_cell('header')}))"
     if column in DAY_COLUMNS:
         return _text_cell(f"date_add(week_start, pmod({DAY_COLUMNS.index(column)} - weekday(week_start), 7))")
     return _text_cell(text(headers.get(column, column)))
@@ -48,9 +59,9 @@ def _header_cells(column: str, headers: Mapping[str, str]) -> str:
 def _data_cells(column: T.StructField) -> str:
     value = quoted(column.name)
     if column.name == EXTRA_CELLS:
-        cell = f"try_element_at({EXTRA_CELLS}, header)"
-        written = f"{cell}.text"
-        return _for_each_extra(f"if({cell}.kind = '{xlsx.NUMBER}', {_number_cell(written)}, {_text_cell(written)})")
+        return _for_each_extra(_typed_cell(f"try_element_at({EXTRA_CELLS}, header)"))
+    if column.name == SPREAD:
+        return f"concat_ws('', transform({SPREAD}, cell -> {_typed_cell('cell')}))"
     if isinstance(column.dataType, T.FloatType | T.DoubleType):
         return f"if(abs({value}) < double('inf'), {_number_cell(value)}, {_text_cell(value)})"
     return _number_cell(value) if isinstance(column.dataType, T.NumericType) else _text_cell(value)
@@ -70,13 +81,14 @@ class Sheets(NamedTuple):
 
 
 def render_sheets(bill: DataFrame, by: Sequence[str], path: str, headers: Mapping[str, str], **sums: str) -> Sheets:
-    """Cut a bill into one sheet per week and value of the ``by`` columns, and render their cells.
+    """Cut a bill into one sheet per value of the ``by`` columns, and render their cells.
 
-    The map ``extra_cells`` becomes one column for each header that occurs in it anywhere on a sheet.
+    The map ``extra_cells`` becomes one column for each header that occurs in it anywhere on a sheet, in the order
+    of the uploaded sheets. All rows of a sheet must have the same headers in ``SPREAD``.
 
     Args:
         bill: A finished bill, or some of its rows.
-        by: The columns besides ``week_start`` that tell the workbooks apart.
+        by: The columns that tell the workbooks apart. Neither ``week_start`` nor ``file_name`` is shown.
         path: An expression over those columns that names each workbook.
         headers: The header of each column that is not headed by its own name.
         sums: Aggregates to show in the manifest, beside ``data_rows`` and ``path``.
@@ -84,20 +96,29 @@ def render_sheets(bill: DataFrame, by: Sequence[str], path: str, headers: Mappin
     Raises:
         SheetTooLargeError: Before anything is written. The limit also bounds what one task can be given.
     """
-    shown = [column for column in bill.schema if column.name not in ("week_start", *ROW_COLUMNS)]
-    manifest = materialize(bill.groupBy("week_start", *by).agg(*named(data_rows="count(*)", **sums, path=path)))
+    hidden = ("week_start", *ROW_COLUMNS, *(column for column in by if column == "file_name"))
+    shown = [column for column in bill.schema if column.name not in hidden]
+    spread = {"_spread_headers": f"first({SPREAD}.header)"} if SPREAD in bill.columns else {}
+    manifest = materialize(bill.groupBy(*by).agg(*named(data_rows="count(*)", **sums, **spread, path=path)))
+    if spread:
+        _refuse_oversized(manifest, f"size(_spread_headers) + {len(shown) - 1}", "columns", xlsx.MAX_COLUMNS)
     _refuse_oversized(manifest, "data_rows + 1", "rows", xlsx.MAX_ROWS)
 
     heads, rows = (part.withColumns(columns(_path=path)) for part in (manifest, bill))
     if EXTRA_CELLS in bill.columns:
-        extras = materialize(rows.selectExpr("_path AS path", f"explode(map_keys({EXTRA_CELLS})) AS header").distinct())
+        extras = materialize(
+            rows.selectExpr("_path AS path", f"posexplode(map_keys({EXTRA_CELLS})) AS (place, header)")
+            .groupBy("path", "header")
+            .agg(*named(place="max(place)"))
+        )
         _refuse_oversized(extras.groupBy("path").count(), f"count + {len(shown) - 1}", "columns", xlsx.MAX_COLUMNS)
-        listed = extras.groupBy(*named(_path="path")).agg(*named(_extra_headers="sort_array(collect_list(header))"))
+        in_order = "sort_array(collect_list(struct(place, header))).header"
+        listed = extras.groupBy(*named(_path="path")).agg(*named(_extra_headers=in_order))
         heads, rows = (join_summary(part, listed, ["_path"], "left") for part in (heads, rows))
     header_cells = ", ".join(_header_cells(column.name, headers) for column in shown)
     header_rows = heads.selectExpr("path", "0L AS line_no", f"concat({header_cells}) AS cells")
     data_rows = rows.selectExpr("_path", "line_no", f"concat({', '.join(map(_data_cells, shown))})")
-    return Sheets(manifest, header_rows.union(data_rows))
+    return Sheets(manifest.drop(*spread), header_rows.union(data_rows))
 
 
 def write_workbooks(rows: DataFrame) -> int:
@@ -118,3 +139,27 @@ def write_workbooks(rows: DataFrame) -> int:
         .mapInArrow(write_all, "path string")
         .count()
     )
+
+
+def publish_sheets(sheets: Sheets, manifest_path: str, covered: DataFrame) -> DataFrame:
+    """Write the workbooks and their manifest, which ``last_run`` reads, and return the manifest.
+
+    ``covered`` has some columns of the manifest, such as the week, and says what this run is in charge of. If an
+    earlier manifest lists a workbook there that this one does not, a sheet that says ``WITHDRAWN`` takes its
+    place. So no superseded bill is left, no file is removed, and no file of anyone else is touched.
+    """
+    manifests = AppendTable(covered.sparkSession, manifest_path, dict(sheets.manifest.dtypes))
+    rows, run = sheets.rows, manifests.next_batch()
+    if run:
+        listed = manifests.read().join(covered.distinct(), covered.columns, "semi")
+        superseded = listed.select("path").subtract(sheets.manifest.select("path"))
+        rows = rows.union(superseded.selectExpr("path", "0L", _text_cell(text(WITHDRAWN))))
+    # The manifest comes first, so that the next run also knows the files of one that was stopped.
+    write_batch(sheets.manifest, manifest_path, run)
+    write_workbooks(rows)
+    return sheets.manifest
+
+
+def file_stem(name: str) -> str:
+    """A readable stem, and a digest that keeps apart names which differ only in case, spaces or accents."""
+    return f"concat(left(regexp_replace({name}, '[^A-Za-z0-9]+', '-'), 40), '-', left(sha2({name}, 256), 24))"

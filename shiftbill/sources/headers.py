@@ -106,6 +106,13 @@ SHEET_LAYOUTS = {
     ),
 }
 
+# The layouts of each bill's two kinds of upload: its hours and its rates.
+BILL_UPLOADS = {
+    "west": ("west_attendance", "west_rates"),
+    "east": ("east_timesheets", "east_rates"),
+    "rounded": ("rounded_timesheets", "rounded_rates"),
+}
+
 # The headers of the written bills. A day is headed by its date, and any other column by its own name.
 _AGENCY_BILL = {
     **SHEET_LAYOUTS["east_timesheets"].known,

@@ -125,6 +125,11 @@ def uploads_bearing_on(uploads: DataFrame, layouts: Collection[str]) -> DataFram
     return marked.where(f"contested OR NOT ({is_other})").select(*uploads.columns)
 
 
+def in_load_order(rows: DataFrame) -> DataFrame:
+    """Give typed rows the ``source_row`` that bills are ordered by: their upload, then their row in the sheet."""
+    return rows.withColumns(columns(source_row="struct(upload_id, sheet_row)"))
+
+
 class Intake:
     """One set of uploads, unpacked once and judged.
 
@@ -162,20 +167,19 @@ class Intake:
         """The tables that the wanted layouts land in."""
         return list(dict.fromkeys(SHEET_LAYOUTS[layout].table for layout in self.layouts))
 
-    def rows(self, table: str, accepted_only: bool = True, as_written: Collection[str] = ()) -> DataFrame:
+    def rows(self, table: str, accepted_only: bool = True, with_cells: bool = False) -> DataFrame:
         """The typed rows of the accepted uploads. Timesheets keep their unknown columns in ``extra_cells``.
 
         Args:
             table: ``attendance``, ``timesheets`` or ``rates``.
             accepted_only: False for the rows of all uploads, among which the caller must then choose.
-            as_written: Columns whose cells are wanted unread as well, each as ``<column>_text``.
+            with_cells: Also keep all of each row's ``cells`` as they were written, by key.
         """
         values = {column: _value(column, data_type) for column, data_type in _FROM_CELLS[table].items()}
         known = _by_layout(lambda layout: text_array(layout.known.values()))
         values[EXTRA_CELLS] = f"map_filter(cells, (header, cell) -> NOT array_contains({known}, header))"
         return self._cells(table, accepted_only).selectExpr(
-            *(f"{values.get(name, name)} AS {name}" for name in TABLES[table]),
-            *(f"{name}.text AS {name}_text" for name in as_written),
+            *(f"{values.get(name, name)} AS {name}" for name in TABLES[table]), *(["cells"] if with_cells else [])
         )
 
     def unreadable_cells(self) -> DataFrame:

@@ -12,9 +12,9 @@ from shiftbill.errors import SheetTooLargeError, UnreadableValueError
 from shiftbill.operators.report import LAYOUTS
 from shiftbill.plans.books import BILL_TYPES, Books
 from shiftbill.plans.steps.reading import export_report
-from shiftbill.plans.workbooks.billing import bill_workbooks, export_bill_workbooks, export_by_week
+from shiftbill.plans.workbooks.billing import bill_workbooks, export_bill_workbooks, export_bills, export_by_week
 from shiftbill.sources.batches import last_run
-from shiftbill.sources.export import render_sheets, write_workbooks
+from shiftbill.sources.export import WITHDRAWN, render_sheets, write_workbooks
 from shiftbill.sources.headers import SHEET_LAYOUTS
 from shiftbill.sources.xlsx import MAX_ROWS, read_first_sheet
 from tests.support.sheets import accepted_rows, judge_uploads, read_table, upload
@@ -65,10 +65,29 @@ def test_every_recipient_gets_exactly_its_rows_in_order(spark, awkward_dir):
 
 def test_a_week_is_exported_whole(spark, awkward_dir):
     rows = stated(awkward_dir, "east_weekly_bill", "SELECT * FROM result ORDER BY line_no")
-    written = {entry.week_start: read_table(entry.path)[1:] for entry in export_report(spark, awkward_dir).collect()}
+    manifest = export_report(spark, awkward_dir, by=()).collect()
+    written = {entry.week_start: read_table(entry.path)[1:] for entry in manifest}
     assert written == {monday: [as_cells(row[3:]) for row in rows if row[0] == monday] for monday, *_ in rows}
 
 
+def test_a_week_can_be_cut_into_several_workbooks(spark, awkward_dir):
+    rows = stated(awkward_dir, "east_weekly_bill", "SELECT week_start, agency, * FROM result ORDER BY line_no")
+    written = {entry[:2]: read_table(entry.path)[1:] for entry in export_report(spark, awkward_dir).collect()}
+    assert written == {group[:2]: [as_cells(row[5:]) for row in rows if row[:2] == group[:2]] for group in rows}
+
+
+def test_a_rerun_withdraws_only_its_own_superseded_workbooks(spark, books, tmp_path):
+    first = export_bills(books(east_timesheets=[{}, {"week_start": MONDAY + timedelta(7)}]), str(tmp_path))
+    superseded, other_week = values(first.orderBy("week_start"), "path")
+    foreign = tmp_path / "east" / str(MONDAY) / "bill-by-hand.xlsx"
+    foreign.write_bytes(b"not ours")
+
+    (current,) = values(export_bills(books(east_timesheets=[{"agency": "Bolt"}]), str(tmp_path)), "path")
+    assert read_table(superseded) == [(WITHDRAWN,)]
+    assert (len(read_table(current)), len(read_table(other_week)), foreign.read_bytes()) == (3, 3, b"not ours")
+    assert values(last_run(spark, f"{tmp_path}/manifest"), "path") == [current]
+
+
 def test_west_days_are_headed_by_their_dates(spark, inputs, tmp_path):
     west = Books(spark, inputs(west_attendance=week(9)), OvertimePolicy(first_weekday=7))
     (entry,) = export_by_week(west.bill("west"), "west", str(tmp_path)).collect()
@@ -95,7 +114,7 @@ def test_unknown_timesheet_columns_reach_the_sheet_of_their_week(books, tmp_path
     next_monday = MONDAY + timedelta(7)
     uploads = [
         upload(
-            "rounded_timesheets", ("TX1", "Lee", "Ann", 42.5, 12, "=A1"), extra_headers=["Locker", "Note", "Unused"]
+            "rounded_timesheets", ("TX1", "Lee", "Ann", 42.5, 12, "=A1"), extra_headers=["Locker", "Badge", "Unused"]
         ),
         upload("rounded_timesheets", ("TX1", "Lee", "Ann", 8), file_name="next.xlsx", week_start=next_monday),
         upload("rounded_rates", ("Ann Lee", "Yard", "Picker", "$17.50", 0.27)),
@@ -103,7 +122,7 @@ def test_unknown_timesheet_columns_reach_the_sheet_of_their_week(books, tmp_path
     bill_workbooks(books(workbooks=uploads), "rounded", str(tmp_path), strict=True)
 
     header, line, subtotal, total = read_table(tmp_path / "rounded" / f"{MONDAY}.xlsx")
-    assert (header[7:11], line[7:11]) == (("Locker", "Note", "Unused", "Reg"), (12, "=A1", None, 40))
+    assert (header[7:11], line[7:11]) == (("Locker", "Badge", "Unused", "Reg"), (12, "=A1", None, 40))
     assert [(row[1], float(row[-1])) for row in (subtotal, total)] == [("Subtotal", 972.55), ("Total", 972.55)]
     assert "Locker" not in read_table(tmp_path / "rounded" / f"{next_monday}.xlsx")[0]
 
