@@ -19,3 +19,7 @@ class SheetTooLargeError(BillingError):
 
 class RefusedUploadError(BillingError):
     """A workbook that was asked for by name cannot be used."""
+
+
+class NotConvergedError(BillingError):
+    """A model was still changing when its iterations ran out."""

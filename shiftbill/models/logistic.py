@@ -8,6 +8,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from shiftbill.errors import NotConvergedError
 from shiftbill.frames import materialize
 from shiftbill.functions.sql import named
 
@@ -27,16 +28,21 @@ def count_cases(cases: DataFrame, features: Sequence[str], outcome: str) -> Data
     return materialize(cells.repartition(1).sortWithinPartitions(*cells.columns))
 
 
-def fit_logistic(cells: DataFrame) -> PipelineModel:
+def fit_logistic(cells: DataFrame, max_iterations: int = 1000) -> PipelineModel:
     """Fit one coefficient per bin of each feature to the result of ``count_cases``.
 
-    The penalty is a standard normal prior on each coefficient, so it fades as the cases grow in number.
+    The penalty is a standard normal prior on each coefficient, so it fades as the cases grow in number. The fit
+    runs until it has settled, and raises ``NotConvergedError`` if that takes ``max_iterations``.
     """
     features = [column for column in cells.columns if column not in ("label", "weight")]
     bins = FeatureHasher(inputCols=features, categoricalCols=features, outputCol="features", numFeatures=1 << 14)
     penalty = cells.selectExpr("1 / greatest(sum(weight), 1)").first()[0]
-    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
-    return PipelineModel([bins, regression.fit(bins.transform(cells))])
+    regression = LogisticRegression(
+        weightCol="weight", regParam=penalty, standardization=False, maxIter=max_iterations, tol=1e-4
+    ).fit(bins.transform(cells))
+    if regression.summary.totalIterations >= max_iterations:
+        raise NotConvergedError(f"the logistic regression has not settled after {max_iterations} iterations")
+    return PipelineModel([bins, regression])
 
 
 def with_probability(cases: DataFrame, model: PipelineModel, name: str) -> DataFrame:

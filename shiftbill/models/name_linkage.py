@@ -6,20 +6,26 @@ weighs how the two spellings differ against what surrounds them: the building, w
 that week's sheet already, and whether the card's markup is one that the worker's agency charges. That context
 is what tells namesakes apart.
 
-The names that match exactly supply the labels. Each is given one of the usual slips and sent through the same
-search, so the model sees true links and near misses just as it will meet them.
+A bounded sample of the names that match exactly supplies the labels. Each is given one of the usual slips, taken
+out of the context, and sent through the same search, so the model sees true links and near misses just as it will
+meet them.
+
+Card rows that the same edits reach and that have the same context look alike to the model, which would choose the
+first. They are folded into that one before any pair is made, so a dense set of names gives no row for every pair.
 """
 
 import unicodedata
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftbill.frames import materialize, union_all
 from shiftbill.functions.names import name_key
-from shiftbill.functions.sql import columns, named, text, text_array
+from shiftbill.functions.sql import EARLIER_ROWS, columns, named, over, text, text_array
 from shiftbill.models.logistic import count_cases, fit_logistic, with_probability
 from shiftbill.operators.cards import read_rate_text
-from shiftbill.operators.similar import similar_keys
+from shiftbill.operators.similar import near_pairs
 from shiftbill.plans.books import TIMESHEET_BILLS, Books
 from shiftbill.plans.rates.names import LISTED_NAME, listed_name, site_building
 from shiftbill.session import concurrently, task_count
@@ -32,18 +38,22 @@ _WRITTEN_NAME = {"east": "full_name", "rounded": "concat(first_name, ' ', last_n
 _SPELLING = """concat(distance, CASE
     WHEN sort_array(split(form, '')) = sort_array(split(candidate_key, '')) THEN ' edits, letters kept'
     ELSE concat(' edits, off in length by ', abs(length(form) - length(candidate_key))) END)"""
-# A name that was given a slip is no longer on that week's sheet under its right spelling.
 _PLACE = """CASE
     WHEN asked_site IS NULL OR card_site IS NULL THEN 'unknown'
     WHEN upper(asked_site) != upper(card_site) THEN 'elsewhere'
-    WHEN NOT is_link AND array_contains(owner_weeks, week_start) THEN 'here, beside its owner'
+    WHEN (owner_weeks & week) != 0 THEN 'here, beside its owner'
     ELSE 'here' END"""
 _MARKUP_FIT = """CASE
     WHEN agency IS NULL OR markup_rate IS NULL THEN 'unknown'
-    WHEN markup_share >= 0.1 THEN 'usual'
-    WHEN with_markup > int(is_link) THEN 'rare'
-    ELSE 'unseen' END"""
-_FEATURES = ("spelling", "place", "markup_fit")
+    WHEN with_markup IS NULL OR with_markup = 0 THEN 'unseen'
+    WHEN with_markup >= 0.1 * with_agency THEN 'usual'
+    ELSE 'rare' END"""
+_FEATURES = ("spelling", "place", "markup_fit", "one_of_many")
+
+# Namesakes on one timesheet are told apart by their agencies.
+_SHEET_NAME = [*LISTED_NAME, "agency"]
+# A week as one bit of a set of weeks. Weeks that lie 64 apart share their bit, which blurs one feature a little.
+_WEEK_BIT = "shiftleft(1L, int(pmod(unix_date(week_start) DIV 7, 64)))"
 
 
 def _words(name: str) -> str:
@@ -88,18 +98,20 @@ def _with_slips(names: DataFrame) -> DataFrame:
 
 
 def _sheet_names(books: Books) -> DataFrame:
-    """Each timesheet name with its latest spelling, agency and week, and the set of weeks that it appears in."""
+    """Each timesheet name and agency with its latest spelling and ``week``, and all ``weeks`` that it appears in."""
     rows = union_all(
         books.hours(bill).selectExpr(
-            *listed_name(bill), f"struct(week_start, source_row, {_WRITTEN_NAME[bill]} AS written, agency) AS row"
+            *listed_name(bill),
+            "agency",
+            f"struct(week_start, source_row, {_WRITTEN_NAME[bill]} AS written, {_WEEK_BIT} AS week) AS row",
         )
         for bill in TIMESHEET_BILLS
     )
     return (
         rows.where("name_key != ''")
-        .groupBy(*LISTED_NAME)
-        .agg(*named(latest="max(row)", weeks="collect_set(row.week_start)", sheet_rows="count(*)"))
-        .selectExpr(*LISTED_NAME, "latest.week_start", "latest.written", "latest.agency", "weeks", "sheet_rows")
+        .groupBy(*_SHEET_NAME)
+        .agg(*named(latest="max(row)", weeks="bit_or(row.week)", sheet_rows="count(*)"))
+        .selectExpr(*_SHEET_NAME, "latest.week", "latest.written", "weeks", "sheet_rows")
     )
 
 
@@ -124,50 +136,77 @@ def _forms(rows: DataFrame, name: str) -> DataFrame:
     return materialize(rows.withColumns(columns(**{name: forms})).where(f"{name} != ''").drop("words"))
 
 
-def _candidates(names: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each name with each of its candidate card entries, described by the model's features."""
+def _first_of_their_like(index: DataFrame, same_edits: Sequence[str]) -> DataFrame:
+    """Of card rows alike in spelling, site and markup, keep those that can come first for a name of some week.
+
+    That is the first whose owner is on that week's sheet, and the first whose owner is not. ``alike`` counts all.
+    """
+    group = [*same_edits, "card_site", "markup_rate"]
+    earlier = over(group, "rate_row, candidate_key", EARLIER_ROWS)
+    news = f"(owner_weeks & ~(bit_or(owner_weeks) {earlier})) | (~owner_weeks & (bit_and(owner_weeks) {earlier}))"
+    counted = columns(alike=f"count(*) OVER (PARTITION BY {', '.join(group)})", news=news)
+    return index.withColumns(counted).where("news IS NULL OR news != 0")
+
+
+def _without_own_rows(pairs: DataFrame) -> DataFrame:
+    """Had an example been misspelt, it would not be on the sheets under its card's name, nor count for any markup."""
+    own_markup = "int(coalesce(array_contains(own_markups, markup_rate), false))"
+    return pairs.withColumns(
+        columns(
+            owner_weeks="if(name_key = card_key AND site = card_site, 0L, owner_weeks)",
+            with_markup=f"with_markup - {own_markup}",
+            with_agency="with_agency - coalesce(array_size(own_markups), 0)",
+        )
+    )
+
+
+def _candidates(names: DataFrame, entries: DataFrame, max_examples: int) -> DataFrame:
+    """The unmatched names and the examples, each with its candidate card entries as the model's features."""
     spark = names.sparkSession
-    markup_shares = (
-        names.join(entries, LISTED_NAME)
+    markups = (
+        names.selectExpr("bill_type", "agency", "explode(own_markups) AS markup_rate")
         .groupBy("bill_type", "agency", "markup_rate")
         .agg(*named(with_markup="count(*)"))
-        .withColumns(columns(markup_share="with_markup / sum(with_markup) OVER (PARTITION BY bill_type, agency)"))
+        .withColumns(columns(with_agency="sum(with_markup) OVER (PARTITION BY bill_type, agency)"))
     )
     owned = (
-        entries.join(names.selectExpr(*LISTED_NAME, "weeks AS owner_weeks"), LISTED_NAME, "left")
+        entries.join(names.groupBy(*LISTED_NAME).agg(*named(owner_weeks="bit_or(weeks)")), LISTED_NAME, "left")
         .withColumnsRenamed({"site": "card_site", "name_key": "card_key"})
         .repartition(task_count(spark), "rate_row")
+        .withColumns(columns(words=_words("card_name"), owner_weeks="coalesce(owner_weeks, 0L)", alike="1L"))
     )
+    examples = names.where("matched").orderBy(F.xxhash64(*_SHEET_NAME), *_SHEET_NAME).limit(max_examples)
+    searched = names.where("NOT matched").union(examples).repartition(task_count(spark), *_SHEET_NAME)
     asked, offered = concurrently(
-        spark,
-        lambda: _forms(_with_slips(names.drop("weeks").repartition(task_count(spark), *LISTED_NAME)), "form"),
-        lambda: _forms(owned.withColumns(columns(words=_words("card_name"))), "candidate_key"),
+        spark, lambda: _forms(_with_slips(searched), "form"), lambda: _forms(owned, "candidate_key")
     )
-    close = similar_keys(asked.selectExpr("bill_type", "form AS name_key"), offered, ["bill_type"])
+    close = near_pairs(asked.selectExpr("bill_type", "form AS name_key"), offered, ["bill_type"], _first_of_their_like)
     return (
         asked.join(close.withColumnRenamed("name_key", "form"), ["bill_type", "form"])
-        .join(offered, ["bill_type", "candidate_key"])
-        .join(markup_shares, ["bill_type", "agency", "markup_rate"], "left")
-        .withColumns(columns(is_link="matched AND name_key = card_key AND site <=> card_site"))
+        .join(markups, ["bill_type", "agency", "markup_rate"], "left")
+        .transform(_without_own_rows)
         .withColumns(columns(place=_PLACE, markup_fit=_MARKUP_FIT))
-        .groupBy(*LISTED_NAME, "matched", "is_link", "rate_row", "card_site", "card_name", "place", "markup_fit")
-        .agg(*named(spelling=f"min({_SPELLING})"))
+        .withColumns(columns(is_link="matched AND name_key = card_key AND site <=> card_site"))
+        .groupBy(*_SHEET_NAME, "matched", "is_link", "rate_row", "card_site", "card_name", "place", "markup_fit")
+        .agg(*named(spelling=f"min({_SPELLING})", one_of_many="string(min(alike) > 1)"))
     )
 
 
-def link_names(books: Books, threshold: float = 0.5) -> DataFrame:
-    """One row per unmatched timesheet name, with the likeliest of its ``candidates`` if it has any.
+def link_names(books: Books, threshold: float = 0.5, max_examples: int = 5000) -> DataFrame:
+    """One row per unmatched timesheet name and agency, with the likeliest of the ``candidates`` that were weighed.
 
-    ``linked`` is true where that one's ``probability`` reaches ``threshold``.
+    ``linked`` is true where that one's ``probability`` reaches ``threshold``. The model has a few dozen
+    coefficients and learns from at most ``max_examples`` matched names, drawn by hash. The search and the context
+    cover all names.
     """
     books.inputs(*TIMESHEET_BILLS)
     entries = materialize(_card_entries(books))
-    on_card = entries.selectExpr(*LISTED_NAME, "true AS matched").distinct()
+    on_card = entries.groupBy(*LISTED_NAME).agg(*named(matched="true", own_markups="collect_set(markup_rate)"))
     names = materialize(_sheet_names(books).join(on_card, LISTED_NAME, "left").fillna({"matched": False}))
-    candidates = materialize(_candidates(names, entries))
+    candidates = materialize(_candidates(names, entries, max_examples))
     model = fit_logistic(count_cases(candidates.where("matched"), _FEATURES, "is_link"))
 
-    whole_name = f"struct({', '.join(LISTED_NAME)}) AS name"
+    whole_name = f"struct({', '.join(_SHEET_NAME)}) AS name"
     best = (
         with_probability(candidates.where("NOT matched"), model, "chance")
         .selectExpr(whole_name, "struct(rate_row, card_site, card_name, chance) AS match")
@@ -181,7 +220,7 @@ def link_names(books: Books, threshold: float = 0.5) -> DataFrame:
         .selectExpr(
             "bill_type",
             f"{site_building('site')} AS building",
-            *("name_key", "written AS sheet_name", "sheet_rows", "match.rate_row"),
+            *("name_key", "agency", "written AS sheet_name", "sheet_rows", "match.rate_row"),
             f"{site_building('match.card_site')} AS card_building",
             "match.card_name",
             "match.chance AS probability",

@@ -5,39 +5,42 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftbill.errors import NotConvergedError
 from shiftbill.frames import materialize
 from shiftbill.functions.sql import columns, named
 from shiftbill.operators.records import WORKER_WEEK
 from shiftbill.plans.books import Books
 from shiftbill.policy import DAY_COLUMNS
-from shiftbill.session import scratch_folder
+from shiftbill.session import scratch_folder, task_count
 from shiftbill.sources.batches import write_batch
 
-_POINTS_PER_TASK = 200_000
-
 
 def _with_point(weeks: DataFrame) -> DataFrame:
     days = F.expr(f"array({', '.join(f'double({day})' for day in DAY_COLUMNS)})")
     return weeks.withColumn("point", array_to_vector(days))
 
 
-def assign_patterns(weekly: DataFrame, patterns: int = 8, seed: int = 7) -> DataFrame:
-    """Give each worker-week the ``pattern_no`` of the nearest centre."""
+def assign_patterns(weekly: DataFrame, patterns: int = 8, seed: int = 7, max_iterations: int = 1000) -> DataFrame:
+    """Give each worker-week the ``pattern_no`` of the nearest centre, once the centres have settled.
+
+    Raises:
+        NotConvergedError: If that takes ``max_iterations``.
+    """
     weeks = materialize(weekly.selectExpr(*WORKER_WEEK, *DAY_COLUMNS))
-    size = weeks.count()
-    if size == 0:
+    if weeks.isEmpty():
         return weeks.withColumns(columns(pattern_no="cast(NULL AS int)"))
-    # The seeded start draws from each partition in order, so both must follow from the data alone.
+    # The seeded start draws from each partition in order, so neither may depend on how the input was split.
     points = (
         weeks.groupBy(*DAY_COLUMNS)
         .agg(*named(weight="double(count(*))"))
-        .repartition(size // _POINTS_PER_TASK + 1, *DAY_COLUMNS)
+        .repartition(task_count(weekly.sparkSession), *DAY_COLUMNS)
         .sortWithinPartitions(*DAY_COLUMNS)
     )
-    k_means = KMeans(
-        k=patterns, seed=seed, maxIter=40, tol=0.02, featuresCol="point", weightCol="weight", predictionCol="pattern_no"
-    )
-    return k_means.fit(_with_point(points)).transform(_with_point(weeks)).drop("point")
+    names = {"featuresCol": "point", "weightCol": "weight", "predictionCol": "pattern_no"}
+    model = KMeans(k=patterns, seed=seed, maxIter=max_iterations, tol=0.02, **names).fit(_with_point(points))
+    if model.summary.numIter >= max_iterations:
+        raise NotConvergedError(f"the work patterns have not settled after {max_iterations} iterations")
+    return model.transform(_with_point(weeks)).drop("point")
 
 
 def describe_patterns(assigned: DataFrame) -> DataFrame:

@@ -4,17 +4,25 @@ Two keys within two edits become equal once at most two characters are deleted f
 in an equi-join on their deletion variants. A key of n characters has about n²/2 of those. A long key is
 therefore cut into a fixed number of pieces instead: two edits spoil at most two pieces, and the rest of it
 must turn up in the other key nearly in place. Either way, every pair that meets is verified.
+
+In a dense set, very many known keys differ only at the same two places. The same edits reach them all, so a caller
+that needs only the best of them can have them thinned out before any pair is made.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from shiftbill.frames import join_summary, materialize, union_all
 from shiftbill.functions.sql import columns, over
 from shiftbill.session import task_count
 
 MAX_DISTANCE = 2
 _PIECES = 24
+_FEW_KEYS = 8
+
+# Takes known rows and the expressions in which those that differ at the same places agree; returns those to keep.
+Thinning = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def _variant(key: str) -> str:
@@ -35,7 +43,8 @@ def _deletion_signatures(keys: DataFrame, key: str) -> DataFrame:
 def _piece_signatures(keys: DataFrame, key: str) -> DataFrame:
     """Hash each key without two of its pieces, cut as if it had ``_length`` characters.
 
-    What lies between the two pieces is looked for ``_shift`` characters further on.
+    What lies between the two pieces is looked for ``_shift`` characters further on. ``_left_out`` is the text
+    of the two pieces.
     """
 
     def start(piece: str) -> str:
@@ -46,10 +55,15 @@ def _piece_signatures(keys: DataFrame, key: str) -> DataFrame:
         left({key}, {start("_first")}),
         substr({key}, {start("_first + 1")} + _shift + 1, {start("_second")} - {start("_first + 1")}),
         right({key}, _length - {start("_second + 1")}))"""
+    first_length = f"{start('_first + 1')} - {start('_first')} + _shift"
+    second_length = f"{start('_second + 1')} - {start('_second')} + length({key}) - _length - _shift"
+    left_out = f"""concat(
+        substr({key}, {start("_first")} + 1, {first_length}),
+        substr({key}, {start("_second")} + _shift + 1, {second_length}))"""
     return (
         keys.withColumns(columns(_first=f"explode(sequence(0, {_PIECES - 2}))"))
         .withColumns(columns(_second=f"explode(sequence(_first + 1, {_PIECES - 1}))"))
-        .withColumns(columns(_signature=signature))
+        .withColumns(columns(_signature=signature, _left_out=left_out))
     )
 
 
@@ -58,19 +72,22 @@ def _meet(index: DataFrame, probes: DataFrame, scope: Sequence[str], how: str =
     return index.join(probes.selectExpr("_signature", *scope, "name_key").hint("merge"), ["_signature", *scope], how)
 
 
-def _short_pairs(wanted: DataFrame, known: DataFrame, scope: Sequence[str], best: int | None) -> DataFrame:
-    probes = _deletion_signatures(wanted.where(f"length(name_key) <= {_PIECES + MAX_DISTANCE}"), "name_key")
-    index = _deletion_signatures(known.where(f"length(candidate_key) <= {_PIECES}"), "candidate_key")
-    if best is not None:
-        # Keys that differ only at the deleted places are reached by the same edits, so one that sorts behind
-        # ``best`` of them can win only through cheaper edits, and is then found by another variant.
-        places = (_variant("candidate_key"), "length(candidate_key)", "_first", "_second")
-        rank = f"row_number() {over(['_signature', *scope, *places], 'candidate_key')}"
-        index = _meet(index, probes, scope, "semi").withColumns(columns(_rank=rank)).where(f"_rank <= {best:d}")
-    return _meet(index, probes, scope)
+def _meet_on_variants(
+    wanted: DataFrame, known: DataFrame, scope: Sequence[str], thin: Thinning, wanted_text: str, known_text: str
+) -> DataFrame:
+    probes, index = _deletion_signatures(wanted, wanted_text), _deletion_signatures(known, known_text)
+    alike = ("_signature", *scope, _variant(known_text), f"length({known_text})", "_first", "_second")
+    return _meet(thin(_meet(index, probes, scope, "semi"), alike), probes, scope)
+
 
+def _short_pairs(wanted: DataFrame, known: DataFrame, scope: Sequence[str], thin: Thinning) -> DataFrame:
+    wanted = wanted.where(f"length(name_key) <= {_PIECES + MAX_DISTANCE}")
+    known = known.where(f"length(candidate_key) <= {_PIECES}")
+    return _meet_on_variants(wanted, known, scope, thin, "name_key", "candidate_key")
 
-def _long_pairs(wanted: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
+
+def _long_pairs(wanted: DataFrame, known: DataFrame, scope: Sequence[str], thin: Thinning) -> list[DataFrame]:
+    """Where many keys share all but two pieces, those two are searched like a short key, and thinned like one."""
     # Each of the two edits makes its piece one character shorter, leaves it as long, or makes it one longer.
     guesses = (
         wanted.where(f"length(name_key) > {_PIECES - MAX_DISTANCE}")
@@ -80,7 +97,36 @@ def _long_pairs(wanted: DataFrame, known: DataFrame, scope: Sequence[str]) -> Da
         .where(f"_length > {_PIECES}")
     )
     cut = known.withColumns(columns(_length="length(candidate_key)", _shift="0")).where(f"_length > {_PIECES}")
-    return _meet(_piece_signatures(cut, "candidate_key"), _piece_signatures(guesses, "name_key"), scope)
+    probes, index = _piece_signatures(guesses, "name_key"), _piece_signatures(cut, "candidate_key")
+    met = materialize(_meet(index.select("_signature", "_left_out", *known.columns), probes, scope, "semi"))
+    crowds = met.groupBy("_signature").count().where(f"count > {_FEW_KEYS}")
+    if crowds.isEmpty():
+        return [_meet(met, probes, scope)]
+    crowded = (
+        join_summary(side, crowds, ["_signature"], "semi").withColumnRenamed("_signature", "_rest")
+        for side in (probes, met)
+    )
+    return [
+        _meet(join_summary(met, crowds, ["_signature"], "anti"), probes, scope),
+        _meet_on_variants(*crowded, [*scope, "_rest"], thin, "_left_out", "_left_out"),
+    ]
+
+
+def near_pairs(wanted: DataFrame, known: DataFrame, scope: Sequence[str], thin: Thinning) -> DataFrame:
+    """Each wanted ``name_key`` with the rows of ``known`` at a ``distance`` of at most 2 that ``thin`` lets through.
+
+    A row is thinned once for each way in which it can be reached, and comes back if it is kept in any of them.
+    """
+    tasks = task_count(wanted.sparkSession)
+    wanted = wanted.selectExpr(*scope, "name_key").distinct().repartition(tasks, "name_key")
+    known = known.distinct().repartition(tasks, "candidate_key")
+    met = [_short_pairs(wanted, known, scope, thin), *_long_pairs(wanted, known, scope, thin)]
+    return (
+        union_all(pairs.select("name_key", *known.columns) for pairs in met)
+        .distinct()
+        .withColumns(columns(distance=f"levenshtein(name_key, candidate_key, {MAX_DISTANCE})"))
+        .where("distance >= 0")
+    )
 
 
 def similar_keys(wanted: DataFrame, known: DataFrame, scope: Sequence[str], best: int | None = None) -> DataFrame:
@@ -95,19 +141,13 @@ def similar_keys(wanted: DataFrame, known: DataFrame, scope: Sequence[str], best
     Returns:
         The ``scope`` columns, ``name_key``, ``candidate_key``, ``distance`` and ``candidate_no``.
     """
-    tasks = task_count(wanted.sparkSession)
-    wanted = wanted.selectExpr(*scope, "name_key").distinct().repartition(tasks, "name_key")
-    known = known.selectExpr(*scope, "candidate_key").distinct().repartition(tasks, "candidate_key")
-    pair = (*scope, "name_key", "candidate_key")
-    distance = f"levenshtein(name_key, candidate_key, {MAX_DISTANCE})"
-    rank = f"row_number() {over([*scope, 'name_key'], 'distance, candidate_key')}"
-    ranked = (
-        _short_pairs(wanted, known, scope, best)
-        .selectExpr(*pair)
-        .union(_long_pairs(wanted, known, scope).selectExpr(*pair))
-        .distinct()
-        .withColumns(columns(distance=distance))
-        .where("distance >= 0")
-        .withColumns(columns(candidate_no=rank))
+
+    def first_few(rows: DataFrame, group: Sequence[str], order: str = "candidate_key") -> DataFrame:
+        ranked = rows.withColumns(columns(candidate_no=f"row_number() {over(group, order)}"))
+        return ranked if best is None else ranked.where(f"candidate_no <= {best:d}")
+
+    # A key that sorts behind ``best`` of its like can win only through cheaper edits, which another variant finds.
+    pairs = near_pairs(wanted, known.select(*scope, "candidate_key"), scope, first_few)
+    return first_few(
+        pairs.select(*scope, "name_key", "candidate_key", "distance"), [*scope, "name_key"], "distance, candidate_key"
     )
-    return ranked if best is None else ranked.where(f"candidate_no <= {best:d}")

@@ -6,9 +6,10 @@ from itertools import product
 
 import pytest
 
+from shiftbill.functions.sql import over
 from shiftbill.operators.components import connected_components
 from shiftbill.operators.ordered import number_by_position, number_within, over_earlier_rows
-from shiftbill.operators.similar import similar_keys
+from shiftbill.operators.similar import near_pairs, similar_keys
 from shiftbill.plans.rates.names import unmatched_name_suggestions
 from tests.support.tables import assert_same_rows, stated
 
@@ -104,6 +105,22 @@ def test_similar_keys_equal_a_comparison_of_all_pairs(spark, best):
     assert_same_rows(found, [("here", key, *match) for key in wanted for match in nearest(key, known, best)])
 
 
+@pytest.mark.parametrize("stem", ["a", "abcdefghijklmnopqrstuvwxyz"])
+def test_a_dense_set_of_keys_is_thinned_before_it_is_paired(spark, stem):
+    def first_three(index, alike):
+        return index.selectExpr("*", f"row_number() {over(alike, 'candidate_key')} AS place").where("place <= 3")
+
+    known, wanted = ([stem + chr(low + i) + chr(low + 500 + i) for i in range(200)] for low in (0x4E00, 0x6000))
+    wanted[0] = known[150][:-1] + "x"
+    frames = [
+        spark.createDataFrame([("here", key) for key in keys], f"site string, {name} string")
+        for name, keys in (("name_key", wanted), ("candidate_key", known))
+    ]
+    assert near_pairs(*frames, ["site"], first_three).count() == 3 * 200 + 1
+    found = similar_keys(frames[0].where(frames[0].name_key.isin(wanted[:5])), frames[1], ["site"], 3)
+    assert_same_rows(found, [("here", key, *match) for key in wanted[:5] for match in nearest(key, known, 3)])
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
 def test_name_suggestions_equal_a_comparison_of_all_pairs(spark, request, folder):
     folder = request.getfixturevalue(folder)

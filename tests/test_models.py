@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shiftbill.errors import NotConvergedError
 from shiftbill.models import hours_forecast, name_linkage, overtime_risk, rate_estimate, suspicious_weeks, work_patterns
+from shiftbill.models.logistic import count_cases, fit_logistic
 from shiftbill.plans.books import Books
 from shiftbill.policy import DAY_COLUMNS
 from shiftbill.sources.batches import last_run
@@ -213,15 +215,39 @@ def test_the_agencys_markup_tells_namesakes_apart(spark, inputs):
     people = [(stem + ending, agency) for stem in stems for ending, agency in zip("xy", markups, strict=True)]
     folder = inputs(
         rounded_timesheets=[
-            {"last_name": name, "agency": agency} for name, agency in [*people, ("Twinn", "Bolt"), ("Nobody", "Bolt")]
+            {"last_name": name, "agency": agency}
+            for name, agency in [*people, ("Twinn", "Acme"), ("Twinn", "Bolt"), ("Nobody", "Bolt")]
         ],
         rounded_rates=[
             {"full_name": f"Ann {name}", "markup_rate_text": markups[agency]}
             for name, agency in [("Twin", "Acme"), ("Twin", "Bolt"), *people]
         ],
     )
-    links = name_linkage.learned_name_linkage(spark, folder).orderBy("name_key")
+    links = name_linkage.learned_name_linkage(spark, folder).orderBy("name_key", "agency")
     assert values(links, "name_key", "rate_row", "candidates", "linked") == [
         ("annnobody", None, 0, False),
+        ("anntwinn", 1, 2, True),
         ("anntwinn", 2, 2, True),
     ]
+
+
+def test_a_dense_set_of_names_is_not_weighed_pair_by_pair(spark, inputs):
+    # All these names lie within two edits of each other. The last lies one edit from card row 8.
+    listed = [chr(0x4E00 + number) + chr(0x6000 + number) for number in range(300)]
+    unlisted = [chr(0x7000 + number) + chr(0x8000 + number) for number in range(300)]
+    folder = inputs(
+        rounded_timesheets=[{"last_name": name} for name in (*listed, *unlisted, listed[7] + "z")],
+        rounded_rates=[{"full_name": f"Ann {name}"} for name in listed],
+    )
+    links = name_linkage.link_names(Books(spark, folder), max_examples=100).collect()
+    assert len(links) == 301 and max(row.candidates for row in links) < 5
+    assert [row.rate_row for row in links if row.name_key.endswith("z")] == [8]
+    assert not any(row.linked for row in links if not row.name_key.endswith("z"))
+
+
+def test_a_fit_that_has_not_settled_is_refused(sample):
+    weeks = sample.hours("west")
+    with pytest.raises(NotConvergedError):
+        work_patterns.assign_patterns(weeks, max_iterations=2)
+    with pytest.raises(NotConvergedError):
+        fit_logistic(count_cases(weeks, ["agency", "building"], "ot_hours > 0"), max_iterations=2)
