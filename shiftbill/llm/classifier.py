@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftbill.frames import store
 from shiftbill.functions.sql import columns, named
 from shiftbill.llm.arrays import changes, expand, gram_hashes, scramble
 from shiftbill.llm.texts import flat_bytes, small_batches, split_words, whole_texts
@@ -112,14 +113,17 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     Other labels, and labels without a document, are ignored. Repeated rows count once, and a document with both
     labels counts as 0. Without any example all weights are 0, so that every text scores 0.5.
     """
-    sample = (
+    labelled = store(
         labels.where("quality IN (0, 1)")
         .groupBy("doc_id")
         .agg(*named(label="min(quality)"))
-        .join(docs.select("doc_id"), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(training.max_examples)
+        .join(docs.select("doc_id"), "doc_id", "semi"),
+        "labelled-ids",
     )
+    # Only the smallest draws can be in the sample, so the others need not be sent to be sorted.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
+    likely = labelled.where(draw * labelled.count() < 2 * training.max_examples + 100)
+    sample = likely.orderBy(draw, "doc_id").limit(training.max_examples)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = Learner(training)

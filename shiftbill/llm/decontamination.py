@@ -88,8 +88,8 @@ class _PieceIndex:
         """The distance, start and end of the item's best match near the given starts, if it is within budget."""
         pattern, budget, regions = self.items[item], self.budgets[item], []
         for start in sorted(starts):
-            low = max(start - budget, 0)
-            regions.append((regions.pop()[0] if regions and low < regions[-1][1] else low, start + len(pattern) + budget))
+            low, high = max(start - budget, 0), start + len(pattern) + budget
+            regions.append((regions.pop()[0] if regions and low < regions[-1][1] else low, high))
         found = ((low, closest_match(pattern, text[low:high].tolist())) for low, high in regions)
         distance, end = min((distance, low + length) for low, (distance, length) in found)
         if distance > budget:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shiftbill.frames import store
-from shiftbill.functions.sql import columns, named
+from shiftbill.functions.sql import columns, named, over
 from shiftbill.llm.texts import WORD, flat_bytes, small_batches, split_words, unnest, whole_texts
 from shiftbill.operators.ordered import over_earlier_rows
 from shiftbill.session import task_count
@@ -120,8 +120,8 @@ def _blocks(sizes: DataFrame, sources: DataFrame, block_words: int, seed: int) -
     passes = (
         sizes.where("size > 0")
         .join(sources.where("quota > 0"), "source_key")
-        .selectExpr("source_key", "doc_id", "size", "quota", "explode(sequence(0, (quota - 1) DIV source_size)) AS epoch")
-        .withColumns(columns(draw=f"xxhash64(doc_id, epoch, {seed})"))
+        .withColumns(columns(epoch="explode(sequence(0, (quota - 1) DIV source_size))"))
+        .selectExpr("source_key", "doc_id", "size", "quota", "epoch", f"xxhash64(doc_id, epoch, {seed}) AS draw")
     )
     start, end = f"greatest(block * {block_words}, low)", f"least((block + 1) * {block_words}, high)"
     return (
@@ -188,7 +188,7 @@ def mix_sources(
 
 
 def fill_pieces(docs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Add each piece's ``text``, with its spacing as written. Ordered by ``slot`` and ``slot_offset``, it is the mix."""
+    """Add each piece's ``text``, spaced as written. Ordered by ``slot`` and ``slot_offset``, it is the mix."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -197,7 +197,7 @@ def fill_pieces(docs: DataFrame, pieces: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_struct_array(batch["pieces"].flatten()).append_column("text", texts)
 
     wanted = pieces.groupBy("doc_id").agg(*named(pieces=f"collect_list(struct({', '.join(pieces.columns)}))"))
-    longest_first = f"OVER (PARTITION BY doc_id ORDER BY if(copies > 1, regexp_count(string(text), {WORD}), 0) DESC, text)"
+    longest_first = over(["doc_id"], f"if(copies > 1, regexp_count(string(text), {WORD}), 0) DESC, text")
     return (
         whole_texts(docs, "binary")
         .join(wanted, "doc_id")

@@ -157,7 +157,8 @@ def _findings(candidate: dict, words: np.ndarray, source: np.ndarray, likeness:
     copies, others = np.flatnonzero(~new), np.flatnonzero(new)
     repeats = [np.stack([copies, copies + likeness.min_words]), similar_ranges(words, source, lead, likeness)]
     starts, ends = _merged(np.hstack(repeats)) + origin
-    others = others[(others + origin >= candidate["start"]) & (others + origin + likeness.min_words <= candidate["end"])]
+    start, end = candidate["start"] - origin, candidate["end"] - origin
+    others = others[(others >= start) & (others + likeness.min_words <= end)]
     return {"starts": starts, "ends": ends, "other_starts": others + origin, "other_hashes": own[others].view(np.int64)}
 
 

@@ -20,7 +20,7 @@ LEVELS = 20
 
 
 class Rule(NamedTuple):
-    """A ``measure`` over the signals, with a cutoff that moves from ``loosest`` to ``strictest`` in ``LEVELS`` steps."""
+    """A ``measure`` over the signals, whose cutoff moves from ``loosest`` to ``strictest`` in ``LEVELS`` steps."""
 
     name: str
     measure: str

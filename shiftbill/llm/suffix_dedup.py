@@ -125,7 +125,7 @@ def _find_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
 
 
 def repeated_ranges(docs: DataFrame, length: int = 100, bucket_segments: int = 2000) -> DataFrame:
-    """Byte ranges ``doc_id``, ``start``, ``end`` that cover just the strings of ``length`` bytes that start earlier too.
+    """Byte ranges ``doc_id``, ``start``, ``end`` that cover just the later copies of strings of ``length`` bytes.
 
     An anchor with over ``bucket_segments`` segments is not sent to one task. Each task first drops the repeats
     among its own segments, and what is left is dealt out suffix by suffix. The result is the same.

@@ -12,7 +12,7 @@ CLASHING = (
     *("start", "end", "spans", "size", "score", "lines", "words", "fingerprint", "bucket", "label", "quality"),
     *("digest", "n_removed", "carried", "source_key", "weight", "stratum", "odd.name"),
 )
-_TYPES = {"doc_id": pa.int64(), "page_id": pa.int64(), "item_id": pa.int64(), "n_chars": pa.int64(), "quality": pa.int32()}
+_TYPES = dict.fromkeys(("doc_id", "page_id", "item_id", "n_chars"), pa.int64()) | {"quality": pa.int32()}
 
 
 def frame(spark, rows, names=("doc_id", "text"), clashing=True):

@@ -38,7 +38,8 @@ def test_the_learner_follows_the_published_update():
 
 def test_held_out_accuracy_on_the_sample_documents(spark, medium_dir):
     scores = {row.doc_id: row for row in quality_scores(spark, medium_dir).collect()}
-    assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.3) for row in scores.values())
+    assert all(row.held_out == is_held_out(row.doc_id) for row in scores.values())
+    assert all(row.predicted == (row.score >= 0.3) for row in scores.values())
     held_out = [pair for pair in sample_rows(medium_dir, "labels", *LABEL) if is_held_out(pair[0])]
     for label, least in ((0, 0.85), (1, 0.98)):
         assert np.mean([scores[doc_id].predicted == label for doc_id, quality in held_out if quality == label]) >= least
@@ -54,15 +55,16 @@ def test_word_order_is_learnt_from_no_held_out_label_and_in_any_row_order(spark)
 
 
 def test_training_takes_no_more_than_its_bound(spark):
-    docs, labels = frame(spark, [(i, f"w{i}x") for i in range(50)]), frame(spark, [(i, i % 2) for i in range(99)], LABEL)
+    docs = frame(spark, [(i, f"w{i}x") for i in range(50)])
+    labels = frame(spark, [(i, i % 2) for i in range(99)], LABEL)
     model = train(docs, labels, Training(max_examples=7, l1=0.0))
     assert np.count_nonzero(model.weights) == 7 + len(["intercept", "shape"])
 
 
 def test_odd_rows_score_by_their_text_alone(spark):
     rows = odd_rows()
-    labels = frame(spark, [(1000, 0), (1004, 1), (1004, 1), (1005, None), (1006, 1), (1006, 0), (None, 1), (5, 1)], LABEL)
-    found = classify(frame(spark, rows), labels).collect()
+    labels = [(1000, 0), (1004, 1), (1004, 1), (1005, None), (1006, 1), (1006, 0), (None, 1), (5, 1)]
+    found = classify(frame(spark, rows), frame(spark, labels, LABEL)).collect()
     scores = {row.doc_id: row.score for row in found}
     assert len(found) == len(rows) and all(0 < row.score < 1 for row in found)
     assert scores[1000] == scores[1001] == scores[1002] and scores[2**63 - 1] == scores[-(2**63)]

@@ -80,7 +80,8 @@ def test_the_schedule_follows_the_van_der_corput_points_and_stays_even(spark):
     blocks = {"a": 700, "b": 1, "c": 290, None: 45}
     owners = [source for source, count in blocks.items() for _ in range(count)]
     points = (int(f"{i:011b}"[::-1], 2) for i in range(2048))
-    slots = schedule(spark.createDataFrame(list(blocks.items()), "source string, n_blocks bigint")).orderBy("slot").collect()
+    sources = spark.createDataFrame(list(blocks.items()), "source string, n_blocks bigint")
+    slots = schedule(sources).orderBy("slot").collect()
     assert [row.source for row in slots] == [owners[point] for point in points if point < len(owners)]
     seen = Counter()
     for number, row in enumerate(slots):
@@ -91,7 +92,8 @@ def test_the_schedule_follows_the_van_der_corput_points_and_stays_even(spark):
 
 def test_a_source_without_a_weight_gives_nothing_even_if_the_rest_run_out(spark):
     docs = frame(spark, [(1, "a b", "small"), (2, "c " * 50, "unlisted"), (3, "d e", "negative")], DOCUMENT)
-    weights = spark.createDataFrame([("small", 0.25), ("negative", -1.0), ("absent", 9.0)], "source string, weight double")
+    given = [("small", 0.25), ("negative", -1.0), ("absent", 9.0)]
+    weights = spark.createDataFrame(given, "source string, weight double")
     assert dict(mix_sources(docs, weights).documents.select("doc_id", "taken").collect()) == {1: 6, 2: 0, 3: 0}
 
 

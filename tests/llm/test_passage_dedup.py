@@ -12,7 +12,7 @@ from tests.llm.corpus import frame, odd_rows, prose, words_of
 
 
 def jaccard(left, right, shingle_words):
-    a, b = ({tuple(side[i : i + shingle_words]) for i in range(len(side) - shingle_words + 1)} for side in (left, right))
+    a, b = (set(zip(*(side[i:] for i in range(shingle_words)), strict=False)) for side in (left, right))
     return len(a & b) / len(a | b)
 
 
@@ -45,7 +45,8 @@ def test_every_verified_range_is_similar_to_a_passage_of_the_source(choose):
     source = [choose.randrange(30) for _ in range(45)]
     words = [each for word in source for each in choose.choices([[word], [], [99], [word, 98]], [25, 1, 1, 1])[0]]
     likeness = Likeness(min_words=12, shingle_words=2)
-    for start, end in similar_ranges(*(scramble(np.array(side, np.uint64)) for side in (words, source)), 99, likeness).T:
+    hashed = (scramble(np.array(side, np.uint64)) for side in (words, source))
+    for start, end in similar_ranges(*hashed, 99, likeness).T:
         passages = (source[low:high] for high in range(len(source) + 1) for low in range(high))
         assert end - start >= 12 and any(jaccard(words[start:end], other, 2) >= 0.8 for other in passages)
 
@@ -69,7 +70,8 @@ def planted(spark):
     rows = [(i, between_others(name, words)) for i, (name, words) in enumerate(cases.items())]
     for pair in range(100):
         shortest = prose(f"pair {pair}", 50)
-        rows += [(100 + pair, between_others(pair, shortest)), (200 + pair, between_others(-1 - pair, changed(shortest, 25)))]
+        rows.append((100 + pair, between_others(pair, shortest)))
+        rows.append((200 + pair, between_others(-1 - pair, changed(shortest, 25))))
     rows += [(300, "la " * 5000), *odd_rows()]
     result = remove_repeated_passages(frame(spark, rows)).collect()
     assert len(result) == len(rows)

@@ -48,7 +48,8 @@ def test_known_forms_are_placed_by_code_point_and_masked(spark):
 
 def test_entropy_finds_keys_of_no_known_form(spark):
     alphabets = ("0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits)
-    rows = scanned(spark, [f"use {made_up_key(seed, alphabet, 40)} here" for alphabet in alphabets for seed in range(50)])
+    keys = [made_up_key(seed, alphabet, 40) for alphabet in alphabets for seed in range(50)]
+    rows = scanned(spark, [f"use {key} here" for key in keys])
     assert sum(bool(row.spans) for row in rows) >= 147
     assert all(4 <= span.start and span.end <= 44 for row in rows for span in row.spans)
 

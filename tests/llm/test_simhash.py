@@ -39,7 +39,8 @@ def as_frame(spark, values):
 
 def test_sample_documents_and_odd_rows_match_brute_force(spark, small_dir):
     short = ["Two words", "two\nWORDS", "Étwo words", "étwo words", "a b c d"]
-    rows = [*sample_rows(small_dir, "documents", "doc_id", "text"), *enumerate(short, 500), *odd_rows(), (None, "alone")]
+    rows = [*sample_rows(small_dir, "documents", "doc_id", "text"), *enumerate(short, 500)]
+    rows += [*odd_rows(), (None, "alone")]
     expected = components_by_all_pairs([(doc_id, plain_fingerprint(text)) for doc_id, text in rows], 3)
     assert unsigned(near_duplicates(frame(spark, rows)).collect()) == unsigned(expected)
 

@@ -68,7 +68,8 @@ def test_dense_repeats_are_exact_however_buckets_are_split(spark, as_on_a_cluste
 
 def test_different_texts_under_one_id_lose_the_same_bytes(spark):
     rows = [(1, "abcdefgh"), (2, "--abcdefgh"), (2, "xyz")]
-    assert sorted(row.text for row in remove_repeated_strings(frame(spark, rows), 5).collect()) == ["--", "abcdefgh", "xy"]
+    result = remove_repeated_strings(frame(spark, rows), 5).collect()
+    assert sorted(row.text for row in result) == ["--", "abcdefgh", "xy"]
 
 
 def test_no_documents_give_no_rows(spark):

@@ -1,4 +1,3 @@
-import io
 import re
 from collections import Counter
 from datetime import UTC, datetime
@@ -61,7 +60,7 @@ def test_a_plain_decoder_reads_a_bundle_as_a_warc_file(archive):
     assert len(bundles) > 3
     for bundle in bundles:
         assert bundle.read_bytes()[-4:] == bytes.fromhex("b1ea928f")
-        plain = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(bundle.read_bytes()), read_across_frames=True).read()
+        plain = zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), read_across_frames=True).read()
         while plain:
             header, rest = plain.split(b"\r\n\r\n", 1)
             assert header.startswith(b"WARC/1.1\r\n") and b"\r\nWARC-Date: 2024-01-02T00:00:00Z\r\n" in header
@@ -75,7 +74,8 @@ def test_a_record_needs_only_its_own_frame_and_damage_there_is_an_error(spark, t
     content = bytearray((tmp_path / entry.bundle).read_bytes())
     content[40] ^= 0xFF  # Deliberate damage to the bundle's first frame.
     (tmp_path / entry.bundle).write_bytes(content)
-    assert [record.page_id for record in records(spark, tmp_path, f"record_id = '{entry.record_id}'")] == [entry.page_id]
+    (record,) = records(spark, tmp_path, f"record_id = '{entry.record_id}'")
+    assert record.page_id == entry.page_id
     with pytest.raises(PythonException, match="ZstdError"):
         records(spark, tmp_path, f"bundle = '{entry.bundle}' AND frame = 0")
 
