@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftbill.frames import union_all
 from shiftbill.functions.dates import DAY_SECONDS, HOUR_SECONDS, clock_seconds
 from shiftbill.functions.numbers import from_millionths, to_millionths, total_hours, total_money
 from shiftbill.functions.sql import columns, named

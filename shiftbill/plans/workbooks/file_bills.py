@@ -56,11 +56,12 @@ def pair_uploads(hours: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def _west_hours(books: Books, intake: Intake, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each worker's hours per upload, with their ``days`` by date, and each upload's ``work_dates``."""
+    """Each worker's hours per upload, also ``by_date``, and each upload's ``work_dates``."""
     rows = intake.rows("attendance", accepted_only=False).join(pairs, "upload_id", "semi")
     kept = records.drop_incomplete_records(records.map_building(materialize(rows), books.table("warehouse_codes")))
     per_file = records.lowercase_names(kept).withColumnRenamed("upload_id", "source_file")
-    hours = hours_per_file(per_file, books.policy, days="map_from_entries(collect_list(struct(work_date, day_hours)))")
+    by_date = "map_from_entries(collect_list(struct(work_date, day_hours)))"
+    hours = hours_per_file(per_file, books.policy, by_date=by_date)
     dates = kept.groupBy("upload_id").agg(*named(work_dates="sort_array(collect_set(work_date))"))
     return hours.withColumnRenamed("source_file", "upload_id"), dates
 
@@ -75,8 +76,8 @@ def bill_pairs(books: Books, intake: Intake, pairs: DataFrame, bill_type: str) -
     pairs = broadcast_if_small(pairs.where(f"bill_type = '{bill_type}'").withColumns(columns(pair=PAIR)))
     hours_layout, rates_layout = BILL_UPLOADS[bill_type]
     if bill_type == "west":
-        (hours, sheet_columns), carried = _west_hours(books, intake, pairs), "days"
-        on_each_date = f"transform(work_dates, day -> {as_hours('coalesce(days[day], 0)')})"
+        (hours, sheet_columns), carried = _west_hours(books, intake, pairs), "by_date"
+        on_each_date = f"transform(work_dates, day -> {as_hours('coalesce(by_date[day], 0)')})"
         shown = {"day_hours": f"if(row_type = 'detail', {on_each_date}, NULL)"}
     else:
         rows = intake.rows("timesheets", accepted_only=False, with_cells=True).where(f"layout = '{hours_layout}'")
