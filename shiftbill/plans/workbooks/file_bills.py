@@ -101,8 +101,9 @@ def _as_sheets(bill: DataFrame, bill_type: str) -> DataFrame:
     """The columns of the written sheet: West has one per date, and a timesheet's own stay in their order."""
     layout, heading = report.LAYOUTS[bill_type], "named_struct('header', {}, 'text', {}, 'kind', {})"
     if bill_type == "west":
-        day = heading.format("string(day)", "string(get(day_hours, i))", text(xlsx.NUMBER))
-        spread, leading, trailing = f"transform(work_dates, (day, i) -> {day})", layout.leading, layout.trailing
+        day = heading.format("string(day)", "string(hours)", text(xlsx.NUMBER))
+        spread = f"zip_with(work_dates, coalesce(day_hours, array()), (day, hours) -> {day})"
+        leading, trailing = layout.leading, layout.trailing
     else:
         known, leading = SHEET_LAYOUTS[BILL_UPLOADS[bill_type][0]].known, ()
         if bill_type == "east":
