@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftbill.frames import materialize
+from shiftbill.frames import materialize, union_all
 from shiftbill.functions.numbers import total_hours
 from shiftbill.functions.sql import columns, named
+from shiftbill.operators.similar import similar_keys
 from shiftbill.plans.books import Books
 
+_LETTERS = r"regexp_replace(lower(agency), r'[^\p{L}\p{N}]', '')"
+
 
 def find_agency_variants(combined_hours: DataFrame) -> DataFrame:
     """Each spelling that differs from a more common one only in case, spaces or punctuation.
@@ -25,7 +28,7 @@ def find_agency_variants(combined_hours: DataFrame) -> DataFrame:
                 last_week="max(week_start)",
             )
         )
-        .withColumns(columns(letters=r"regexp_replace(lower(agency), r'[^\p{L}\p{N}]', '')"))
+        .withColumns(columns(letters=_LETTERS))
     )
     usual = spellings.groupBy("letters").agg(*named(usual_agency="min_by(agency, struct(-hours_rows, agency))"))
     return (
@@ -38,3 +41,45 @@ def find_agency_variants(combined_hours: DataFrame) -> DataFrame:
 def agency_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that are billed apart from their agency's others because its name is written differently."""
     return find_agency_variants(Books(spark, data_dir).combined_hours())
+
+
+def match_typed_agencies(typed: DataFrame, billed: DataFrame, dominance: int = 10) -> DataFrame:
+    """For each ``agency`` as it was typed in, the spelling that it most likely means, and the ``edits`` to it.
+
+    Case, spaces and punctuation do not count. A name is a slip of the nearest one that is at least ``dominance``
+    times as common over both tables and at most two edits away, one for every four letters. So two small agencies
+    with similar names stay apart. Text without a letter or digit means no agency.
+    """
+    rows = union_all([typed.selectExpr("agency", "weekly_total", "true AS typed"), billed.select("agency")])
+    spellings = materialize(
+        rows.where("agency IS NOT NULL")
+        .groupBy("agency")
+        .agg(*named(uses="count(*)", typed_rows="count(typed)", hours=total_hours("weekly_total")))
+        .withColumns(columns(name_key=f"nullif({_LETTERS}, '')", everywhere="true"))
+    )
+    names = spellings.groupBy("everywhere", "name_key").agg(
+        *named(uses="sum(uses)", usual="min_by(agency, struct(-uses, agency))")
+    )
+    common = names.where(f"uses >= {dominance}").toDF("everywhere", "candidate_key", "their_uses", "their_usual")
+    slips = (
+        similar_keys(names, common, ["everywhere"])
+        .join(names, "name_key")
+        .join(common, "candidate_key")
+        .where(f"their_uses >= {dominance} * uses AND distance BETWEEN 1 AND length(candidate_key) DIV 4")
+        .groupBy("name_key")
+        .agg(*named(slip="min(struct(distance, -their_uses, their_usual))"))
+    )
+    return (
+        spellings.where("typed_rows > 0")
+        .join(names.join(slips, "name_key", "left"), "name_key", "left")
+        .selectExpr(
+            *("agency", "typed_rows", "hours", "coalesce(slip.their_usual, usual) AS meant_agency"),
+            "if(usual IS NULL, NULL, coalesce(slip.distance, 0)) AS edits",
+        )
+    )
+
+
+def paper_agency_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which agency each name typed in from a paper sheet means, so that those hours can be billed."""
+    books = Books(spark, data_dir)
+    return match_typed_agencies(books.table("paper_timesheets"), books.combined_hours())

@@ -9,10 +9,11 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbill.frames import join_summary
 from shiftbill.functions.money import overtime_rate, priced
 from shiftbill.functions.numbers import HOURS, MONEY, as_hours, as_money
 from shiftbill.functions.overtime import above, with_streaks
-from shiftbill.functions.sql import columns
+from shiftbill.functions.sql import columns, named
 from shiftbill.operators.pricing import join_rates_by_id
 from shiftbill.operators.report import BillLayout, assemble_bill, west_layout
 from shiftbill.plans.bills.weekly import write_bill
@@ -20,6 +21,8 @@ from shiftbill.plans.books import Books
 from shiftbill.policy import OvertimePolicy, exact_number
 from shiftbill.session import scratch_folder
 
+_AGREED = {"bill_rate": "bill_dt_rate", "bonus_rate": "bonus_dt_rate"}
+
 
 def split_second_tier(hours: DataFrame, policy: OvertimePolicy, after_hours: Decimal) -> DataFrame:
     """Move the second tier out of ``ot_hours`` into ``double_hours``."""
@@ -32,15 +35,22 @@ def split_second_tier(hours: DataFrame, policy: OvertimePolicy, after_hours: Dec
     )
 
 
+def join_double_time_rates(lines: DataFrame, agreed: DataFrame) -> DataFrame:
+    """Attach each badge's agreed double-time rates. Of a badge that is listed again, the last row counts."""
+    last = {rate: f"max_by({rate}, source_row)" for rate in _AGREED.values()}
+    return join_summary(lines, agreed.groupBy("employee_no").agg(*named(**last)), ["employee_no"], "left")
+
+
 def price_second_tier(lines: DataFrame, factor: Decimal) -> DataFrame:
     """Price all three kinds of hours; ``double_time_extra`` is what the second tier adds to ``payable``.
 
-    Cards hold no agreed rates for it, so it takes ``factor`` times each regular rate, but never less than
-    the matching overtime rate.
+    It is billed at the agreed double-time rates. Pay, and any rate that is not agreed, is ``factor`` times the
+    regular one, but never less than the matching overtime rate.
     """
 
     def top_rate(rate: str, ot_rate: str) -> str:
-        return f"greatest({overtime_rate(rate, factor)}, {ot_rate})"
+        derived = f"greatest({overtime_rate(rate, factor)}, {ot_rate})"
+        return f"coalesce({_AGREED[rate]}, {derived})" if rate in _AGREED else derived
 
     def amount(rate: str, ot_rate: str) -> str:
         return f"({priced(rate, ot_rate)} + double_hours * {top_rate(rate, ot_rate)})"
@@ -73,7 +83,9 @@ def publish_second_tier_bill(
     """Write ``west_second_tier_bill`` by week, replacing the weeks in ``books``, and return it."""
     books.inputs("west")
     hours = split_second_tier(books.hours("west"), books.policy, exact_number("after_hours", after_hours, 6))
-    lines = price_second_tier(join_rates_by_id(hours, books.card("west")), exact_number("factor", factor, 1))
+    agreed = books.optional("west_double_time_rates")
+    rated = join_double_time_rates(join_rates_by_id(hours, books.card("west")), agreed)
+    lines = price_second_tier(rated, exact_number("factor", factor, 1))
     bill = assemble_bill(lines, second_tier_layout(books.policy))
     return write_bill(bill, output_dir, "west_second_tier", books.weeks("west"))
 

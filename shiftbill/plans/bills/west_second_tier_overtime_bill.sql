@@ -4,10 +4,15 @@ WITH doubled AS (
            sum(greatest(day_hours - if(streak_day = 7, 8, 12), 0))::DECIMAL(19, 6) AS double_hours
     FROM seventh_day_overtime
     GROUP BY ALL
+), agreed AS (
+    SELECT DISTINCT ON (employee_no) employee_no, bill_dt_rate, bonus_dt_rate
+    FROM west_double_time_rates
+    ORDER BY source_row DESC
 ), raises AS (
-    SELECT *, double_hours * greatest(2.0 * bonus_rate - bonus_ot_rate, 0) AS bonus_raise,
-           bonus_raise + double_hours * greatest(2.0 * bill_rate - bill_ot_rate, 0) AS payable_raise
-    FROM west_lines NATURAL JOIN doubled
+    SELECT *, coalesce(bonus_dt_rate - bonus_ot_rate, greatest(2.0 * bonus_rate - bonus_ot_rate, 0)) AS bonus_step,
+           coalesce(bill_dt_rate - bill_ot_rate, greatest(2.0 * bill_rate - bill_ot_rate, 0)) AS bill_step,
+           double_hours * bonus_step AS bonus_raise, bonus_raise + double_hours * bill_step AS payable_raise
+    FROM west_lines NATURAL JOIN doubled LEFT JOIN agreed USING (employee_no)
 ), lines AS (
     SELECT * REPLACE (ot_hours - double_hours AS ot_hours, salary + 0.5 * double_hours * pay_rate AS salary,
                       bonus + bonus_raise AS bonus, payable + payable_raise AS payable),

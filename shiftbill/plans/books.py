@@ -10,9 +10,9 @@ from shiftbill.frames import broadcast_if_small, union_all
 from shiftbill.functions.sql import columns
 from shiftbill.operators import cards, hours, ledger, pricing, records, report
 from shiftbill.policy import STANDARD, OvertimePolicy
-from shiftbill.schemas import INPUTS, conform
+from shiftbill.schemas import INPUTS, conform, ddl
 from shiftbill.session import concurrently
-from shiftbill.sources.paths import stamp
+from shiftbill.sources.paths import glob, stamp
 from shiftbill.sources.tables import read_input, table_path
 
 BILL_TYPES = ("west", "east", "rounded")
@@ -64,6 +64,12 @@ class Books:
             self._tables[name] = read_input(self.spark, self.data_dir, name)
         return self._tables[name]
 
+    def optional(self, name: str) -> DataFrame:
+        """One checked input, which has no rows if it is not there."""
+        if name in self._tables or (self.data_dir and glob(self.spark, self.data_dir, f"{name}.parquet")):
+            return self.table(name)
+        return self.spark.createDataFrame([], ddl(INPUTS[name]))
+
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """Several checked inputs, whose files are listed side by side."""
         concurrently(self.spark, *(partial(self.table, name) for name in names if name not in self._tables))

@@ -1,25 +1,36 @@
 """Watching what the sites send: weeks that are missing, and files that were sent again."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftbill.frames import join_summary
+from shiftbill.functions.dates import week_start
 from shiftbill.functions.sql import columns, named, over, text_array
+from shiftbill.policy import STANDARD, OvertimePolicy
 from shiftbill.sources.intake import UPLOAD_KEY, Intake, layouts_of
 from shiftbill.sources.tables import read_input
 
 
+def _sent_weeks(verdicts: DataFrame) -> DataFrame:
+    """Each site's weeks with an upload of hours. ``status`` is ``accepted`` if any is, else that of the newest."""
+    hours_layouts = text_array((*layouts_of("attendance"), *layouts_of("timesheets")))
+    return (
+        verdicts.where(f"week_start IS NOT NULL AND array_contains({hours_layouts}, layout)")
+        .groupBy(*named(site="regexp_extract(file_name, '(?s)(.*)/')"), "week_start")
+        .agg(*named(status="max_by(status, struct(status = 'accepted', received_at, upload_id))"))
+    )
+
+
 def find_missing_weeks(verdicts: DataFrame) -> DataFrame:
     """The weeks from a site's first to its last for which it has no accepted sheet of hours.
 
     A site is the folder of its files. ``reason`` is the status of the week's newest upload, or ``never_sent``
     for each whole week that fits between two that were sent.
     """
-    hours_layouts = text_array((*layouts_of("attendance"), *layouts_of("timesheets")))
     weeks_to_next = f"datediff(lead(week_start) {over(['site'], 'week_start')}, week_start) DIV 7"
     return (
-        verdicts.where(f"week_start IS NOT NULL AND array_contains({hours_layouts}, layout)")
-        .groupBy(*named(site="regexp_extract(file_name, '(?s)(.*)/')"), "week_start")
-        .agg(*named(status="max_by(status, struct(status = 'accepted', received_at, upload_id))"))
+        _sent_weeks(verdicts)
         .withColumns(columns(weeks=f"greatest({weeks_to_next}, 1)"))
         .withColumns(columns(later="explode(sequence(0, int(weeks) - 1))"))
         .selectExpr("site", "week_start + 7 * later AS week_start", "if(later = 0, status, 'never_sent') AS reason")
@@ -32,6 +43,34 @@ def missing_sheet_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_missing_weeks(Intake(read_input(spark, data_dir, "workbooks"), layouts=()).verdicts)
 
 
+def find_owed_weeks(terms: DataFrame, verdicts: DataFrame, policy: OvertimePolicy = STANDARD) -> DataFrame:
+    """The pay weeks with a day on which a site was open and for which it has no accepted sheet of hours.
+
+    Unlike ``find_missing_weeks``, this also sees sites that began late, stopped early or never sent anything, and
+    it leaves breaks alone. Nothing is owed beyond the last week that any site has sent. A term without a site or a
+    first day, or with its dates swapped, owes nothing.
+    """
+    pay_week = partial(week_start, first_weekday=policy.first_weekday)
+    sent = _sent_weeks(verdicts.withColumns(columns(week_start=pay_week("week_start"))))
+    latest = sent.selectExpr("coalesce(string(max(week_start) + 6), '')").first()[0]
+    return (
+        terms.withColumns(columns(horizon=f"try_cast('{latest}' AS date)"))
+        .where("site IS NOT NULL AND first_day <= horizon AND first_day <= coalesce(last_day, horizon)")
+        .selectExpr("site", f"sequence({pay_week('first_day')}, least(last_day, horizon), INTERVAL 7 DAYS) AS weeks")
+        .selectExpr("site", "explode(weeks) AS week_start")
+        .distinct()
+        .join(sent, ["site", "week_start"], "left")
+        .selectExpr("site", "week_start", "coalesce(status, 'never_sent') AS reason")
+        .where("reason != 'accepted'")
+    )
+
+
+def owed_sheet_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks in which a site was open and for which it still owes a usable sheet."""
+    verdicts = Intake(read_input(spark, data_dir, "workbooks"), layouts=()).verdicts
+    return find_owed_weeks(read_input(spark, data_dir, "site_terms"), verdicts)
+
+
 def compare_revisions(uploads: DataFrame) -> DataFrame:
     """For each superseded upload, how many of its rows the accepted one kept, and how many it removed and added.
 

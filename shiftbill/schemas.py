@@ -69,6 +69,18 @@ INPUTS: dict[str, dict[str, str]] = {
         "received_at": "timestamp_ntz",
         "content": "binary",
     },
+    "west_double_time_rates": {
+        "source_row": "bigint",
+        "employee_no": "string",
+        **typed(RATE, "bill_dt_rate", "bonus_dt_rate"),
+    },
+    "site_terms": {"term_id": "bigint", "site": "string", **typed("date", "first_day", "last_day")},
+    "paper_timesheets": {
+        "source_row": "bigint",
+        "week_start": "date",
+        **typed("string", "building", "agency", "full_name"),
+        "weekly_total": RECORDED_HOURS,
+    },
 }
 
 OPTIONAL_COLUMNS = {

@@ -168,4 +168,8 @@ def inputs(seed):
         "east_rates": card(50) + extreme_rates,
         "rounded_timesheets": _timesheets(rng) + extreme_sheets,
         "rounded_rates": card(30) + extreme_rates,
+        "west_double_time_rates": [
+            {**rate, "bill_dt_rate": rng.choice([None, 45.000001, 60]), "bonus_dt_rate": rng.choice([None, 2])}
+            for rate in card(6)
+        ],
     }

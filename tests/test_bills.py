@@ -111,6 +111,12 @@ def test_the_second_tier_takes_very_long_days_and_long_seventh_days(books, tmp_p
     assert values(bill, *measures) == [(28, 12, 3, 1040, 65.5, 28 * 26 + 12 * 39 + 3 * 52 + 65.5, 3 * 13)] * 3
 
 
+def test_the_last_agreed_double_time_rate_beats_the_derived_one(books, tmp_path):
+    agreed = [{"bill_dt_rate": 99}, {"bill_dt_rate": 45}]
+    west = books(west_attendance=week(14), west_rates=[{}], west_double_time_rates=agreed)
+    assert values(publish_second_tier_bill(west, str(tmp_path)), "payable") == [8 * 26 + 4 * 39 + 2 * 45] * 3
+
+
 def test_a_rerun_replaces_its_own_weeks_only(books, tmp_path):
     both = books(east_timesheets=[{}, {}, {"week_start": NEXT_MONDAY}])
     corrected = books(east_timesheets=[{"weekly_total": 7}])

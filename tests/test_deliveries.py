@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from shiftbill.plans.workbooks.deliveries import missing_sheet_weeks, workbook_revisions
+from shiftbill.plans.workbooks.deliveries import missing_sheet_weeks, owed_sheet_weeks, workbook_revisions
 from shiftbill.sources.headers import SHEET_LAYOUTS
 from tests.support.sheets import upload, workbook
 from tests.support.tables import MONDAY, assert_same_rows
@@ -40,3 +40,20 @@ def test_a_correction_is_told_from_a_repeat(spark, inputs):
     ]
     revisions = workbook_revisions(spark, inputs(workbooks=uploads)).drop("file_name")
     assert_same_rows(revisions, [(1, 4, 1, 2, 1), (2, 4, 2, 0, 0), (3, 4, 0, 0, 2)])
+
+
+def test_a_site_owes_each_week_in_which_it_was_open(spark, inputs):
+    def day(number):
+        return None if number is None else MONDAY + timedelta(number)
+
+    terms = [("a", 6, 7), ("a", 7, 8), ("a", 21, None), ("silent", 20, 99), ("swapped", 3, 1), (None, 0, 9)]
+    sent = [
+        upload("rounded_timesheets", file_name="a/1.xlsx", week_start=day(21)),
+        {**upload("rounded_timesheets", file_name="a/2.xlsx", week_start=day(0)), "content": b""},
+    ]
+    site_terms = [{"site": site, "first_day": day(first), "last_day": day(last)} for site, first, last in terms]
+    never_sent = [("a", 7), ("silent", 14), ("silent", 21)]
+    assert_same_rows(
+        owed_sheet_weeks(spark, inputs(workbooks=sent, site_terms=site_terms)),
+        [("a", day(0), "unreadable"), *((site, day(number), "never_sent") for site, number in never_sent)],
+    )

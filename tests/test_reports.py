@@ -127,6 +127,22 @@ def test_a_cohort_counts_those_back_from_a_break(report):
     ]
 
 
+def test_a_typed_agency_is_a_slip_only_of_a_much_more_common_one(report):
+    typed = ["?", "Acme Stafing", "Bolt", "Colt", "acme-staffing"]
+    assert report(
+        "paper_agency_matches",
+        "agency meant_agency edits",
+        paper_timesheets=[{"agency": agency} for agency in (*typed, None, "Colt")],
+        east_timesheets=[{"agency": "Acme Staffing"}, {"agency": "Bolt"}] * 10,
+    ) == [
+        ("?", None, None),
+        ("Acme Stafing", "Acme Staffing", 1),
+        ("Bolt", "Bolt", 0),
+        ("Colt", "Colt", 0),
+        ("acme-staffing", "Acme Staffing", 0),
+    ]
+
+
 def test_a_change_is_explained_by_who_came_who_left_and_the_others_hours(report):
     totals = [("Ann", MONDAY, 38), ("Ann", NEXT_MONDAY, 43), ("Bo", MONDAY, 10), ("Cy", NEXT_MONDAY, 1)]
     assert report(
