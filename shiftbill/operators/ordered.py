@@ -36,8 +36,10 @@ def number_within(rows: DataFrame, group: str, order: Sequence[str], name: str)
         .agg(*named(_rows="count(*)", _first="min(_position)"))
         .selectExpr(group, "_slice", f"{earlier} - _first + 1 AS _offset")
     )
+    # There is one offset for each slice and one more for each group, and the calendar bounds groups that are dates.
+    bounded = dict(rows.dtypes)[group] == "date"
     return (
-        sliced.join(broadcast_if_small(offsets), [group, "_slice"], "left")
+        sliced.join(F.broadcast(offsets) if bounded else broadcast_if_small(offsets), [group, "_slice"], "left")
         .withColumns(columns(**{name: "_position + _offset"}))
         .drop("_slice", "_position", "_offset")
     )

@@ -107,14 +107,15 @@ def read_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _cell_key(column: int, headers: Mapping[int, str], leftmost: Mapping[str, int]) -> str:
+def _cell_keys(columns: Collection[int], headers: Mapping[int, str], leftmost: Mapping[str, int]) -> dict[int, str]:
     """A repeated header belongs to its leftmost column. Any other column goes by its number."""
-    if leftmost.get(headers.get(column)) == column:
-        return headers[column]
-    key = f"Column {column}"
-    while key in leftmost:
-        key += "'"
-    return key
+    keys = {}
+    for column in sorted(columns):
+        numbered = f"Column {column}"
+        while numbered in leftmost:
+            numbered += "'"
+        keys[column] = headers[column] if leftmost.get(headers.get(column)) == column else numbered
+    return keys
 
 
 def unpack_sheets(uploads: DataFrame, with_rows: Collection[str]) -> DataFrame:
@@ -135,24 +136,25 @@ def unpack_sheets(uploads: DataFrame, with_rows: Collection[str]) -> DataFrame:
     }
 
     def unpack(content: bytes, wanted: bool) -> Iterator[tuple]:
-        headers, leftmost, data_rows = {}, {}, 0
+        headers, leftmost, keys, data_rows = {}, {}, {}, 0
         try:
             for row_number, cells in read_first_sheet(content):
                 if row_number == 1:
                     headers = {column: header for column, (header, _) in sorted(cells.items())}
                     leftmost = {header: column for column, header in reversed(headers.items())}
+                    keys = _cell_keys(headers, headers, leftmost)
                     continue
                 data_rows += 1
                 if wanted:
-                    keyed = [(_cell_key(at, headers, leftmost), cells.get(at)) for at in sorted(headers | cells)]
-                    yield row_number, keyed, None, None
+                    own = keys if cells.keys() <= keys.keys() else _cell_keys(headers | cells, headers, leftmost)
+                    yield row_number, [(key, cells.get(column)) for column, key in own.items()], None, None
         except MemoryError:
             raise
         except Exception:
             # Each decoder has errors of its own, and none of them may stop the other files.
             yield None, None, None, None
         else:
-            yield None, None, [(headers[at], _cell_key(at, headers, leftmost)) for at in headers], data_rows
+            yield None, None, [(headers[column], key) for column, key in keys.items()], data_rows
 
     def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
