@@ -5,7 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 were given, extra ones included.
 
 Decisions are made per ``doc_id``. A row without one is dropped by whichever stage meets it first, and rows that
-share one stay or go together. A null text is treated as an empty one.
+share one stay or go together. A null text is treated as an empty one, texts of any length are read whole, the
+smaller ``doc_id`` wins a tie, and no documents give an empty mix.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -156,6 +156,7 @@ def score(docs: DataFrame, model: Model, threshold: float = 0.3) -> DataFrame:
 
     A score is a sparse dot product over the text alone, so equal texts tie, every row gets one whatever its
     ``doc_id``, and nothing is shuffled. A null or empty text scores by the intercept.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.weights)
     max_ngram, hash_bits = model.max_ngram, len(model.weights).bit_length() - 1

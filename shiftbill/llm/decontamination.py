@@ -159,6 +159,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, error_percent: int
 
     Null and empty texts are clean, and so is everything if the benchmark is empty. Rows that share a ``doc_id``
     share their verdict, and so do all rows without one.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Returns:
         ``doc_id``, ``contaminated``, ``n_items`` found, and the ``closest`` match, if any: the one with the least

@@ -35,6 +35,7 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3, carry: Sequence[str]
 
     A null text comes back empty. A text with fewer lines than a window comes back as it is, and so does a row
     without a ``doc_id``, which takes no part. Rows that share a ``doc_id`` lose the same lines.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Returns:
         For each row: ``doc_id``, the remaining ``text``, ``n_lines`` of the input, and the removed ``spans`` of

@@ -150,6 +150,7 @@ def mix_sources(
     Null is a source like any other. A source without a positive weight gives nothing. Null and empty texts have
     size 0. Rows without a ``doc_id`` cannot be scheduled and are left out, and of rows that share one, the
     longest stands for the document. The same ``seed`` gives the same mix.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     if share < 0 or max_epochs < 1 or block_words < 1:
         raise ValueError("share cannot be negative, and max_epochs and block_words must be at least 1")

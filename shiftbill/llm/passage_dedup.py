@@ -220,6 +220,7 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
 
     A null text comes back empty. A text shorter than a passage comes back as it is, and so does a row without a
     ``doc_id``, which takes no part. Rows that share a ``doc_id`` lose the same words.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Returns:
         For each row: ``doc_id``, the removed ``spans`` of words, which add up to ``n_removed``, the ``source_ids``

@@ -199,6 +199,7 @@ def judge_by_rules(
     Texts of under ten words fail the base rules, null and empty ones included, and so do texts with over a fifth
     of their words in repeats. A null ``stratum`` is a stratum like any other. Rows with a null or repeated
     ``doc_id`` are judged like all others. With too few labels, or none, only the base rules reject.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     signals = store(text_signals(docs, stratum), "text-signals")
     return apply_rules(signals, calibrate(signals, labels, rules, max_false_rejection, confidence), rules)

@@ -115,6 +115,7 @@ def scan_secrets(
     matches all of it, each class slides its window over its own runs in it. ``KNOWN_FORMS`` are always reported.
 
     Every row is scanned by itself, whatever its ``doc_id``. A null or empty text has no spans and comes back empty.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Returns:
         For each row: ``doc_id``, ``spans`` of ``kind``, ``start`` and ``end``, and ``text`` with ``mask`` in their

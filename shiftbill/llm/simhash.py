@@ -150,6 +150,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     Null, empty and blank texts have the fingerprint 0 and link like any other. Every row goes by its own text,
     also if its ``doc_id`` is repeated or null. A group in which no row has an id has a null ``component_id``.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Returns:
         For each row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id of its group.

@@ -169,6 +169,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, bucket_segments:
 
     A null text comes back empty. A text shorter than ``length`` comes back as it is, and so does a row without a
     ``doc_id``, which takes no part. Rows that share a ``doc_id`` lose the same bytes.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Returns:
         For each row: ``doc_id``, ``n_bytes`` of the input, the removed ``spans`` of bytes, which add up to

@@ -124,7 +124,8 @@ def write_archive(
 
     A null ``html`` is an empty payload. A null or empty ``url`` is written as ``about:blank``, and white space,
     control and non-ASCII characters in one are percent-encoded. A row without a ``page_id`` is always a response.
-    Repeated rows give repeated records. No pages give an empty index and no bundle.
+    Repeated rows give repeated records. No pages give an empty index and no bundle. A page of any length is
+    stored whole, and other columns are ignored.
 
     A task that is run again writes the same bytes under the same names, and the index appears only at the end.
     """
