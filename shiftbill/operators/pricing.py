@@ -128,7 +128,7 @@ def fold_hours(hours: DataFrame, bill_type: str, *apart: str) -> DataFrame:
     so whole hours need no rounding, and only rows with different fractions of an hour stay apart.
     """
     parts = {"reg_part": "reg_hours % 1", "ot_part": "ot_hours % 1"} if bill_type == "rounded" else {}
-    group = (*dict.fromkeys((*MATCH_KEYS[bill_type], *apart)), *named(_sign="sign(weekly_total)", **parts))
+    group = (*dict.fromkeys((*MATCH_KEYS[bill_type], *apart)), *named(_sign="sign(reg_hours + ot_hours)", **parts))
     sums = {total: as_hours(f"sum({total})") for total in HOUR_TOTALS}
     return hours.groupBy(*group).agg(*named(hours_rows="count(*)", **sums))
 
