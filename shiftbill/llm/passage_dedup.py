@@ -121,22 +121,39 @@ def _with_texts(candidates: DataFrame, texts: DataFrame, margin: int) -> DataFra
     return candidates.join(stretches.toDF(*source, "source_origin", "source_text"), source).join(stretches, own)
 
 
+def _furthest_similar(here: np.ndarray, there: np.ndarray, similarity: float) -> np.ndarray:
+    """From each shared shingle, the furthest one up to which the passage is similar, where both run in step.
+
+    With the way travelled in the source for ``b``, the test is additive along the text, so a running credit decides.
+    """
+    travelled = here + np.cumsum(np.abs(np.diff(there, prepend=0)))
+    credit = (1 + similarity) * np.arange(len(here)) - similarity * travelled
+    best_ahead = np.maximum.accumulate(credit[::-1])[::-1]
+    return np.searchsorted(-best_ahead, 1 - similarity + 1e-6 - credit, "right") - 1
+
+
+def _similar_in_any_order(here: np.ndarray, there: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """The first and last of each close run of shared shingles that is similar as a whole, however it is reordered."""
+    firsts, lasts = runs(np.diff(here, prepend=-np.inf) > 2 * likeness.shingle_words)
+    shared = lasts - firsts + 1
+    extents = here[lasts] - here[firsts] + np.maximum.reduceat(there, firsts) - np.minimum.reduceat(there, firsts) + 2
+    return np.stack([firsts, lasts])[:, shared / (extents - shared) >= likeness.similarity]
+
+
 def similar_ranges(words: np.ndarray, source: np.ndarray, lead: int, likeness: Likeness) -> np.ndarray:
     """The starts and ends of the passages in ``words`` that are similar enough to one that is earlier in ``source``.
 
     Word ``j`` of the source is earlier than word ``i`` if ``j < i + lead``. A passage runs from one shared shingle
     to another. With ``m`` shared shingles among ``a`` here and ``b`` there, its similarity is at least
-    ``m / (a + b - m)``. That test is additive along the text, so a running credit finds each start's furthest end.
+    ``m / (a + b - m)``, and just that unless it repeats a shingle.
     """
     shingles = (gram_hashes(side, likeness.shingle_words) for side in (words, source))
     _, here, there = np.intersect1d(*shingles, return_indices=True)
     here, there = here[there < here + lead], there[there < here + lead]
     here, there = np.sort(here), there[np.argsort(here)]
-    travelled = here + np.cumsum(np.abs(np.diff(there, prepend=0)))
-    credit = (1 + likeness.similarity) * np.arange(len(here)) - likeness.similarity * travelled
-    best_ahead = np.maximum.accumulate(credit[::-1])[::-1]
-    furthest = np.searchsorted(-best_ahead, 1 - likeness.similarity + 1e-6 - credit, "right") - 1
-    ranges = np.stack([here, here[furthest] + likeness.shingle_words])
+    in_step = np.stack([here, here[_furthest_similar(here, there, likeness.similarity)]])
+    ranges = np.hstack([in_step, here[_similar_in_any_order(here, there, likeness)]])
+    ranges[1] += likeness.shingle_words
     return ranges[:, ranges[1] - ranges[0] >= likeness.min_words]
 
 

@@ -60,6 +60,7 @@ def planted(spark):
         "near copy": changed(passage, 40, 80),
         "words put in and left out": [*passage[:40], "more", *passage[40:80], *passage[81:]],
         "fifty words": passage[30:80],
+        "halves swapped": [*passage[35:70], *passage[:35]],
         "too short": passage[35:84],
         "too different": changed(passage, *range(5, 120, 12)),
         "twice in one text": [*prose("own", 60), "and", *prose("own", 60)],
@@ -87,6 +88,7 @@ def planted(spark):
         ("near copy", [(70, 190)]),
         ("words put in and left out", [(70, 190)]),
         ("fifty words", [(70, 120)]),
+        ("halves swapped", [(70, 140)]),
         ("too short", []),
         ("too different", []),
         ("twice in one text", [(131, 191)]),
