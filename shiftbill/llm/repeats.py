@@ -42,9 +42,13 @@ def merge_ranges(ranges: DataFrame, **aggregates: str) -> DataFrame:
 
 
 def with_spans(texts: DataFrame, merged: DataFrame) -> DataFrame:
-    """Give every text its ``spans``, possibly none, and their total length as ``n_removed``."""
+    """Give every text its ``spans``, possibly none, and their total length as ``n_removed``.
+
+    Spans grow with the corpus and pack far too well for their file size to bound them, so they are never broadcast.
+    A hash join spares the texts a sort.
+    """
     return (
-        texts.join(store(merged, "spans"), "doc_id", "left")
+        texts.join(store(merged, "spans").hint("shuffle_hash"), "doc_id", "left")
         .withColumns(columns(spans=f"coalesce(spans, cast(array() AS {SPANS}))"))
         .withColumns(columns(n_removed="aggregate(spans, 0L, (total, span) -> total + span.end - span.start)"))
     )
