@@ -77,7 +77,8 @@ def bill_pairs(books: Books, intake: Intake, pairs: DataFrame, bill_type: str) -
     hours_layout, rates_layout = BILL_UPLOADS[bill_type]
     if bill_type == "west":
         (hours, sheet_columns), carried = _west_hours(books, intake, pairs), "by_date"
-        on_each_date = f"transform(work_dates, day -> {as_hours('coalesce(by_date[day], 0)')})"
+        or_zero = f"(day, listed, hours) -> {as_hours('coalesce(hours, 0)')}"
+        on_each_date = f"map_values(map_zip_with(map_from_arrays(work_dates, work_dates), by_date, {or_zero}))"
         shown = {"day_hours": f"if(row_type = 'detail', {on_each_date}, NULL)"}
     else:
         rows = intake.rows("timesheets", accepted_only=False, with_cells=True).where(f"layout = '{hours_layout}'")
