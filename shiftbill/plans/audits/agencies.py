@@ -47,8 +47,8 @@ def match_typed_agencies(typed: DataFrame, billed: DataFrame, dominance: int = 1
     """For each ``agency`` as it was typed in, the spelling that it most likely means, and the ``edits`` to it.
 
     Case, spaces and punctuation do not count. A name is a slip of the nearest one that is at least ``dominance``
-    times as common over both tables and at most two edits away, one for every four letters. So two small agencies
-    with similar names stay apart. Text without a letter or digit means no agency.
+    times as common over both tables and at most two edits away: one for every four letters, or a swap of two. So
+    two small agencies with similar names stay apart. Text without a letter or digit means no agency.
     """
     rows = union_all([typed.selectExpr("agency", "weekly_total", "true AS typed"), billed.select("agency")])
     spellings = materialize(
@@ -61,11 +61,13 @@ def match_typed_agencies(typed: DataFrame, billed: DataFrame, dominance: int = 1
         *named(uses="sum(uses)", usual="min_by(agency, struct(-uses, agency))")
     )
     common = names.where(f"uses >= {dominance}").toDF("everywhere", "candidate_key", "their_uses", "their_usual")
+    swapped = "distance > 0 AND sort_array(split(name_key, '')) = sort_array(split(candidate_key, ''))"
     slips = (
         similar_keys(names, common, ["everywhere"])
         .join(names, "name_key")
         .join(common, "candidate_key")
-        .where(f"their_uses >= {dominance} * uses AND distance BETWEEN 1 AND length(candidate_key) DIV 4")
+        .where(f"their_uses >= {dominance} * uses")
+        .where(f"distance BETWEEN 1 AND length(candidate_key) DIV 4 OR {swapped}")
         .groupBy("name_key")
         .agg(*named(slip="min(struct(distance, -their_uses, their_usual))"))
     )

@@ -128,7 +128,7 @@ def test_a_cohort_counts_those_back_from_a_break(report):
 
 
 def test_a_typed_agency_is_a_slip_only_of_a_much_more_common_one(report):
-    typed = ["?", "Acme Stafing", "Bolt", "Colt", "acme-staffing"]
+    typed = ["?", "Acme Stafing", "Blot", "Bolt", "Colt", "acme-staffing"]
     assert report(
         "paper_agency_matches",
         "agency meant_agency edits",
@@ -137,6 +137,7 @@ def test_a_typed_agency_is_a_slip_only_of_a_much_more_common_one(report):
     ) == [
         ("?", None, None),
         ("Acme Stafing", "Acme Staffing", 1),
+        ("Blot", "Bolt", 2),
         ("Bolt", "Bolt", 0),
         ("Colt", "Colt", 0),
         ("acme-staffing", "Acme Staffing", 0),
