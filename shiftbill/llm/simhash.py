@@ -47,14 +47,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return whole_texts(docs, "binary").mapInArrow(compute, "doc_id bigint, fingerprint bigint")
 
 
-def _table_matches(members: DataFrame, bits: int, radius: int) -> DataFrame:
-    """Index each ``bucket`` by the two segments of ``bits`` bits from ``low_bit`` on, and look up their balls.
+def _lookups(members: DataFrame, bits: int, radius: int) -> DataFrame:
+    """The table slots within ``radius`` of each member's two segments of ``bits`` bits from ``low_bit`` on.
 
-    Of two segments only the larger looks for the smaller. Every slot of the table in which an ``entry`` meets
-    another fingerprint becomes a new bucket, with the other segment as its unsearched bits.
+    Each ``bucket`` has a table of its own. Of two segments only the larger looks for the smaller.
     """
     ball = (sum(1 << bit for bit in flipped) for n in range(radius + 1) for flipped in combinations(range(bits), n))
-    lookups = (
+    return (
         members.withColumns(columns(side="explode(array(0, 1))"))
         .withColumns(columns(segment=f"shiftrightunsigned(fingerprint, low_bit + side * {bits}) & {(1 << bits) - 1}L"))
         .withColumns(columns(flips=f"explode(array({', '.join(f'{flips}L' for flips in ball)}))"))
@@ -66,8 +65,13 @@ def _table_matches(members: DataFrame, bits: int, radius: int) -> DataFrame:
             "fingerprint",
         )
     )
-    met = lookups.groupBy("bucket").agg(*named(size="count(*)", filled="any(entry)")).where("filled AND size > 1")
-    return join_summary(lookups, met.drop("filled"), ["bucket"])
+
+
+def _table_matches(members: DataFrame, bits: int, radius: int) -> DataFrame:
+    """Each slot in which an ``entry`` meets another fingerprint, as a new bucket of some ``size``."""
+    filled = _lookups(members, bits, 0).select("bucket").distinct()
+    found = store(join_summary(_lookups(members, bits, radius), filled, ["bucket"], "semi"), "table-matches")
+    return join_summary(found, found.groupBy("bucket").agg(*named(size="count(*)")).where("size > 1"), ["bucket"])
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
