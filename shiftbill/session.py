@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A streaming job repeats more generated classes per batch than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The jobs add no classes to a session, and a class loader per session slows all code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
