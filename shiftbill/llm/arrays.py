@@ -61,6 +61,14 @@ def runs(begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return firsts, np.append(firsts, len(begins))[1:] - 1
 
 
+def first_occurrences(values: np.ndarray) -> np.ndarray:
+    """For each of the ``values``, the first index at which it occurs."""
+    order, found = np.argsort(values), np.empty(len(values), np.int64)
+    firsts, lasts = runs(changes(values[order]))
+    found[order] = np.repeat(np.minimum.reduceat(order, firsts), lasts - firsts + 1)
+    return found
+
+
 def portions(sizes: np.ndarray, budget: int) -> list[slice]:
     """Consecutive slices whose sizes add up to less than ``budget`` without their last one."""
     firsts = np.flatnonzero(changes((np.cumsum(sizes) - sizes) // budget))

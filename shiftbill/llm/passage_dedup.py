@@ -22,8 +22,12 @@ from shiftbill.frames import store, union_all
 from shiftbill.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, columns, named, over
 from shiftbill.llm.arrays import changes, gram_hashes, runs, scramble
 from shiftbill.llm.compact_windows import join_all, passage_groups
+from shiftbill.llm.passage_pairs import Stretches, merged, similar_ranges, split_copies
 from shiftbill.llm.repeats import RANGES, SPANS, later_occurrences, merge_ranges, with_spans
-from shiftbill.llm.texts import flat_bytes, small_batches, split_words, unnest, whole_texts
+from shiftbill.llm.texts import flat_bytes, nest, small_batches, split_words, unnest, whole_texts
+
+# Bytes of candidates compared at a time, few enough for their arrays to stay in the processor's cache.
+_VERIFIED_BYTES = 1 << 17
 
 
 class Likeness(NamedTuple):
@@ -121,75 +125,36 @@ def _with_texts(candidates: DataFrame, texts: DataFrame, margin: int) -> DataFra
     return candidates.join(stretches.toDF(*source, "source_origin", "source_text"), source).join(stretches, own)
 
 
-def _furthest_similar(here: np.ndarray, there: np.ndarray, similarity: float) -> np.ndarray:
-    """From each shared shingle, the furthest one up to which the passage is similar, where both run in step.
-
-    With the way travelled in the source for ``b``, the test is additive along the text, so a running credit decides.
-    """
-    travelled = here + np.cumsum(np.abs(np.diff(there, prepend=0)))
-    credit = (1 + similarity) * np.arange(len(here)) - similarity * travelled
-    best_ahead = np.maximum.accumulate(credit[::-1])[::-1]
-    return np.searchsorted(-best_ahead, 1 - similarity + 1e-6 - credit, "right") - 1
-
-
-def _similar_in_any_order(here: np.ndarray, there: np.ndarray, likeness: Likeness) -> np.ndarray:
-    """The first and last of each close run of shared shingles that is similar as a whole, however it is reordered."""
-    firsts, lasts = runs(np.diff(here, prepend=-np.inf) > 2 * likeness.shingle_words)
-    shared = lasts - firsts + 1
-    extents = here[lasts] - here[firsts] + np.maximum.reduceat(there, firsts) - np.minimum.reduceat(there, firsts) + 2
-    return np.stack([firsts, lasts])[:, shared / (extents - shared) >= likeness.similarity]
-
-
-def similar_ranges(words: np.ndarray, source: np.ndarray, lead: int, likeness: Likeness) -> np.ndarray:
-    """The starts and ends of the passages in ``words`` that are similar enough to one that is earlier in ``source``.
-
-    Word ``j`` of the source is earlier than word ``i`` if ``j < i + lead``. A passage runs from one shared shingle
-    to another. With ``m`` shared shingles among ``a`` here and ``b`` there, its similarity is at least
-    ``m / (a + b - m)``, and just that unless it repeats a shingle.
-    """
-    shingles = (gram_hashes(side, likeness.shingle_words) for side in (words, source))
-    _, here, there = np.intersect1d(*shingles, return_indices=True)
-    here, there = here[there < here + lead], there[there < here + lead]
-    here, there = np.sort(here), there[np.argsort(here)]
-    in_step = np.stack([here, here[_furthest_similar(here, there, likeness.similarity)]])
-    ranges = np.hstack([in_step, here[_similar_in_any_order(here, there, likeness)]])
-    ranges[1] += likeness.shingle_words
-    return ranges[:, ranges[1] - ranges[0] >= likeness.min_words]
-
-
-def _merged(ranges: np.ndarray) -> np.ndarray:
-    starts, ends = np.sort(ranges)
-    firsts, lasts = runs(starts > np.append(-1, ends)[:-1])
-    return np.stack([starts[firsts], ends[lasts]])
-
-
-def _findings(candidate: dict, words: np.ndarray, source: np.ndarray, likeness: Likeness) -> dict:
-    """The ranges that repeat the source, and the passages that are not in it word for word, with their hashes."""
-    origin = candidate["origin"]
-    lead = origin - candidate["source_origin"] if candidate["doc_id"] == candidate["source_id"] else len(source)
-    own, theirs = gram_hashes(words, likeness.min_words), gram_hashes(source, likeness.min_words)[: max(lead, 0)]
-    first_seen = np.unique(np.concatenate([theirs, own]), return_index=True)[1] - len(theirs)
-    new = np.zeros(len(own), bool)
-    new[first_seen[first_seen >= 0]] = True
-    copies, others = np.flatnonzero(~new), np.flatnonzero(new)
-    repeats = [np.stack([copies, copies + likeness.min_words]), similar_ranges(words, source, lead, likeness)]
-    starts, ends = _merged(np.hstack(repeats)) + origin
-    start, end = candidate["start"] - origin, candidate["end"] - origin
-    others = others[(others >= start) & (others + likeness.min_words <= end)]
-    return {"starts": starts, "ends": ends, "other_starts": others + origin, "other_hashes": own[others].view(np.int64)}
-
-
 def _verify(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
-    def hashed_words(texts: pa.Array) -> list[np.ndarray]:
-        words = split_words(*flat_bytes(texts))
-        return np.split(words.hashes(), words.bounds[1:-1])
+    """Per candidate, the ranges that repeat its source, and the hashed passages that are not in it word for word."""
+    width = likeness.min_words
 
-    for batch in small_batches(batches):
-        candidates = batch.drop_columns(["text", "source_text"]).to_pylist()
-        sides = zip(candidates, hashed_words(batch["text"]), hashed_words(batch["source_text"]), strict=True)
-        found = [_findings(*side, likeness) for side in sides]
-        lists = {name: pa.array([each[name] for each in found], pa.list_(pa.int64())) for name in found[0]}
-        yield pa.record_batch({"doc_id": batch["doc_id"], "source_id": batch["source_id"], **lists})
+    def hashed(texts: pa.Array) -> Stretches:
+        words = split_words(*flat_bytes(texts))
+        return Stretches(words.hashes(), words.bounds)
+
+    for batch in small_batches(batches, _VERIFIED_BYTES):
+        stretches, sources = hashed(batch["text"]), hashed(batch["source_text"])
+        doc_id, source_id, start, end, origin, source_origin = (
+            batch[name].to_numpy() for name in ("doc_id", "source_id", "start", "end", "origin", "source_origin")
+        )
+        leads = np.where(doc_id == source_id, origin - source_origin, np.diff(sources.bounds))
+        copies, others = split_copies(stretches.grams(width), sources.grams(width), leads)
+        near = similar_ranges(stretches, sources, leads, likeness.shingle_words, likeness.similarity)
+        exact = np.stack([copies.rows, copies.starts, copies.starts + width])
+        rows, starts, ends = merged(np.hstack([exact, near[:, near[2] - near[1] >= width]]))
+        others = others._replace(starts=others.starts + origin[others.rows])
+        others = others.take((others.starts >= start[others.rows]) & (others.starts + width <= end[others.rows]))
+        yield pa.record_batch(
+            {
+                "doc_id": doc_id,
+                "source_id": source_id,
+                "starts": nest(rows, starts + origin[rows], len(batch)),
+                "ends": nest(rows, ends + origin[rows], len(batch)),
+                "other_starts": nest(others.rows, others.starts, len(batch)),
+                "other_hashes": nest(others.rows, others.hashes.view(np.int64), len(batch)),
+            }
+        )
 
 
 def repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:

@@ -85,3 +85,8 @@ def unnest(lists: pa.Array, *fields: str) -> list[np.ndarray]:
     rows, _ = expand(lists.value_lengths().to_numpy())
     structs = lists.flatten()
     return [rows, *(structs.field(name).to_numpy(zero_copy_only=False) for name in fields)]
+
+
+def nest(rows: np.ndarray, values: np.ndarray, n_rows: int) -> pa.Array:
+    """A column of ``n_rows`` lists, from ``values`` and the ascending ``rows`` that they belong to."""
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32), values)

@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 
 from shiftbill.llm.arrays import scramble
 from shiftbill.llm.compact_windows import compact_windows, join_all, passage_groups
-from shiftbill.llm.passage_dedup import Likeness, remove_repeated_passages, similar_ranges
+from shiftbill.llm.passage_dedup import Likeness, remove_repeated_passages
+from shiftbill.llm.passage_pairs import Stretches, merged, similar_ranges
 from tests.llm.corpus import frame, odd_rows, prose, words_of
 
 
@@ -24,6 +25,15 @@ def changed(passage, *places):
     return ["CHANGED" if i in places else word for i, word in enumerate(passage)]
 
 
+def stretches(*texts):
+    words = np.array([word for text in texts for word in text], np.uint64)
+    return Stretches(scramble(words), np.cumsum([0, *map(len, texts)]))
+
+
+def edited(source, choose):
+    return [each for word in source for each in choose.choices([[word], [], [99], [word, 98]], [25, 1, 1, 1])[0]]
+
+
 @given(st.lists(st.lists(st.integers(0, 12), max_size=30), min_size=1, max_size=4), st.integers(1, 8))
 def test_groups_hold_every_passage_once_and_share_their_min_hashes(texts, width):
     tokens = np.array([token for text in texts for token in text], np.uint64)
@@ -43,12 +53,23 @@ def test_groups_hold_every_passage_once_and_share_their_min_hashes(texts, width)
 @given(st.randoms())
 def test_every_verified_range_is_similar_to_a_passage_of_the_source(choose):
     source = [choose.randrange(30) for _ in range(45)]
-    words = [each for word in source for each in choose.choices([[word], [], [99], [word, 98]], [25, 1, 1, 1])[0]]
-    likeness = Likeness(min_words=12, shingle_words=2)
-    hashed = (scramble(np.array(side, np.uint64)) for side in (words, source))
-    for start, end in similar_ranges(*hashed, 99, likeness).T:
+    words = edited(source, choose)
+    ranges = similar_ranges(stretches(words), stretches(source), np.array([99]), 2, 0.8)
+    for _, start, end in ranges.T:
         passages = (source[low:high] for high in range(len(source) + 1) for low in range(high))
-        assert end - start >= 12 and any(jaccard(words[start:end], other, 2) >= 0.8 for other in passages)
+        assert any(jaccard(words[start:end], other, 2) >= 0.8 for other in passages)
+
+
+@pytest.mark.parametrize("similarity", [0.3, 0.8, 1.0])
+def test_a_pair_is_judged_alike_in_any_batch(similarity):
+    choose = random.Random(5)
+    sources = [[choose.randrange(30) for _ in range(choose.choice([0, 1, 5, 80]))] for _ in range(60)]
+    texts, leads = [edited(source, choose) for source in sources], np.array(choose.choices([-3, 1, 99], k=60))
+    together = merged(similar_ranges(stretches(*texts), stretches(*sources), leads, 2, similarity))
+    assert together.size
+    for row, (text, source) in enumerate(zip(texts, sources, strict=True)):
+        alone = merged(similar_ranges(stretches(text), stretches(source), leads[[row]], 2, similarity))
+        assert together[1:, together[0] == row].tolist() == alone[1:].tolist()
 
 
 @pytest.fixture(scope="module")
