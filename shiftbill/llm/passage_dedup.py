@@ -23,7 +23,7 @@ from shiftbill.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, columns, named, o
 from shiftbill.llm.arrays import changes, gram_hashes, runs, scramble
 from shiftbill.llm.compact_windows import join_all, passage_groups
 from shiftbill.llm.passage_pairs import Stretches, merged, similar_ranges, split_copies
-from shiftbill.llm.repeats import RANGES, SPANS, later_occurrences, merge_ranges, with_spans
+from shiftbill.llm.repeats import RANGES, SPANS, accompanied, later_occurrences, merge_ranges, with_spans
 from shiftbill.llm.texts import flat_bytes, nest, small_batches, split_words, unnest, whole_texts
 
 # Bytes of candidates compared at a time, few enough for their arrays to stay in the processor's cache.
@@ -76,7 +76,7 @@ def find_candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
     groups = texts.mapInArrow(
         partial(_signatures, likeness=likeness), "signature bigint, doc_id bigint, start bigint, n_words bigint"
     )
-    links = later_occurrences(groups, "signature", ["doc_id", "start", "n_words"]).selectExpr(
+    links = later_occurrences(accompanied(groups, "signature"), "signature", ["doc_id", "start", "n_words"]).selectExpr(
         "doc_id",
         "start",
         "start + n_words AS end",

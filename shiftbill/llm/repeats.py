@@ -11,6 +11,15 @@ RANGES = "doc_id bigint, start bigint, end bigint"
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
+def accompanied(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs more than once.
+
+    Spark counts keys without the sort that ``later_occurrences`` needs, so this goes first where most keys are alone.
+    """
+    keys = store(rows.groupBy(key).count().where("count > 1").select(key), "shared-keys")
+    return store(rows.join(keys, key, "semi"), "accompanied-rows")
+
+
 def later_occurrences(rows: DataFrame, key: str, place: Sequence[str]) -> DataFrame:
     """The rows whose ``key`` also occurs at a smaller ``place``, with the smallest such place as ``earliest``.
 
