@@ -4,64 +4,78 @@ Of all earlier suffixes, the one that shares most with a suffix is the nearest e
 suffix order (Crochemore and Ilie, "Computing Longest Previous Factor in Linear Time and Applications", 2008).
 """
 
+from itertools import pairwise
+
 import numpy as np
 
 from shiftbill.llm.arrays import eight_bytes
 
 
-def _suffix_order(data: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
-    """Sort ``suffixes`` by their first ``depth`` bytes at least, by prefix doubling.
+def _prefix_ranks(data: np.ndarray, depth: int) -> dict[int, np.ndarray]:
+    """For some lengths up to ``depth``, numbers that order the strings of that length at every position.
 
-    A pass packs as many ranks into a key as fit, which is often four and not two. Also returns, for each length
-    reached on the way, the rank of the string of that length at every position.
+    This is prefix doubling, but a pass packs as many ranks into a key as fit, which is often four and not two.
+    The last rank overlaps the one before it, so that no byte beyond ``depth`` counts.
     """
-    ranks, length, keys = {1: data}, 8, eight_bytes(data).byteswap()
+    length = min(depth, 8)
+    ranks = {length: eight_bytes(data).byteswap() >> (64 - 8 * length)}
     while length < depth:
-        distinct, rank = np.unique(keys, return_inverse=True)
-        ranks[length], keys = rank, rank.astype(np.uint64)
-        bits = max(len(distinct) - 1, 1).bit_length()
-        steps = range(length, depth, length)[: 64 // bits - 1]
+        distinct, rank = np.unique(ranks[length], return_inverse=True)
+        keys, bits = rank.astype(np.uint64), max(len(distinct) - 1, 1).bit_length()
+        steps = [min(step, depth - length) for step in range(length, depth, length)[: 64 // bits - 1]]
         for step in steps:
             keys <<= bits
             keys[:-step] |= rank[step:].view(np.uint64)
         length += steps[-1]
-    return np.argsort(keys[suffixes]), ranks
+        ranks[length] = keys
+    return ranks
 
 
-def _common_prefixes(ranks: dict[int, np.ndarray], left: np.ndarray, right: np.ndarray, depth: int) -> np.ndarray:
-    """How many bytes each pair of suffixes shares, up to ``depth``, in ever smaller strides."""
-    shared = np.zeros(len(left), np.int64)
-    for length, rank in reversed(ranks.items()):
-        going = np.flatnonzero(shared < depth)
+def _common_prefixes(ranks: dict[int, np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many bytes each pair of suffixes shares, up to the greatest ranked length, in ever smaller strides."""
+    depth, *strides = reversed(ranks)
+    shared = np.full(len(left), depth)
+    unequal = np.flatnonzero(ranks[depth][left] != ranks[depth][right])
+    at, apart = left[unequal], (right - left)[unequal]
+    for stride in strides:
+        rank = ranks[stride]
+        going = np.flatnonzero(rank[at] == rank[at + apart])
         while going.size:
-            so_far = shared[going]
-            going = going[rank[left[going] + so_far] == rank[right[going] + so_far]]
-            shared[going] += length
-            going = going[shared[going] < depth]
-    return np.minimum(shared, depth)
+            at[going] = reached = at[going] + stride
+            going = going[rank[reached] == rank[reached + apart[going]]]
+    # The shortest ranks are the bytes themselves, so their leading equal bytes can be counted at once.
+    width = min(ranks)
+    differing = ranks[width][at] ^ ranks[width][at + apart]
+    shared[unequal] = at - left[unequal] + sum(differing < 1 << 8 * byte for byte in range(1, width))
+    return shared
 
 
 def previous_smaller(values: np.ndarray) -> np.ndarray:
     """For each of the non-negative ``values``, the index of the nearest smaller one before it, or -1."""
-    minima = [np.append(-1, values)]
-    while (step := 1 << (len(minima) - 1)) * 2 <= len(values):
-        minima.append(np.append(minima[-1][:step], np.minimum(minima[-1][step:], minima[-1][:-step])))
-    at = np.arange(len(values))
+    minima = np.full((max(len(values).bit_length(), 1), len(values) + 1), -1)
+    minima[0, 1:] = values
+    for level, (narrow, wide) in enumerate(pairwise(minima)):
+        np.minimum(narrow[1 << level :], narrow[: -(1 << level)], out=wide[1 << level :])
+    nearest, further = np.arange(len(values)), np.flatnonzero(minima[0, :-1] >= values)
+    at, sought = further.copy(), values[further]
     for level in reversed(range(len(minima))):
-        at -= (minima[level][at] >= values) * (1 << level)
-    return at - 1
+        at -= (minima[level].take(at) >= sought) * (1 << level)
+    nearest[further] = at
+    return nearest - 1
 
 
 def longest_previous_factors(data: np.ndarray, suffixes: np.ndarray, positions: np.ndarray, depth: int) -> np.ndarray:
     """For each of ``suffixes``, the most bytes that it shares with one of a smaller position, up to ``depth``.
 
     ``suffixes`` are offsets into ``data`` with at least ``depth`` bytes left, and ``positions`` say where each
-    stands in the corpus.
+    stands in the corpus. Equal text need be in ``data`` only once: suffixes may share an offset.
     """
-    order, ranks = _suffix_order(data, suffixes, depth)
+    ranks = _prefix_ranks(data, depth)
+    order = np.argsort(ranks[depth][suffixes])
     factors = np.zeros(len(suffixes), np.int64)
     for direction in (order, order[::-1]):
         nearest = previous_smaller(positions[direction])
-        later, earlier = direction[nearest >= 0], direction[nearest[nearest >= 0]]
-        factors[later] = np.maximum(factors[later], _common_prefixes(ranks, suffixes[later], suffixes[earlier], depth))
+        can_grow = np.flatnonzero((nearest >= 0) & (factors[direction] < depth))
+        later, earlier = direction[can_grow], direction[nearest[can_grow]]
+        factors[later] = np.maximum(factors[later], _common_prefixes(ranks, suffixes[later], suffixes[earlier]))
     return factors

@@ -65,11 +65,12 @@ def _find_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
 
 def _judge(segments: pa.RecordBatch, length: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
     """The ranges that repeat within these segments, and the segment and offset of every suffix that does not."""
-    (data, bounds), doc_ids = flat_bytes(segments["text"]), segments["doc_id"].to_numpy()
-    rows, offsets = expand(np.diff(bounds) - length + 1)
+    wordings, doc_ids = segments["text"].dictionary_encode(), segments["doc_id"].to_numpy()
+    (data, bounds), wording = flat_bytes(wordings.dictionary), wordings.indices.to_numpy()
+    rows, offsets = expand(np.diff(bounds)[wording] - length + 1)
     starts = segments["start"].to_numpy()[rows] + offsets
     positions = np.unique(doc_ids, return_inverse=True)[1][rows] << 32 | starts
-    repeats = longest_previous_factors(data, bounds[rows] + offsets, positions, length) >= length
+    repeats = longest_previous_factors(data, bounds[wording][rows] + offsets, positions, length) >= length
     later = np.flatnonzero(repeats)
     firsts, lasts = (later[end] for end in runs(changes(positions[later] - np.arange(len(later)))))
     ranges = pa.record_batch({"doc_id": doc_ids[rows[firsts]], "start": starts[firsts], "end": starts[lasts] + length})
