@@ -64,17 +64,28 @@ def _find_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
 
 
 def _judge(segments: pa.RecordBatch, length: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-    """The ranges that repeat within these segments, and the segment and offset of every suffix that does not."""
-    wordings, doc_ids = segments["text"].dictionary_encode(), segments["doc_id"].to_numpy()
+    """The ranges that repeat within these segments, and the segment and offset of every suffix that does not.
+
+    Of equal segments only the earliest enters the suffix array. It is the previous factor of the others, end to end.
+    """
+    wordings = segments["text"].dictionary_encode()
     (data, bounds), wording = flat_bytes(wordings.dictionary), wordings.indices.to_numpy()
-    rows, offsets = expand(np.diff(bounds)[wording] - length + 1)
-    starts = segments["start"].to_numpy()[rows] + offsets
-    positions = np.unique(doc_ids, return_inverse=True)[1][rows] << 32 | starts
+    doc_ids, starts, sizes = segments["doc_id"].to_numpy(), segments["start"].to_numpy(), np.diff(bounds)[wording]
+    places = np.unique(doc_ids, return_inverse=True)[1] << 32 | starts
+    earliest = np.full(len(bounds), places.max())
+    np.minimum.at(earliest, wording, places)
+    copied = places > earliest[wording]
+
+    rows, offsets = expand(np.where(copied, 0, sizes - length + 1))
+    positions = places[rows] + offsets
     repeats = longest_previous_factors(data, bounds[wording][rows] + offsets, positions, length) >= length
     later = np.flatnonzero(repeats)
     firsts, lasts = (later[end] for end in runs(changes(positions[later] - np.arange(len(later)))))
-    ranges = pa.record_batch({"doc_id": doc_ids[rows[firsts]], "start": starts[firsts], "end": starts[lasts] + length})
-    return ranges, rows[~repeats], offsets[~repeats]
+
+    owners = np.append(doc_ids[copied], doc_ids[rows[firsts]])
+    lows = np.append(starts[copied], starts[rows[firsts]] + offsets[firsts])
+    highs = lows + np.append(sizes[copied], positions[lasts] - positions[firsts] + length)
+    return pa.record_batch({"doc_id": owners, "start": lows, "end": highs}), rows[~repeats], offsets[~repeats]
 
 
 def _as_segments(buckets: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, texts: pa.Array) -> pa.RecordBatch:

@@ -66,6 +66,13 @@ def test_dense_repeats_are_exact_however_buckets_are_split(spark, as_on_a_cluste
     assert_exact(spark, rows + rows[:5], length, bucket_segments=bucket_segments)
 
 
+def test_only_the_smallest_id_keeps_a_copied_text_even_if_it_is_delivered_twice(spark):
+    text = " ".join(prose("copied", 80))
+    rows = [(doc_id, text) for doc_id in (7, -3, 2**40, -3, 0)]
+    result = remove_repeated_strings(frame(spark, rows)).collect()
+    assert sorted((row.doc_id, row.text) for row in result) == [(-3, text), (-3, text), (0, ""), (7, ""), (2**40, "")]
+
+
 def test_different_texts_under_one_id_lose_the_same_bytes(spark):
     rows = [(1, "abcdefgh"), (2, "--abcdefgh"), (2, "xyz")]
     result = remove_repeated_strings(frame(spark, rows), 5).collect()
