@@ -8,24 +8,36 @@ from itertools import pairwise
 
 import numpy as np
 
-from shiftbill.llm.arrays import eight_bytes
+from shiftbill.llm.arrays import changes, eight_bytes
+
+
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """The indices that sort unsigned ``keys``. Where an index fits below its key, a plain sort finds them faster."""
+    index_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + index_bits > 64:
+        return np.argsort(keys)
+    packed = keys << index_bits | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    return (packed & ((1 << index_bits) - 1)).view(np.int64)
 
 
 def _prefix_ranks(data: np.ndarray, depth: int) -> dict[int, np.ndarray]:
     """For some lengths up to ``depth``, numbers that order the strings of that length at every position.
 
-    This is prefix doubling, but a pass packs as many ranks into a key as fit, which is often four and not two.
+    This is prefix doubling, but a pass packs as many ranks into a key as fit beside an index, often three and not two.
     The last rank overlaps the one before it, so that no byte beyond ``depth`` counts.
     """
-    length = min(depth, 8)
+    key_bits = 64 - len(data).bit_length()
+    length = min(depth, key_bits // 8)
     ranks = {length: eight_bytes(data).byteswap() >> (64 - 8 * length)}
     while length < depth:
-        distinct, rank = np.unique(ranks[length], return_inverse=True)
-        keys, bits = rank.astype(np.uint64), max(len(distinct) - 1, 1).bit_length()
-        steps = [min(step, depth - length) for step in range(length, depth, length)[: 64 // bits - 1]]
+        order, rank = sorting_order(ranks[length]), np.empty(len(data), np.uint64)
+        rank[order] = np.cumsum(changes(ranks[length][order]), dtype=np.uint64)
+        keys, bits = rank.copy(), int(rank.max(initial=1)).bit_length()
+        steps = [min(step, depth - length) for step in range(length, depth, length)[: max(key_bits // bits - 1, 1)]]
         for step in steps:
             keys <<= bits
-            keys[:-step] |= rank[step:].view(np.uint64)
+            keys[:-step] |= rank[step:]
         length += steps[-1]
         ranks[length] = keys
     return ranks
@@ -71,7 +83,7 @@ def longest_previous_factors(data: np.ndarray, suffixes: np.ndarray, positions:
     stands in the corpus. Equal text need be in ``data`` only once: suffixes may share an offset.
     """
     ranks = _prefix_ranks(data, depth)
-    order = np.argsort(ranks[depth][suffixes])
+    order = sorting_order(ranks[depth][suffixes])
     factors = np.zeros(len(suffixes), np.int64)
     for direction in (order, order[::-1]):
         nearest = previous_smaller(positions[direction])

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shiftbill.llm.suffix_arrays import longest_previous_factors, previous_smaller
+from shiftbill.llm.suffix_arrays import longest_previous_factors, previous_smaller, sorting_order
 from shiftbill.llm.suffix_dedup import remove_repeated_strings
 from tests.llm.corpus import frame, odd_rows, prose, sample_rows, spans_of
 
@@ -31,6 +31,14 @@ def assert_exact(spark, rows, length, **options):
     assert sorted(found, key=repr) == sorted(brute_force(rows, length), key=repr)
 
 
+@given(st.lists(st.integers(0, 2**64 - 1), max_size=40), st.integers(0, 63))
+def test_sorting_order_sorts_keys_of_any_width(values, unused_bits):
+    keys = np.array(values, np.uint64) >> unused_bits
+    order = sorting_order(keys)
+    assert sorted(order.tolist()) == list(range(len(keys)))
+    assert keys[order].tolist() == sorted(keys.tolist())
+
+
 @given(st.lists(st.integers(0, 9), max_size=40))
 def test_previous_smaller_values(values):
     expected = [max((j for j in range(i) if values[j] < value), default=-1) for i, value in enumerate(values)]
