@@ -7,12 +7,13 @@
 3. Both stretches are cut from their texts and compared shingle by shingle.
 4. The earliest holder of a signature may differ from two later ones that equal each other. So the passages of a
    candidate that its source does not have word for word are also checked against each other, exactly.
+5. Two later holders may also nearly equal each other. So those same passages are paired by their rarest shingles,
+   wherever words are still kept, and compared as in step 3.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ from shiftbill.frames import store, union_all
 from shiftbill.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, columns, named, over
 from shiftbill.llm.arrays import changes, gram_hashes, runs, scramble
 from shiftbill.llm.compact_windows import join_all, passage_groups
-from shiftbill.llm.passage_pairs import Stretches, merged, similar_ranges, split_copies
+from shiftbill.llm.passage_anchors import anchored_links
+from shiftbill.llm.passage_pairs import Likeness, hashed, merged, similar_ranges, split_copies
 from shiftbill.llm.repeats import RANGES, SPANS, accompanied, later_occurrences, merge_ranges, with_spans
 from shiftbill.llm.texts import flat_bytes, nest, small_batches, split_words, unnest, whole_texts
 
@@ -30,26 +32,8 @@ from shiftbill.llm.texts import flat_bytes, nest, small_batches, split_words, un
 _VERIFIED_BYTES = 1 << 17
 
 
-class Likeness(NamedTuple):
-    """When a passage repeats another, and how hard to look.
-
-    Attributes:
-        min_words: The shortest passage that is removed.
-        shingle_words: The words in a token.
-        similarity: The least Jaccard similarity of two passages' tokens.
-        bands, band_hashes: Two passages are compared if they agree on all ``band_hashes`` min-hashes of one of the
-            ``bands``. By default that is 98% of the shortest passages at the least similarity, and more of others.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    bands: int = 4
-    band_hashes: int = 2
-
-
 def _signatures(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
-    width = likeness.min_words - likeness.shingle_words + 1
+    width = likeness.min_shingles
     seeds = scramble(np.arange(likeness.bands * likeness.band_hashes, dtype=np.uint64))
     for batch in small_batches(batches):
         words = split_words(*flat_bytes(batch["text"]))
@@ -84,6 +68,11 @@ def find_candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
         "earliest.start AS source_start",
         "earliest.start + earliest.n_words AS source_end",
     )
+    return _side_by_side(links, likeness)
+
+
+def _side_by_side(links: DataFrame, likeness: Likeness) -> DataFrame:
+    """One candidate for each run of links that follow each other in a document and in its source."""
     lane = ["doc_id", "source_id", "diagonal"]
     order = "start, end, source_start, source_end"
     reached = f"max(end) {over(lane, order, EARLIER_ROWS)}"
@@ -128,11 +117,6 @@ def _with_texts(candidates: DataFrame, texts: DataFrame, margin: int) -> DataFra
 def _verify(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
     """Per candidate, the ranges that repeat its source, and the hashed passages that are not in it word for word."""
     width = likeness.min_words
-
-    def hashed(texts: pa.Array) -> Stretches:
-        words = split_words(*flat_bytes(texts))
-        return Stretches(words.hashes(), words.bounds)
-
     for batch in small_batches(batches, _VERIFIED_BYTES):
         stretches, sources = hashed(batch["text"]), hashed(batch["source_text"])
         doc_id, source_id, start, end, origin, source_origin = (
@@ -157,30 +141,63 @@ def _verify(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[p
         )
 
 
+def _findings(candidates: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    lists = ", ".join(f"{name} array<bigint>" for name in ("starts", "ends", "other_starts", "other_hashes"))
+    return _with_texts(store(candidates, "passage-candidates"), texts, likeness.min_words).mapInArrow(
+        partial(_verify, likeness=likeness), f"doc_id bigint, source_id bigint, {lists}"
+    )
+
+
+def _verified(findings: DataFrame) -> DataFrame:
+    return findings.selectExpr("doc_id", "source_id", "inline(arrays_zip(starts, ends)) AS (start, end)")
+
+
+def _unmatched_regions(findings: DataFrame, found: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``text`` around passages that a source lacks, from word ``origin`` on, and the spans ``removed`` from it."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            rows, starts, ends = unnest(batch["spans"], "start", "end")
+            text = split_words(*flat_bytes(batch["text"])).passages(rows, starts, ends)
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "origin": starts, "end": ends, "text": text})
+
+    margin = likeness.max_shingles - likeness.min_shingles
+    firsts = "filter(other_starts, (at, i) -> NOT get(other_starts, i - 1) <=> at - 1)"
+    lasts = "filter(other_starts, (at, i) -> NOT get(other_starts, i + 1) <=> at + 1)"
+    unmatched = findings.selectExpr("doc_id", f"inline(arrays_zip({firsts}, {lasts})) AS (low, high)").selectExpr(
+        "doc_id", f"greatest(low - {margin}, 0) AS start", f"high + {likeness.min_words + margin} AS end"
+    )
+    regions = texts.join(merge_ranges(unmatched).hint("shuffle_hash"), "doc_id").mapInArrow(
+        cut, "doc_id bigint, origin bigint, end bigint, text binary"
+    )
+    within = f"filter(coalesce(spans, cast(array() AS {SPANS})), span -> span.start < end AND span.end > origin)"
+    clipped = "named_struct('start', greatest(span.start, origin), 'end', least(span.end, end))"
+    return (
+        regions.distinct()
+        .join(merge_ranges(found).hint("shuffle_hash"), "doc_id", "left")
+        .selectExpr("doc_id", "origin", "text", f"transform({within}, span -> {clipped}) AS removed")
+    )
+
+
 def repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Words ``start`` up to ``end`` of ``doc_id`` that repeat earlier text, found by way of ``source_id``.
 
     Ranges may overlap. Every word in one lies in a verified passage. All word-for-word repeats that do not overlap
-    their earlier copy are found. A near repeat is found if what it repeats is the earliest holder of one of its
-    signatures.
+    their earlier copy are found. A near repeat is found if it shares a signature with what it repeats, however many
+    earlier passages hold that signature too.
     """
     if not (1 <= likeness.shingle_words <= likeness.min_words and 0 < likeness.similarity <= 1):
         raise ValueError("a passage must hold a shingle, and the similarity must lie above 0 and up to 1")
     texts = whole_texts(docs, "binary").where("doc_id IS NOT NULL")
-    candidates = store(find_candidates(texts, likeness), "passage-candidates")
-    lists = ", ".join(f"{name} array<bigint>" for name in ("starts", "ends", "other_starts", "other_hashes"))
-    findings = store(
-        _with_texts(candidates, texts, likeness.min_words).mapInArrow(
-            partial(_verify, likeness=likeness), f"doc_id bigint, source_id bigint, {lists}"
-        ),
-        "passage-findings",
-    )
-    verified = findings.selectExpr("doc_id", "source_id", "inline(arrays_zip(starts, ends)) AS (start, end)")
+    findings = store(_findings(find_candidates(texts, likeness), texts, likeness), "passage-findings")
     others = findings.selectExpr("doc_id", "inline(arrays_zip(other_starts, other_hashes)) AS (start, wording)")
     hidden = later_occurrences(others, "wording", ["doc_id", "start"]).selectExpr(
         "doc_id", "earliest.doc_id AS source_id", "start", f"start + {likeness.min_words} AS end"
     )
-    return union_all([verified, hidden])
+    found = store(union_all([_verified(findings), hidden]), "passages")
+    regions = store(_unmatched_regions(findings, found, texts, likeness), "unmatched-regions")
+    candidates = _side_by_side(anchored_links(regions, likeness), likeness)
+    return union_all([found, _verified(_findings(candidates, texts, likeness))])
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,13 +7,43 @@ than word ``k`` of its stretch if ``j < k + leads[i]``. Ranges are arrays of thr
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from shiftbill.llm.arrays import changes, expand, first_occurrences, gram_hashes, runs
+from shiftbill.llm.texts import flat_bytes, split_words
 
 # Credit is counted in whole parts of this, so that a row's result does not depend on the rows before it.
 _CREDIT_UNIT = 1 << 20
 
 
+class Likeness(NamedTuple):
+    """When a passage repeats another, and how hard to look.
+
+    Attributes:
+        min_words: The shortest passage that is removed.
+        shingle_words: The words in a token.
+        similarity: The least Jaccard similarity of two passages' tokens. At 1 their order must agree as well.
+        bands, band_hashes: Two passages are compared if they agree on all ``band_hashes`` min-hashes of one of the
+            ``bands``. By default that is 98% of the shortest passages at the least similarity, and more of others.
+    """
+
+    min_words: int = 50
+    shingle_words: int = 5
+    similarity: float = 0.8
+    bands: int = 4
+    band_hashes: int = 2
+
+    @property
+    def min_shingles(self) -> int:
+        """The shingles in a passage of the least length."""
+        return self.min_words - self.shingle_words + 1
+
+    @property
+    def max_shingles(self) -> int:
+        """The most shingles in a passage that is similar to one of the least length."""
+        return int(self.min_shingles / self.similarity)
+
+
 class Grams(NamedTuple):
     """Runs of equally many words: the row of each, the word of that row at which it starts, and its hash."""
 
@@ -42,6 +72,12 @@ class Stretches(NamedTuple):
         return Grams(rows, starts, gram_hashes(self.words, length)[self.bounds[rows] + starts])
 
 
+def hashed(texts: pa.Array) -> Stretches:
+    """The words of each of the ``texts``."""
+    words = split_words(*flat_bytes(texts))
+    return Stretches(words.hashes(), words.bounds)
+
+
 def split_copies(own: Grams, theirs: Grams, leads: np.ndarray) -> tuple[Grams, Grams]:
     """The passages of ``own`` that occur earlier word for word, in their source or their own stretch, and the rest."""
     earlier = theirs.keys()[theirs.starts < leads[theirs.rows]]
@@ -94,9 +130,10 @@ def similar_ranges(
     its Jaccard similarity is at least ``m / (a + b - m)``, and just that unless it repeats a shingle.
     """
     rows, here, _ = shared = _shared(stretches.grams(shingle_words), sources.grams(shingle_words), leads)
-    firsts, lasts = np.hstack(
-        [_similar_in_step(shared, similarity), _similar_in_any_order(shared, similarity, 2 * shingle_words)]
-    )
+    found = [_similar_in_step(shared, similarity)]
+    if similarity < 1:
+        found.append(_similar_in_any_order(shared, similarity, 2 * shingle_words))
+    firsts, lasts = np.hstack(found)
     return np.stack([rows[firsts], here[firsts], here[lasts] + shingle_words])
 
 

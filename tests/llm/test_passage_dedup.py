@@ -7,8 +7,10 @@ from hypothesis import strategies as st
 
 from shiftbill.llm.arrays import scramble
 from shiftbill.llm.compact_windows import compact_windows, join_all, passage_groups
+from shiftbill.llm.passage_anchors import anchored_links
 from shiftbill.llm.passage_dedup import Likeness, remove_repeated_passages
 from shiftbill.llm.passage_pairs import Stretches, merged, similar_ranges
+from shiftbill.llm.repeats import SPANS
 from tests.llm.corpus import frame, odd_rows, prose, words_of
 
 
@@ -131,6 +133,33 @@ def test_recall_at_the_least_length_and_similarity(planted):
     assert not any(planted[100 + pair].n_removed for pair in range(100))
 
 
+def test_near_copies_are_found_behind_twenty_decoys(spark, as_on_a_cluster):
+    # The lines and the edits in their copies are made up for the test.
+    rows = []
+    for case in range(100):
+        line = prose(f"line {case}", 44)
+        original = [*line, *prose(f"tail {case}", 6)]
+        copy = changed(original, 25) if case % 4 else [*original[:25], "more", *original[25:]]
+        passages = enumerate([*[line] * 20, original, copy], 100 * case)
+        rows += [(doc_id, between_others(doc_id, words)) for doc_id, words in passages]
+    cut = remove_repeated_passages(frame(spark, rows)).where("n_removed > 0").collect()
+    assert len(cut) >= 98
+    for row in cut:
+        case, place = divmod(row.doc_id, 100)
+        assert (place, row.source_ids) == (21, [row.doc_id - 1])
+        assert list(map(tuple, row.spans)) == [(70, 120 if case % 4 else 121)]
+
+
+def test_holders_of_a_template_are_not_paired_with_each_other(spark):
+    head, body, tail = (prose(part, 20) for part in ("head", "body", "tail"))
+    rows = [(i, between_others(i, [*head, f"a{i}", *body, f"b{i}", *tail])) for i in range(99)]
+    regions = frame(spark, rows).selectExpr(
+        "doc_id", "0L AS origin", "binary(text) AS text", f"cast(array() AS {SPANS}) AS removed"
+    )
+    pairs = anchored_links(regions, Likeness()).select("doc_id", "source_id").distinct().collect()
+    assert sorted(map(tuple, pairs)) == [(i, 0) for i in range(1, 99)]
+
+
 def test_odd_rows_stay_unless_they_repeat_something(planted):
     assert 4900 < planted[300].n_removed < 5000
     assert (planted[2**63 - 1].text, planted[2**63 - 1].source_ids) == ("", [-(2**63)])
