@@ -4,6 +4,9 @@ Two similar passages differ in few shingles, so the rarest one that they share i
 are a passage's anchors. Seen from an anchor, no rarer shingle is shared. Holders whose surroundings differ only in
 rarer shingles are therefore equally good sources, and the earliest stands for them all. A frequent line has as many
 sources as it has variants, not as it has copies.
+
+A passage with an edit near its end may owe its length to words that are in no shared shingle. It is anchored by its
+first word, its last word and its core, a run of as many words as it must share with a source.
 """
 
 from collections.abc import Iterator
@@ -16,12 +19,13 @@ from pyspark.sql import DataFrame
 
 from shiftbill.frames import store
 from shiftbill.functions.sql import named
-from shiftbill.llm.arrays import changes, expand, scramble
+from shiftbill.llm.arrays import chain, changes, expand, scramble
 from shiftbill.llm.passage_pairs import Likeness, hashed
 from shiftbill.llm.texts import small_batches, unnest
 
 # Bytes of text searched at a time. Each word takes a row of a matrix as wide as its surroundings.
 _SEARCHED_BYTES = 1 << 16
+_ANCHORS = "anchor bigint, variant bigint, doc_id bigint, at bigint, seeking boolean"
 
 
 def _shingles(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
@@ -32,7 +36,6 @@ def _shingles(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator
 
 def _with_counts(regions: DataFrame, shingle_words: int) -> DataFrame:
     """Add the ``counts`` of a region's shingles that occur more than once. Regions without any are left out."""
-    regions = regions.selectExpr("*", "xxhash64(doc_id, origin, text) AS region")
     shingles = regions.select("region", "text").mapInArrow(
         partial(_shingles, shingle_words=shingle_words), "region bigint, at bigint, shingle bigint"
     )
@@ -103,6 +106,69 @@ def _anchors(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[
         )
 
 
+def _cores(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        regions, origins = hashed(batch["text"]), batch["origin"].to_numpy()
+        rows, starts, ends = unnest(batch["removed"], "start", "end")
+        starts, ends = np.minimum(regions.bounds[rows] - origins[rows] + [starts, ends], regions.bounds[rows + 1])
+        spans, steps = expand(np.maximum(ends - starts - length + 1, 0))
+        kept = np.ones(len(regions.words), bool)
+        kept[starts[spans] + steps] = False
+        rows, starts, hashes = regions.grams(length)
+        yield pa.record_batch(
+            {
+                "core": hashes.view(np.int64),
+                "region": batch["region"].take(rows),
+                "doc_id": batch["doc_id"].take(rows),
+                "at": starts + origins[rows],
+                "kept": kept[regions.bounds[rows] + starts],
+            }
+        )
+
+
+def _framed(batches: Iterator[pa.RecordBatch], length: int, likeness: Likeness) -> Iterator[pa.RecordBatch]:
+    missing, reach = likeness.min_words - length, likeness.max_shingles - likeness.min_shingles + 1
+    left, right = np.divmod(np.arange(reach**2), reach)
+    long_enough = (left + right >= missing) & (np.maximum(left, right) <= missing)
+    for batch in small_batches(batches, _SEARCHED_BYTES):
+        regions = hashed(batch["text"])
+        rows, cores, places, seeking = unnest(batch["cores"], "core", "at", "seeking")
+        starts = places - batch["origin"].to_numpy()[rows]
+        firsts, lasts = (regions.around(rows, starts, offsets) for offsets in (-left, length - 1 + right))
+        chosen, variants = np.nonzero((firsts != 0) & (lasts != 0))
+        keys = chain(chain(cores.view(np.uint64)[chosen], firsts[chosen, variants]), lasts[chosen, variants])
+        yield pa.record_batch(
+            {
+                "anchor": keys.view(np.int64),
+                "variant": variants,
+                "doc_id": batch["doc_id"].take(rows[chosen]),
+                "at": places[chosen],
+                "seeking": seeking[chosen] & long_enough[variants],
+            }
+        )
+
+
+def _core_anchors(regions: DataFrame, likeness: Likeness) -> DataFrame:
+    """Anchors for the holders of each core of which a later copy still has words that are kept."""
+    length = likeness.min_shared + likeness.shingle_words - 1
+    cores = regions.mapInArrow(
+        partial(_cores, length=length), "core bigint, region bigint, doc_id bigint, at bigint, kept boolean"
+    )
+    sought = (
+        cores.groupBy("core")
+        .agg(*named(earliest="min(struct(doc_id, at))", last_kept="max(if(kept, struct(doc_id, at), NULL))"))
+        .where("last_kept > earliest")
+        .drop("last_kept")
+    )
+    held = (
+        cores.join(store(sought, "sought-cores"), "core")
+        .groupBy("region")
+        .agg(*named(cores="collect_list(struct(core, at, kept AND struct(doc_id, at) > earliest AS seeking))"))
+    )
+    framed = partial(_framed, length=length, likeness=likeness)
+    return regions.join(held.hint("merge"), "region").mapInArrow(framed, _ANCHORS)
+
+
 def anchored_links(regions: DataFrame, likeness: Likeness) -> DataFrame:
     """Words ``start`` up to ``end`` of ``doc_id`` with each earlier stretch of a ``source_id`` that they may repeat.
 
@@ -110,13 +176,9 @@ def anchored_links(regions: DataFrame, likeness: Likeness) -> DataFrame:
         regions: The ``text`` of ``doc_id`` from word ``origin`` on, and the spans within it that are ``removed``
             already. Those serve as sources but need none.
     """
-    anchors = store(
-        _with_counts(regions, likeness.shingle_words).mapInArrow(
-            partial(_anchors, likeness=likeness),
-            "anchor bigint, variant bigint, doc_id bigint, at bigint, seeking boolean",
-        ),
-        "anchors",
-    )
+    regions = regions.selectExpr("*", "xxhash64(doc_id, origin, text) AS region")
+    rarest = _with_counts(regions, likeness.shingle_words).mapInArrow(partial(_anchors, likeness=likeness), _ANCHORS)
+    anchors = store(rarest.union(_core_anchors(regions, likeness)), "anchors")
     seekers = anchors.where("seeking")
     holders = anchors.join(store(seekers.select("anchor").distinct(), "sought-anchors"), "anchor", "semi")
     sources = holders.groupBy("anchor", "variant").agg(*named(source="min(struct(doc_id, at))")).drop("variant")

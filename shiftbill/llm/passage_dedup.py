@@ -124,9 +124,9 @@ def _verify(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[p
         )
         leads = np.where(doc_id == source_id, origin - source_origin, np.diff(sources.bounds))
         copies, others = split_copies(stretches.grams(width), sources.grams(width), leads)
-        near = similar_ranges(stretches, sources, leads, likeness.shingle_words, likeness.similarity)
+        near = similar_ranges(stretches, sources, leads, likeness.shingle_words, likeness.similarity, width)
         exact = np.stack([copies.rows, copies.starts, copies.starts + width])
-        rows, starts, ends = merged(np.hstack([exact, near[:, near[2] - near[1] >= width]]))
+        rows, starts, ends = merged(np.hstack([exact, near]))
         others = others._replace(starts=others.starts + origin[others.rows])
         others = others.take((others.starts >= start[others.rows]) & (others.starts + width <= end[others.rows]))
         yield pa.record_batch(

@@ -43,6 +43,11 @@ class Likeness(NamedTuple):
         """The most shingles in a passage that is similar to one of the least length."""
         return int(self.min_shingles / self.similarity)
 
+    @property
+    def min_shared(self) -> int:
+        """The fewest shingles that a passage shares with a similar one."""
+        return next(count for count in range(self.min_shingles + 1) if count / self.min_shingles >= self.similarity)
+
 
 class Grams(NamedTuple):
     """Runs of equally many words: the row of each, the word of that row at which it starts, and its hash."""
@@ -71,6 +76,12 @@ class Stretches(NamedTuple):
         rows, starts = expand(np.maximum(np.diff(self.bounds) - length + 1, 0))
         return Grams(rows, starts, gram_hashes(self.words, length)[self.bounds[rows] + starts])
 
+    def around(self, rows: np.ndarray, starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each of the ``rows``, a line of its words at these ``offsets`` from its start, 0 where it has none."""
+        places = (self.bounds[rows] + starts)[:, None] + offsets
+        inside = (places >= self.bounds[rows, None]) & (places < self.bounds[rows + 1, None])
+        return self.words[places * inside] * inside
+
 
 def hashed(texts: pa.Array) -> Stretches:
     """The words of each of the ``texts``."""
@@ -121,20 +132,63 @@ def _similar_in_any_order(shared: np.ndarray, similarity: float, max_step: int)
     return np.stack([firsts, lasts])[:, counts / (extents - counts) >= similarity]
 
 
+def _to_equal_word(own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """For each word of ``own``, the fewest steps to the same word in that line of ``theirs``, or infinity."""
+    equal = (own[:, :, None] == theirs[:, None, :]) & (own != 0)[:, :, None]
+    return np.where(equal.any(axis=2), equal.argmax(axis=2), np.inf)
+
+
+def _past_edits(
+    stretches: Stretches, sources: Stretches, shared: np.ndarray, found: np.ndarray, likeness: Likeness
+) -> np.ndarray:
+    """The ``found`` ranges that are too short, but long enough and still similar with the words beyond an edit.
+
+    Fewer words than a shingle's may follow an edit, so such a range begins and ends with a word of its source.
+    """
+    rows, here, there = shared
+    sizes = here[found[1]] - here[found[0]] + 1
+    short = (sizes < likeness.min_shingles) & (sizes >= likeness.min_shared)
+    (firsts, lasts), sizes = found[:, short], sizes[short, None]
+    rows, tail = rows[firsts], likeness.shingle_words - 1
+    steps = np.arange(likeness.max_shingles - likeness.min_shingles + 1)
+    before, after = (
+        _to_equal_word(stretches.around(rows, here[at] + word, way), sources.around(rows, there[at] + word, way))
+        for at, word, way in ((firsts, 0, -steps), (lasts, tail, steps))
+    )
+    left, right = np.divmod(np.arange(len(steps) ** 2), len(steps))
+    travelled = np.cumsum(np.abs(np.diff(there, prepend=0)))
+    counts, own = (lasts - firsts + 1)[:, None], sizes + left + right
+    theirs = (travelled[lasts] - travelled[firsts] + 1)[:, None] + before[:, left] + after[:, right]
+    fits = (own >= likeness.min_shingles) & (counts / (own + theirs - counts) >= likeness.similarity)
+    # Of the ends that are most nearly in step with the source, the furthest are taken.
+    drift = np.abs(before[:, left] - left) + np.abs(after[:, right] - right)
+    best = np.where(fits, 2 * len(steps) * drift - left - right, np.inf).argmin(axis=1)
+    return np.stack([rows, here[firsts] - left[best], here[lasts] + tail + 1 + right[best]])[:, fits.any(axis=1)]
+
+
 def similar_ranges(
-    stretches: Stretches, sources: Stretches, leads: np.ndarray, shingle_words: int, similarity: float
+    stretches: Stretches,
+    sources: Stretches,
+    leads: np.ndarray,
+    shingle_words: int,
+    similarity: float,
+    min_words: int = 1,
 ) -> np.ndarray:
     """The ranges of ``stretches`` that have at least this ``similarity`` to an earlier passage of their source.
 
-    A range runs from one shared shingle to another. With ``m`` shared shingles among ``a`` here and ``b`` there,
+    A range has ``min_words`` or more. It runs from one shared shingle to another, or on past an edit if it would
+    otherwise be too short. With ``m`` shared shingles among ``a`` here and ``b`` there,
     its Jaccard similarity is at least ``m / (a + b - m)``, and just that unless it repeats a shingle.
     """
     rows, here, _ = shared = _shared(stretches.grams(shingle_words), sources.grams(shingle_words), leads)
     found = [_similar_in_step(shared, similarity)]
     if similarity < 1:
         found.append(_similar_in_any_order(shared, similarity, 2 * shingle_words))
-    firsts, lasts = np.hstack(found)
-    return np.stack([rows[firsts], here[firsts], here[lasts] + shingle_words])
+    firsts, lasts = found = np.hstack(found)
+    ranges = np.stack([rows[firsts], here[firsts], here[lasts] + shingle_words])
+    likeness = Likeness(max(min_words, shingle_words), shingle_words, similarity)
+    lengthened = _past_edits(stretches, sources, shared, found, likeness)
+    return np.hstack([ranges[:, ranges[2] - ranges[1] >= min_words], lengthened])
 
 
 def merged(ranges: np.ndarray) -> np.ndarray:

@@ -74,9 +74,30 @@ def test_a_pair_is_judged_alike_in_any_batch(similarity):
         assert together[1:, together[0] == row].tolist() == alone[1:].tolist()
 
 
+@pytest.mark.parametrize("length", range(50, 55))
+@pytest.mark.parametrize(("left_out", "put_in"), [(1, 1), (0, 1), (1, 0), (0, 2)])
+def test_a_short_passage_is_verified_wherever_its_edit_lies(length, left_out, put_in):
+    source = list(range(length + left_out - put_in))
+    for at in range(1, len(source) - left_out):
+        words = [*source[:at], *[99] * put_in, *source[at + left_out :]]
+        own, theirs = stretches([100, 101, *words, 102]), stretches([200, *source, 201, 202])
+        ((_, start, end),) = merged(similar_ranges(own, theirs, np.array([99]), 5, 0.8, 50)).T
+        assert 2 <= start <= end - 50 and end <= length + 2
+
+
+def test_edits_at_both_ends_count_against_the_similarity():
+    source = list(range(52))
+    words = [99 if at in (2, 49) else at for at in source]
+    assert jaccard(words, source, 5) < 0.8
+    for _, start, end in similar_ranges(stretches(words), stretches(source), np.array([99]), 5, 0.8, 50).T:
+        assert jaccard(words[start:end], source[start:end], 5) >= 0.8
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     passage, line = prose("passage", 120), prose("line", 44)
+    brief, framed = prose("brief", 52), prose("framed", 52)
+    # The edits in these copies are made up for the test.
     cases = {
         "original": passage,
         "copy": passage,
@@ -90,6 +111,11 @@ def planted(spark):
         "decoy": line,
         "behind the decoy": [*line, *prose("tail", 6)],
         "copy behind the decoy": [*line, *prose("tail", 6)],
+        "brief": brief,
+        "fourth word changed": changed(brief, 3),
+        **{f"only the core {i}": framed[4:] for i in range(20)},
+        "behind its core": framed,
+        "fourth word changed behind its core": changed(framed, 3),
     }
     rows = [(i, between_others(name, words)) for i, (name, words) in enumerate(cases.items())]
     for pair in range(100):
@@ -117,6 +143,10 @@ def planted(spark):
         ("twice in one text", [(131, 191)]),
         ("behind the decoy", []),
         ("copy behind the decoy", [(70, 120)]),
+        ("fourth word changed", [(70, 122)]),
+        ("only the core 19", []),
+        ("behind its core", []),
+        ("fourth word changed behind its core", [(70, 122)]),
     ],
 )
 def test_planted_passages(planted, case, spans):
