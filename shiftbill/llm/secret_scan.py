@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from operator import itemgetter
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 
 from shiftbill.llm.texts import small_batches, whole_texts
 
-Span = tuple[str, int, int]
+
+class Finding(NamedTuple):
+    """A span of some ``kind``. Its secret runs from ``secret_start`` to its end, after any name that announces it."""
+
+    kind: str
+    start: int
+    end: int
+    secret_start: int
 
 
 class CharacterClass(NamedTuple):
@@ -24,7 +31,7 @@ class CharacterClass(NamedTuple):
     min_bits: float
 
 
-# Each kind of known secret: a pattern whose group is the secret, and the secret's least length.
+# Each kind of known secret: a pattern that ends with the secret as its group, and the secret's least length.
 KNOWN_FORMS = {
     "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
     "access": (r"(AKIA[A-Z0-9]+)", 16),
@@ -75,11 +82,13 @@ class _Scanner:
         any_class = f"[{''.join(each.characters for each in classes)}]"
         self.candidates = re.compile(f"(?<!{any_class}){any_class}{{{min(each.window for each in classes)},}}")
 
-    def known(self, text: str) -> Iterator[Span]:
+    def known(self, text: str) -> Iterator[Finding]:
         for kind, pattern, least in self.forms:
-            yield from ((kind, *match.span(1)) for match in pattern.finditer(text) if len(match[1]) >= least)
+            for match in pattern.finditer(text):
+                if len(match[1]) >= least:
+                    yield Finding(kind, *match.span(), match.start(1))
 
-    def random_looking(self, text: str) -> Iterator[Span]:
+    def random_looking(self, text: str) -> Iterator[Finding]:
         candidates = [
             match.span()
             for match in self.candidates.finditer(text)
@@ -88,15 +97,15 @@ class _Scanner:
         for (kind, _, window, min_bits), pattern in self.classes:
             for run in (run for candidate in candidates for run in pattern.finditer(text, *candidate)):
                 for start, end in high_entropy_ranges(run[0], window, min_bits):
-                    yield kind, run.start() + start, run.start() + end
+                    yield Finding(kind, run.start() + start, run.start() + end, run.start() + start)
 
-    def spans(self, text: str) -> list[Span]:
-        return sorted([*self.known(text), *self.random_looking(text)], key=itemgetter(1))
+    def findings(self, text: str) -> list[Finding]:
+        return sorted([*self.known(text), *self.random_looking(text)], key=attrgetter("start"))
 
 
-def _redact(text: str, spans: Sequence[Span], mask: str) -> str:
+def _redact(text: str, findings: Sequence[Finding], mask: str) -> str:
     parts, done = [], 0
-    for _, start, end in spans:
+    for start, end in sorted((found.secret_start, found.end) for found in findings):
         if start >= done:
             parts += [text[done:start], mask]
         done = max(done, end)
@@ -118,9 +127,10 @@ def scan_secrets(
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Returns:
-        For each row: ``doc_id``, ``spans`` of ``kind``, ``start`` and ``end``, and ``text`` with ``mask`` in their
-        place. Spans count code points from 0, exclude their end and may overlap. They are in the order of their
-        starts, then of the known forms and the classes.
+        For each row: ``doc_id``, ``spans`` of ``kind``, ``start`` and ``end``, and ``text`` with ``mask`` in place
+        of each secret. The span of a known form is its whole match; the name in an assignment is not masked.
+        Spans count code points from 0, exclude their end and may overlap. They are in the order of their starts,
+        then of the known forms and the classes.
     """
     scanner = _Scanner(classes, allow_list)
     span_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -128,8 +138,9 @@ def scan_secrets(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             texts = [text.decode(errors="replace") for text in batch["text"].to_pylist()]
-            spans = [scanner.spans(text) for text in texts]
-            masked = [_redact(text, found, mask) for text, found in zip(texts, spans, strict=True)]
+            findings = [scanner.findings(text) for text in texts]
+            spans = [[(each.kind, each.start, each.end) for each in found] for found in findings]
+            masked = [_redact(text, found, mask) for text, found in zip(texts, findings, strict=True)]
             yield pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(spans, span_type), "text": masked})
 
     schema = "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint>>, text string"

@@ -36,16 +36,26 @@ def test_known_forms_are_placed_by_code_point_and_masked(spark):
     texts += ["f" * 31, "ſecret=long-enough", "token=token=abc"]
     rows = scanned(spark, texts)
     assert [list(map(tuple, row.spans)) for row in rows] == [
-        [("assign", 13, 45), ("hex", 13, 45)],
-        [("assign", 22, 33)],
+        [("assign", 2, 45), ("hex", 13, 45)],
+        [("assign", 13, 33)],
         [("access", 0, 16)],
         [],
         [],
-        [("assign", 6, 15)],
+        [("assign", 0, 15)],
     ]
     assert rows[0].text == '😀 API_key": "[SECRET]" end'
 
 
+def test_an_assignment_is_reported_from_its_name_on_and_only_its_value_is_masked(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = f"é Token = '{'a' * 32}' password=1234567 secret:AKIA{'Q' * 12}"
+    frame(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = secret_findings(spark, str(tmp_path)).collect()
+    listed = "assign:2:43,hex:11:43,assign:62:85,access:69:85"
+    assert tuple(row) == (1, 2, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert scanned(spark, [text])[0].text == "é Token = '[SECRET]' password=1234567 secret:[SECRET]"
+
+
 def test_entropy_finds_keys_of_no_known_form(spark):
     alphabets = ("0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits)
     keys = [made_up_key(seed, alphabet, 40) for alphabet in alphabets for seed in range(50)]
@@ -77,7 +87,7 @@ def test_the_digest_over_the_sample_documents(spark, medium_dir):
     assert any(row.n_assign for row in found.values())
     for doc_id, text in sample_rows(medium_dir, "documents", "doc_id", "text"):
         spans = [
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, (pattern, group, least)) in enumerate(patterns.items())
             for match in re.finditer(pattern, text)
             if len(match[group]) >= least
