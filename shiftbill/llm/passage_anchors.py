@@ -3,7 +3,8 @@
 Two similar passages differ in few shingles, so the rarest one that they share is among the few rarest of each. Those
 are a passage's anchors. Seen from an anchor, no rarer shingle is shared. Holders whose surroundings differ only in
 rarer shingles are therefore equally good sources, and the earliest stands for them all. A frequent line has as many
-sources as it has variants, not as it has copies.
+sources as it has variants, not as it has copies. Where the variants are many, as in a large group of near copies,
+``passage_crowds`` picks those that a passage loses words to.
 
 A passage with an edit near its end may owe its length to words that are in no shared shingle. It is anchored by its
 first word, its last word and its core, a run of as many words as it must share with a source.
@@ -11,21 +12,26 @@ first word, its last word and its core, a run of as many words as it must share
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from shiftbill.frames import store
-from shiftbill.functions.sql import named
-from shiftbill.llm.arrays import chain, changes, expand, scramble
+from shiftbill.frames import join_summary, store, union_all
+from shiftbill.functions.sql import columns, named
+from shiftbill.llm.arrays import chain, changes, expand, first_occurrences, scramble
+from shiftbill.llm.passage_crowds import SURROUNDINGS, at_best, chosen_sources, least_steps, packed
 from shiftbill.llm.passage_pairs import Likeness, hashed
+from shiftbill.llm.repeats import accompanied
 from shiftbill.llm.texts import small_batches, unnest
 
 # Bytes of text searched at a time. Each word takes a row of a matrix as wide as its surroundings.
 _SEARCHED_BYTES = 1 << 16
 _ANCHORS = "anchor bigint, variant bigint, doc_id bigint, at bigint, seeking boolean"
+# An anchor with more sources than this is crowded. Up to here, linking them all costs less than choosing among them.
+_FEW_SOURCES = 16
 
 
 def _shingles(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
@@ -34,18 +40,64 @@ def _shingles(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator
         yield pa.record_batch({"region": batch["region"].take(rows), "at": starts, "shingle": hashes.view(np.int64)})
 
 
-def _with_counts(regions: DataFrame, shingle_words: int) -> DataFrame:
-    """Add the ``counts`` of a region's shingles that occur more than once. Regions without any are left out."""
-    shingles = regions.select("region", "text").mapInArrow(
-        partial(_shingles, shingle_words=shingle_words), "region bigint, at bigint, shingle bigint"
+def _shingles_of(regions: DataFrame, likeness: Likeness) -> DataFrame:
+    return regions.select("region", "text").mapInArrow(
+        partial(_shingles, shingle_words=likeness.shingle_words), "region bigint, at bigint, shingle bigint"
     )
-    repeated = store(shingles.groupBy("shingle").count().where("count > 1"), "shingle-counts")
+
+
+def _with_counts(regions: DataFrame, repeated: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add the ``counts`` of a region's ``repeated`` shingles. Regions without any are left out."""
     counts = (
-        shingles.join(repeated, "shingle").groupBy("region").agg(*named(counts="collect_list(struct(at, count))"))
+        _shingles_of(regions, likeness)
+        .join(repeated.hint("shuffle_hash"), "shingle")
+        .groupBy("region")
+        .agg(*named(counts="collect_list(struct(at, count))"))
     )
     return regions.join(counts.hint("merge"), "region")
 
 
+class _Layout(NamedTuple):
+    """A batch of regions end to end from their ``lows`` on, with gaps that no surroundings reach across.
+
+    A place less its region's ``shifts`` is a word of the document. The other arrays have a value for each place.
+    """
+
+    lows: np.ndarray
+    shifts: np.ndarray
+    words: np.ndarray
+    shingles: np.ndarray
+    ranks: np.ndarray
+    kept: np.ndarray
+
+    def shareable(self, places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each anchor, a line of the shingles at these ``offsets`` from it, 0 for those that are rarer."""
+        around = places[:, None] + offsets
+        return self.shingles[around] * (self.ranks[around] >= self.ranks[places, None])
+
+
+def _lay_out(batch: pa.RecordBatch, likeness: Likeness, reach: int) -> _Layout:
+    regions, gap = hashed(batch["text"]), reach + likeness.min_words
+    lows = regions.bounds[:-1] + gap * np.arange(1, len(batch) + 1)
+    size = regions.bounds[-1] + gap * (len(batch) + 1)
+    shifts = lows - batch["origin"].to_numpy()
+    (words, shingles), ranks, kept = np.zeros((2, size), np.uint64), np.zeros(size, np.int32), np.ones(size, bool)
+
+    rows, starts = expand(np.diff(regions.bounds))
+    words[lows[rows] + starts] = regions.words
+    grams = regions.grams(likeness.shingle_words)
+    shingles[lows[grams.rows] + grams.starts] = grams.hashes
+    rows, starts, counts = unnest(batch["counts"], "at", "count")
+    repeated = lows[rows] + starts
+    order = repeated[np.lexsort((shingles[repeated], counts))]
+    ranks[order] = np.cumsum(changes(shingles[order]))
+    rows, starts, ends = unnest(batch["removed"], "start", "end")
+    starts, ends = np.minimum(shifts[rows] + [starts, ends], (lows + np.diff(regions.bounds))[rows])
+    spans, steps = expand(ends - starts)
+    kept[starts[spans] + steps] = False
+    return _Layout(lows, shifts, words, shingles, ranks, kept)
+
+
 def _rarest(ranks: np.ndarray, kept: np.ndarray, likeness: Likeness) -> tuple[np.ndarray, np.ndarray]:
     """The places of all anchors, and whether a match through each could remove a word that is ``kept`` so far.
 
@@ -69,43 +121,50 @@ def _rarest(ranks: np.ndarray, kept: np.ndarray, likeness: Likeness) -> tuple[np
 
 def _anchors(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
     reach = likeness.max_shingles
-    gap = reach + likeness.min_words
     offsets = np.arange(-reach, reach + 1)
     weights = scramble(offsets.view(np.uint64)) | np.uint64(1)
     for batch in small_batches(batches, _SEARCHED_BYTES):
-        regions = hashed(batch["text"])
-        # The regions lie end to end, with gaps that no passage reaches across.
-        lows = regions.bounds[:-1] + gap * np.arange(1, len(batch) + 1)
-        size = regions.bounds[-1] + gap * (len(batch) + 1)
-        shifts = lows - batch["origin"].to_numpy()
-        shingles, ranks, kept = np.zeros(size, np.uint64), np.zeros(size, np.int32), np.ones(size, bool)
-
-        grams = regions.grams(likeness.shingle_words)
-        shingles[lows[grams.rows] + grams.starts] = grams.hashes
-        rows, starts, counts = unnest(batch["counts"], "at", "count")
-        repeated = lows[rows] + starts
-        order = repeated[np.lexsort((shingles[repeated], counts))]
-        ranks[order] = np.cumsum(changes(shingles[order]))
-        rows, starts, ends = unnest(batch["removed"], "start", "end")
-        starts, ends = np.minimum(shifts[rows] + [starts, ends], (lows + np.diff(regions.bounds))[rows])
-        spans, steps = expand(ends - starts)
-        kept[starts[spans] + steps] = False
-
-        places, seeking = _rarest(ranks, kept, likeness)
-        around = places[:, None] + offsets
-        keys, variants = shingles[places], (shingles[around] * (ranks[around] >= ranks[places, None])) @ weights
-        rows = np.searchsorted(lows, places, "right") - 1
+        layout = _lay_out(batch, likeness, reach)
+        places, seeking = _rarest(layout.ranks, layout.kept, likeness)
+        rows = np.searchsorted(layout.lows, places, "right") - 1
         yield pa.record_batch(
             {
-                "anchor": keys.view(np.int64),
-                "variant": variants.view(np.int64),
+                "anchor": layout.shingles[places].view(np.int64),
+                "variant": (layout.shareable(places, offsets) @ weights).view(np.int64),
                 "doc_id": batch["doc_id"].take(rows),
-                "at": places - shifts[rows],
+                "at": places - layout.shifts[rows],
                 "seeking": seeking,
+                "region": batch["region"].take(rows),
             }
         )
 
 
+def _surroundings(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
+    # One place stands for its whole block, and a passage reaches as far again.
+    reach = 2 * likeness.max_shingles
+    offsets, word_offsets = np.arange(-reach, reach + 1), np.arange(-reach, reach + likeness.shingle_words)
+    for batch in small_batches(batches, _SEARCHED_BYTES // 8):
+        layout = _lay_out(batch, likeness, reach)
+        rows, at, holders, offered = unnest(batch["crowded"], "at", "holders", "offered")
+        places = at + layout.shifts[rows]
+        steps = least_steps(layout.words, likeness)[places[:, None] + offsets]
+        shingles, removable = at_best(layout.shareable(places, offsets), steps, likeness)
+        wanted = removable & layout.kept[places[:, None] + word_offsets]
+        seeking = wanted.any(axis=1)
+        yield pa.record_batch(
+            {
+                "anchor": layout.shingles[places].view(np.int64),
+                "holders": holders,
+                "offered": offered,
+                "doc_id": batch["doc_id"].take(rows),
+                "at": at,
+                "seeking": seeking,
+                "shingles": packed(shingles),
+                "wanted": packed(wanted),
+            }
+        ).filter(offered | seeking)
+
+
 def _cores(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         regions, origins = hashed(batch["text"]), batch["origin"].to_numpy()
@@ -126,34 +185,47 @@ def _cores(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
         )
 
 
+def _is_first(values: np.ndarray) -> np.ndarray:
+    return first_occurrences(values) == np.arange(len(values))
+
+
 def _framed(batches: Iterator[pa.RecordBatch], length: int, likeness: Likeness) -> Iterator[pa.RecordBatch]:
     missing, reach = likeness.min_words - length, likeness.max_shingles - likeness.min_shingles + 1
     left, right = np.divmod(np.arange(reach**2), reach)
     long_enough = (left + right >= missing) & (np.maximum(left, right) <= missing)
+    beside = np.unique([-left, length - 1 + right])
+    weights = scramble(beside.view(np.uint64)) | np.uint64(1)
     for batch in small_batches(batches, _SEARCHED_BYTES):
         regions = hashed(batch["text"])
-        rows, cores, places, seeking = unnest(batch["cores"], "core", "at", "seeking")
+        rows, _, places, _ = held = unnest(batch["cores"], "core", "at", "seeking")
+        order = np.lexsort((places, batch["doc_id"].to_numpy()[rows]))
+        rows, cores, places, seeking = (column[order] for column in held)
         starts = places - batch["origin"].to_numpy()[rows]
+        needed = seeking | _is_first(chain(cores.view(np.uint64), regions.around(rows, starts, beside) @ weights))
+        rows, cores, places, seeking, starts = (column[needed] for column in (rows, cores, places, seeking, starts))
         firsts, lasts = (regions.around(rows, starts, offsets) for offsets in (-left, length - 1 + right))
         chosen, variants = np.nonzero((firsts != 0) & (lasts != 0))
         keys = chain(chain(cores.view(np.uint64)[chosen], firsts[chosen, variants]), lasts[chosen, variants])
+        # In repetitive text many frames are equal. A place seeks each once, and only the earliest offers it.
+        seeks = seeking[chosen] & long_enough[variants]
+        seeks[np.flatnonzero(seeks)] = _is_first(chain(keys[seeks], chosen[seeks].astype(np.uint64)))
+        offers = _is_first(chain(keys, variants.astype(np.uint64)))
         yield pa.record_batch(
             {
                 "anchor": keys.view(np.int64),
                 "variant": variants,
                 "doc_id": batch["doc_id"].take(rows[chosen]),
                 "at": places[chosen],
-                "seeking": seeking[chosen] & long_enough[variants],
+                "seeking": seeks,
             }
-        )
+        ).filter(seeks | offers)
 
 
 def _core_anchors(regions: DataFrame, likeness: Likeness) -> DataFrame:
     """Anchors for the holders of each core of which a later copy still has words that are kept."""
     length = likeness.min_shared + likeness.shingle_words - 1
-    cores = regions.mapInArrow(
-        partial(_cores, length=length), "core bigint, region bigint, doc_id bigint, at bigint, kept boolean"
-    )
+    fields = {"core": np.int64, "region": np.int64, "doc_id": np.int64, "at": np.int32, "kept": np.int8}
+    cores = accompanied(regions, partial(_cores, length=length), fields, "core").withColumns(columns(kept="kept = 1"))
     sought = (
         cores.groupBy("core")
         .agg(*named(earliest="min(struct(doc_id, at))", last_kept="max(if(kept, struct(doc_id, at), NULL))"))
@@ -161,7 +233,7 @@ def _core_anchors(regions: DataFrame, likeness: Likeness) -> DataFrame:
         .drop("last_kept")
     )
     held = (
-        cores.join(store(sought, "sought-cores"), "core")
+        cores.join(store(sought, "sought-cores").hint("shuffle_hash"), "core")
         .groupBy("region")
         .agg(*named(cores="collect_list(struct(core, at, kept AND struct(doc_id, at) > earliest AS seeking))"))
     )
@@ -169,28 +241,71 @@ def _core_anchors(regions: DataFrame, likeness: Likeness) -> DataFrame:
     return regions.join(held.hint("merge"), "region").mapInArrow(framed, _ANCHORS)
 
 
+def _in_blocks(places: DataFrame, likeness: Likeness, **aggregates: str) -> DataFrame:
+    """The ``first`` and ``last`` place of an anchor in each block of a text. Repetitive text has it at every word."""
+    return (
+        places.withColumns(columns(block=f"at DIV {likeness.max_shingles}"))
+        .groupBy("anchor", "doc_id", "region", "block")
+        .agg(*named(first="min(at)", last="max(at)", **aggregates))
+    )
+
+
+def _crowd_links(regions: DataFrame, repeated: DataFrame, places: DataFrame, likeness: Likeness) -> DataFrame:
+    """Link the ``places`` of crowded anchors to enough of those ``offered`` to take all the words that any can."""
+    crowded = (
+        _in_blocks(places, likeness, holders="max(holders)", offered="bool_or(offered)")
+        .groupBy("region")
+        .agg(*named(crowded="collect_list(struct(first AS at, holders, offered))"))
+    )
+    held = store(regions.join(crowded.hint("shuffle_hash"), "region"), "crowded-regions")
+    surroundings = _with_counts(held, repeated, likeness).mapInArrow(
+        partial(_surroundings, likeness=likeness), SURROUNDINGS
+    )
+    reach = likeness.max_shingles
+    return chosen_sources(store(surroundings, "surroundings"), likeness).selectExpr(
+        *("doc_id", f"at - {reach} AS first", f"at + {reach} AS last"),
+        *("source_id", f"source_at - {reach} AS source_first", f"source_at + {reach} AS source_last"),
+    )
+
+
 def anchored_links(regions: DataFrame, likeness: Likeness) -> DataFrame:
-    """Words ``start`` up to ``end`` of ``doc_id`` with each earlier stretch of a ``source_id`` that they may repeat.
+    """Words ``start`` up to ``end`` of ``doc_id`` with the earlier stretches of a ``source_id`` that they may repeat.
 
     Args:
         regions: The ``text`` of ``doc_id`` from word ``origin`` on, and the spans within it that are ``removed``
             already. Those serve as sources but need none.
     """
     regions = regions.selectExpr("*", "xxhash64(doc_id, origin, text) AS region")
-    rarest = _with_counts(regions, likeness.shingle_words).mapInArrow(partial(_anchors, likeness=likeness), _ANCHORS)
-    anchors = store(rarest.union(_core_anchors(regions, likeness)), "anchors")
-    seekers = anchors.where("seeking")
-    holders = anchors.join(store(seekers.select("anchor").distinct(), "sought-anchors"), "anchor", "semi")
-    sources = holders.groupBy("anchor", "variant").agg(*named(source="min(struct(doc_id, at))")).drop("variant")
-    return (
-        seekers.join(store(sources, "anchor-sources"), "anchor")
-        .where("source < struct(doc_id, at)")
-        .selectExpr(
-            "doc_id",
-            f"at - {likeness.min_shingles - 1} AS start",
-            f"at + {likeness.min_words} AS end",
-            "source.doc_id AS source_id",
-            f"source.at - {likeness.min_shingles - 1} AS source_start",
-            f"source.at + {likeness.min_words} AS source_end",
+    repeated = store(_shingles_of(regions, likeness).groupBy("shingle").count().where("count > 1"), "shingle-counts")
+    rarest = _with_counts(regions, repeated, likeness).mapInArrow(
+        partial(_anchors, likeness=likeness), f"{_ANCHORS}, region bigint"
+    )
+    anchors = store(union_all([rarest, _core_anchors(regions, likeness)]), "anchors")
+    seekers = store(_in_blocks(anchors.where("seeking"), likeness).drop("region", "block"), "seekers")
+    variants = (
+        join_summary(anchors, seekers.select("anchor").distinct().hint("shuffle_hash"), ["anchor"], "semi")
+        .groupBy("anchor", "variant")
+        .agg(*named(source="min(struct(doc_id, at, region))", holders="count(*)"))
+        .select("anchor", "source.*", "holders")
+    )
+    sources = store(_in_blocks(variants, likeness, holders="sum(holders)"), "anchor-sources")
+    # A core has a bounded number of variants. Its anchors carry no region and are never counted as crowded.
+    sizes = sources.groupBy("anchor").agg(*named(sources="count(region)", holders="sum(holders)"))
+    crowds = store(sizes.where(f"sources > {_FEW_SOURCES}").drop("sources"), "crowded-anchors")
+    few = sources.join(crowds, "anchor", "anti").selectExpr(
+        "anchor", "doc_id AS source_id", "first AS source_first", "last AS source_last"
+    )
+    links = seekers.join(few, "anchor").where("source_id < doc_id OR source_id = doc_id AND source_first < last")
+    if not crowds.isEmpty():
+        places = anchors.selectExpr("anchor", "doc_id", "region", "at", "false AS offered").union(
+            sources.selectExpr("anchor", "doc_id", "region", "first AS at", "true AS offered")
         )
+        links = union_all([links, _crowd_links(regions, repeated, places.join(crowds, "anchor"), likeness)])
+    return links.selectExpr(
+        "doc_id",
+        f"first - {likeness.min_shingles - 1} AS start",
+        f"last + {likeness.min_words} AS end",
+        "source_id",
+        f"source_first - {likeness.min_shingles - 1} AS source_start",
+        f"source_last + {likeness.min_words} AS source_end",
     )

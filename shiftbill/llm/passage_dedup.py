@@ -8,7 +8,7 @@
 4. The earliest holder of a signature may differ from two later ones that equal each other. So the passages of a
    candidate that its source does not have word for word are also checked against each other, exactly.
 5. Two later holders may also nearly equal each other. So those same passages are paired by their rarest shingles,
-   wherever words are still kept, and compared as in step 3.
+   wherever words are still kept, and compared as in step 3. In a crowd, only sources that add words are paired.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from shiftbill.frames import store, union_all
 from shiftbill.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, columns, named, over
-from shiftbill.llm.arrays import changes, gram_hashes, runs, scramble
+from shiftbill.llm.arrays import changes, gram_hashes, portions, runs, scramble
 from shiftbill.llm.compact_windows import join_all, passage_groups
 from shiftbill.llm.passage_anchors import anchored_links
 from shiftbill.llm.passage_pairs import Likeness, hashed, merged, similar_ranges, split_copies
@@ -30,6 +30,7 @@ from shiftbill.llm.texts import flat_bytes, nest, small_batches, split_words, un
 
 # Bytes of candidates compared at a time, few enough for their arrays to stay in the processor's cache.
 _VERIFIED_BYTES = 1 << 17
+_WORDINGS_AT_ONCE = 1 << 16
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
@@ -57,10 +58,9 @@ def _signatures(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterat
 
 def find_candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Words ``start`` up to ``end`` of ``doc_id`` that share signatures with a stretch of an earlier ``source_id``."""
-    groups = texts.mapInArrow(
-        partial(_signatures, likeness=likeness), "signature bigint, doc_id bigint, start bigint, n_words bigint"
-    )
-    links = later_occurrences(accompanied(groups, "signature"), "signature", ["doc_id", "start", "n_words"]).selectExpr(
+    fields = {"signature": np.int64, "doc_id": np.int64, "start": np.int32, "n_words": np.int32}
+    groups = accompanied(texts, partial(_signatures, likeness=likeness), fields, "signature")
+    links = later_occurrences(groups, "signature", ["doc_id", "start", "n_words"]).selectExpr(
         "doc_id",
         "start",
         "start + n_words AS end",
@@ -152,6 +152,19 @@ def _verified(findings: DataFrame) -> DataFrame:
     return findings.selectExpr("doc_id", "source_id", "inline(arrays_zip(starts, ends)) AS (start, end)")
 
 
+def _wordings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = batch["other_starts"].value_lengths().to_numpy()
+        for rows in portions(counts, _WORDINGS_AT_ONCE):
+            yield pa.record_batch(
+                {
+                    "wording": batch["other_hashes"][rows].flatten(),
+                    "doc_id": np.repeat(batch["doc_id"][rows].to_numpy(), counts[rows]),
+                    "start": batch["other_starts"][rows].flatten(),
+                }
+            )
+
+
 def _unmatched_regions(findings: DataFrame, found: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``text`` around passages that a source lacks, from word ``origin`` on, and the spans ``removed`` from it."""
 
@@ -190,7 +203,8 @@ def repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
         raise ValueError("a passage must hold a shingle, and the similarity must lie above 0 and up to 1")
     texts = whole_texts(docs, "binary").where("doc_id IS NOT NULL")
     findings = store(_findings(find_candidates(texts, likeness), texts, likeness), "passage-findings")
-    others = findings.selectExpr("doc_id", "inline(arrays_zip(other_starts, other_hashes)) AS (start, wording)")
+    fields = {"wording": np.int64, "doc_id": np.int64, "start": np.int32}
+    others = accompanied(findings.select("doc_id", "other_starts", "other_hashes"), _wordings, fields, "wording")
     hidden = later_occurrences(others, "wording", ["doc_id", "start"]).selectExpr(
         "doc_id", "earliest.doc_id AS source_id", "start", f"start + {likeness.min_words} AS end"
     )
@@ -223,7 +237,7 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
 
     Returns:
         For each row: ``doc_id``, the removed ``spans`` of words, which add up to ``n_removed``, the ``source_ids``
-        of the documents that they repeat, ``n_words`` of the input, and the remaining ``text``.
+        of the documents that they were found in, ``n_words`` of the input, and the remaining ``text``.
     """
     merged = merge_ranges(repeated_passages(docs, likeness), source_ids="sort_array(collect_set(source_id))")
     schema = f"doc_id bigint, spans {SPANS}, n_removed bigint, source_ids array<bigint>, n_words bigint, text binary"

@@ -132,6 +132,14 @@ def _similar_in_any_order(shared: np.ndarray, similarity: float, max_step: int)
     return np.stack([firsts, lasts])[:, counts / (extents - counts) >= similarity]
 
 
+def similar_runs(shared: np.ndarray, shingle_words: int, similarity: float) -> np.ndarray:
+    """The first and last of each similar run of ``shared`` shingles, given by row and by start here and there."""
+    found = [_similar_in_step(shared, similarity)]
+    if similarity < 1:
+        found.append(_similar_in_any_order(shared, similarity, 2 * shingle_words))
+    return np.hstack(found)
+
+
 def _to_equal_word(own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """For each word of ``own``, the fewest steps to the same word in that line of ``theirs``, or infinity."""
     equal = (own[:, :, None] == theirs[:, None, :]) & (own != 0)[:, :, None]
@@ -181,10 +189,7 @@ def similar_ranges(
     its Jaccard similarity is at least ``m / (a + b - m)``, and just that unless it repeats a shingle.
     """
     rows, here, _ = shared = _shared(stretches.grams(shingle_words), sources.grams(shingle_words), leads)
-    found = [_similar_in_step(shared, similarity)]
-    if similarity < 1:
-        found.append(_similar_in_any_order(shared, similarity, 2 * shingle_words))
-    firsts, lasts = found = np.hstack(found)
+    firsts, lasts = found = similar_runs(shared, shingle_words, similarity)
     ranges = np.stack([rows[firsts], here[firsts], here[lasts] + shingle_words])
     likeness = Likeness(max(min_words, shingle_words), shingle_words, similarity)
     lengthened = _past_edits(stretches, sources, shared, found, likeness)

@@ -1,23 +1,76 @@
 """Finding what occurred before, and merging the ranges that it covers."""
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shiftbill.frames import store
 from shiftbill.functions.sql import columns, named
+from shiftbill.llm.arrays import changes, runs, scramble
+from shiftbill.llm.texts import excerpts
+from shiftbill.session import task_count
 
 RANGES = "doc_id bigint, start bigint, end bigint"
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
+_PACKED_ROWS = 1 << 18
+_BUCKETS_OF_A_TASK = 16
 
-def accompanied(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs more than once.
+Batches = Iterator[pa.RecordBatch]
 
-    Spark counts keys without the sort that ``later_occurrences`` needs, so this goes first where most keys are alone.
+
+def _gathered(batches: Batches) -> Iterator[pa.Table]:
+    held, count = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        if (count := count + len(batch)) >= _PACKED_ROWS:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _with_company(records: np.ndarray, key: str) -> np.ndarray:
+    """The ``records`` in the order of their ``key``, with those that share one marked."""
+    records = records.take(np.argsort(records[key]))
+    later = ~changes(records[key])
+    records["has_company"] |= later | np.roll(later, -1)
+    return records
+
+
+def accompanied(texts: DataFrame, emit: Callable[[Batches], Batches], fields: dict[str, type], key: str) -> DataFrame:
+    """Of the rows of integer ``fields`` that ``emit`` makes of the ``texts``, those whose ``key`` is not alone.
+
+    This goes before ``later_occurrences`` where most keys are. The rows are tiny, so they are shuffled packed, by a
+    bucket of their key. A task sends a key there once for each portion, and deals its other rows to any bucket.
     """
-    keys = store(rows.groupBy(key).count().where("count > 1").select(key), "shared-keys")
-    return store(rows.join(keys, key, "semi"), "accompanied-rows")
+    record = np.dtype([*fields.items(), ("has_company", bool)])
+    n_buckets = _BUCKETS_OF_A_TASK * task_count(texts.sparkSession)
+
+    def pack(batches: Batches) -> Batches:
+        for rows in _gathered(emit(batches)):
+            records = np.zeros(len(rows), record)
+            for name in fields:
+                records[name] = rows[name].to_numpy()
+            records = _with_company(records, key)
+            routes = np.where(changes(records[key]), records[key], records[key] ^ zlib.crc32(records))
+            buckets = (scramble(routes.view(np.uint64)) % n_buckets).astype(np.min_scalar_type(n_buckets))
+            order = np.argsort(buckets, kind="stable")
+            firsts, lasts = runs(changes(buckets[order]))
+            packed = excerpts(records.take(order), firsts * record.itemsize, (lasts + 1) * record.itemsize)
+            yield pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int64), "records": packed})
+
+    def sift(bucket: pa.Table) -> pa.Table:
+        records = _with_company(np.frombuffer(b"".join(bucket["records"].to_pylist()), record), key)
+        return pa.table({name: records[name][records["has_company"]].astype(np.int64) for name in fields})
+
+    # A task that is run again must deal its rows out as before.
+    buckets = texts.sortWithinPartitions(texts.columns).mapInArrow(pack, "bucket bigint, records binary")
+    schema = ", ".join(f"{name} bigint" for name in fields)
+    return store(buckets.groupBy("bucket").applyInArrow(sift, schema), "accompanied-rows")
 
 
 def later_occurrences(rows: DataFrame, key: str, place: Sequence[str]) -> DataFrame:

@@ -1,6 +1,8 @@
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,8 +11,8 @@ from shiftbill.llm.arrays import scramble
 from shiftbill.llm.compact_windows import compact_windows, join_all, passage_groups
 from shiftbill.llm.passage_anchors import anchored_links
 from shiftbill.llm.passage_dedup import Likeness, remove_repeated_passages
-from shiftbill.llm.passage_pairs import Stretches, merged, similar_ranges
-from shiftbill.llm.repeats import SPANS
+from shiftbill.llm.passage_pairs import Stretches, hashed, merged, similar_ranges
+from shiftbill.llm.repeats import SPANS, accompanied
 from tests.llm.corpus import frame, odd_rows, prose, words_of
 
 
@@ -190,6 +192,44 @@ def test_holders_of_a_template_are_not_paired_with_each_other(spark):
     assert sorted(map(tuple, pairs)) == [(i, 0) for i in range(1, 99)]
 
 
+def whole_regions(spark, texts):
+    return frame(spark, list(enumerate(texts))).selectExpr(
+        "doc_id", "0L AS origin", "binary(text) AS text", f"cast(array() AS {SPANS}) AS removed"
+    )
+
+
+def test_a_crowd_of_near_copies_has_few_links_that_take_what_all_pairs_would(spark):
+    def words_taken(doc_id, source_ids):
+        own, theirs = pa.array([texts[doc_id]] * len(source_ids)), pa.array([texts[i] for i in source_ids])
+        ranges = similar_ranges(hashed(own), hashed(theirs), np.full(len(own), 999), 5, 0.8)
+        return {word for _, start, end in ranges.T if end - start >= 50 for word in range(start, end)}
+
+    # The edits in these copies and the stuttering texts are made up for the test.
+    choose, texts = random.Random(7), []
+    for doc_id in range(300):
+        words = prose("crowd", 90)
+        for at in sorted(choose.sample(range(90), 3), reverse=True):
+            words[at : at + 1] = choose.choice([[], ["the"], [f"own{doc_id}"], [words[at], "and"], [words[at]] * 2])
+        texts.append(" ".join(words))
+    texts += [between_others(i, ["la"] * 47 + ["di"] * 47) for i in range(2)]
+    links = anchored_links(whole_regions(spark, texts), Likeness()).groupBy("doc_id", "source_id").count().collect()
+    assert len(links) < math.comb(len(texts), 2) / 5
+    assert sum(link["count"] for link in links if link.doc_id >= 300) < 4 * 47, "under one link per stuttered word"
+    linked = {doc_id: [0] for doc_id in range(1, len(texts))}
+    for doc_id, source_id, _ in links:
+        if source_id < doc_id:
+            linked[doc_id].append(source_id)
+    missed = {i: words_taken(i, range(i)) - words_taken(i, sources) for i, sources in linked.items()}
+    assert {doc_id: words for doc_id, words in missed.items() if words} == {}
+
+
+def test_rows_with_company_are_found_within_and_across_tasks(spark):
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id IN (1, 2, 899) THEN -2 WHEN id IN (4, 500) THEN -3 ELSE id END"
+    rows = spark.range(0, 900, numPartitions=3).selectExpr(f"{key} AS key", "id")
+    found = accompanied(rows, iter, {"key": np.int64, "id": np.int32}, "key")
+    assert sorted(found.collect()) == sorted(rows.where("key < 0").collect())
+
+
 def test_odd_rows_stay_unless_they_repeat_something(planted):
     assert 4900 < planted[300].n_removed < 5000
     assert (planted[2**63 - 1].text, planted[2**63 - 1].source_ids) == ("", [-(2**63)])
