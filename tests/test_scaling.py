@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from shiftbill.frames import broadcast_if_small, materialize
@@ -12,6 +13,7 @@ from shiftbill.plans.hours.overtime import top_overtime_workers
 from shiftbill.plans.reports.costs import payable_by_agency
 from shiftbill.session import shared_folder
 from shiftbill.sources.batches import KeyedTable
+from shiftbill.sources.tables import replace_weeks
 from tests.support.tables import values
 
 
@@ -91,6 +93,20 @@ def test_a_keyed_table_reads_only_the_weeks_that_a_batch_touches(spark, tmp_path
     assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin"), "other keys must not be shuffled"
 
 
+def test_no_task_sorts_a_whole_input_file_or_week_to_write_it(spark, configure, tmp_path):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "64",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+    rows = spark.range(0, 40_000, numPartitions=2).selectExpr("id", "DATE'2024-01-01' AS week_start")
+    table = replace_weeks(rows, str(tmp_path / "table"), rows)
+    assert table.columns == rows.columns and sorted(table.collect()) == rows.collect()
+    assert max(pq.read_metadata(part).num_rows for part in tmp_path.glob("table/*/part-*")) < 10_000
+
+
 def test_a_derived_side_is_broadcast_only_while_it_measures_small(spark, capsys):
     for max_bytes, join in ((10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")):
         assert join in final_plan(spark.range(1000).join(broadcast_if_small(spark.range(100), max_bytes), "id"), capsys)
