@@ -1,6 +1,7 @@
 """The operators that avoid large groups, against the plain way of computing the same."""
 
 import random
+import re
 from functools import cache
 from itertools import product
 
@@ -121,6 +122,18 @@ def test_a_dense_set_of_keys_is_thinned_before_it_is_paired(spark, stem):
     assert_same_rows(found, [("here", key, *match) for key in wanted[:5] for match in nearest(key, known, 3)])
 
 
+def test_variants_are_looked_up_without_the_rows_that_they_come_from(spark, capsys):
+    wanted = spark.createDataFrame([("here", "marta")], "site string, name_key string")
+    rows = [("here", "martha", "a"), ("here", "martha", "b"), (None, "martha", "c"), ("here", "bo", "d")]
+    known = spark.createDataFrame(rows, "site string, candidate_key string, note string")
+    pairs = near_pairs(wanted, known, ["site"], lambda index, alike: index)
+    pairs.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*?: (.*)\nArguments: (.*)", capsys.readouterr().out)
+    lookups = [sent for sent, keys in shuffled if re.match(r"hashpartitioning\(_signature#\w+, \d+\)", keys)]
+    assert lookups and not any(re.search("note|candidate_key|site", sent) for sent in lookups)
+    assert_same_rows(pairs.select("note", "distance"), [("a", 1), ("b", 1)])
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
 def test_name_suggestions_equal_a_comparison_of_all_pairs(spark, request, folder):
     folder = request.getfixturevalue(folder)
